@@ -3,11 +3,14 @@
 ``spec`` is always the spec of the table; the raw feed has its columns and an operation code.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.cleanse import is_valid, newest_valid_rows, valid_rows
 from terrace.operators.dedupe import latest_per_key
+from terrace.operators.merge import chain_change_feeds
 from terrace.operators.sequences import Sequences, highest
 from terrace.spec import DELETE_CODE, INSERT_CODE, OPERATION, RECORD_ID, TableSpec
 
@@ -84,7 +87,12 @@ def soft_delete(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame
 
 def living(rows: DataFrame) -> DataFrame:
     """The rows not flagged as deleted; all of them if the table keeps no such flag."""
-    return rows.where(~F.col(IS_DELETED)) if IS_DELETED in rows.columns else rows
+    return rows.where(~F.col(IS_DELETED).eqNullSafe(True)) if IS_DELETED in rows.columns else rows
+
+
+def living_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table's change feed as seen by readers of its ``living`` rows: flagging is a delete."""
+    return chain_change_feeds([living(feed)], keys) if IS_DELETED in feed.columns else feed
 
 
 def replay(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -106,10 +106,14 @@ def lookup(
 
 
 def lookup_small(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` for a table that is usually small: broadcast whole if its size allows that."""
     _, size = measure(table)
     if size <= settings.BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how)
+    return lookup(rows, table, keys, how, probe)

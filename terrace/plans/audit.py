@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from terrace.customers import CUSTOMER_CHECKS, CUSTOMERS
 from terrace.functions.comparison import FAILED, PASSED, SKIPPED, SUCCESS
 from terrace.functions.literals import literal_rows, timestamp_literal
-from terrace.operators import quality, reconcile
+from terrace.operators import quality, reconcile, run_history
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.inputs import Source, read_rows
 from terrace.sources.versioned import MERGE, Commit, Facts, Location, VersionedTable, open_table
@@ -96,6 +96,12 @@ def read_log(log: VersionedTable) -> DataFrame:
     return log.read() if log.latest() else literal_rows(log.spark, [], _LOG_COLUMNS)
 
 
+def show_audit_log(spark: SparkSession, audit_log: Location, limit: int = 20) -> Outcome:
+    """List each job's latest audit records, newest first."""
+    newest = run_history.newest_runs(read_log(open_table(spark, audit_log)), limit)
+    return finish("show_audit_log", newest.orderBy(F.desc("run_timestamp"), F.desc("record_id")))
+
+
 def _judged(job: str, record: DataFrame) -> Outcome:
     row = record.first().asDict()
     counts = {name: row[name] for name in RUN_COLUMNS if name.endswith("_count")}

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from terrace.customers import CUSTOMER_CHECKS, CUSTOMERS, DIMENSIONS
 from terrace.functions.comparison import FAILED, PASSED
 from terrace.operators import groups, merge, quality
-from terrace.operators.changes import living
-from terrace.operators.cleanse import unique_batch
+from terrace.operators.batches import unique_batch
+from terrace.operators.changes import living, living_changes
 from terrace.operators.gold import CUSTOMER_COUNT, to_gold
 from terrace.plans.audit import audit_load
 from terrace.plans.outcome import Outcome, finish, logger
@@ -35,7 +35,7 @@ def publish_gold(
     """Replace Gold with the business view of the newest Silver; with ``counts``, count it too."""
     source, table = open_table(spark, silver), open_table(spark, gold)
     version = source.commit_of().version
-    staged = table.stage(to_gold(source.read(version), as_of), keys=CUSTOMERS.keys)
+    staged = table.stage(to_gold(living(source.read(version)), as_of), keys=CUSTOMERS.keys)
     # Gold commits last, so a run that finds Gold published may rely on the counts as well.
     if counts is not None:
         count_groups(spark, source, counts)
@@ -59,8 +59,7 @@ def publish_gold_gated(
     earlier Gold stays current and the outcome holds the report.
     """
     source, table = open_table(spark, silver), open_table(spark, gold)
-    offered, as_of = source.commit_of(), run_time.date()
-    customers = source.read(offered.version)
+    customers, as_of = living(source.read()), run_time.date()
     withheld = open_table(spark, quarantine).write(quality.failing_rows(customers, rules))
     sound = customers.where(~quality.breaks_any(rules))
     candidate = table.stage(to_gold(sound, as_of), keys=CUSTOMERS.keys)
@@ -71,7 +70,7 @@ def publish_gold_gated(
         marks = {_SOURCE_VERSION: None, _AS_OF: as_of.isoformat()}
         commit = table.publish(candidate, marks=marks)
         rows, published = table.read(commit.version), commit.row_count
-    figures = {"offered": offered.row_count, "withheld": withheld.row_count, "published": published}
+    figures = {"offered": customers.count(), "withheld": withheld.row_count, "published": published}
     dq_status = PASSED if gate.passed else FAILED
     job = "publish_gold_gated"
     audited = audit_load(spark, audit_log, job, run_time, dq_status=dq_status, **figures)
@@ -89,8 +88,9 @@ def refresh_gold(spark: SparkSession, silver: Location, gold: Location) -> Outco
         raise ValueError(f"{table.location} does not mirror a Silver version; use publish_gold")
     if since == until:
         return finish("refresh_gold", table.read(), inserted=0, updated=0, deleted=0)
-    changes = merge.as_change_batch(changes_between(source, since, until))
-    derived = to_gold(changes, date.fromisoformat(table.mark(_AS_OF)), keep=[OPERATION])
+    changes = living_changes(changes_between(source, since, until), CUSTOMERS.keys)
+    as_of = date.fromisoformat(table.mark(_AS_OF))
+    derived = to_gold(merge.as_change_batch(changes), as_of, keep=[OPERATION])
     commit = merge_into(
         table,
         unique_batch(derived, CUSTOMERS.keys),

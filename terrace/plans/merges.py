@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.customers import CUSTOMERS
 from terrace.operators import changes, cleanse, merge
+from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.inputs import Source, read_rows
 from terrace.sources.table_merge import merge_into
@@ -29,7 +30,7 @@ def merge_delivery(
     marks: Facts | None = None,
 ) -> Commit:
     """Validate raw rows, keep each key's newest, and merge them: the step all merge jobs share."""
-    batch = cleanse.net_batch(delivered, spec)
+    batch = net_batch(delivered, spec)
     rules = merge.MergeRules.newer_wins(spec, guard_deletes)
     return merge_into(table, batch, rules, keep_changes=keep_changes, details=details, marks=marks)
 

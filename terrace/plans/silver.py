@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from terrace.customers import CUSTOMERS
 from terrace.operators import cleanse, merge
+from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.inputs import Source, read_rows
 from terrace.sources.table_merge import reload_table
@@ -21,7 +22,7 @@ def load_silver(
     spec: TableSpec = CUSTOMERS,
 ) -> Outcome:
     """Replace Silver with each key's newest valid Bronze row, standardised and stamped."""
-    batch = cleanse.net_batch(read_rows(spark, bronze, spec.columns), spec)
+    batch = net_batch(read_rows(spark, bronze, spec.columns), spec)
     table = open_table(spark, silver)
     commit = table.write(cleanse.stamp(batch.rows, run_time), keys=spec.keys)
     return finish(
@@ -93,15 +94,3 @@ def quarantine_dropped(
     table = open_table(spark, quarantine)
     commit = table.write(cleanse.dropped_records(read_rows(spark, bronze, spec.columns), spec))
     return finish("quarantine_dropped", table.read(commit.version), records=commit.row_count)
-
-
-def restore_version(spark: SparkSession, target: Location, version: int) -> Outcome:
-    """Undo later commits by making an earlier version the newest again. History is kept."""
-    table = open_table(spark, target)
-    commit = table.restore(version)
-    return finish(
-        "restore_version",
-        table.read(commit.version),
-        final_rows=commit.row_count,
-        table_version=commit.version,
-    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.plans import bronze
+from terrace.plans.tables import create_table
 from terrace.queries.common import CSV_LINES, locate, new_warehouse
 
 
@@ -35,7 +36,7 @@ def csv_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's fate when offered to an empty customer table that enforces its schema."""
     at = new_warehouse(spark)
-    bronze.create_table(spark, at.bronze)
+    create_table(spark, at.bronze)
     source = locate(data_dir, CSV_LINES)
     return bronze.publish_conforming(spark, source, at.bronze, at.path("verdicts")).rows.select(
         "file_id",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from terrace import settings
 from terrace.functions.comparison import translated
 from terrace.operators import merge
-from terrace.operators.cleanse import Batch
+from terrace.operators.batches import Batch
 from terrace.operators.merge import CHANGE_TYPE, MergeRules
 from terrace.operators.skew import measure
 from terrace.sources.filesystem import Folder, Scratch
@@ -132,7 +132,7 @@ def changes_between(table: VersionedTable, since: int, until: int) -> DataFrame:
     """The net row changes from one version to another, each with its ``change_type``.
 
     If all commits in between are merges that kept their changes, only those are read.
-    Otherwise the two versions are compared.
+    Otherwise the two versions are compared, in the columns of the later one.
     """
     between = [table.commit_of(version) for version in range(since + 1, until + 1)]
     all_kept = between and all(_IMAGES_FOLDER in commit.details for commit in between)
@@ -145,7 +145,9 @@ def changes_between(table: VersionedTable, since: int, until: int) -> DataFrame:
         raise ValueError(f"versions {since} and {until} of {table.location} share no unique key")
     if feeds:
         return merge.chain_change_feeds(feeds, keys)
-    return merge.change_feed(merge.compare(table.read(since), table.read(until), keys))
+    old, new = table.read(since), table.read(until)
+    added = {name: F.lit(None).cast(kind) for name, kind in new.dtypes if name not in old.columns}
+    return merge.change_feed(merge.compare(old.withColumns(added).select(*new.columns), new, keys))
 
 
 def read_with_actions(table: VersionedTable, commit: Commit) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terrace.customers import CUSTOMERS, DIMENSIONS
 from terrace.operators import changes
-from terrace.operators.cleanse import net_batch, valid_rows
+from terrace.operators.batches import net_batch
+from terrace.operators.cleanse import valid_rows
 from terrace.operators.feed_health import delivery_days
 from terrace.operators.merge import MergeRules, ranks_higher
 from terrace.plans.gold import adjust_counts, count_groups

@@ -9,6 +9,8 @@ from terrace.queries import (
     feeds_sql,
     gold,
     gold_sql,
+    master_data,
+    master_data_sql,
     merges,
     merges_sql,
     other_entities,
@@ -91,4 +93,6 @@ STATED_QUERIES = {
     streams.stream_change_dedup: streams_sql.DISTINCT_CHANGES,
     streams.stream_hourly_operations: streams_sql.HOURLY_OPERATIONS,
     streams.stream_gold_counts: streams_sql.LIVE_GROUP_COUNTS,
+    master_data.identity_clusters: master_data_sql.EMAIL_CLUSTERS,
+    master_data.golden_customers: master_data_sql.GOLDEN_RECORDS,
 }
