@@ -1,7 +1,7 @@
 """Comparisons between rows, with their treatment of nulls spelled out."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,11 +24,6 @@ def differs(left: Column, right: Column) -> Column:
     return ~left.eqNullSafe(right)
 
 
-def differs_in(left: Column, right: Column, fields: Sequence[str]) -> Column:
-    """True if two structs differ in any of ``fields``."""
-    return any_of(differs(left[name], right[name]) for name in fields)
-
-
 def labels_where(conditions: dict[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))

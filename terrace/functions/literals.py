@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.functions.names import ddl
+
 # JSON options under which times keep their microseconds.
 EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -15,14 +17,9 @@ EXACT_TIMES = {
 }
 
 
-def ddl(columns: Mapping[str, str]) -> str:
-    """A schema string from column names and SQL types."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-
-
 def timestamp_literal(moment: datetime) -> Column:
     """The wall-clock time of ``moment`` as a timestamp without zone."""
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'")
 
 
 def literal_rows(

@@ -7,6 +7,9 @@ Deliveries need fields taken by each file's own header, and values taken exactly
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The types that profiling tells apart. Text that is none of the others is a string.
+INFERRED_TYPES = ("string", "bigint", "date", "timestamp")
+
 # Possessive quantifiers keep matching linear and off the stack however long a field is.
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _FIELD_AND_COMMA = rf"(?s)({_QUOTED}|[^,]*+),"
@@ -23,28 +26,19 @@ _EXACT_FORMS = {
 }
 
 
-def split_fields(line: Column) -> Column:
-    """The comma-separated fields of a line as written, quotes included. Empty fields count."""
-    terminated = F.concat(line, F.lit(","))
-    return F.when(
-        line.contains('"'), F.regexp_extract_all(terminated, F.lit(_FIELD_AND_COMMA))
-    ).otherwise(F.split(line, ","))
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
 
 
-def field_text(field: Column) -> Column:
-    """The value of one field: outer quotes and backslash escapes removed, null if empty."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), F.lit(None))
-        .when(field.like('"%"'), F.regexp_replace(inner, r'\\(["\\])', "$1"))
-        .otherwise(field)
-    )
+def split_fields(line: Column) -> Column:
+    """The comma-separated fields of a line, without their quotes and escapes. Empty ones count."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
 
 
 def parse_exactly(text: Column, sql_type: str) -> Column:
     """``text`` as a value of ``sql_type``, or null unless it is exactly one."""
-    if sql_type == "string":
-        return text
     value = text.try_cast(sql_type)
     form = _EXACT_FORMS.get(sql_type)
     return F.when(text.rlike(rf"\A{form}\z"), value) if form else value
@@ -52,15 +46,16 @@ def parse_exactly(text: Column, sql_type: str) -> Column:
 
 def is_mistyped(text: Column, sql_type: str) -> Column:
     """True if there is a value and loading it as ``sql_type`` would lose it."""
-    return text.isNotNull() & parse_exactly(text, sql_type).isNull()
+    return F.isnotnull(text) & F.isnull(parse_exactly(text, sql_type))
 
 
-def narrowest_type(text: Column) -> Column:
-    """'bigint', 'date' or 'timestamp' if the text is exactly one, else 'string'; null for null."""
+def type_number(text: Column) -> Column:
+    """The index in ``INFERRED_TYPES`` of the type that the text is exactly of; null for null."""
+    number = INFERRED_TYPES.index
     return (
-        F.when(F.ascii(text) > ord("9"), "string")
-        .when(parse_exactly(text, "bigint").isNotNull(), "bigint")
-        .when(parse_exactly(text, "date").isNotNull(), "date")
-        .when(parse_exactly(text, "timestamp_ntz").isNotNull(), "timestamp")
-        .when(text.isNotNull(), "string")
+        F.when(F.ascii(text) > ord("9"), number("string"))
+        .when(F.isnotnull(parse_exactly(text, "bigint")), number("bigint"))
+        .when(F.isnotnull(parse_exactly(text, "date")), number("date"))
+        .when(F.isnotnull(parse_exactly(text, "timestamp_ntz")), number("timestamp"))
+        .when(F.isnotnull(text), number("string"))
     )

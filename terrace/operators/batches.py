@@ -1,77 +1,88 @@
-"""Deliveries reduced to one row per key, which count themselves while they are being written."""
+"""Deliveries reduced to one row per key, which are counted while they are being written."""
 
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrace.errors import DuplicateKeys
+from terrace.functions.names import listed, quoted
 from terrace.operators.cleanse import is_valid, standardise
 from terrace.spec import TableSpec
 
+_TALLIES = ("_delivered_rows", "_valid_rows")
+
 
 class Batch:
-    """Of each key's ``delivered`` rows, the one of highest ``rank``; a null rank is invalid.
+    """A delivery that is ready to be loaded or merged, once.
 
     The counts travel through the shuffle with the rows and are observed after it, in the stage
     that writes. They cost no extra scan, and a recomputed map task cannot add to them twice.
-    ``rows`` stay partitioned by key, so a merge does not shuffle them again.
+
+    Attributes:
+        delivered: The rows as they came.
+        per_key: Each key's chosen row with the tallies of the rows it stands for, and one row with
+            a null key for all invalid ones. Partitioned by key, so a merge need not move it.
     """
 
-    def __init__(
-        self,
-        delivered: DataFrame,
-        keys: Sequence[str],
-        columns: Sequence[str],
-        rank: Column,
-        must_be_unique: bool = False,
-    ):
-        values = [name for name in columns if name not in keys]
-        per_key = (
-            delivered.withColumn("_rank", rank)
-            .groupBy(*keys)
-            .agg(
-                F.max_by(F.struct(*values), "_rank").alias("_row"),
-                F.count("*").alias("incoming_rows"),
-                F.count("_rank").alias("valid_rows"),
-            )
-        )
-        has_row = F.col("valid_rows") > 0
-        self._per_key, self._tally, self._must_be_unique = per_key, Observation(), must_be_unique
-        self._totals = (
-            F.sum("incoming_rows").alias("incoming_rows"),
-            F.sum("valid_rows").alias("valid_rows"),
-            F.count(F.when(has_row, 1)).alias("net_rows"),
-        )
+    def __init__(self, delivered: DataFrame, per_key: DataFrame, must_be_unique: bool = False):
         self.delivered = delivered
-        self.rows = (
-            per_key.observe(self._tally, *self._totals)
-            .where(has_row)
-            .select(*(name if name in keys else f"_row.{name}" for name in columns))
+        self.per_key = per_key
+        self._must_be_unique = must_be_unique
+        self._totals = Observation()
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return {name: kind for name, kind in self.per_key.dtypes if name not in _TALLIES}
+
+    def rows(self) -> DataFrame:
+        """Each key's chosen row."""
+        return self.tally(self.per_key)
+
+    def tally(self, rows: DataFrame) -> DataFrame:
+        """Add up the tallies in ``per_key``, or in a full join of it, and leave the real rows."""
+        totals = (
+            "coalesce(sum(_delivered_rows), 0) AS incoming_rows",
+            "coalesce(sum(_valid_rows), 0) AS valid_rows",
+            "count(nullif(_valid_rows, 0)) AS net_rows",
         )
+        observed = rows.observe(self._totals, *map(F.expr, totals))
+        return observed.where("_valid_rows IS DISTINCT FROM 0").drop(*_TALLIES)
 
     def counts(self) -> dict[str, int]:
-        """``incoming_rows``, ``valid_rows`` and ``net_rows``. Call it after writing ``rows``."""
-        try:
-            totals = self._tally.get
-        except Py4JJavaError:
-            # Spark prunes a join side that turns out empty, and the observation with it.
-            totals = self._per_key.agg(*self._totals).first().asDict()
-        counts = {name: count or 0 for name, count in totals.items()}
+        """``incoming_rows``, ``valid_rows`` and ``net_rows``, once the tallied rows are written."""
+        counts = self._totals.get
         surplus = counts["valid_rows"] - counts["net_rows"]
         if self._must_be_unique and surplus:
             raise DuplicateKeys(f"the batch has {surplus} more rows than keys")
         return counts
 
 
+def _highest_per_key(
+    judged: DataFrame, keys: Sequence[str], columns: Sequence[str], ranking: Sequence[str]
+) -> DataFrame:
+    """The ``per_key`` form of rows that say in ``_valid`` whether they may compete."""
+    values = listed(name for name in columns if name not in keys)
+    grouping = (F.expr(f"if(_valid, {quoted(key)}, NULL) AS {quoted(key)}") for key in keys)
+    per_key = judged.groupBy(*grouping).agg(
+        F.expr(f"max_by(struct({values}), struct({listed(ranking)})) AS _row"),
+        F.expr("count(*) AS _delivered_rows"),
+        F.expr("count_if(_valid) AS _valid_rows"),
+    )
+    chosen = (quoted(name) if name in keys else f"_row.{quoted(name)}" for name in columns)
+    return per_key.selectExpr(*chosen, *_TALLIES)
+
+
 def net_batch(delivered: DataFrame, spec: TableSpec) -> Batch:
     """The rows that ``clean`` gives, for jobs that also report what came in."""
-    judged = standardise(delivered.withColumn("_valid", is_valid(spec)), spec)
-    rank = F.when(F.col("_valid"), F.struct(*spec.ranking(delivered.columns)))
-    return Batch(judged, spec.keys, list(spec.columns), rank)
+    ranking = spec.ranking(delivered.columns)
+    deciding = {*spec.keys, *ranking}
+    contenders = standardise(delivered.withColumn("_valid", is_valid(spec)), spec, only=deciding)
+    winners = _highest_per_key(contenders, spec.keys, list(spec.columns), ranking)
+    return Batch(delivered, standardise(winners, spec, only=spec.columns.keys() - deciding))
 
 
 def unique_batch(rows: DataFrame, keys: Sequence[str]) -> Batch:
     """Rows that are ready to merge as they are. A merge refuses them if a key comes twice."""
-    return Batch(rows, keys, rows.columns, F.lit(0), must_be_unique=True)
+    per_key = _highest_per_key(rows.withColumn("_valid", F.lit(True)), keys, rows.columns, keys)
+    return Batch(rows, per_key, must_be_unique=True)

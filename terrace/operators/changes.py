@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.names import listed, quoted
 from terrace.operators.cleanse import is_valid, newest_valid_rows, valid_rows
-from terrace.operators.dedupe import latest_per_key
+from terrace.operators.dedupe import first_per_key
 from terrace.operators.merge import chain_change_feeds
-from terrace.operators.sequences import Sequences, highest
+from terrace.operators.skew import find_hot_keys
 from terrace.spec import DELETE_CODE, INSERT_CODE, OPERATION, RECORD_ID, TableSpec
 
 IS_STORED, IS_DELETED = "is_stored", "is_deleted"
@@ -95,6 +96,24 @@ def living_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return chain_change_feeds([living(feed)], keys) if IS_DELETED in feed.columns else feed
 
 
+def _last_life(changes: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Of each partition's changes: the last delete, and the first insert and updates after it.
+
+    Adds ``_founder``, the arrival and time of that insert. The table's own row arrives first, as
+    a struct holding a null is below all others.
+    """
+    whole = f"OVER (PARTITION BY {listed(partition)})"
+    last_delete = f"max(if({OPERATION} = '{DELETE_CODE}', _arrival, NULL)) {whole}"
+    first_insert = f"min(if({OPERATION} = '{INSERT_CODE}', _arrival, NULL)) {whole}"
+    return (
+        changes.withColumn("_deleted", F.expr(last_delete))
+        .where("_deleted IS NULL OR _arrival >= _deleted")
+        .drop("_deleted")
+        .withColumn("_founder", F.expr(first_insert))
+        .where(f"{OPERATION} != '{INSERT_CODE}' OR _arrival = _founder")
+    )
+
+
 def replay(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after applying every valid change, one at a time, in order of arrival.
 
@@ -102,17 +121,21 @@ def replay(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
     matters. Of that, the first insert (or the table's row) founds the entity and updates before
     it are void. An update then wins only by being strictly later, so the final row is the
     earliest arrival with the greatest time, unless the founding row is undated and thus stays.
+
+    A hot key is first cut into spans, each of which shrinks to the three changes at most that
+    have the same effect: no update counts but the best on either side of the span's insert.
     """
-    arrivals = Sequences.of(
-        entries(table, feed, spec), spec.keys, [RECORD_ID], settle_ties_by=[RECORD_ID], probe=feed
-    )
-    last_life = arrivals.look_ahead(_deleted_later=highest(is_delete())).where(
-        ~is_delete() & ~F.coalesce("_deleted_later", F.lit(False))
-    )
-    is_insert = F.col(OPERATION) == INSERT_CODE
-    earliness = F.struct(IS_STORED, F.bitwise_not(RECORD_ID).alias("reversed"))
-    founder = F.struct(earliness.alias("earliness"), F.col(spec.order).isNotNull().alias("dated"))
-    judged = last_life.look_back(_founder=highest(F.when(is_insert, founder))).rows
-    in_force = F.when(is_insert, F.col("_founder").isNull()).otherwise(F.col("_founder.dated"))
-    candidates = judged.where(in_force).withColumn("_earliness", earliness)
-    return latest_per_key(candidates, spec.keys, [spec.order, "_earliness"]).select(*spec.columns)
+    time = quoted(spec.order)
+    best_first = f"{time} DESC NULLS LAST, _arrival"
+    known = entries(table, feed, spec).withColumn("_arrival", F.struct(RECORD_ID, spec.order))
+    if hot := find_hot_keys(feed, spec.keys, [RECORD_ID]):
+        crowd, span = known.where(hot.is_hot), [*spec.keys, "_span"]
+        if hot.has_crowded_ties:
+            crowd = crowd.distinct()
+        lives = _last_life(crowd.withColumn("_span", hot.span), span)
+        sided = lives.withColumn("_side", F.expr("_arrival > _founder"))
+        decisive = first_per_key(sided, [*span, OPERATION, "_side"], best_first)
+        known = known.where(~hot.is_hot).unionByName(decisive.select(*known.columns))
+    in_force = f"_arrival = _founder OR _arrival > _founder AND _founder.{time} IS NOT NULL"
+    candidates = _last_life(known, spec.keys).where(in_force)
+    return first_per_key(candidates, spec.keys, best_first).select(*spec.columns)

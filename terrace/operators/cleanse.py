@@ -3,14 +3,15 @@
 Rows are validated before they compete, so an invalid newest row lets an older one win.
 """
 
+from collections.abc import Collection, Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.comparison import all_of
-from terrace.functions.literals import timestamp_literal
-from terrace.functions.text import as_code, is_missing
+from terrace.functions.literals import literal_rows, timestamp_literal
+from terrace.functions.names import listed, quoted
 from terrace.operators.dedupe import latest_per_key
 from terrace.operators.skew import lookup
 from terrace.spec import DELETE_CODE, OPERATION, OPERATION_CODES, RECORD_ID, TableSpec
@@ -18,36 +19,38 @@ from terrace.spec import DELETE_CODE, OPERATION, OPERATION_CODES, RECORD_ID, Tab
 PROCESSED_AT = "processed_at"
 
 
-def _requirements(spec: TableSpec) -> dict[str, Column]:
+def _requirements(spec: TableSpec) -> dict[str, str]:
     """What a raw row must meet, by the name of the fault of not meeting it, gravest first."""
-    required = {f"null_{key}": F.col(key).isNotNull() for key in spec.keys}
-    excused = F.lit(False)
+    required = {f"null_{key}": f"{quoted(key)} IS NOT NULL" for key in spec.keys}
+    excused = "false"
     if spec.is_change_feed:
-        code = as_code(F.col(OPERATION))
-        required["bad_operation"] = F.col(OPERATION).isNotNull() & code.isin(*OPERATION_CODES)
-        excused = code.eqNullSafe(DELETE_CODE)
+        code = f"upper(trim({OPERATION}))"
+        required["bad_operation"] = f"{OPERATION} IS NOT NULL AND {code} IN {OPERATION_CODES}"
+        excused = f"{code} <=> '{DELETE_CODE}'"
     for name in spec.required:
-        strict = spec.blank_is_null and spec.columns[name] == "string"
-        present = ~is_missing(F.col(name)) if strict else F.col(name).isNotNull()
-        required[f"null_{name}"] = present | excused
+        is_strict = spec.blank_is_null and spec.columns[name] == "string"
+        value = f"nullif(trim({quoted(name)}), '')" if is_strict else quoted(name)
+        required[f"null_{name}"] = f"{value} IS NOT NULL OR {excused}"
     return required
 
 
 def is_valid(spec: TableSpec) -> Column:
     """Whether a raw row may enter the table. Never null."""
-    return all_of(_requirements(spec).values())
+    return F.expr(" AND ".join(f"({met})" for met in _requirements(spec).values()))
 
 
 def reject_reason(spec: TableSpec) -> Column:
     """The first requirement that a raw row breaks; null for a valid row."""
-    return F.coalesce(*(F.when(~met, fault) for fault, met in _requirements(spec).items()))
+    faults = (F.when(F.expr(f"NOT ({met})"), fault) for fault, met in _requirements(spec).items())
+    return F.coalesce(*faults)
 
 
-def standardise(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Trim and upper-case the columns that the spec names. Nulls stay null."""
-    standard = {name: F.trim(name) for name in spec.trim}
-    standard |= {name: F.upper(standard.get(name, name)) for name in spec.upper}
-    return rows.withColumns(standard)
+def standardise(rows: DataFrame, spec: TableSpec, only: Collection[str] | None = None) -> DataFrame:
+    """Trim and upper-case the columns that the spec names, or ``only`` some. Nulls stay null."""
+    standard = {name: f"trim({quoted(name)})" for name in spec.trim}
+    standard |= {name: f"upper({standard.get(name, quoted(name))})" for name in spec.upper}
+    chosen = {name: F.expr(sql) for name, sql in standard.items() if only is None or name in only}
+    return rows.withColumns(chosen) if chosen else rows
 
 
 def valid_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -61,8 +64,15 @@ def rejected_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def newest_valid_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key's newest valid row, standardised, with every column it came with."""
-    return latest_per_key(valid_rows(rows, spec), spec.keys, spec.ranking(rows.columns))
+    """Each key's newest valid row, standardised, with every column it came with.
+
+    Columns that play no part in the choice are standardised after it, for the winners alone.
+    """
+    ranking = spec.ranking(rows.columns)
+    deciding = {*spec.keys, *ranking}
+    contenders = standardise(rows.where(is_valid(spec)), spec, only=deciding)
+    winners = latest_per_key(contenders, spec.keys, ranking)
+    return standardise(winners, spec, only=spec.columns.keys() - deciding)
 
 
 def clean(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -85,7 +95,7 @@ def dropped_records(rows: DataFrame, spec: TableSpec) -> DataFrame:
     winners = latest_per_key(copies, spec.keys, [spec.order, RECORD_ID]).select(
         *spec.keys, F.col(RECORD_ID).alias("kept_record_id"), F.col("count").alias("_kept_copies")
     )
-    won = F.col(RECORD_ID).eqNullSafe(F.col("kept_record_id"))
+    won = F.equal_null(RECORD_ID, "kept_record_id")
     reason = F.coalesce(reject_reason(spec), F.when(won, "repeated").otherwise("superseded"))
     return (
         lookup(rows, winners, spec.keys)
@@ -95,24 +105,33 @@ def dropped_records(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def row_balance(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row that splits a feed's rows into rejected, repeated, superseded and kept."""
-    valid = is_valid(spec)
-    narrow = rows.select(
-        valid.alias("_valid"), *(F.when(valid, F.col(n)).alias(n) for n in (*spec.keys, RECORD_ID))
-    )
-    per_key = narrow.groupBy("_valid", *spec.keys).agg(
-        F.count("*").alias("_rows"), F.count_distinct(RECORD_ID).alias("_records")
-    )
+def row_balance(feeds: Mapping[str, tuple[DataFrame, TableSpec]]) -> DataFrame:
+    """One row per named feed that splits its rows into rejected, repeated, superseded and kept.
 
-    def total(amount: Column, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
+    Only keys and record ids are shuffled. All invalid rows of a feed count under one null key.
+    """
 
-    row_count, records, accepted = F.col("_rows"), F.col("_records"), F.col("_valid")
-    return per_key.agg(
-        total(row_count, F.lit(True)).alias("input_rows"),
-        total(row_count, ~accepted).alias("rejected_rows"),
-        total(row_count - records, accepted).alias("repeated_rows"),
-        total(records - 1, accepted).alias("superseded_rows"),
-        F.count_if(accepted).alias("kept_rows"),
+    def identities(name: str, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        return rows.withColumns({"feed": F.lit(name), "_valid": is_valid(spec)}).selectExpr(
+            "feed",
+            f"if(_valid, struct({listed(spec.keys)}), NULL) AS key",
+            f"if(_valid, {RECORD_ID}, NULL) AS record",
+            "1 AS copies",
+        )
+
+    parts = [identities(name, rows, spec) for name, (rows, spec) in feeds.items()]
+    even_if_empty = [{"feed": name, "copies": 0} for name in feeds]
+    names = literal_rows(parts[0].sparkSession, even_if_empty, {"feed": "string", "copies": "int"})
+    return (
+        reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts, names)
+        .groupBy("feed", "key")
+        .agg(F.expr("sum(copies) AS copies"), F.expr("count(DISTINCT record) AS records"))
+        .groupBy("feed")
+        .agg(
+            F.expr("sum(copies) AS input_rows"),
+            F.expr("sum(if(key IS NULL, copies, 0)) AS rejected_rows"),
+            F.expr("sum(if(key IS NULL, 0, copies - records)) AS repeated_rows"),
+            F.expr("sum(records) - count(key) AS superseded_rows"),
+            F.expr("count(key) AS kept_rows"),
+        )
     )

@@ -7,48 +7,52 @@ steps and finished components leave the work. Each step is stored in the shared
 executor repeats at most its part of one step.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.names import quoted
 from terrace.operators.skew import can_have_hot_keys, lookup
 from terrace.sources.filesystem import Scratch
 
 
-def star_links(members: DataFrame, node: str, group: str) -> DataFrame:
-    """Links (``left``, ``right``) that connect all nodes of each group through its smallest.
+def with_hubs(members: DataFrame, node: str, group: str) -> DataFrame:
+    """The members of groups of several nodes, each with its group's smallest node as ``hub``.
 
-    A group of n nodes costs n - 1 links, not a link for every pair. ``members`` is read several
-    times and should be stored.
+    ``members`` is read several times and should be stored.
     """
-    hubs = (
-        members.groupBy(group)
-        .agg(F.min(node).alias("left"), F.max(node).alias("_last"))
-        .where(F.col("left") != F.col("_last"))
-    )
-    links = lookup(members, hubs, [group], "inner").select("left", F.col(node).alias("right"))
-    return links.where(F.col("left") != F.col("right"))
+    hubs = members.groupBy(group).agg(F.min(node).alias("hub"), F.max(node).alias("_last"))
+    return lookup(members, hubs.where("hub != _last").drop("_last"), [group], "inner")
+
+
+def star_links(members: DataFrame, node: str) -> DataFrame:
+    """Links (``left``, ``right``) from members ``with_hubs`` to their hubs.
+
+    A group of n nodes costs n - 1 links, not a link for every pair.
+    """
+    return members.selectExpr("hub AS left", f"{quoted(node)} AS right").where("left != right")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return links.where(F.col("left") != F.col("right")).select(*ends).distinct()
+    ends = "least(left, right) AS left", "greatest(left, right) AS right"
+    return links.where("left != right").selectExpr(*ends).distinct()
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     """Each linked node's new name. The first step goes by id, which collapses stars at once."""
-    left, right = F.col("left"), F.col("right")
 
-    def priority(node: Column) -> Column:
-        return F.xxhash64(F.lit(step), node) if step else node
+    def priority(node: str) -> str:
+        return f"xxhash64('{step}', {node})" if step else node
 
-    better_end = F.when(priority(left) <= priority(right), left).otherwise(right)
-    offers = links.select(F.explode(F.array(left, right)).alias("node"), better_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority(F.col("leader"))).alias("leader"))
+    offers = links.selectExpr(
+        "explode(array(left, right)) AS node",
+        f"if({priority('left')} <= {priority('right')}, left, right) AS leader",
+    )
+    return offers.groupBy("node").agg(F.expr(f"min_by(leader, {priority('leader')}) AS leader"))
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame, probe: DataFrame | None) -> DataFrame:
     """Put leaders in the place of nodes. With a ``probe``, hubs found in it are not shuffled."""
-    names = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new_name"))
+    names = leaders.selectExpr(f"node AS {column}", "leader AS _new_name")
     if probe is None:
         renamed = rows.join(names, column, "left")
     else:

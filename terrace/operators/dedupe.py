@@ -2,47 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.names import listed
 from terrace.spec import RECORD_ID, TableSpec
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank_name: str
+    rows: DataFrame, keys: Sequence[str], order_by: str, limit: int, rank_name: str
 ) -> DataFrame:
-    """The first ``limit`` rows of each key, numbered from 1 in ``rank_name``.
+    """Each key's first ``limit`` rows under an SQL ordering, numbered from 1 in ``rank_name``.
 
     Spark applies the limit in every input partition before it shuffles (``WindowGroupLimit``),
     so a hot key sends only ``limit`` rows from each.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank_name, rank).where(F.col(rank_name) <= limit)
+    rank = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order_by})"
+    return rows.selectExpr("*", f"{rank} AS {rank_name}").where(f"{rank_name} <= {limit}")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Each key's first row under an SQL ordering."""
+    return top_per_key(rows, keys, order_by, 1, "_rank").drop("_rank")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """The one row of each key that is greatest in the ``ranking`` columns, nulls lowest."""
-    order = [F.desc_nulls_last(name) for name in ranking]
-    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+    return first_per_key(rows, keys, listed(ranking, "{} DESC NULLS LAST"))
 
 
 def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys on more than one raw row, and how many contents compete at their newest time.
 
-    Each aggregation groups by fewer columns than the one before and combines on the map side,
-    so the rows of a hot key are never gathered in one task.
+    Whole rows are shuffled once, to tell contents apart. Every aggregation combines on the map
+    side, so the rows of a hot key are never gathered in one task.
     """
-    per_content = rows.groupBy(*spec.columns).agg(
-        F.count("*").alias("row_count"), F.count_distinct(RECORD_ID).alias("record_count")
-    )
-    totals = [F.sum(name).alias(name) for name in ("row_count", "record_count")]
-    per_time = per_content.groupBy(*spec.keys, spec.order).agg(
-        *totals, F.count("*").alias("variants")
+    moment = [*spec.keys, spec.order]
+    variants = rows.select(*spec.columns).distinct().select(*moment, F.lit(1).alias("variants"))
+    records = rows.groupBy(*moment, RECORD_ID).count()
+    per_time = (
+        records.unionByName(variants, allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count(RECORD_ID).alias("record_count"),
+            F.count("variants").alias("variants"),
+        )
     )
-    undated_variants = F.max(F.when(F.col(spec.order).isNull(), F.col("variants")))
+    undated_variants = F.max(F.when(F.isnull(spec.order), F.col("variants")))
     per_key = per_time.groupBy(*spec.keys).agg(
-        *totals,
+        *(F.sum(name).alias(name) for name in ("row_count", "record_count")),
         F.max(spec.order).alias(f"latest_{spec.order}"),
         F.coalesce(F.max_by("variants", spec.order), undated_variants).alias("latest_variants"),
     )
-    return per_key.where(F.col("row_count") > 1)
+    return per_key.where("row_count > 1")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from terrace.customers import ACTIVE, INACTIVE
 from terrace.functions.text import fold
-from terrace.operators.identity import real_address
+from terrace.operators.identity import email_domain, real_address
 from terrace.operators.learning import IS_HOLDOUT, held_out
 from terrace.operators.skew import lookup
 
@@ -30,10 +30,6 @@ class Examples:
     label: str
 
 
-def email_domain(email: Column) -> Column:
-    return F.substring_index(real_address(email), "@", -1)
-
-
 def review_is_held_out() -> Column:
     """Both orders of a pair, and all its repeats, fall on the same side of the split."""
     return held_out(F.least("left_customer_id", "right_customer_id"))
@@ -50,25 +46,30 @@ def with_both_sides(reviews: DataFrame, customers: DataFrame) -> DataFrame:
     return pairs
 
 
-def _agreement(field: str) -> Column:
-    left, right = (F.col(side)[field] for side in SIDES)
-    return F.when(left == right, "same").when(left != right, "other").otherwise("missing")
+def _agreement(field: str) -> str:
+    left, right = (f"{side}.{field}" for side in SIDES)
+    return f"""CASE
+        WHEN {left} = {right} THEN 'same'
+        WHEN {left} != {right} THEN 'other'
+        ELSE 'missing'
+    END"""
 
 
-def _name_agreement(field: str) -> Column:
-    left, right = (F.col(side)[field] for side in SIDES)
+def _name_agreement(field: str) -> str:
+    """How two names agree. One that is missing or has changed may still show in the address."""
+    left, right = (f"{side}.{field}" for side in SIDES)
 
-    def shortens(short: Column, full: Column) -> Column:
-        is_initial = short == F.concat(F.left(full, F.lit(1)), F.lit("."))
-        return is_initial | full.startswith(F.concat(short, F.lit(" ")))
+    def shortens(short: str, full: str) -> str:
+        return f"{short} = substr({full}, 1, 1) || '.' OR startswith({full}, {short} || ' ')"
 
-    return (
-        F.when(left.isNull() | right.isNull(), "missing")
-        .when(left == right, "same")
-        .when(shortens(left, right) | shortens(right, left), "shortened")
-        .when(F.levenshtein(left, right, _TYPO_EDITS) >= 0, "typo")
-        .otherwise("other")
-    )
+    is_in_address = f"contains(left.email, {right}) OR contains(right.email, {left})"
+    return f"""CASE
+        WHEN {left} = {right} THEN 'same'
+        WHEN {shortens(left, right)} OR {shortens(right, left)} THEN 'shortened'
+        WHEN levenshtein({left}, {right}, {_TYPO_EDITS}) >= 0 THEN 'typo'
+        WHEN {left} != {right} THEN if({is_in_address}, 'other but in address', 'other')
+        ELSE if({is_in_address}, 'missing but in address', 'missing')
+    END"""
 
 
 def match_examples(silver: DataFrame, reviews: DataFrame) -> Examples:
@@ -81,8 +82,7 @@ def match_examples(silver: DataFrame, reviews: DataFrame) -> Examples:
         "customer_id",
         *(fold(F.col(name)).alias(name) for name in ("first_name", "last_name", "city", "state")),
         real_address(F.col("email")).alias("email"),
-        email_domain(F.col("email")).alias("domain"),
-    )
+    ).withColumn("domain", email_domain(F.col("email")))
     single = {name: _name_agreement(name) for name in ("first_name", "last_name")}
     single |= {name: _agreement(name) for name in ("email", "domain", "city", "state")}
     combined = {
@@ -94,7 +94,7 @@ def match_examples(silver: DataFrame, reviews: DataFrame) -> Examples:
         "review_id",
         "same_person",
         review_is_held_out().alias(IS_HOLDOUT),
-        *(feature.alias(name) for name, feature in single.items()),
+        *(F.expr(f"{feature} AS {name}") for name, feature in single.items()),
     )
     return Examples(rows.withColumns(combined), [*single, *combined], "same_person")
 
@@ -103,7 +103,7 @@ def deactivation_examples(silver: DataFrame, later: DataFrame, as_of: date) -> E
     """Active customers, labelled by whether a ``later`` clean extract shows them inactive."""
 
     def years_since(day: Column) -> Column:
-        years = F.datediff(F.lit(as_of), day.cast("date")) / _DAYS_PER_YEAR
+        years = F.round(F.datediff(F.lit(as_of), day.cast("date")) / _DAYS_PER_YEAR, 1)
         oldest = _OLDEST_ACCOUNT_YEARS
         return F.when(years < 0, 0.0).when(years > oldest, oldest).otherwise(years)
 
@@ -111,7 +111,7 @@ def deactivation_examples(silver: DataFrame, later: DataFrame, as_of: date) -> E
         "account_years": years_since(F.col("signup_date")),
         "quiet_years": years_since(F.col("updated_at")),
         "has_signup_date": F.col("signup_date").isNotNull(),
-        "email_domain": email_domain(F.col("email")),
+        "email_domain": email_domain(real_address(F.col("email"))),
         "country": fold(F.col("country")),
     }
     label = F.col("status").eqNullSafe(INACTIVE).alias("became_inactive")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.names import quoted
 from terrace.operators.dedupe import top_per_key
 from terrace.operators.merge import CHANGE_TYPE, SURVIVING
 
@@ -23,7 +24,7 @@ def group_counts(rows: DataFrame, dimensions: Sequence[str], count_name: str) ->
 
 def largest_groups(counts: DataFrame, count_name: str, limit: int) -> DataFrame:
     """Each dimension's largest groups, ranked. Groups of one size go by value, null last."""
-    order = [F.desc(count_name), F.asc_nulls_last("group_value")]
+    order = f"{quoted(count_name)} DESC, group_value NULLS LAST"
     ranked = top_per_key(counts, ["dimension"], order, limit, "group_rank")
     return ranked.select("dimension", "group_rank", "group_value", count_name)
 

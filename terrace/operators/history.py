@@ -34,7 +34,7 @@ def validity_periods(table: DataFrame, feed: DataFrame, spec: TableSpec) -> Data
     turning_points = timeline.look_back(
         _previous=nearest(F.struct(standing.alias("standing")))
     ).where(differs(standing, F.col("_previous.standing")))
-    periods = turning_points.look_ahead(valid_to=nearest(time)).rows.where(~is_delete())
+    periods = turning_points.look_ahead(valid_to=time).rows.where(~is_delete())
     return periods.select(
         *spec.keys,
         *spec.attributes,

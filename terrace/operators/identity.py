@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMERS, PLACEHOLDER_EMAIL
-from terrace.operators.components import connected_components, star_links
+from terrace.operators.components import connected_components, star_links, with_hubs
 from terrace.operators.skew import lookup
 from terrace.sources.filesystem import Scratch
 
@@ -15,10 +15,19 @@ def real_address(email: Column) -> Column:
     return F.when(email.contains("@"), F.nullif(address, F.lit(PLACEHOLDER_EMAIL)))
 
 
+def email_domain(address: Column) -> Column:
+    return F.substring_index(address, "@", -1)
+
+
+def mailbox_words(address: Column) -> Column:
+    """The runs of at least three letters before the '@', which are often the owner's names."""
+    return F.regexp_extract_all(F.substring_index(address, "@", 1), F.lit(r"(\p{L}{3,})"))
+
+
 def with_clusters(accounts: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``cluster_id`` and ``cluster_size``. An unlinked account is a cluster of its own."""
-    joined = accounts.join(components.withColumnRenamed("node", "customer_id"), "customer_id", "left")
-    return joined.select(
+    linked = components.withColumnRenamed("node", "customer_id")
+    return accounts.join(linked, "customer_id", "left").select(
         *accounts.columns,
         F.coalesce("component", "customer_id").alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
@@ -33,8 +42,8 @@ def address_uses(rows: DataFrame) -> DataFrame:
 
 def address_components(uses: DataFrame, scratch: Scratch) -> DataFrame:
     """The accounts connected by chains of shared addresses. ``uses`` should be stored."""
-    links = star_links(uses.where(F.col("address").isNotNull()), "customer_id", "address")
-    return connected_components(links, scratch)
+    sharing = with_hubs(uses.where("address IS NOT NULL"), "customer_id", "address")
+    return connected_components(star_links(sharing, "customer_id"), scratch)
 
 
 def email_clusters(rows: DataFrame, scratch: Scratch) -> DataFrame:

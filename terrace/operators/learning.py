@@ -11,10 +11,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrace.functions.literals import literal_rows
+from terrace.sources.filesystem import Scratch
 
 IS_HOLDOUT = "is_holdout"
 
@@ -32,22 +33,33 @@ def held_out(identifier: Column) -> Column:
     return identifier % _HOLDOUT_EVERY == 0
 
 
-def train(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Fit a regularised logistic regression to the labelled examples outside the holdout."""
-    known = examples.where(~F.col(IS_HOLDOUT) & F.col(label).isNotNull())
+def train(
+    examples: DataFrame, features: Sequence[str], label: str, scratch: Scratch
+) -> PipelineModel:
+    """Fit a regularised logistic regression to the labelled examples outside the holdout.
+
+    Equal examples are added up first, so the iterations read each distinct one only once.
+    """
+    known = examples.where(~F.col(IS_HOLDOUT) & F.isnotnull(label))
     # One featureless example of each class keeps the fit defined when a class is missing.
-    prior = literal_rows(examples.sparkSession, [{"label": 0}, {"label": 1}], {"label": "double"})
-    training = known.select(*features, F.col(label).cast("double").alias("label")).unionByName(
-        prior, allowMissingColumns=True
+    prior = literal_rows(scratch.spark, [{"label": 0}, {"label": 1}], {"label": "double"})
+    total = Observation()
+    weighted = scratch.store(
+        known.select(*features, F.col(label).cast("double").alias("label"))
+        .unionByName(prior, allowMissingColumns=True)
+        .groupBy(*features, "label")
+        .count()
+        .observe(total, F.sum("count").alias("examples"))
     )
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / training.count(),
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / total.get["examples"],
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=1e-4,
     )
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
 def score(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ null where its side lacks the key. Deciding adds an ``action``; the next state o
 change feed and the counts of what happened are then projections of the same join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -13,8 +13,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.comparison import differs_in, translated
-from terrace.operators.dedupe import latest_per_key, top_per_key
+from terrace.functions.comparison import translated
+from terrace.functions.names import listed, quoted
+from terrace.operators.dedupe import first_per_key, latest_per_key
 from terrace.operators.skew import lookup
 from terrace.spec import DELETE_CODE, INSERT_CODE, OPERATION, UPDATE_CODE, TableSpec
 
@@ -26,26 +27,24 @@ INSERTED, DELETED, UNCHANGED = "insert", "delete", "unchanged"
 BEFORE_UPDATE, AFTER_UPDATE = "update_before", "update_after"
 SURVIVING = (UNCHANGED, INSERTED, AFTER_UPDATE)
 
-Supersedes = Callable[[Column, Column], Column]
+# A new row wins in any case, because the decision was made upstream.
+ALWAYS = "true"
 
+# False for an ignored change of an absent key, which has a row neither before nor after.
+_HAS_ROW = f"(old IS NOT NULL OR {ACTION} = '{INSERT}')"
 
-def strictly_later(order: str) -> Supersedes:
-    """A new row wins if its ``order`` value is greater. A null on either side never wins."""
-    return lambda new, old: new[order] > old[order]
-
-
-def ranks_higher(*ranking: str) -> Supersedes:
-    """A new row wins if it is greater in the ``ranking`` columns, nulls lowest."""
+# True for the rows of a change feed that exist after the change.
+_IS_NEW = f"({CHANGE_TYPE} IN {SURVIVING})"
 
-    def rank(row: Column) -> Column:
-        return F.struct(*(row[name].alias(name) for name in ranking))
 
-    return lambda new, old: rank(new) > rank(old)
+def strictly_later(order: str) -> str:
+    """A new row wins if its ``order`` value is greater. A null on either side never wins."""
+    return f"new.{quoted(order)} > old.{quoted(order)}"
 
 
-def always(new: Column, old: Column) -> Column:
-    """A new row wins in any case, because the decision was made upstream."""
-    return F.lit(True)
+def ranks_higher(*ranking: str) -> str:
+    """A new row wins if it is greater in the ``ranking`` columns, nulls lowest."""
+    return f"struct({listed(ranking, 'new.{}')}) > struct({listed(ranking, 'old.{}')})"
 
 
 @dataclass(frozen=True)
@@ -54,14 +53,14 @@ class MergeRules:
 
     Attributes:
         keys: Columns on which rows match. Null matches nothing.
-        supersedes: Whether the batch row may replace the table's row.
+        supersedes: The SQL condition under which the batch row ``new`` replaces the row ``old``.
         has_operations: Whether rows carry an I, U or D code. If not, a row is an insert where
             its key is absent and an update where it is present.
         guard_deletes: Whether a delete too must supersede the row it removes.
     """
 
     keys: tuple[str, ...]
-    supersedes: Supersedes
+    supersedes: str
     has_operations: bool = False
     guard_deletes: bool = False
 
@@ -71,13 +70,19 @@ class MergeRules:
 
 
 def _sides(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    row = F.struct(*old.columns)
-    operation = [OPERATION] if OPERATION in new.columns else []
-    return old.select(*keys, row.alias("old")), new.select(*keys, row.alias("new"), *operation)
+    row = f"struct({listed(old.columns)})"
+    only_new = [name for name in new.columns if name not in old.columns]
+    return (
+        old.selectExpr(*map(quoted, keys), f"{row} AS old"),
+        new.selectExpr(*map(quoted, keys), f"{row} AS new", *map(quoted, only_new)),
+    )
 
 
 def pair_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair two frames that have one row per key, matching columns by name."""
+    """Pair two frames that have one row per key, matching columns by name.
+
+    Columns that only ``new`` has, such as an operation code, stand beside the two structs.
+    """
     before, after = _sides(old, new, keys)
     return before.join(after, list(keys), "full")
 
@@ -95,44 +100,38 @@ def pair_unclean_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
 
 def decide(pairs: DataFrame, rules: MergeRules) -> DataFrame:
     """Add the merge's ``action`` to each pair; IGNORE is a batch row that has no effect."""
-    old, new = F.col("old"), F.col("new")
-    implied = F.when(old.isNull(), INSERT_CODE).otherwise(UPDATE_CODE)
-    code = F.col(OPERATION) if rules.has_operations else implied
-    wins = rules.supersedes(new, old)
-    action = (
-        F.when(new.isNull(), KEEP)
-        .when(old.isNull(), F.when(code == INSERT_CODE, INSERT).otherwise(IGNORE))
-        .when((code == DELETE_CODE) & (wins if rules.guard_deletes else F.lit(True)), DELETE)
-        .when((code == UPDATE_CODE) & wins, UPDATE)
-        .otherwise(IGNORE)
-    )
-    return pairs.withColumn(ACTION, action)
+    implied = f"if(old IS NULL, '{INSERT_CODE}', '{UPDATE_CODE}')"
+    code = OPERATION if rules.has_operations else implied
+    may_delete = rules.supersedes if rules.guard_deletes else ALWAYS
+    action = f"""CASE
+        WHEN new IS NULL THEN '{KEEP}'
+        WHEN old IS NULL THEN if({code} = '{INSERT_CODE}', '{INSERT}', '{IGNORE}')
+        WHEN {code} = '{DELETE_CODE}' AND ({may_delete}) THEN '{DELETE}'
+        WHEN {code} = '{UPDATE_CODE}' AND ({rules.supersedes}) THEN '{UPDATE}'
+        ELSE '{IGNORE}'
+    END"""
+    return pairs.withColumn(ACTION, F.expr(action))
 
 
 def compare(
     old: DataFrame, new: DataFrame, keys: Sequence[str], disregard: Sequence[str] = ()
 ) -> DataFrame:
     """Pair two states of a table, with the ``action`` that leads from the old to the new."""
-    compared = [name for name in old.columns if name not in (*keys, *disregard)]
-    action = (
-        F.when(F.col("old").isNull(), INSERT)
-        .when(F.col("new").isNull(), DELETE)
-        .when(differs_in(F.col("old"), F.col("new"), compared), UPDATE)
-        .otherwise(KEEP)
-    )
-    return pair_rows(old, new, keys).withColumn(ACTION, action)
-
-
-def _has_row() -> Column:
-    """False for an ignored change of an absent key, which has a row neither before nor after."""
-    return F.col("old").isNotNull() | (F.col(ACTION) == INSERT)
+    compared = (quoted(name) for name in old.columns if name not in disregard)
+    action = f"""CASE
+        WHEN old IS NULL THEN '{INSERT}'
+        WHEN new IS NULL THEN '{DELETE}'
+        WHEN {" AND ".join(f"old.{name} <=> new.{name}" for name in compared)} THEN '{KEEP}'
+        ELSE '{UPDATE}'
+    END"""
+    return pair_rows(old, new, keys).withColumn(ACTION, F.expr(action))
 
 
 def merged_rows(decided: DataFrame) -> DataFrame:
     """The table after the actions."""
-    survivors = decided.where(_has_row() & (F.col(ACTION) != DELETE))
-    row = F.when(F.col(ACTION).isin(INSERT, UPDATE), F.col("new")).otherwise(F.col("old"))
-    return survivors.select(row.alias("row")).select("row.*")
+    survivors = decided.where(f"{_HAS_ROW} AND {ACTION} != '{DELETE}'")
+    row = f"if({ACTION} IN ('{INSERT}', '{UPDATE}'), new, old) AS row"
+    return survivors.selectExpr(row).select("row.*")
 
 
 def apply_batch(table: DataFrame, batch: DataFrame, rules: MergeRules) -> DataFrame:
@@ -142,45 +141,72 @@ def apply_batch(table: DataFrame, batch: DataFrame, rules: MergeRules) -> DataFr
 
 def row_images(decided: DataFrame) -> DataFrame:
     """Every row before or after the actions, with its ``change_type``. An update gives two."""
-    images = {INSERT: [INSERTED], UPDATE: [BEFORE_UPDATE, AFTER_UPDATE], DELETE: [DELETED]}
-    types = translated(F.col(ACTION), images).otherwise(F.lit([UNCHANGED]))
-    is_new = F.col(CHANGE_TYPE).isin(INSERTED, AFTER_UPDATE)
+    change_types = f"""CASE {ACTION}
+        WHEN '{INSERT}' THEN array('{INSERTED}')
+        WHEN '{UPDATE}' THEN array('{BEFORE_UPDATE}', '{AFTER_UPDATE}')
+        WHEN '{DELETE}' THEN array('{DELETED}')
+        ELSE array('{UNCHANGED}')
+    END"""
+    row = f"if({CHANGE_TYPE} IN ('{INSERTED}', '{AFTER_UPDATE}'), new, old) AS row"
     return (
-        decided.where(_has_row())
-        .select(F.explode(types).alias(CHANGE_TYPE), "old", "new")
-        .select(CHANGE_TYPE, F.when(is_new, F.col("new")).otherwise(F.col("old")).alias("row"))
+        decided.where(_HAS_ROW)
+        .selectExpr(f"explode({change_types}) AS {CHANGE_TYPE}", "old", "new")
+        .selectExpr(CHANGE_TYPE, row)
         .select(CHANGE_TYPE, "row.*")
     )
 
 
 def change_feed(decided: DataFrame) -> DataFrame:
     """The ``row_images`` of the rows that change."""
-    return row_images(decided.where(F.col(ACTION).isin(INSERT, UPDATE, DELETE)))
+    return row_images(decided.where(f"{ACTION} NOT IN ('{KEEP}', '{IGNORE}')"))
+
+
+def _in_steps(feeds: Sequence[DataFrame]) -> DataFrame:
+    numbered = (feed.withColumn("_step", F.lit(step)) for step, feed in enumerate(feeds))
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def _rows_before(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    first = first_per_key(steps, keys, f"_step, {_IS_NEW}")
+    return first.where(f"NOT {_IS_NEW}").drop(CHANGE_TYPE, "_step")
+
+
+def _rows_after(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    last = first_per_key(steps, keys, f"_step DESC, {_IS_NEW} DESC")
+    return last.where(_IS_NEW).drop(CHANGE_TYPE, "_step")
 
 
 def chain_change_feeds(feeds: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The net effect of successive change feeds: each key's first old row against its last new."""
-    is_new = F.col(CHANGE_TYPE).isin(*SURVIVING)
-    numbered = (feed.withColumn("_step", F.lit(step)) for step, feed in enumerate(feeds))
-    images = reduce(DataFrame.unionByName, numbered)
-    first = top_per_key(images, keys, [F.asc("_step"), is_new.asc()], 1, "_rank")
-    last = top_per_key(images, keys, [F.desc("_step"), is_new.desc()], 1, "_rank")
-    columns = [name for name in feeds[0].columns if name != CHANGE_TYPE]
-    old, new = first.where(~is_new).select(*columns), last.where(is_new).select(*columns)
-    return change_feed(compare(old, new, keys))
+    steps = _in_steps(feeds)
+    return change_feed(compare(_rows_before(steps, keys), _rows_after(steps, keys), keys))
+
+
+def overlay(
+    table: DataFrame, feeds: Sequence[DataFrame], keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """A table after successive change feeds, as the rows they left alone and those they wrote.
+
+    The table is not shuffled. The caller must know the feeds' keys to be fit for a broadcast.
+    """
+    steps = _in_steps(feeds)
+    touched = steps.where(f"{CHANGE_TYPE} != '{BEFORE_UPDATE}'").select(*keys)
+    untouched = table.join(F.broadcast(touched), list(keys), "left_anti")
+    return untouched.select(*table.columns), _rows_after(steps, keys)
 
 
 def as_change_batch(feed: DataFrame) -> DataFrame:
     """A change feed as a batch of I, U and D rows. A delete carries the old values."""
     codes = {INSERTED: INSERT_CODE, AFTER_UPDATE: UPDATE_CODE, DELETED: DELETE_CODE}
-    applied = feed.where(F.col(CHANGE_TYPE).isin(*codes))
-    return applied.withColumn(OPERATION, translated(F.col(CHANGE_TYPE), codes)).drop(CHANGE_TYPE)
+    change_type = F.col(CHANGE_TYPE)
+    applied = feed.where(change_type.isin(*codes))
+    return applied.withColumn(OPERATION, translated(change_type, codes)).drop(CHANGE_TYPE)
 
 
 def action_counts() -> list[Column]:
     """Aggregates over decided pairs that say what a merge did."""
     names = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE, "ignored": IGNORE}
-    return [F.count(F.when(F.col(ACTION) == act, 1)).alias(name) for name, act in names.items()]
+    return [F.expr(f"count(if({ACTION} = '{act}', 1, NULL)) AS {n}") for n, act in names.items()]
 
 
 def explain_changes(
@@ -189,17 +215,14 @@ def explain_changes(
     """A dry run of a net change batch: each key's action, and why a change would be ignored."""
     needed = [*spec.keys, spec.order]
     pairs = pair_rows(table.select(*needed), batch.select(*needed, OPERATION), spec.keys)
-    reason = (
-        F.when(F.col("old").isNull(), "absent")
-        .when(F.col(OPERATION) == INSERT_CODE, "already_present")
-        .otherwise("not_newer")
-    )
-    return decide(pairs, MergeRules.newer_wins(spec.changes, guard_deletes)).select(
-        *spec.keys,
-        OPERATION,
-        ACTION,
-        F.when(F.col(ACTION) == IGNORE, reason).alias("ignore_reason"),
-    )
+    reason = f"""CASE
+        WHEN {ACTION} != '{IGNORE}' THEN NULL
+        WHEN old IS NULL THEN 'absent'
+        WHEN {OPERATION} = '{INSERT_CODE}' THEN 'already_present'
+        ELSE 'not_newer'
+    END AS ignore_reason"""
+    decided = decide(pairs, MergeRules.newer_wins(spec.changes, guard_deletes))
+    return decided.select(*spec.keys, OPERATION, ACTION, F.expr(reason))
 
 
 def upsert_by_union(table: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
@@ -209,7 +232,7 @@ def upsert_by_union(table: DataFrame, batch: DataFrame, spec: TableSpec) -> Data
     an undated one.
     """
     order, *ties = spec.ranking(batch.columns)
-    incoming = batch.select(*dict.fromkeys([*spec.columns, *ties]), F.lit(False).alias("_stored"))
-    stored = table.select(*spec.columns, F.lit(True).alias("_stored"))
+    incoming = batch.select(*dict.fromkeys([*spec.columns, *ties]))
+    stored = table.select(*spec.columns).withColumn("_stored", F.lit(True))
     both = stored.unionByName(incoming, allowMissingColumns=True)
     return latest_per_key(both, spec.keys, [order, "_stored", *ties]).select(*spec.columns)

@@ -90,9 +90,13 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     A second pass counts only those, so the long tail of rare values is never shuffled.
     """
     values = rows.select(column).where(F.col(column).isNotNull())
-    candidates = values.freqItems([column], share / 2).first()[0]
-    nominated = F.when(F.col(column).isin(candidates), F.col(column))
-    counts = values.groupBy(nominated.alias(column)).agg(F.count("*").alias("row_count"))
+    sketch = values.freqItems([column], share / 2)
+    candidates = sketch.select(F.explode(sketch[0]).alias("_candidate"))
+    counts = (
+        values.join(F.broadcast(candidates), F.col(column) == F.col("_candidate"), "left")
+        .groupBy(F.col("_candidate").alias(column))
+        .agg(F.count("*").alias("row_count"))
+    )
     totals = counts.agg(
         F.collect_list(F.struct(column, "row_count")).alias("_counts"),
         F.sum("row_count").alias("total_rows"),

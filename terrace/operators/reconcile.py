@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.comparison import differs, passed_if
+from terrace.functions.comparison import passed_if, translated
+from terrace.functions.names import quoted
 from terrace.operators import merge
 from terrace.spec import DELETE_CODE, INSERT_CODE, OPERATION, UPDATE_CODE, TableSpec
 
+_FINDINGS = {
+    merge.INSERT: "missing_in_target",
+    merge.DELETE: "missing_in_source",
+    merge.UPDATE: "different",
+}
+
 
 def declared_counts(feed: DataFrame) -> DataFrame:
     """One row: a change batch's size and operations as sent, before any cleaning. One scan."""
@@ -21,32 +28,25 @@ def declared_counts(feed: DataFrame) -> DataFrame:
 
 def balance(counts: DataFrame, rows_before: int, rows_after: int) -> DataFrame:
     """Judge operation counts by whether they lead from the table's size before to that after."""
-    before, after = F.lit(rows_before).cast("bigint"), F.lit(rows_after).cast("bigint")
-    expected = before + F.col("insert_count") - F.col("delete_count")
-    return counts.withColumns(
-        {
-            "target_before_count": before,
-            "target_after_count": after,
-            "expected_target_after_count": expected,
-            "reconciliation_status": passed_if(expected == after),
-        }
+    sized = counts.selectExpr(
+        "*",
+        f"{rows_before}L AS target_before_count",
+        f"{rows_after}L AS target_after_count",
+        f"{rows_before}L + insert_count - delete_count AS expected_target_after_count",
     )
+    is_balanced = F.expr("expected_target_after_count = target_after_count")
+    return sized.withColumn("reconciliation_status", passed_if(is_balanced))
 
 
 def row_differences(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key on which two clean tables disagree, naming the columns that differ."""
-    ours, theirs, action = F.col("old"), F.col("new"), F.col(merge.ACTION)
-    finding = (
-        F.when(action == merge.INSERT, "missing_in_target")
-        .when(action == merge.DELETE, "missing_in_source")
-        .otherwise("different")
-    )
-    names = (F.when(differs(ours[name], theirs[name]), name) for name in spec.columns)
+    action = F.col(merge.ACTION)
+    names = (F.when(F.expr(f"NOT old.{quoted(n)} <=> new.{quoted(n)}"), n) for n in spec.columns)
     compared = merge.compare(target.select(*spec.columns), source, spec.keys)
     return compared.where(action != merge.KEEP).select(
         *spec.keys,
-        finding.alias("finding"),
+        translated(action, _FINDINGS).alias("finding"),
         F.when(action == merge.UPDATE, F.concat_ws(",", *names)).alias("differing_columns"),
-        theirs[spec.order].alias(f"source_{spec.order}"),
-        ours[spec.order].alias(f"target_{spec.order}"),
+        F.col("new")[spec.order].alias(f"source_{spec.order}"),
+        F.col("old")[spec.order].alias(f"target_{spec.order}"),
     )

@@ -1,121 +1,132 @@
 """Finding the accounts of one person despite typos, moves and new addresses, without pairing.
 
-A match rule names clues, such as a similar first name and the same email. Each account gets a
-key for each rule, and accounts with a common key are linked, so the work is linear however large
-a group is. Two guards keep strangers apart:
+A match rule names clues, such as the first name and the email. Each account gets a key for each
+rule, and accounts with a common key are linked, so the work is linear however large a group is.
+Clues are taken in their usual spelling, and a name may also be read from the address, which
+often keeps one that is missing or has changed. Two guards keep strangers apart:
 
-* Reviewed pairs decide which rules hold. They expose the look-alikes that chance does not
-  explain, such as housemates with one address.
 * The frequencies of the clues decide which keys count. A common name in a large city is shared
   by chance and links nobody; a rare one does.
+* Reviewed pairs decide which rules hold. They expose the look-alikes that chance does not
+  explain, such as housemates with one address.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.comparison import all_of
 from terrace.functions.text import fold
-from terrace.operators.examples import email_domain, review_is_held_out, with_both_sides
-from terrace.operators.identity import real_address
-from terrace.operators.skew import lookup, lookup_small
-from terrace.operators.spelling import neighbourhoods
+from terrace.operators.examples import review_is_held_out, with_both_sides
+from terrace.operators.identity import email_domain, mailbox_words, real_address
+from terrace.operators.skew import lookup_small
+from terrace.operators.spelling import usual_spellings
 from terrace.sources.filesystem import Scratch
 
-# Names agree if they are at most one typo apart; the other clues if they are equal.
-_NAMES = ("first_name", "last_name")
-_SURROUNDINGS = ("city", "domain")
-
-CANDIDATE_RULES = (
-    ("email", "first_name"),
-    ("email", "last_name"),
-    ("email",),
-    ("first_name", "last_name", "city", "domain"),
-    ("first_name", "last_name", "city"),
-    ("first_name", "last_name", "domain"),
-    ("first_name", "last_name"),
-    ("last_name", "city", "domain"),
-)
+_SPELLED_CLUES = ("first_name", "last_name", "city", "domain")
+
+# Other ways to read a name. The mailboxes ada.quill, quill_a and aquill all yield 'quill'. A first
+# name is taken from there only if none is spelled out, since housemates use each other's address.
+_READINGS = {
+    "first_name": [
+        "if(first_name NOT LIKE '_.', substring_index(first_name, ' ', 1), get(mailbox, 0))"
+    ],
+    "last_name": ["try_element_at(mailbox, -1)", "substr(get(mailbox, 0), 2)"],
+}
+
+CANDIDATE_RULES = {
+    "email_and_first_name": ("email", "first_name"),
+    "email_and_last_name": ("email", "last_name"),
+    "email_alone": ("email",),
+    "name_city_and_domain": ("first_name", "last_name", "city", "domain"),
+    "name_and_city": ("first_name", "last_name", "city"),
+    "name_and_domain": ("first_name", "last_name", "domain"),
+    "name_alone": ("first_name", "last_name"),
+}
 
 # A rule must be right about this share of the reviewed pairs that no better rule links.
 _MIN_PRECISION = 0.6
 
-# A key counts if chance would bring its group at most this many strangers per link.
-_MAX_STRANGERS_PER_LINK = 0.02
+# A key counts if chance would give it to at most this many strangers.
+_MAX_STRANGERS = 0.02
 
 
 @dataclass(frozen=True)
 class MatchRule:
-    """A trusted rule, with the verdicts on the reviewed pairs that it was the first to link."""
+    """A candidate rule, with the verdicts on the reviewed pairs that it was the first to link."""
 
-    clues: tuple[str, ...]
+    name: str
     confirmed: int
     refuted: int
 
-    @property
-    def name(self) -> str:
-        return "+".join(self.clues)
-
     @property
     def precision(self) -> float:
         """Smoothed towards one half, so that a rule without evidence is not trusted."""
         return (self.confirmed + 1) / (self.confirmed + self.refuted + 2)
 
 
-def gather_clues(silver: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per account and clue, the groups it is in: an array of ``id`` and ``count``, or null."""
-    accounts = scratch.store(
-        silver.select(
-            "customer_id",
-            *(fold(F.col(name)).alias(name) for name in (*_NAMES, "city")),
-            email_domain(fold(F.col("email"))).alias("domain"),
-            real_address(fold(F.col("email"))).alias("email"),
-        )
+def comparable_accounts(silver: DataFrame) -> DataFrame:
+    """Each account's clues without case, spacing and accents, and the words of its ``mailbox``."""
+    folded = {name: fold(F.col(name)) for name in ("first_name", "last_name", "city", "email")}
+    email = F.col("email")
+    return (
+        silver.select("customer_id", *folded)
+        .withColumns(folded)
+        .withColumn("email", real_address(email))
+        .withColumns({"domain": email_domain(email), "mailbox": mailbox_words(email)})
     )
-    words = accounts.unpivot([], [*_NAMES, *_SURROUNDINGS], "clue", "word")
-    vocabulary = words.where(F.col("word").isNotNull()).groupBy("clue", "word").count()
-    vocabulary, is_name = scratch.store(vocabulary), F.col("clue").isin(*_NAMES)
-    exact = vocabulary.where(~is_name).select(
-        "clue", "word", _own_group(F.col("word"), F.col("count")).alias("groups")
-    )
-    groups = scratch.store(neighbourhoods(vocabulary.where(is_name), ["clue"]).unionByName(exact))
+
+
+def match_keys(accounts: DataFrame, population: int, scratch: Scratch) -> DataFrame:
+    """The keys of stored ``comparable_accounts``: a column per rule, null where none counts.
+
+    An account has one row for each way to read its names, which is one for most and six at most.
+    """
+    words = accounts.unpivot([], list(_SPELLED_CLUES), "clue", "word").where("word IS NOT NULL")
+    vocabulary = words.groupBy("clue", "word").count()
+    spellings, size = scratch.store_sized(usual_spellings(vocabulary, ["clue"]))
 
     # Nobody has another person's address by chance.
-    clues = accounts.withColumn("email", _own_group(F.col("email"), F.lit(0).cast("bigint")))
-    for clue in (*_NAMES, *_SURROUNDINGS):
-        table = groups.where(F.col("clue") == clue).select(F.col("word").alias(clue), "groups")
-        found = lookup_small(clues, table, [clue], probe=accounts)
-        clues = found.withColumn(clue, F.col("groups")).drop("groups")
-    return clues
+    clues = accounts.selectExpr("*", "0 AS email_share")
+    for clue in _SPELLED_CLUES:
+        readings = f"array_distinct(array({', '.join([clue, *_READINGS.get(clue, [])])}))"
+        known = spellings.where(f"clue = '{clue}'").selectExpr(
+            "word", f"usual AS {clue}", f"usual_count / {population} AS {clue}_share"
+        )
+        read = clues.selectExpr(f"* EXCEPT ({clue})", f"posexplode({readings}) AS (reading, word)")
+        found = lookup_small(read, known, ["word"], size=size)
+        clues = found.where(f"reading = 0 OR {clue} IS NOT NULL").drop("reading", "word")
 
+    def key(rule: str) -> str:
+        names = CANDIDATE_RULES[rule]
+        strangers = " * ".join([str(population), *(f"{name}_share" for name in names)])
+        text = r" || '\n' || ".join(names)
+        return f"if({strangers} <= {_MAX_STRANGERS}, md5('{rule}' || {text}), NULL) AS {rule}"
 
-def _own_group(word: Column, count: Column) -> Column:
-    group = F.struct(F.xxhash64(word).alias("id"), count.alias("count"))
-    return F.when(word.isNotNull(), F.array(group))
+    return clues.selectExpr("customer_id", *map(key, CANDIDATE_RULES))
 
 
-def learn_rules(clues: DataFrame, reviews: DataFrame) -> list[MatchRule]:
+def learn_rules(keys: DataFrame, reviews: DataFrame) -> list[MatchRule]:
     """The candidate rules that the verdicts outside the holdout support, best first.
 
     Rules are taken greedily, each judged only on the pairs that the earlier ones leave. Spark
-    counts the pairs per pattern of agreement, of which five clues allow just 32.
+    counts the pairs per set of rules that link them, of which seven rules allow just 128.
     """
-    names = [name for name in clues.columns if name != "customer_id"]
-    decided = reviews.where(F.col("same_person").isNotNull() & ~review_is_held_out())
-    agrees = (F.arrays_overlap(f"left.{n}.id", f"right.{n}.id").eqNullSafe(True) for n in names)
+    decided = reviews.where(F.isnotnull("same_person") & ~review_is_held_out())
+    links = (F.expr(f"bool_or((left.{r} = right.{r}) IS TRUE) AS {r}") for r in CANDIDATE_RULES)
     patterns = (
-        with_both_sides(decided, clues)
-        .groupBy(*(column.alias(name) for name, column in zip(names, agrees, strict=True)))
-        .agg(F.count_if("same_person").alias("yes"), F.count_if(~F.col("same_person")).alias("no"))
+        with_both_sides(decided, keys)
+        .groupBy("review_id", "same_person")
+        .agg(*links)
+        .groupBy(*CANDIDATE_RULES)
+        .agg(F.expr("count_if(same_person) AS yes"), F.expr("count_if(NOT same_person) AS no"))
         .collect()
     )
 
-    def judged(candidate: tuple[str, ...]) -> MatchRule:
-        linked = [pattern for pattern in patterns if all(pattern[clue] for clue in candidate)]
-        return MatchRule(candidate, sum(p.yes for p in linked), sum(p.no for p in linked))
+    def judged(rule: str) -> MatchRule:
+        linked = [pattern for pattern in patterns if pattern[rule]]
+        return MatchRule(rule, sum(p.yes for p in linked), sum(p.no for p in linked))
 
     rules = []
     while True:
@@ -123,57 +134,23 @@ def learn_rules(clues: DataFrame, reviews: DataFrame) -> list[MatchRule]:
         if best.precision < _MIN_PRECISION:
             return rules
         rules.append(best)
-        patterns = [pattern for pattern in patterns if not all(pattern[c] for c in best.clues)]
-
-
-def _keys(clues: DataFrame, rule: MatchRule, rule_no: int, population: int) -> DataFrame:
-    """Each account's keys under a rule, and how many ``strangers`` chance would give each key."""
-    rows = clues.where(all_of(F.col(clue).isNotNull() for clue in rule.clues))
-    strangers = F.lit(float(population))
-    for clue in rule.clues:
-        rows = rows.withColumn(clue, F.explode(clue))
-        strangers *= F.col(clue)["count"] / population
-    return rows.select(
-        "customer_id",
-        F.lit(rule_no).alias("rule_no"),
-        # Among billions of keys, 64 bits alone would collide.
-        F.xxhash64(*(F.col(clue)["id"] for clue in rule.clues)).alias("digest"),
-        F.col(rule.clues[0])["id"].alias("first_clue"),
-        strangers.alias("strangers"),
-    )
-
+        patterns = [pattern for pattern in patterns if not pattern[best.name]]
 
-def match_links(clues: DataFrame, rules: Sequence[MatchRule], population: int) -> DataFrame:
-    """Links (``left``, ``right``) within each group that counts, with the ``rule_no`` behind it.
 
-    Every member is linked to the group's smallest id, that account to itself as well.
-    """
-    if not rules:
-        account = F.col("customer_id")
-        nothing = account.alias("left"), account.alias("right"), F.lit(0).alias("rule_no")
-        return clues.where(F.lit(False)).select(*nothing)
-    per_rule = (_keys(clues, rule, number, population) for number, rule in enumerate(rules))
-    keys = reduce(DataFrame.unionByName, per_rule)
-    key = ["rule_no", "digest", "first_clue"]
-    groups = keys.groupBy(*key).agg(
-        F.min("customer_id").alias("left"),
-        (F.count("*") - 1).alias("links"),
-        F.max("strangers").alias("strangers"),
-    )
-    links = F.col("links")
-    telling = groups.where((links > 0) & (F.col("strangers") <= _MAX_STRANGERS_PER_LINK * links))
-    members = lookup(keys.drop("strangers"), telling.select(*key, "left"), key, "inner")
-    return members.select("left", F.col("customer_id").alias("right"), "rule_no")
+def trusted_keys(keys: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
+    """One row per account and ``key`` under any of ``rules``, with that rule's ``rule_no``."""
+    per_rule = F.array(*(rule.name for rule in rules)).cast("array<string>")
+    numbered = keys.select("customer_id", F.posexplode(per_rule).alias("rule_no", "key"))
+    return numbered.where("key IS NOT NULL")
 
 
 def holdout_agreement(clusters: DataFrame, reviews: DataFrame) -> dict[str, float | None]:
     """How the clusters fare on the held-out verdicts: ``pairs``, ``precision`` and ``recall``."""
-    decided = reviews.where(F.col("same_person").isNotNull() & review_is_held_out())
+    decided = reviews.where(F.isnotnull("same_person") & review_is_held_out())
     pairs = with_both_sides(decided, clusters.select("customer_id", "cluster_id"))
-    joined, same = F.col("left.cluster_id") == F.col("right.cluster_id"), F.col("same_person")
-    figures = pairs.agg(
-        F.count("*").alias("pairs"),
-        F.try_divide(F.count_if(joined & same), F.count_if(joined)).alias("precision"),
-        F.try_divide(F.count_if(joined & same), F.count_if(same)).alias("recall"),
+    figures = pairs.withColumn("joined", F.expr("left.cluster_id = right.cluster_id")).selectExpr(
+        "count(*) AS pairs",
+        "try_divide(count_if(joined AND same_person), count_if(joined)) AS precision",
+        "try_divide(count_if(joined AND same_person), count_if(same_person)) AS recall",
     )
     return figures.first().asDict()

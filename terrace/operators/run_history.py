@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.comparison import FAILED
+from terrace.functions.names import listed
 from terrace.operators.dedupe import top_per_key
 from terrace.operators.sequences import Sequences, nearest, trailing
 
@@ -16,7 +17,7 @@ _RUN_ORDER = ["run_timestamp", "record_id"]
 
 def newest_runs(log: DataFrame, limit: int = 20) -> DataFrame:
     """Each job's latest runs, numbered in ``recency`` from 1 for the newest."""
-    ranked = top_per_key(log, _JOB, [F.desc(name) for name in _RUN_ORDER], limit, "recency")
+    ranked = top_per_key(log, _JOB, listed(_RUN_ORDER, "{} DESC"), limit, "recency")
     return ranked.select("recency", *log.columns)
 
 
@@ -42,7 +43,7 @@ def failure_streaks(log: DataFrame) -> DataFrame:
     The failures of one streak are exactly those that share the next run that did not fail.
     """
     failed = F.col("run_status") == FAILED
-    recovery = nearest(F.when(~failed, F.struct(*_RUN_ORDER)))
+    recovery = F.when(~failed, F.struct(*_RUN_ORDER))
     runs = Sequences.of(log, _JOB, _RUN_ORDER).look_ahead(recovery=recovery).rows
     streaks = (
         runs.where(failed)

@@ -1,7 +1,7 @@
 """Ordered windows over each key's rows that stay parallel when one key is huge.
 
 A plain window gives all rows of a key to one task. Here a hot key is cut into spans of its
-order, and each span is a window partition of its own. What a row needs to know about earlier
+order, and each span is a window partition of its own. What a row needs to know about other
 spans comes from one summary row per span. There are at most as many spans as probes plus hot
 keys (see ``find_hot_keys``), which bounds the summaries that are broadcast. Without hot keys the
 plan is just the plain window.
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from terrace.functions.comparison import all_of
+from terrace.functions.names import quoted
 from terrace.operators.dedupe import latest_per_key
 from terrace.operators.skew import find_hot_keys
 
@@ -27,43 +28,48 @@ class Fold:
 
     Attributes:
         value: What each row contributes; also the summary of that row alone.
-        scan: Summarises a column of summaries over the rows before the current one.
+        scan: Summarises the named column of summaries over the rows on one side of each row.
         combine: Summarises two neighbouring stretches, the farther one first.
     """
 
     value: Column
-    scan: Callable[[Column, WindowSpec], Column]
+    scan: Callable[[str, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def _all_before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def nearest(value: Column) -> Fold:
-    """The nearest non-null value. A struct is never null, so it gives the neighbouring row."""
+def _nearest(value: Column, offset_function: str) -> Fold:
     return Fold(
         value,
-        lambda column, window: F.last(column, ignorenulls=True).over(_all_before(window)),
+        lambda name, window: F.expr(f"{offset_function}({quoted(name)}) IGNORE NULLS").over(window),
         lambda far, near: F.coalesce(near, far),
     )
 
 
+def nearest(value: Column) -> Fold:
+    """The last non-null value. A struct is never null, so it gives the previous row."""
+    return _nearest(value, "lag")
+
+
 def highest(value: Column) -> Fold:
     """The greatest value, null if there is none."""
-    return Fold(value, lambda column, window: F.max(column).over(_all_before(window)), F.greatest)
+
+    def scan(name: str, window: WindowSpec) -> Column:
+        return F.max(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return Fold(value, scan, F.greatest)
 
 
 def trailing(value: Column, size: int) -> Fold:
-    """An array of the values of the nearest ``size`` rows, or of fewer if there are no more."""
+    """An array of the values of the last ``size`` rows, or of all if fewer, the newest first."""
 
-    def tail(values: Column) -> Column:
-        return F.slice(values, F.greatest(F.size(values) - size + 1, F.lit(1)), size)
+    def scan(name: str, window: WindowSpec) -> Column:
+        stretches = F.collect_list(name).over(window.rowsBetween(-size, -1))
+        return F.slice(F.flatten(F.reverse(stretches)), 1, size)
 
-    def scan(column: Column, window: WindowSpec) -> Column:
-        return tail(F.flatten(F.collect_list(column).over(window.rowsBetween(-size, -1))))
+    def combine(far: Column, near: Column) -> Column:
+        return F.when(far.isNull(), near).otherwise(F.slice(F.concat(near, far), 1, size))
 
-    return Fold(F.array(value), scan, lambda far, near: F.coalesce(tail(F.concat(far, near)), near))
+    return Fold(F.array(value), scan, combine)
 
 
 @dataclass(frozen=True)
@@ -109,38 +115,37 @@ class Sequences:
         return self._rows.drop(_SPAN)
 
     def where(self, condition: Column) -> Self:
-        """Drop rows from the sequences; later steps reuse the same shuffle."""
+        """Drop rows from the sequences; later steps reuse the same shuffle and sort."""
         return replace(self, _rows=self._rows.where(condition))
 
     def look_back(self, **folds: Fold) -> Self:
         """Add one column per fold, summarising the earlier rows of each row's key."""
-        return replace(self, _rows=self._fold(folds, F.asc_nulls_first))
+        return replace(self, _rows=self._fold(folds, F.lead))
 
-    def look_ahead(self, **folds: Fold) -> Self:
-        """Add one column per fold, summarising the later rows of each row's key."""
-        return replace(self, _rows=self._fold(folds, F.desc_nulls_last))
+    def look_ahead(self, **values: Column) -> Self:
+        """Add one column per value: the first that is not null among the later rows of the key."""
+        folds = {name: _nearest(value, "lead") for name, value in values.items()}
+        return replace(self, _rows=self._fold(folds, F.lag))
 
-    def _fold(self, folds: dict[str, Fold], direction: Callable[[str], Column]) -> DataFrame:
+    def _fold(self, folds: dict[str, Fold], onward: Callable[[Column], Column]) -> DataFrame:
+        """``onward`` gives the neighbour to which a row hands its summary on."""
         partition = [*self._keys] if self._is_hot is None else [*self._keys, _SPAN]
-        within = Window.partitionBy(*partition).orderBy(*map(direction, self._order))
-        local = {name: fold.scan(fold.value, within) for name, fold in folds.items()}
+        within = Window.partitionBy(*partition).orderBy(*self._order)
+        rows = self._rows.withColumns({name: fold.value for name, fold in folds.items()})
+        local = {name: fold.scan(name, within) for name, fold in folds.items()}
         if self._is_hot is None:
-            return self._rows.withColumns(local)
-
-        ends_span = F.lead(F.lit(True)).over(within).isNull()
-        summaries = (
-            self._rows.where(self._is_hot)
-            .withColumns({**local, "_ends_span": ends_span})
-            .where("_ends_span")
-            .withColumns({name: f.combine(F.col(name), f.value) for name, f in folds.items()})
-        )
-        across = Window.partitionBy(*self._keys).orderBy(direction(_SPAN))
-        farther = [fold.scan(F.col(name), across).alias(name) for name, fold in folds.items()]
-        carried = summaries.select(F.struct(*partition, *farther).alias("_carry"))
+            return rows.withColumns(local)
+
+        inclusive = {name: fold.combine(local[name], F.col(name)) for name, fold in folds.items()}
+        ends_span = onward(F.lit(True)).over(within).isNull()
+        summaries = rows.where(self._is_hot).withColumns({**inclusive, "_ends": ends_span})
+        across = Window.partitionBy(*self._keys).orderBy(_SPAN)
+        farther = [fold.scan(name, across).alias(name) for name, fold in folds.items()]
+        carried = summaries.where("_ends").select(F.struct(*partition, *farther).alias("_carry"))
         carry = F.col("_carry")
         same_span = all_of(F.col(name).eqNullSafe(carry[name]) for name in partition)
         return (
-            self._rows.withColumns(local)
+            rows.withColumns(local)
             .join(F.broadcast(carried), same_span, "left")
             .withColumns({name: f.combine(carry[name], F.col(name)) for name, f in folds.items()})
             .drop("_carry")

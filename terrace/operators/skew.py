@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from terrace import settings
 from terrace.functions.comparison import count_below
 from terrace.functions.literals import EXACT_TIMES
+from terrace.functions.names import listed
 
 _PROBES_PER_PARTITION = 16
 _MAX_PROBES = 32_768
@@ -44,7 +45,7 @@ def find_hot_keys(
     retried task routes its rows exactly as the lost one did.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = settings.SHUFFLE_PARTITIONS.of(spark)
     key_hash = F.xxhash64(*keys)
     position = F.struct(key_hash.alias("_key"), *order)
     positions = rows.select(position.alias("position"))
@@ -70,11 +71,15 @@ def find_hot_keys(
     )
 
 
+def size_metrics(rows: DataFrame) -> tuple[Column, Column]:
+    """Aggregates for the ``row_count`` and for about the ``size`` in bytes when broadcast."""
+    width = f"octet_length(string(struct({listed(rows.columns)}))) + {_ROW_OVERHEAD_BYTES}"
+    return F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({width}), 0) AS size")
+
+
 def measure(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows and about how many bytes they take when broadcast."""
-    width = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    count, size = rows.agg(F.count("*"), F.sum(width)).collect()[0]
-    return count, size or 0
+    """The ``size_metrics`` of rows, from a scan of their own."""
+    return rows.agg(*size_metrics(rows)).collect()[0]
 
 
 def can_have_hot_keys(spark: SparkSession, row_count: int) -> bool:
@@ -111,9 +116,15 @@ def lookup_small(
     keys: Sequence[str],
     how: str = "left",
     probe: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
-    """``lookup`` for a table that is usually small: broadcast whole if its size allows that."""
-    _, size = measure(table)
+    """``lookup`` for a table that is usually small: broadcast whole if its size allows that.
+
+    Args:
+        size: A bound on the table's bytes, if one is known. Otherwise the table is measured.
+    """
+    if size is None:
+        _, size = measure(table)
     if size <= settings.BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how, probe)

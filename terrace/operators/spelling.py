@@ -6,7 +6,7 @@ with the number of different names, not with the rows that bear them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.text import edit_signatures
@@ -17,6 +17,9 @@ LONGEST_NAME = 80
 # How many times more common a spelling must be for another to count as a corruption of it.
 DOMINANCE = 4
 
+# A spelling seen no more often than this may well be a slip.
+_RARE_COUNT = 2
+
 # A name followed by at least this many more words is that name with text pasted after it.
 _PASTED_WORDS = 4
 _WORDS_IN_A_NAME = 6
@@ -28,26 +31,34 @@ def _signed(vocabulary: DataFrame) -> DataFrame:
     return names.withColumn("signature", F.explode(edit_signatures(F.col("word"))))
 
 
-def neighbourhoods(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
-    """Each word's ``groups``: the word itself and every set of near spellings that it is in.
-
-    Two words are equal or one typo apart exactly if they have a group in common. A group has an
-    ``id`` and the ``count`` of all its words.
-    """
+def _with_best_neighbour(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
+    """Add ``best``: the ``word`` and ``count`` of the most common word at most one typo away."""
+    own = F.struct("count", "word")
     peers = Window.partitionBy(*context, "signature")
-    shared = (
+    return (
         _signed(vocabulary)
-        .withColumn("total", F.sum("count").over(peers))
-        .where(F.col("total") > F.col("count"))
+        .withColumn("best", F.max(own).over(peers))
+        .where("best.word != word")
+        .unionByName(vocabulary.withColumn("best", own), allowMissingColumns=True)
+        .groupBy(*context, "word", "count")
+        .agg(F.max("best").alias("best"))
     )
-    alone = vocabulary.withColumns({"signature": F.xxhash64("word"), "total": F.col("count")})
-    group = F.struct(F.col("signature").alias("id"), F.col("total").alias("count"))
-    both = alone.unionByName(shared)
-    return both.groupBy(*context, "word").agg(F.collect_list(group).alias("groups"))
 
 
-def _best(word: Column, count: Column) -> Column:
-    return F.max(F.struct(count.alias("count"), word.alias("word")))
+def usual_spellings(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
+    """Each word's ``usual`` spelling, with the ``usual_count`` of all words that share it.
+
+    A word gives way to its best neighbour if that is far more common, or if it is too rare to
+    vouch for itself. Two rare variants of a name thus agree, though neither is known to be right.
+    """
+    gives_way = f"best.count >= {DOMINANCE} * count OR count <= {_RARE_COUNT}"
+    # A window holds only words that are one typo away from its own.
+    total = F.sum("count").over(Window.partitionBy(*context, "usual"))
+    return (
+        _with_best_neighbour(vocabulary, context)
+        .withColumn("usual", F.expr(f"if({gives_way}, best.word, word)"))
+        .select(*context, "word", "usual", total.alias("usual_count"))
+    )
 
 
 def corrections(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
@@ -57,10 +68,8 @@ def corrections(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
     word is a known name with a run of other words after it.
     """
     word, count = F.col("word"), F.col("count")
-    peers = Window.partitionBy(*context, "signature")
     typos = (
-        _signed(vocabulary)
-        .withColumn("best", _best(word, count).over(peers))
+        _with_best_neighbour(vocabulary, context)
         .where(F.col("best.count") >= DOMINANCE * count)
         .select(*context, word, "best", F.lit("typo").alias("fault"))
     )

@@ -74,21 +74,24 @@ def append_record(
     run_time: datetime,
     dq_status: str = SKIPPED,
     marks: Facts | None = None,
-) -> DataFrame:
-    """Log a ``balance`` and return the record as read back. A run fails if either check did."""
+) -> Commit:
+    """Log a ``balance`` as one record. A run fails if either check did."""
     latest = log.latest()
-    succeeded = (F.col("reconciliation_status") == PASSED) & F.lit(dq_status != FAILED)
-    values = {name: F.col(name) for name in balanced.columns} | {
+    succeeded = f"reconciliation_status = '{PASSED}' AND dq_status != '{FAILED}'"
+    known = {
         "record_id": F.lit(latest.row_count if latest else 0),
         "job_name": F.lit(job_name),
         "dq_status": F.lit(dq_status),
-        "run_status": F.when(succeeded, SUCCESS).otherwise(FAILED),
         "run_timestamp": timestamp_literal(run_time),
     }
-    record = balanced.select(
-        *(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _LOG_COLUMNS.items())
+    judged = balanced.withColumns(known).selectExpr(
+        "*", f"if({succeeded}, '{SUCCESS}', '{FAILED}') AS run_status"
     )
-    return log.read_appended(log.append(record, marks=marks))
+    record = (
+        f"CAST({name if name in judged.columns else 'NULL'} AS {sql_type}) AS {name}"
+        for name, sql_type in _LOG_COLUMNS.items()
+    )
+    return log.append(judged.selectExpr(*record), marks=marks)
 
 
 def read_log(log: VersionedTable) -> DataFrame:
@@ -102,7 +105,8 @@ def show_audit_log(spark: SparkSession, audit_log: Location, limit: int = 20) ->
     return finish("show_audit_log", newest.orderBy(F.desc("run_timestamp"), F.desc("record_id")))
 
 
-def _judged(job: str, record: DataFrame) -> Outcome:
+def _judged(job: str, log: VersionedTable, logged: Commit) -> Outcome:
+    record = log.read_appended(logged)
     row = record.first().asDict()
     counts = {name: row[name] for name in RUN_COLUMNS if name.endswith("_count")}
     return finish(job, record, passed=row["run_status"] == SUCCESS, **counts)
@@ -133,8 +137,8 @@ def audit_declared(
     checked = quality.quality_report(table.read(current.version), rules).first()
     balanced = reconcile.balance(declared, _rows_before(table, current), checked.total_records)
     log = open_table(spark, audit_log)
-    record = append_record(log, balanced, job_name, run_time, checked.dq_status)
-    return _judged("audit_declared", record)
+    logged = append_record(log, balanced, job_name, run_time, checked.dq_status)
+    return _judged("audit_declared", log, logged)
 
 
 def audit_applied(
@@ -151,8 +155,8 @@ def audit_applied(
         raise ValueError(f"version {merged.version} of {table.location} is not a merge")
     sizes = _rows_before(table, merged), table.read(merged.version).count()
     balanced = reconcile.balance(applied_counts(spark, merged), *sizes)
-    record = append_record(open_table(spark, audit_log), balanced, job_name, run_time)
-    return _judged("audit_applied", record)
+    log = open_table(spark, audit_log)
+    return _judged("audit_applied", log, append_record(log, balanced, job_name, run_time))
 
 
 def audit_load(
@@ -170,6 +174,5 @@ def audit_load(
     counts = known_counts(
         spark, source_count=offered, insert_count=offered, update_count=0, delete_count=withheld
     )
-    balanced = reconcile.balance(counts, 0, published)
-    record = append_record(open_table(spark, audit_log), balanced, job_name, run_time, dq_status)
-    return _judged("audit_load", record)
+    balanced, log = reconcile.balance(counts, 0, published), open_table(spark, audit_log)
+    return _judged("audit_load", log, append_record(log, balanced, job_name, run_time, dq_status))

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMERS
 from terrace.plans.outcome import Outcome, finish, logger
-from terrace.sources.deliveries import names_all_of
+from terrace.sources.deliveries import HEADER_FITS, Deliveries
 from terrace.sources.inputs import Source, read_deliveries
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import TableSpec
@@ -18,7 +18,7 @@ PREVIEW_ROWS = 20
 def profile_source(spark: SparkSession, source: Source) -> Outcome:
     """Inspect deliveries without a declared schema: log a preview, return each file's columns."""
     deliveries = read_deliveries(spark, source)
-    for row in deliveries.preview(PREVIEW_ROWS).take(PREVIEW_ROWS):
+    for row in deliveries.preview(PREVIEW_ROWS).collect():
         logger.info("file %d line %d: %s", row.file_id, row.line_no, ", ".join(row["values"]))
     return finish("profile_source", deliveries.inferred_schemas())
 
@@ -27,27 +27,24 @@ def ingest_bronze(
     spark: SparkSession,
     source: Source,
     bronze: Location,
-    refused_files: Location,
+    file_report: Location,
     spec: TableSpec = CUSTOMERS,
 ) -> Outcome:
-    """Replace Bronze with the typed rows of the files whose header fits, and list the others."""
+    """Replace Bronze with the typed rows of the files whose header fits.
+
+    The report has a row for every file. For one that was not ``loaded``, it names the missing and
+    the unexpected columns.
+    """
     deliveries = read_deliveries(spark, source)
-    refused = open_table(spark, refused_files).write(deliveries.refused(spec.columns))
-    table = open_table(spark, bronze)
-    commit = table.write(deliveries.rows(spec.columns), replace_schema=True)
-    return finish(
-        "ingest_bronze",
-        table.read(commit.version),
-        bronze_rows=commit.row_count,
-        refused_files=refused.row_count,
-    )
+    report = deliveries.header_report(spec.columns).withColumn("loaded", F.expr(HEADER_FITS))
+    return _land("ingest_bronze", deliveries, spec.columns, report, bronze, file_report)
 
 
 def ingest_drifted(
     spark: SparkSession,
     source: Source,
     bronze: Location,
-    drift_report: Location,
+    file_report: Location,
     admit: Mapping[str, str] | None = None,
     spec: TableSpec = CUSTOMERS,
 ) -> Outcome:
@@ -60,16 +57,25 @@ def ingest_drifted(
     columns = {**spec.columns, **(admit or {})}
     report = deliveries.header_report(columns).withColumnRenamed("unexpected", "dropped")
     lacks_key = F.arrays_overlap("missing", F.lit(list(spec.keys)))
-    files = open_table(spark, drift_report).write(report.withColumn("loaded", ~lacks_key))
-    table = open_table(spark, bronze)
-    loadable = deliveries.headers().where(names_all_of(spec.keys))
+    report = report.withColumn("loaded", ~lacks_key)
+    return _land("ingest_drifted", deliveries, columns, report, bronze, file_report)
+
+
+def _land(
+    job: str,
+    deliveries: Deliveries,
+    columns: Mapping[str, str],
+    report: DataFrame,
+    bronze: Location,
+    file_report: Location,
+) -> Outcome:
+    table, files = (open_table(report.sparkSession, at) for at in (bronze, file_report))
+    refused = Observation()
+    reported = files.write(report.observe(refused, F.expr("count(nullif(loaded, true)) AS files")))
+    loadable = files.read(reported.version).where("loaded")
     commit = table.write(deliveries.rows(columns, loadable), replace_schema=True)
-    return finish(
-        "ingest_drifted",
-        table.read(commit.version),
-        bronze_rows=commit.row_count,
-        files=files.row_count,
-    )
+    rows = table.read(commit.version)
+    return finish(job, rows, bronze_rows=commit.row_count, refused_files=refused.get["files"])
 
 
 def quarantine_faulty_lines(
@@ -93,6 +99,5 @@ def publish_conforming(
     table, verdict_table = open_table(spark, target), open_table(spark, verdicts)
     columns = table.commit_of().contents.columns
     files = verdict_table.read(verdict_table.write(deliveries.conformity(columns)).version)
-    accepted = deliveries.headers().join(files.where("accepted"), "file_id", "left_semi")
-    commit = table.append(deliveries.rows(columns, accepted).select(*columns))
+    commit = table.append(deliveries.rows(columns, files.where("accepted")).select(*columns))
     return finish("publish_conforming", files, published_rows=commit.details["inserted"])

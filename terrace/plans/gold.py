@@ -94,7 +94,7 @@ def refresh_gold(spark: SparkSession, silver: Location, gold: Location) -> Outco
     commit = merge_into(
         table,
         unique_batch(derived, CUSTOMERS.keys),
-        merge.MergeRules(CUSTOMERS.keys, merge.always, has_operations=True),
+        merge.MergeRules(CUSTOMERS.keys, merge.ALWAYS, has_operations=True),
         keep_changes=True,
         marks={_SOURCE_VERSION: until},
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMERS
 from terrace.operators import identity, resolution
-from terrace.operators.components import connected_components
+from terrace.operators.components import connected_components, star_links, with_hubs
 from terrace.operators.gold import CUSTOMER_COUNT
 from terrace.operators.places import LEVELS, repair_places
 from terrace.plans.outcome import Outcome, finish
@@ -23,7 +23,7 @@ REVIEW_COLUMNS = {
     "same_person": "boolean",
 }
 
-_ADDRESS_COLUMNS = {"customer_id": "bigint", "email": "string"}
+_SIGHTING = {"customer_id": "bigint", "email": "string"}
 
 
 def publish_golden_records(
@@ -39,7 +39,7 @@ def publish_golden_records(
     are not in Silver.
     """
     customers = read_rows(spark, silver, CUSTOMERS.columns)
-    sightings = (read_rows(spark, feed, _ADDRESS_COLUMNS).select(*_ADDRESS_COLUMNS) for feed in feeds)
+    sightings = (read_rows(spark, feed, _SIGHTING).select(*_SIGHTING) for feed in feeds)
     table = open_table(spark, golden)
     with Scratch(spark) as scratch:
         uses = scratch.store(identity.address_uses(reduce(DataFrame.unionByName, sightings)))
@@ -68,15 +68,17 @@ def resolve_duplicates(
     verdicts, table = read_rows(spark, reviews, REVIEW_COLUMNS), open_table(spark, clusters)
     with Scratch(spark) as scratch:
         customers = read_rows(spark, silver, CUSTOMERS.columns)
-        clues, population = scratch.store_counted(resolution.gather_clues(customers, scratch))
-        rules = resolution.learn_rules(clues, verdicts)
-        links = scratch.store(resolution.match_links(clues, rules, population))
+        accounts, population = scratch.store_counted(resolution.comparable_accounts(customers))
+        keys = scratch.store(resolution.match_keys(accounts, population, scratch))
+        rules = resolution.learn_rules(keys, verdicts)
+        trusted = resolution.trusted_keys(keys, rules)
+        matched = scratch.store(with_hubs(trusted, "customer_id", "key"))
         rule_names = F.lit([rule.name for rule in rules]).cast("array<string>")
-        reasons = links.groupBy(F.col("right").alias("customer_id")).agg(
-            rule_names[F.min("rule_no")].alias("matched_by")
+        reasons = matched.groupBy("customer_id").agg(
+            F.get(rule_names, F.min("rule_no")).alias("matched_by")
         )
-        components = connected_components(links, scratch)
-        persons = identity.with_clusters(clues.select("customer_id"), components)
+        components = connected_components(star_links(matched, "customer_id"), scratch)
+        persons = identity.with_clusters(accounts.select("customer_id"), components)
         commit = table.write(
             persons.join(reasons, "customer_id", "left"),
             keys=CUSTOMERS.keys,

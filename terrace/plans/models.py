@@ -37,7 +37,7 @@ def _train_and_score(
     path = registry.path_of(origin["model_folder"])
     with Scratch(spark) as scratch:
         stored = scratch.store(examples.rows)
-        learning.train(stored, examples.features, examples.label).save(path)
+        learning.train(stored, examples.features, examples.label, scratch).save(path)
         # Scores come from the stored model. A fresh one holds on to its session, which cannot
         # be sent to executors.
         scored = learning.score(PipelineModel.load(path), stored, score_name)

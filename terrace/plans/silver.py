@@ -24,7 +24,7 @@ def load_silver(
     """Replace Silver with each key's newest valid Bronze row, standardised and stamped."""
     batch = net_batch(read_rows(spark, bronze, spec.columns), spec)
     table = open_table(spark, silver)
-    commit = table.write(cleanse.stamp(batch.rows, run_time), keys=spec.keys)
+    commit = table.write(cleanse.stamp(batch.rows(), run_time), keys=spec.keys)
     return finish(
         "load_silver",
         table.read(commit.version),

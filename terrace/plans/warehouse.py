@@ -7,7 +7,7 @@ class Warehouse:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.bronze = self.path("bronze")
-        self.refused_files = self.path("refused_files")
+        self.file_report = self.path("file_report")
         self.silver = self.path("silver")
         self.versioned_silver = self.path("versioned_silver")
         self.gold = self.path("gold")

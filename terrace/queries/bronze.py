@@ -17,7 +17,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze: the typed but uncleaned rows of every file that has the customer header."""
     at = new_warehouse(spark)
     source = locate(data_dir, CSV_LINES)
-    return bronze.ingest_bronze(spark, source, at.bronze, at.refused_files).rows
+    return bronze.ingest_bronze(spark, source, at.bronze, at.file_report).rows
 
 
 def bronze_drift_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

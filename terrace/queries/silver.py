@@ -1,7 +1,5 @@
 """Queries that build Silver and explain what cleaning does to the raw rows."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +64,4 @@ def layer_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed, how its rows divide into rejected, repeated, superseded and kept."""
     specs = dict.fromkeys((EXTRACT, INCREMENT, UPSERTS, REFRESH), CUSTOMERS)
     specs[CHANGES] = CUSTOMERS.changes
-    balances = (
-        row_balance(load(spark, data_dir, feed), spec).select(F.lit(feed).alias("feed"), "*")
-        for feed, spec in specs.items()
-    )
-    return reduce(DataFrame.unionByName, balances)
+    return row_balance({feed: (load(spark, data_dir, feed), spec) for feed, spec in specs.items()})

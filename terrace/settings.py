@@ -27,3 +27,9 @@ PROBE_INTERVAL = Setting("spark.terrace.probeInterval", 25_000)
 
 # A smaller table is simply rewritten by a merge, whatever the size of the batch.
 MIN_PATCHED_ROWS = Setting("spark.terrace.minPatchedRows", 1_000_000)
+
+# About the most rows that one bucket of a large table holds, and so one task of its merges.
+ROWS_PER_BUCKET = Setting("spark.terrace.rowsPerBucket", 8_000_000)
+
+# Spark's own, against which the library measures what is too much for one task.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

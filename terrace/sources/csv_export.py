@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrace import settings
 from terrace.sources.filesystem import Scratch
 from terrace.sources.numbering import number_rows, with_origin
 from terrace.sources.versioned import Commit, VersionedTable
@@ -39,7 +40,7 @@ class CsvExport:
 
     def replace(self, rows: DataFrame, order: Sequence[str]) -> Commit:
         """Export as headed files that, taken in name order, list ``rows`` in ``order``."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = settings.SHUFFLE_PARTITIONS.of(rows.sparkSession)
         limit = [_MAX_PARTS] if partitions > _MAX_PARTS else []
         ordered = rows.repartitionByRange(*limit, *order).sortWithinPartitions(*order)
         return self._table.write(ordered, replace_schema=True)

@@ -10,29 +10,26 @@ file of any size is processed by as many tasks as it has splits.
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions import parsing
-from terrace.functions.comparison import all_of, labels_where
-from terrace.functions.text import is_blank
+from terrace.functions.comparison import labels_where
+from terrace.functions.names import quoted
 from terrace.operators.skew import lookup_small
 from terrace.sources.filesystem import Scratch
 from terrace.sources.numbering import FILE_PATH, number_rows
 
 LINE_COLUMNS = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
 
+# True for a row of a header report whose header names exactly the expected columns.
+HEADER_FITS = "size(missing) = 0 AND size(unexpected) = 0"
 
-def names_all_of(names: Collection[str]) -> Column:
-    """True for a header that has each of ``names``, whatever else it has."""
-    return all_of(F.array_position("header", name) > 0 for name in names)
-
-
-def names_exactly(names: Collection[str]) -> Column:
-    """True for a header that has each of ``names`` once, in any order, and nothing else."""
-    return (F.size("header") == len(names)) & names_all_of(names)
+# A file's layout takes this many bytes when broadcast, and four more for each column.
+_LAYOUT_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -45,73 +42,75 @@ class Deliveries:
     def of_text(cls, text: DataFrame, scratch: Scratch, files_before: int = 0) -> Self:
         """Deliveries from a text scan ``with_origin``. Files are numbered in name order."""
         return cls(
-            number_rows(text, scratch).select(
-                (F.col("file_id") + files_before).alias("file_id"),
-                "line_no",
-                F.col("value").alias("line_text"),
-                FILE_PATH,
+            number_rows(text, scratch).selectExpr(
+                f"file_id + {files_before} AS file_id", "line_no", "value AS line_text", FILE_PATH
             )
         )
 
-    def headers(self) -> DataFrame:
+    @cached_property
+    def _fields(self) -> Column:
+        return parsing.split_fields(F.col("line_text"))
+
+    @cached_property
+    def _header_count(self) -> int:
+        return self.lines.where("line_no = 1").count()
+
+    def _headers(self) -> DataFrame:
         """``file_id`` and the array ``header``, for each file whose line 1 is not blank."""
-        line = F.col("line_text")
-        header = F.transform(parsing.split_fields(line), lambda field: parsing.field_text(field))
-        first_lines = self.lines.where((F.col("line_no") == 1) & ~is_blank(line))
-        return first_lines.select("file_id", header.alias("header"))
+        first_lines = self.lines.where("line_no = 1 AND trim(line_text) != ''")
+        return first_lines.select("file_id", self._fields.alias("header"))
 
     def _row_lines(self) -> DataFrame:
-        is_row = (F.col("line_no") > 1) & ~is_blank(F.col("line_text"))
-        return self.lines.where(is_row).select(*LINE_COLUMNS)
+        return self.lines.where("line_no > 1 AND trim(line_text) != ''").select(*LINE_COLUMNS)
 
     def header_report(self, names: Collection[str]) -> DataFrame:
-        """One row per file: the ``missing`` names and the ``unexpected`` or repeated fields."""
-        expected = F.lit(list(names))
-        header = F.coalesce("header", F.array().cast("array<string>"))
+        """One row per file: its ``header``, the ``missing`` names and the ``unexpected`` fields.
 
-        def is_unexpected(name: Column, index: Column) -> Column:
-            is_repeat = F.array_position(header, name) <= index
-            return name.isNull() | ~F.array_contains(expected, name) | is_repeat
-
-        path = F.col(FILE_PATH) if FILE_PATH in self.lines.columns else F.lit(None).cast("string")
-        files = self.lines.select("file_id", path.alias(FILE_PATH)).distinct()
-        return files.join(self.headers(), "file_id", "left").select(
-            "file_id",
-            FILE_PATH,
-            F.array_except(expected, header).alias("missing"),
-            F.filter(header, is_unexpected).alias("unexpected"),
+        A name is unexpected the second time it occurs.
+        """
+        path = FILE_PATH if FILE_PATH in self.lines.columns else f"string(NULL) AS {FILE_PATH}"
+        return (
+            self.lines.selectExpr("file_id", path)
+            .distinct()
+            .join(self._headers(), "file_id", "left")
+            .withColumns({"header": F.coalesce("header", F.array()), "_names": F.lit(list(names))})
+            .selectExpr(
+                "* EXCEPT (_names)",
+                "array_except(_names, header) AS missing",
+                """filter(header, (name, index) ->
+                    NOT array_contains(_names, name) OR array_position(header, name) <= index
+                ) AS unexpected""",
+            )
         )
 
-    def refused(self, names: Collection[str]) -> DataFrame:
-        """The ``header_report`` of the files whose header is not exactly ``names``."""
-        return self.header_report(names).where(F.size("missing") + F.size("unexpected") > 0)
-
-    def _text_rows(self, names: Collection[str], headers: DataFrame | None) -> DataFrame:
-        if headers is None:
-            headers = self.headers().where(names_exactly(names))
-        places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
-        layouts = headers.select("file_id", places.alias("_places"))
-        placed = lookup_small(self._row_lines(), layouts, ["file_id"], "inner")
-        split = placed.withColumn("_fields", parsing.split_fields(F.col("line_text")))
-        fields = {name: F.get("_fields", F.col("_places")[at]) for at, name in enumerate(names)}
-        return split.withColumns(fields).select(
-            *LINE_COLUMNS,
-            F.size("_fields").alias("_field_count"),
-            *(parsing.field_text(F.col(name)).alias(name) for name in names),
+    def _text_rows(self, names: Collection[str], files: DataFrame | None) -> DataFrame:
+        """Each row of ``files`` with the text of the named fields and its ``_field_count``."""
+        if files is None:
+            files = self._headers().where(F.sort_array("header") == F.lit(sorted(names)))
+        layouts = files.withColumn("_names", F.lit(list(names))).selectExpr(
+            "file_id", "transform(_names, name -> int(array_position(header, name)) - 1) AS _places"
+        )
+        size = self._header_count * (_LAYOUT_BYTES + 4 * len(names))
+        placed = lookup_small(self._row_lines(), layouts, ["file_id"], "inner", size=size)
+        texts = (
+            f"nullif(get(_fields, _places[{at}]), '') AS {quoted(name)}"
+            for at, name in enumerate(names)
         )
+        split = placed.withColumn("_fields", self._fields)
+        return split.selectExpr(*LINE_COLUMNS, "size(_fields) AS _field_count", *texts)
 
-    def rows(self, columns: Mapping[str, str], headers: DataFrame | None = None) -> DataFrame:
+    def rows(self, columns: Mapping[str, str], files: DataFrame | None = None) -> DataFrame:
         """Rows under a declared schema, with ``file_id`` and ``line_no``.
 
         Text stays as delivered. A value that is not exactly of its column's type is null, and so
         is a column that the file lacks.
 
         Args:
-            headers: The ``headers`` of the files to load. By default, those that name exactly
-                the columns.
+            files: The files to load, as rows of a ``header_report``. By default, those whose
+                header fits.
         """
-        values = (parsing.parse_exactly(F.col(n), kind).alias(n) for n, kind in columns.items())
-        return self._text_rows(columns, headers).select("file_id", "line_no", *values)
+        values = {n: parsing.parse_exactly(F.col(n), kind) for n, kind in _typed(columns).items()}
+        return self._text_rows(columns, files).withColumns(values).drop("line_text", "_field_count")
 
     def line_faults(self, columns: Mapping[str, str]) -> DataFrame:
         """One row per loadable line and way in which loading it loses data, with its text."""
@@ -134,15 +133,17 @@ class Deliveries:
         values = (
             self._text_rows(columns, None)
             .groupBy("file_id")
-            .agg(F.count("*").alias("row_count"), labels_where(any_mistyped).alias("mistyped"))
+            .agg(F.count("*").alias("_rows"), labels_where(any_mistyped).alias("_mistyped"))
         )
-        header_fits = F.size("missing") + F.size("unexpected") == 0
-        mistyped = F.when(header_fits, F.coalesce("mistyped", F.array().cast("array<string>")))
         return (
             self.header_report(columns)
             .join(values, "file_id", "left")
-            .withColumns({"mistyped": mistyped, "row_count": F.coalesce("row_count", F.lit(0))})
-            .withColumn("accepted", header_fits & (F.size("mistyped") == 0))
+            .selectExpr(
+                "* EXCEPT (_rows, _mistyped)",
+                "coalesce(_rows, 0) AS row_count",
+                f"if({HEADER_FITS}, coalesce(_mistyped, array()), NULL) AS mistyped",
+            )
+            .selectExpr("*", "array_size(mistyped) <=> 0 AS accepted")
         )
 
     def inferred_schemas(self) -> DataFrame:
@@ -150,44 +151,44 @@ class Deliveries:
 
         Values are summarised by their place in the line, so they need not meet their header.
         """
-        fields = self._row_lines().select(
-            "file_id", F.posexplode(parsing.split_fields(F.col("line_text"))).alias("at", "field")
-        )
-        values = fields.select("file_id", "at", parsing.field_text(F.col("field")).alias("value"))
-        kinds = values.select("file_id", "at", parsing.narrowest_type(F.col("value")).alias("kind"))
-        kind = F.col("kind")
-        per_kind = kinds.groupBy("file_id", "at", "kind").count()
-        summary = per_kind.groupBy("file_id", "at").agg(
-            F.sum("count").alias("present"),
-            F.sum(F.when(kind.isNotNull(), F.col("count"))).alias("filled"),
-            F.when(F.count(kind) == 1, F.max(kind)).alias("only_kind"),
+        places = (
+            self._row_lines()
+            .select("file_id", F.posexplode(self._fields).alias("place", "field"))
+            .withColumn("field", F.nullif("field", F.lit("")))
+            .withColumn("kind", parsing.type_number(F.col("field")))
+            .groupBy("file_id", "place")
+            .agg(
+                F.expr("count(*) AS present"),
+                F.expr("count(kind) AS filled"),
+                F.expr("if(min(kind) = max(kind), max(kind), NULL) AS only_kind"),
+            )
         )
-        named = self.headers().select("file_id", F.posexplode("header").alias("at", "column_name"))
+        named = self._headers().selectExpr("file_id", "posexplode(header) AS (place, name)")
         # Every row has a first field, so the fullest place of a file counts its rows.
-        row_count = F.coalesce(F.max("present").over(Window.partitionBy("file_id")), F.lit(0))
-        return named.join(summary, ["file_id", "at"], "left").select(
+        row_count = "coalesce(max(present) OVER (PARTITION BY file_id), 0)"
+        return named.join(places, ["file_id", "place"], "left").selectExpr(
             "file_id",
-            (F.col("at") + 1).alias("column_position"),
-            "column_name",
-            F.coalesce("only_kind", F.lit("string")).alias("inferred_type"),
-            row_count.alias("row_count"),
-            (row_count - F.coalesce("filled", F.lit(0))).alias("null_count"),
+            "place + 1 AS column_position",
+            "nullif(name, '') AS column_name",
+            f"coalesce(get(array{parsing.INFERRED_TYPES}, only_kind), 'string') AS inferred_type",
+            f"{row_count} AS row_count",
+            f"{row_count} - coalesce(filled, 0) AS null_count",
         )
 
     def preview(self, limit: int) -> DataFrame:
-        """The first rows of the first files, each value labelled with its header field."""
-        first = self._row_lines().orderBy("file_id", "line_no").limit(limit)
-        values = F.zip_with(
-            "header",
-            parsing.split_fields(F.col("line_text")),
-            lambda name, field: F.concat_ws("=", name, parsing.field_text(field)),
-        )
-        labelled = F.broadcast(first).join(self.headers(), "file_id")
-        return labelled.select("file_id", "line_no", values.alias("values")).orderBy(
-            "file_id", "line_no"
+        """The first rows that a scan meets, each of their ``values`` labelled by its header."""
+        labelled = (
+            F.broadcast(self._row_lines().limit(limit))
+            .join(self._headers(), "file_id")
+            .withColumn("_fields", self._fields)
         )
+        values = "zip_with(header, _fields, (name, field) -> concat_ws('=', name, field))"
+        return labelled.selectExpr("file_id", "line_no", f"{values} AS values")
+
+
+def _typed(columns: Mapping[str, str]) -> dict[str, str]:
+    return {name: sql_type for name, sql_type in columns.items() if sql_type != "string"}
 
 
 def _mistyped(columns: Mapping[str, str]) -> dict[str, Column]:
-    typed = {name: sql_type for name, sql_type in columns.items() if sql_type != "string"}
-    return {name: parsing.is_mistyped(F.col(name), sql_type) for name, sql_type in typed.items()}
+    return {name: parsing.is_mistyped(F.col(name), kind) for name, kind in _typed(columns).items()}

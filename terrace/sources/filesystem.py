@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import TerraceError
+from terrace.operators.skew import size_metrics
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -16,10 +17,15 @@ class Folder:
     """A folder reached through Hadoop's file system API, so any URI that Spark takes will do."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location in full, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
@@ -56,7 +62,7 @@ def shared_location(spark: SparkSession) -> str:
     location = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if location:
         return location.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise TerraceError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="terrace-"))
     return spark.sparkContext.getCheckpointDir()
@@ -94,5 +100,11 @@ class Scratch(Folder):
     def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like ``store``, and count the rows in the same pass."""
         written = Observation()
-        stored = self.store(rows.observe(written, F.count("*").alias("rows")))
-        return stored, written.get["rows"]
+        stored = self.store(rows.observe(written, F.expr("count(*) AS row_count")))
+        return stored, written.get["row_count"]
+
+    def store_sized(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``store``, and measure in the same pass how many bytes a broadcast would take."""
+        written = Observation()
+        stored = self.store(rows.observe(written, *size_metrics(rows)))
+        return stored, written.get["size"]

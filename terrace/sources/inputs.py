@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.errors import SchemaMismatch
-from terrace.sources.deliveries import LINE_COLUMNS, Deliveries
+from terrace.sources.deliveries import HEADER_FITS, LINE_COLUMNS, Deliveries
 from terrace.sources.filesystem import Folder, Scratch
 from terrace.sources.numbering import with_origin
 from terrace.sources.schemas import require_columns
@@ -50,7 +50,7 @@ def read_rows(spark: SparkSession, source: Source, columns: Mapping[str, str]) -
     if not holds_csv(spark, source):
         return require_columns(read_table(spark, source), columns)
     deliveries = read_deliveries(spark, source)
-    if file := deliveries.refused(columns).first():
+    if file := deliveries.header_report(columns).where(f"NOT ({HEADER_FITS})").first():
         raise SchemaMismatch(
             f"{file.file_path}: missing columns {file.missing}, unexpected {file.unexpected}"
         )

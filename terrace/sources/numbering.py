@@ -42,7 +42,8 @@ def number_rows(rows: DataFrame, scratch: Scratch) -> DataFrame:
         (F.sum("_size").over(in_file) - before_split).alias("_to_line_no"),
         (F.sum("_size").over(overall) - before_split).alias("_to_position"),
     )
-    return lookup_small(stored, scratch.store(offsets), _SPLIT, "inner").select(
+    offsets, size = scratch.store_sized(offsets)
+    return lookup_small(stored, offsets, _SPLIT, "inner", size=size).select(
         *(name for name in rows.columns if name != "_split_start"),
         "file_id",
         (F.col("_ordinal") + F.col("_to_line_no")).alias("line_no"),

@@ -26,9 +26,14 @@ def _refuse_differences(
         raise SchemaMismatch("; ".join(problems))
 
 
+def require_exactly(found: Mapping[str, str], declared: Mapping[str, str]) -> None:
+    """Refuse columns that differ from the declared ones in anything but their order."""
+    _refuse_differences(found, declared, allow_others=False)
+
+
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``rows`` in the order of ``columns``, which they must match exactly in names and types."""
-    _refuse_differences(dict(rows.dtypes), columns, allow_others=False)
+    require_exactly(dict(rows.dtypes), columns)
     return rows if rows.columns == list(columns) else rows.select(*columns)
 
 

@@ -1,13 +1,13 @@
 """Committing merges to a versioned table, and reading back what they changed.
 
-A batch of a size comparable to the table is merged by one full join that rewrites the table. A
-small batch on a large table only scans it: the batch's keys are broadcast, the matching rows are
-merged, and just the changed ones are stored, as a patch. Once the patches would outgrow a
-broadcast, the next merge rewrites the table and absorbs them.
+A small batch on a large table only scans it: the batch's keys are broadcast, the matching rows
+are merged, and just the changed ones are stored, as a patch. Any other batch is merged by one full
+join that rewrites the table and absorbs its patches. A large table is rewritten in buckets of its
+key, so that the next such join shuffles the batch alone.
 """
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
@@ -19,9 +19,10 @@ from terrace.operators import merge
 from terrace.operators.batches import Batch
 from terrace.operators.merge import CHANGE_TYPE, MergeRules
 from terrace.operators.skew import measure
+from terrace.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from terrace.sources.filesystem import Folder, Scratch
-from terrace.sources.schemas import conform
-from terrace.sources.versioned import MERGE, Commit, Contents, Facts, VersionedTable
+from terrace.sources.schemas import conform, require_exactly
+from terrace.sources.versioned import MERGE, Commit, Contents, Facts, VersionedTable, new_folder
 from terrace.spec import OPERATION
 
 _MAX_PATCHES = 16
@@ -48,32 +49,31 @@ def merge_into(
             ``changes_between`` reads them without comparing versions.
     """
     base = table.commit_of()
-    target, keys = table.read(base.version), list(rules.keys)
     operation = {OPERATION: "string"} if rules.has_operations else {}
-    incoming = conform(batch.rows, {**base.contents.columns, **operation})
-    is_unique = base.contents.keys == keys
-    patch_bytes = _patch_bytes(base.contents, batch) if is_unique else None
-
-    with ExitStack() as cleanup:
-        if patch_bytes is not None or not is_unique:
-            incoming = cleanup.enter_context(Scratch(table.spark)).store(incoming)
-        if patch_bytes is not None:
-            target = target.join(F.broadcast(incoming.select(*keys)), keys, "left_semi")
-        pair = merge.pair_rows if is_unique else merge.pair_unclean_rows
-        actions = Observation()
-        decided = merge.decide(pair(target, incoming, keys), rules)
-        decided = decided.observe(actions, *merge.action_counts())
-        if patch_bytes is not None:
-            contents, images = _write_patch(table, base.contents, decided, patch_bytes)
+    require_exactly(batch.columns, {**base.contents.columns, **operation})
+
+    old, patch_bytes = base.contents, None
+    if old.keys != list(rules.keys):
+        layout = replace(old, keys=[], buckets=0)
+        pairing = _unclean_pairs(table.read_contents(old), batch, rules.keys)
+    elif (patch_bytes := _patch_bytes(old, batch)) is not None:
+        layout = replace(old, patch_bytes=patch_bytes)
+        pairing = _touched_pairs(table.read_contents(old), batch, old.keys)
+    else:
+        layout = replace(old, buckets=bucket_count(table.spark, old.row_count))
+        pairing = _all_pairs(table, old, batch, layout.buckets)
+
+    actions = Observation()
+    with pairing as pairs:
+        decided = merge.decide(pairs, rules).observe(actions, *merge.action_counts())
+        if patch_bytes is None:
+            contents, images = _rewrite(table, layout, decided, keep_changes)
         else:
-            contents, images = _rewrite(table, base.contents, decided, keep_changes)
+            images = table.write_folder(merge.change_feed(decided))
+            contents = replace(layout, patches=[*old.patches, images])
 
     effects = actions.get
-    contents = replace(
-        contents,
-        row_count=base.row_count + effects["inserted"] - effects["deleted"],
-        keys=keys if is_unique else [],
-    )
+    contents = replace(contents, row_count=old.row_count + effects["inserted"] - effects["deleted"])
     facts = {**batch.counts(), **effects, **({_IMAGES_FOLDER: images} if images else {})}
     return table.commit(base, MERGE, contents, facts | (details or {}), marks)
 
@@ -90,21 +90,58 @@ def _patch_bytes(contents: Contents, batch: Batch) -> int | None:
     return size if is_small and size <= settings.BROADCAST_BYTES.of(spark) else None
 
 
-def _write_patch(
-    table: VersionedTable, old: Contents, decided: DataFrame, patch_bytes: int
-) -> tuple[Contents, str]:
-    folder = table.write_folder(merge.change_feed(decided))
-    return replace(old, patches=[*old.patches, folder], patch_bytes=patch_bytes), folder
+@contextmanager
+def _unclean_pairs(target: DataFrame, batch: Batch, keys: Sequence[str]) -> Iterator[DataFrame]:
+    with Scratch(target.sparkSession) as scratch:
+        yield merge.pair_unclean_rows(target, scratch.store(batch.rows()), keys)
+
+
+@contextmanager
+def _touched_pairs(target: DataFrame, batch: Batch, keys: list[str]) -> Iterator[DataFrame]:
+    """Pairs for the batch's keys only, which ``_patch_bytes`` has found fit to broadcast."""
+    with Scratch(target.sparkSession) as scratch:
+        incoming = scratch.store(batch.rows())
+        touched = target.join(F.broadcast(incoming.select(*keys)), keys, "left_semi")
+        yield merge.pair_rows(touched, incoming, keys)
+
+
+@contextmanager
+def _all_pairs(
+    table: VersionedTable, old: Contents, batch: Batch, buckets: int
+) -> Iterator[DataFrame]:
+    """Pairs for all keys; with ``buckets``, in one partition for each."""
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        return rows.repartition(buckets, *old.keys) if buckets else rows
+
+    def pairs(target: DataFrame) -> DataFrame:
+        return batch.tally(merge.pair_rows(target, in_buckets(batch.per_key), old.keys))
+
+    if not buckets or buckets != old.buckets:
+        yield pairs(in_buckets(table.read_contents(old)))
+        return
+    paths = [table.path_of(folder) for folder in old.folders]
+    with read_bucketed(table.spark, paths, old.columns, old.keys, buckets) as target:
+        if old.patches:
+            untouched, patched = merge.overlay(target, table.read_patches(old), old.keys)
+            target = untouched.unionByName(in_buckets(patched))
+        yield pairs(target)
 
 
 def _rewrite(
-    table: VersionedTable, old: Contents, decided: DataFrame, keep_changes: bool
+    table: VersionedTable, layout: Contents, decided: DataFrame, keep_changes: bool
 ) -> tuple[Contents, str | None]:
-    unpatched = replace(old, patches=[], patch_bytes=0)
+    # With keep_changes, the version and its changes are different partitions of one write.
+    rows = merge.row_images(decided) if keep_changes else merge.merged_rows(decided)
+    partition_by = CHANGE_TYPE if keep_changes else None
+    if layout.buckets:
+        folder = new_folder()
+        write_bucketed(rows, table.path_of(folder), layout.keys, layout.buckets, partition_by)
+    else:
+        folder = table.write_folder(rows, partition_by)
+    unpatched = replace(layout, patches=[], patch_bytes=0)
     if not keep_changes:
-        return replace(unpatched, folders=[table.write_folder(merge.merged_rows(decided))]), None
-    # One write serves both readers: the version and its changes are different partitions of it.
-    folder = table.write_folder(merge.row_images(decided), partition_by=CHANGE_TYPE)
+        return replace(unpatched, folders=[folder]), None
     written = Folder(table.spark, table.path_of(folder))
     parts = filter(written.has, (f"{CHANGE_TYPE}={kind}" for kind in merge.SURVIVING))
     return replace(unpatched, folders=[f"{folder}/{part}" for part in parts]), folder

@@ -14,16 +14,15 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import CommitConflict, VersionNotFound
-from terrace.functions.literals import ddl, literal_rows
-from terrace.operators.dedupe import latest_per_key
-from terrace.operators.merge import BEFORE_UPDATE, CHANGE_TYPE, DELETED
+from terrace.functions.literals import literal_rows
+from terrace.functions.names import ddl
+from terrace.operators.merge import CHANGE_TYPE, overlay
 from terrace.sources.filesystem import Folder
 from terrace.sources.schemas import conform
 
@@ -51,6 +50,7 @@ class Contents:
 
     Attributes:
         keys: Columns in which the rows are known to be unique, if any.
+        buckets: Into how many buckets of the keys the files of ``folders`` are divided, or 0.
         patches: Folders of changed rows that overlay ``folders``, oldest first.
         patch_bytes: The measured size of the patches' keys, which readers broadcast.
     """
@@ -59,6 +59,7 @@ class Contents:
     row_count: int
     folders: list[str]
     keys: list[str] = field(default_factory=list)
+    buckets: int = 0
     patches: list[str] = field(default_factory=list)
     patch_bytes: int = 0
 
@@ -93,9 +94,13 @@ class Commit:
 class Staged:
     """Rows that are written but belong to no version yet."""
 
+    table: "VersionedTable"
     base: Commit | None
     contents: Contents
-    rows: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.table.read_contents(self.contents)
 
 
 class VersionedTable:
@@ -183,21 +188,19 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default of the newest. Later commits do not affect them."""
-        contents = self.commit_of(version).contents
+        return self.read_contents(self.commit_of(version).contents)
+
+    def read_contents(self, contents: Contents) -> DataFrame:
         rows = self.read_folders(contents.folders, contents.columns)
         if not contents.patches:
             return rows
-        columns = {**contents.columns, CHANGE_TYPE: "string"}
-        patches = (
-            self.read_folders([patch], columns).withColumn("_patch", F.lit(age))
-            for age, patch in enumerate(contents.patches)
-        )
-        changes = reduce(DataFrame.unionByName, patches).where(F.col(CHANGE_TYPE) != BEFORE_UPDATE)
-        newest = latest_per_key(changes, contents.keys, ["_patch"])
-        current = newest.where(F.col(CHANGE_TYPE) != DELETED).select(*contents.columns)
         # Writers stop patching before patch_bytes outgrows the broadcast limit.
-        untouched = rows.join(F.broadcast(changes.select(*contents.keys)), contents.keys, "anti")
-        return current.unionByName(untouched)
+        untouched, patched = overlay(rows, self.read_patches(contents), contents.keys)
+        return untouched.unionByName(patched)
+
+    def read_patches(self, contents: Contents) -> list[DataFrame]:
+        columns = {**contents.columns, CHANGE_TYPE: "string"}
+        return [self.read_folders([patch], columns) for patch in contents.patches]
 
     def read_appended(self, commit: Commit) -> DataFrame:
         """Only the rows that an append added."""
@@ -237,9 +240,9 @@ class VersionedTable:
         if base and not replace_schema:
             rows = conform(rows, base.contents.columns)
         written = Observation()
-        folder = self.write_folder(rows.observe(written, F.count("*").alias("rows")))
-        contents = Contents(dict(rows.dtypes), written.get["rows"], [folder], list(keys))
-        return Staged(base, contents, self.read_folders([folder], contents.columns))
+        folder = self.write_folder(rows.observe(written, F.expr("count(*) AS row_count")))
+        contents = Contents(dict(rows.dtypes), written.get["row_count"], [folder], list(keys))
+        return Staged(self, base, contents)
 
     def publish(
         self, staged: Staged, *, details: Facts | None = None, marks: Facts | None = None
@@ -304,7 +307,7 @@ class VersionedTable:
 
     def write_folder(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder of the table and return its name."""
-        folder = uuid.uuid4().hex
+        folder = new_folder()
         writer = rows.write.format(self._format).options(**self._options)
         writer.save(self.path_of(folder), partitionBy=partition_by)
         return folder
@@ -327,6 +330,11 @@ def open_table(spark: SparkSession, location: Location) -> VersionedTable:
     return location if isinstance(location, VersionedTable) else VersionedTable(spark, location)
 
 
+def new_folder() -> str:
+    """A name for a data folder that no other write, and no other attempt at this one, will use."""
+    return uuid.uuid4().hex
+
+
 def _record_name(version: int) -> str:
     return f"{version:012d}.json"
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from terrace.functions.literals import ddl
+from terrace.functions.names import ddl
 from terrace.sources.filesystem import Folder
 from terrace.sources.versioned import VersionedTable
 from terrace.spec import BATCH_DATE, RECORD_ID, TableSpec

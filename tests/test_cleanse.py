@@ -13,7 +13,7 @@ from tests.comparing import bag
 
 
 def counted_clean(rows, spec):
-    return net_batch(rows, spec).rows
+    return net_batch(rows, spec).rows()
 
 
 @pytest.fixture(params=[cleanse.clean, counted_clean])
@@ -90,7 +90,7 @@ def test_changes_are_rejected_for_the_first_rule_they_break(spark):
 
 def test_a_batch_counts_what_it_was_made_from(spark):
     batch = net_batch(feed(spark, customer(1), customer(1), customer(2), customer(None)), CUSTOMERS)
-    batch.rows.collect()
+    batch.rows().collect()
     assert batch.counts() == {"incoming_rows": 4, "valid_rows": 3, "net_rows": 2}
 
 

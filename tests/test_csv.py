@@ -22,7 +22,7 @@ from tests.comparing import bag
 
 
 def parse_lines(spark, lines):
-    fields = F.transform(parsing.split_fields(F.col("line")), lambda f: parsing.field_text(f))
+    fields = parsing.split_fields(F.col("line"))
     rows = frame(spark, [(line,) for line in lines], line="string").select(fields).collect()
     return [row[0] for row in rows]
 
@@ -37,7 +37,7 @@ def as_field(text):
 @given(st.lists(st.lists(st.text(',"\\ aé😀\t', max_size=6), min_size=1), min_size=20))
 def test_any_fields_are_read_back_as_they_were_written(spark, records):
     lines = [",".join(map(as_field, fields)) for fields in records]
-    assert parse_lines(spark, lines) == [[text or None for text in fields] for fields in records]
+    assert parse_lines(spark, lines) == records
 
 
 def test_a_field_of_a_million_characters_is_read_whole(spark):
@@ -83,7 +83,7 @@ def delivery(tmp_path):
 
 
 def test_files_are_loaded_by_their_own_header_or_refused(spark, at, delivery):
-    outcome = bronze.ingest_bronze(spark, delivery, at.bronze, at.refused_files)
+    outcome = bronze.ingest_bronze(spark, delivery, at.bronze, at.file_report)
     signup = date(2024, 1, 15)
     assert set(bag(outcome.rows.select("file_id", "line_no", "customer_id", "city", "signup_date"))) == {
         (1, 2, 1, " Elm ", signup),
@@ -92,11 +92,11 @@ def test_files_are_loaded_by_their_own_header_or_refused(spark, at, delivery):
         (4, 3, 5, "Elm", signup),
     }
     assert outcome.counts == {"bronze_rows": 4, "refused_files": 1}
-    refused = read_table(spark, at.refused_files).first()
+    refused = read_table(spark, at.file_report).where("NOT loaded").first()
     assert refused.file_path.endswith("3.csv")
     assert (refused.missing, refused.unexpected) == (["state"], ["tier"])
 
-    again = bronze.ingest_bronze(spark, f"{delivery}/2.csv", at.bronze, at.refused_files)
+    again = bronze.ingest_bronze(spark, f"{delivery}/2.csv", at.bronze, at.file_report)
     assert [row.customer_id for row in again.rows.collect()] == [3]
 
 

@@ -34,7 +34,8 @@ def test_cleaning_filters_in_the_scan_and_thins_keys_before_its_one_shuffle(spar
 def test_a_merge_shuffles_each_side_once(spark, delivered_dir):
     table = load(spark, delivered_dir, EXTRACT).select(*CUSTOMERS.columns)
     batch = net_batch(load(spark, delivered_dir, CHANGES), CUSTOMERS.changes)
-    merged = merge.apply_batch(table, batch.rows, merge.MergeRules.newer_wins(CUSTOMERS.changes))
+    rules = merge.MergeRules.newer_wins(CUSTOMERS.changes)
+    merged = merge.apply_batch(table, batch.rows(), rules)
     assert shuffles(plan_of(merged)) == plan_of(merged).count("FileScan") == 2
 
 

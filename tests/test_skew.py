@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace import settings
-from terrace.operators.components import connected_components, star_links
+from terrace.operators.components import connected_components, star_links, with_hubs
 from terrace.operators.sequences import Sequences, highest, nearest, trailing
 from terrace.operators.skew import find_hot_keys, lookup, lookup_small
 from terrace.sources.filesystem import Scratch
@@ -78,14 +78,15 @@ def test_folds_over_spans_equal_a_walk_through_each_sequence(spark, probe_interv
         for at, time in enumerate(order):
             before = [value for value in series[:at] if value is not None] or [None]
             after = [value for value in series[at + 1 :] if value is not None] or [None]
-            expected.append((key, time, before[-1], max(before), series[:at][-3:], after[0]))
+            recent = series[:at][::-1][:3]
+            expected.append((key, time, before[-1], max(before), recent, after[0]))
 
     rows = frame(spark, records, key="string", time="int", arrival="int", value="int")
     value = F.col("value")
     with configured(spark, {settings.PROBE_INTERVAL.name: probe_interval}):
         sequences = Sequences.of(rows, ["key"], ["time"], settle_ties_by=["arrival"])
     folded = sequences.look_back(last=nearest(value), top=highest(value), recent=trailing(value, 3))
-    result = folded.look_ahead(coming=nearest(value)).rows.drop("arrival", "value")
+    result = folded.look_ahead(coming=value).rows.drop("arrival", "value")
     assert bag(result) == bag(expected)
     assert ("_span" in plan_of(result)) == (probe_interval != "25000")
 
@@ -122,4 +123,5 @@ def test_components_of_long_chains_stars_and_tangles(spark, probe_interval):
 
 def test_a_group_costs_one_link_per_further_member(spark):
     members = spark.range(1000).withColumn("group", F.col("id") > 0)
-    assert bag(star_links(members, "id", "group")) == bag((1, node) for node in range(2, 1000))
+    links = star_links(with_hubs(members, "id", "group"), "id")
+    assert bag(links) == bag((1, node) for node in range(2, 1000))
