@@ -6,15 +6,18 @@ The exit code is 0 if the job passed and 1 if a check or task failed or its inpu
 import argparse
 import importlib
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
-from typing import Any
+from pathlib import Path
+from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.errors import TerraceError
+from terrace.operators.quality import Rule
 from terrace.plans import (
     audit,
     backlog,
@@ -30,9 +33,10 @@ from terrace.plans import (
     tables,
 )
 from terrace.plans.outcome import Outcome, finish, logger
-from terrace.session import build_session
+from terrace.session import session_builder
 from terrace.sources.inputs import Source
 from terrace.sources.versioned import Location, open_table
+from terrace.spec import TableSpec
 from terrace.streaming.bronze import stream_bronze
 from terrace.streaming.change_log import stream_distinct_changes, stream_hourly_counts
 from terrace.streaming.inbox import Inbox
@@ -85,6 +89,8 @@ JOBS = (
     end_to_end.run_scheduled_load,
     end_to_end.load_all_feeds,
     feeds.publish_history,
+    feeds.update_history,
+    feeds.recover_rejected,
     feeds.summarise_days,
     master_data.publish_golden_records,
     master_data.resolve_duplicates,
@@ -97,6 +103,7 @@ JOBS = (
     tables.show_changes,
     tables.restore_version,
     tables.compact_table,
+    tables.show_expired,
     stream_bronze,
     stream_upserts,
     stream_changes,
@@ -111,7 +118,25 @@ def _pairs(text: str) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in text.split(";"))
 
 
-# How a parameter of each type is given. Those of other types, such as specs, keep their default.
+def _read_json(path: str) -> Any:
+    def with_tuples(fields: dict[str, Any]) -> dict[str, Any]:
+        return {name: tuple(v) if isinstance(v, list) else v for name, v in fields.items()}
+
+    return json.loads(Path(path).read_text(), object_hook=with_tuples)
+
+
+def _spec_file(path: str) -> TableSpec:
+    """A JSON object with the fields of a ``TableSpec``."""
+    return TableSpec(**_read_json(path))
+
+
+def _rules_file(path: str) -> list[Rule]:
+    """A JSON list of objects, each with the fields of a quality rule and its class as ``kind``."""
+    kinds = {kind.__name__: kind for kind in get_args(Rule)}
+    return [kinds[fields.pop("kind")](**fields) for fields in _read_json(path)]
+
+
+# How a parameter of each type is given. Those of other types keep their default.
 _OPTIONS: dict[Any, dict[str, Any]] = {
     **{kind: {} for kind in (str, str | None, Source, Location, Location | None)},
     **{kind: {"type": int} for kind in (int, int | None)},
@@ -120,6 +145,8 @@ _OPTIONS: dict[Any, dict[str, Any]] = {
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Mapping[str, str] | None: {"type": _pairs, "metavar": "NAME=TYPE;..."},
+    TableSpec: {"type": _spec_file, "metavar": "JSON_FILE"},
+    Sequence[Rule]: {"type": _rules_file, "metavar": "JSON_FILE"},
 }
 
 
@@ -166,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = build_session(f"terrace {options.job.__name__}")
+    spark = session_builder(f"terrace {options.job.__name__}").getOrCreate()
     try:
         result = options.job(spark, **_arguments(options.job, vars(options)))
     except TerraceError as refusal:

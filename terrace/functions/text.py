@@ -51,9 +51,8 @@ def fold(text: Column) -> Column:
 
     Composed and decomposed accents fold alike. Blank text folds to null.
     """
-    lowered = F.lower(tidy(text))
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, lowered).otherwise(F.translate(lowered, *_accented_letters()))
+    lowered, is_ascii = F.lower(text), F.length(text) == F.octet_length(text)
+    return tidy(F.when(is_ascii, lowered).otherwise(F.translate(lowered, *_accented_letters())))
 
 
 def edit_signatures(word: Column) -> Column:

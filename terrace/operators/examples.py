@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from terrace.customers import ACTIVE, INACTIVE
 from terrace.functions.text import fold
-from terrace.operators.identity import email_domain, real_address
+from terrace.operators.identity import comparable_accounts, email_domain, real_address
 from terrace.operators.learning import IS_HOLDOUT, held_out
 from terrace.operators.skew import lookup
+from terrace.sources.filesystem import Scratch
 
 SIDES = ("left", "right")
 
@@ -72,19 +73,17 @@ def _name_agreement(field: str) -> str:
     END"""
 
 
-def match_examples(silver: DataFrame, reviews: DataFrame) -> Examples:
+def match_examples(silver: DataFrame, reviews: DataFrame, scratch: Scratch) -> Examples:
     """Reviewed pairs, described by how their rows agree. Swapping a pair changes no feature.
 
     Combined features let the model tell housemates (one address, other first names) and
     namesakes (one name and nothing else) from the same person.
     """
-    comparable = silver.select(
-        "customer_id",
-        *(fold(F.col(name)).alias(name) for name in ("first_name", "last_name", "city", "state")),
-        real_address(F.col("email")).alias("email"),
-    ).withColumn("domain", email_domain(F.col("email")))
+    reviewed = reviews.select(F.explode(F.array(*(f"{side}_customer_id" for side in SIDES))))
+    involved = silver.join(reviewed.toDF("customer_id").distinct(), "customer_id")
+    comparable = scratch.store(comparable_accounts(involved))
     single = {name: _name_agreement(name) for name in ("first_name", "last_name")}
-    single |= {name: _agreement(name) for name in ("email", "domain", "city", "state")}
+    single |= {name: _agreement(name) for name in ("email", "domain", "city")}
     combined = {
         "names": F.concat_ws("/", "first_name", "last_name"),
         "person": F.concat_ws("/", "first_name", "email"),

@@ -4,13 +4,16 @@ Undated changes have no place in time and are left out. ``spec`` is the spec of
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.comparison import any_of, count_below, differs
+from terrace.functions.comparison import count_below, differs
+from terrace.functions.names import quoted
 from terrace.operators.changes import PRECEDENCE, change_entries, entries, is_delete
+from terrace.operators.cleanse import is_valid
 from terrace.operators.dedupe import latest_per_key
 from terrace.operators.sequences import Sequences, nearest
 from terrace.spec import DELETE_CODE, OPERATION, RECORD_ID, UPDATE_CODE, TableSpec
@@ -44,6 +47,35 @@ def validity_periods(table: DataFrame, feed: DataFrame, spec: TableSpec) -> Data
     )
 
 
+def recovered_changes(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes that lack nothing but required values, with those their entity had just before.
+
+    ``donor_record_id`` is the change that supplied them, null if it was the table's row. A change
+    to an entity that was unknown or deleted at its time cannot be recovered.
+    """
+    is_dated, is_complete = F.isnotnull(spec.order), is_valid(spec.changes)
+    timeline = Sequences.of(
+        entries(table, feed, replace(spec, required=())).where(is_dated),
+        spec.keys,
+        [spec.order, RECORD_ID],
+        settle_ties_by=[RECORD_ID],
+        probe=feed.where(is_dated),
+    )
+    last_complete = nearest(F.when(is_complete, F.struct(RECORD_ID, OPERATION, *spec.required)))
+    donor = F.col("_donor")
+
+    def completed(name: str) -> Column:
+        has_value = is_valid(replace(spec, required=(name,)))
+        return F.when(has_value, F.col(name)).otherwise(donor[name])
+
+    return (
+        timeline.look_back(_donor=last_complete)
+        .rows.where(~is_complete & (donor[OPERATION] != DELETE_CODE))
+        .withColumns({name: completed(name) for name in spec.required})
+        .select(RECORD_ID, *spec.changes.columns, donor[RECORD_ID].alias("donor_record_id"))
+    )
+
+
 def counts_as_of(
     table: DataFrame,
     feed: DataFrame,
@@ -95,7 +127,7 @@ def _consecutive_writes(feed: DataFrame, spec: TableSpec, columns: Sequence[str]
 
 
 def transitions(feed: DataFrame, spec: TableSpec, column: str) -> DataFrame:
-    """Per day and pair of values: how often ``column`` moved between them, and for how many keys."""
+    """Per day and pair of values: how often ``column`` moved between them, for how many keys."""
     before, after = F.col("previous")[column], F.col(column)
     return (
         _consecutive_writes(feed, spec, [column])
@@ -105,7 +137,9 @@ def transitions(feed: DataFrame, spec: TableSpec, column: str) -> DataFrame:
             before.alias(f"from_{column}"),
             after.alias(f"to_{column}"),
         )
-        .agg(F.count("*").alias("transition_count"), F.count_distinct(*spec.keys).alias("key_count"))
+        .agg(
+            F.count("*").alias("transition_count"), F.count_distinct(*spec.keys).alias("key_count")
+        )
     )
 
 
@@ -115,16 +149,15 @@ def changed_columns(feed: DataFrame, spec: TableSpec) -> DataFrame:
     The row 'none' counts the updates that changed no attribute at all.
     """
     updates = _consecutive_writes(feed, spec, spec.attributes)
-    previous = F.col("previous")
-    changed = {name: differs(previous[name], F.col(name)) for name in spec.attributes}
-    erased = {name: previous[name].isNotNull() & F.col(name).isNull() for name in spec.attributes}
-    changed["none"], erased["none"] = ~any_of(changed.values()), F.lit(False)
+    changed = {name: f"NOT previous.{quoted(name)} <=> {quoted(name)}" for name in spec.attributes}
+    erased = {name: f"{changed[name]} AND {quoted(name)} IS NULL" for name in spec.attributes}
+    changed["none"], erased["none"] = f"NOT ({' OR '.join(changed.values())})", "false"
     lines = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("compared_count"),
-            F.count_if(changed[name]).alias("update_count"),
-            F.count_if(erased[name]).alias("erased_count"),
+            F.expr("count(*) AS compared_count"),
+            F.expr(f"count_if({changed[name]}) AS update_count"),
+            F.expr(f"count_if({erased[name]}) AS erased_count"),
         )
         for name in changed
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMERS, PLACEHOLDER_EMAIL
+from terrace.functions.text import fold
 from terrace.operators.components import connected_components, star_links, with_hubs
 from terrace.operators.skew import lookup
 from terrace.sources.filesystem import Scratch
@@ -24,6 +25,17 @@ def mailbox_words(address: Column) -> Column:
     return F.regexp_extract_all(F.substring_index(address, "@", 1), F.lit(r"(\p{L}{3,})"))
 
 
+def comparable_accounts(customers: DataFrame) -> DataFrame:
+    """Each account's names, city, real email and its ``domain``, folded for comparison."""
+    folded = {name: fold(F.col(name)) for name in ("first_name", "last_name", "city", "email")}
+    return (
+        customers.select("customer_id", *folded)
+        .withColumns(folded)
+        .withColumn("email", real_address(F.col("email")))
+        .withColumn("domain", email_domain(F.col("email")))
+    )
+
+
 def with_clusters(accounts: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``cluster_id`` and ``cluster_size``. An unlinked account is a cluster of its own."""
     linked = components.withColumnRenamed("node", "customer_id")

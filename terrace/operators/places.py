@@ -5,10 +5,9 @@ its folded ``key``, and in the end every key is written in its most common prope
 Where the data gives no clear answer, a value stays as it is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.comparison import differs
 from terrace.functions.text import fold, tidy
 from terrace.operators.skew import lookup_small
 from terrace.operators.spelling import DOMINANCE, corrections
@@ -68,12 +67,12 @@ def _state_facts(places: DataFrame) -> DataFrame:
     )
 
 
-def _repair_states(places: DataFrame, facts: DataFrame) -> DataFrame:
+def _repair_states(places: DataFrame, scratch: Scratch) -> DataFrame:
     """Settle each place's state and country keys, with its city as a witness."""
     state, country, count = F.col("state_key"), F.col("country_key"), F.col("count")
-    known = lookup_small(places, facts, ["state_key"]).withColumns(
+    facts, size = scratch.store_sized(_state_facts(places))
+    known = lookup_small(places, facts, ["state_key"], size=size).withColumns(
         {
-            "written": state,
             "state_key": F.coalesce("meant", state),
             "country_key": F.coalesce(country, "usual_country"),
         }
@@ -94,11 +93,12 @@ def _repair_states(places: DataFrame, facts: DataFrame) -> DataFrame:
     is_slip = usual_votes >= F.when(is_abroad, 2).otherwise(_SLIP_RATIO) * F.col("votes")
     takes_usual = (
         (state.isNull() & (usual_votes >= _CLEAR_MAJORITY * F.col("all_votes")))
-        | (F.col("is_shortened") & usual.startswith(F.col("written")))
+        | (F.col("is_shortened") & usual.startswith(F.col("written.state_key")))
         | is_slip
     )
     return tallied.select(
         "place",
+        "written",
         "count",
         "country_key",
         F.when(takes_usual, usual).otherwise(state).alias("state_key"),
@@ -144,19 +144,18 @@ def _proper_spellings(places: DataFrame) -> DataFrame:
         .groupBy("level", "key")
         .agg(F.max(merit).alias("best"))
     )
-    proper = F.when(F.col("best.is_mixed_case"), F.col("best.text")).otherwise(F.initcap("best.text"))
-    return best.select("level", "key", proper.alias("proper"))
+    proper = "if(best.is_mixed_case, best.text, initcap(best.text)) AS proper"
+    return best.selectExpr("level", "key", proper)
 
 
-def _kind_of_repair(level: str, fault: Column) -> Column:
-    written, repaired = F.col("place")[level], F.col(level)
-    kind = (
-        F.when(repaired.isNull(), "blank")
-        .when(tidy(written).isNull(), "filled")
-        .when(fold(written) == F.col(f"{level}_key"), "spelling")
-        .otherwise(fault)
-    )
-    return F.when(differs(written, repaired), kind).alias(f"{level}_repair")
+def _kind_of_repair(level: str, fault: str) -> str:
+    return f"""CASE
+        WHEN place.{level} <=> {level} THEN NULL
+        WHEN {level} IS NULL THEN 'blank'
+        WHEN written.{level}_key IS NULL THEN 'filled'
+        WHEN written.{level}_key = {level}_key THEN 'spelling'
+        ELSE {fault}
+    END AS {level}_repair"""
 
 
 def repair_places(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -168,16 +167,15 @@ def repair_places(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """
     placed = rows.withColumn("place", F.struct(*LEVELS))
     keys = {f"{level}_key": fold(F.col("place")[level]) for level in LEVELS}
-    places = scratch.store(placed.groupBy("place").count().withColumns(keys))
-    spellings = scratch.store(_proper_spellings(places))
-    with_states = scratch.store(_repair_states(places, scratch.store(_state_facts(places))))
-    repaired = _repair_cities(with_states)
+    counted = placed.groupBy("place").count().withColumns(keys)
+    places = scratch.store(counted.withColumn("written", F.struct(*keys)))
+    spellings, size = scratch.store_sized(_proper_spellings(places))
+    repaired = _repair_cities(scratch.store(_repair_states(places, scratch)))
     for level in LEVELS:
-        names = spellings.where(F.col("level") == level).select(
-            F.col("key").alias(f"{level}_key"), F.col("proper").alias(level)
-        )
-        repaired = lookup_small(repaired, names, [f"{level}_key"])
-    faults = {"country": F.lit(None), "state": F.col("state_fault"), "city": F.col("city_fault")}
-    repairs = repaired.select("place", *LEVELS, *(_kind_of_repair(*f) for f in faults.items()))
+        names = spellings.where(f"level = '{level}'")
+        names = names.selectExpr(f"key AS {level}_key", f"proper AS {level}")
+        repaired = lookup_small(repaired, names, [f"{level}_key"], size=size)
+    kinds = map(_kind_of_repair, LEVELS, ("NULL", "state_fault", "city_fault"))
+    repairs, size = scratch.store_sized(repaired.selectExpr("place", *LEVELS, *kinds))
     as_written = placed.withColumnsRenamed({level: f"raw_{level}" for level in LEVELS})
-    return lookup_small(as_written, scratch.store(repairs), ["place"]).drop("place")
+    return lookup_small(as_written, repairs, ["place"], size=size).drop("place")

@@ -6,26 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.literals import literal_rows
+from terrace.functions.names import quoted
 from terrace.functions.text import is_blank
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
+def _value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of each ``value``, as text, under each ``column_name``. Null is a value."""
+    texts = (f"string({name}) AS {name}" for name in map(quoted, columns))
+    cells = rows.selectExpr(*map(quoted, by), *texts)
+    values = cells.unpivot(list(by), list(columns), "column_name", "value")
+    return values.groupBy(*by, "column_name", "value").count()
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: nulls, exact distinct values and, for text, blanks, padding and length.
 
     A single scan counts each distinct value, and every measure is taken from those counts.
     """
     text_columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    cells = rows.select(*(F.col(name).cast("string") for name in columns))
-    values = cells.unpivot([], list(columns), "column_name", "value")
     every_column = literal_rows(
         rows.sparkSession,
         [{"column_name": name, "count": 0} for name in columns],
         {"column_name": "string", "value": "string", "count": "bigint"},
     )
-    frequencies = values.groupBy("column_name", "value").count().unionByName(every_column)
+    frequencies = _value_counts(rows, columns).unionByName(every_column)
     value, is_text = F.col("value"), F.col("column_name").isin(text_columns)
 
     def rows_where(condition: Column) -> Column:
@@ -42,6 +49,39 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def value_drift(
+    deliveries: DataFrame, baseline: DataFrame, columns: Sequence[str], day: str
+) -> DataFrame:
+    """Per delivery day and column, how far the shares of its values are from the baseline's.
+
+    ``shifted_share`` is the total variation distance: the share of the day's rows that would need
+    another value for the two to agree. ``new_values`` counts those that the baseline lacks, and
+    ``top_value`` is the one that gained most, by ``top_gain``.
+    """
+    usual_total = max(baseline.count(), 1)
+    # The calendar bounds both the rows in each window and the day totals that are broadcast.
+    day_totals = deliveries.groupBy(day).agg(F.count("*").alias("row_count"))
+    usual = F.sum("usual").over(Window.partitionBy("column_name", "value"))
+    usual_counts = _value_counts(baseline, columns).withColumnRenamed("count", "usual")
+    return (
+        _value_counts(deliveries, columns, [day])
+        .unionByName(usual_counts, allowMissingColumns=True)
+        .withColumn("usual", F.coalesce(usual, F.lit(0)))
+        .join(F.broadcast(day_totals), day)
+        .withColumn("gain", F.expr(f"count / row_count - usual / {usual_total}"))
+        .groupBy(day, "column_name", "row_count")
+        .agg(
+            F.expr("count_if(usual = 0) AS new_values"),
+            F.expr(
+                f"""sum(if(gain > 0, count, 0)) / row_count
+                - sum(if(gain > 0, usual, 0)) / {usual_total} AS shifted_share"""
+            ),
+            F.expr("max(struct(gain, value)).value AS top_value"),
+            F.expr("max(gain) AS top_gain"),
+        )
+    )
+
+
 def _distinct_sketch(value: Column) -> Column:
     # Hashing first admits every type, and empty text, which the sketch itself would skip.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)

@@ -50,3 +50,26 @@ def row_differences(source: DataFrame, target: DataFrame, spec: TableSpec) -> Da
         F.col("new")[spec.order].alias(f"source_{spec.order}"),
         F.col("old")[spec.order].alias(f"target_{spec.order}"),
     )
+
+
+def orphan_counts(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """One row on how the values of one single-column frame are found in another.
+
+    Both sides are added up per key before they meet, so a hot key costs one row per task.
+    """
+    children = child_keys.toDF("key").selectExpr("key", "1 AS children", "false AS is_known")
+    parents = parent_keys.toDF("key").selectExpr("key", "0 AS children", "true AS is_known")
+    per_key = (
+        children.unionByName(parents)
+        .groupBy("key")
+        .agg(F.expr("sum(children) AS children"), F.expr("bool_or(is_known) AS is_known"))
+    )
+    is_orphan = "key IS NOT NULL AND NOT is_known"
+    totals = per_key.selectExpr(
+        "coalesce(sum(children), 0) AS child_rows",
+        "coalesce(sum(children) FILTER (WHERE key IS NULL), 0) AS null_key_rows",
+        f"coalesce(sum(children) FILTER (WHERE {is_orphan}), 0) AS orphan_rows",
+        f"count_if({is_orphan}) AS orphan_keys",
+        "count_if(key IS NOT NULL AND children = 0) AS childless_keys",
+    )
+    return totals.withColumn("check_status", passed_if(F.col("orphan_rows") == 0))

@@ -17,9 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.text import fold
 from terrace.operators.examples import review_is_held_out, with_both_sides
-from terrace.operators.identity import email_domain, mailbox_words, real_address
+from terrace.operators.identity import mailbox_words
 from terrace.operators.skew import lookup_small
 from terrace.operators.spelling import usual_spellings
 from terrace.sources.filesystem import Scratch
@@ -66,18 +65,6 @@ class MatchRule:
         return (self.confirmed + 1) / (self.confirmed + self.refuted + 2)
 
 
-def comparable_accounts(silver: DataFrame) -> DataFrame:
-    """Each account's clues without case, spacing and accents, and the words of its ``mailbox``."""
-    folded = {name: fold(F.col(name)) for name in ("first_name", "last_name", "city", "email")}
-    email = F.col("email")
-    return (
-        silver.select("customer_id", *folded)
-        .withColumns(folded)
-        .withColumn("email", real_address(email))
-        .withColumns({"domain": email_domain(email), "mailbox": mailbox_words(email)})
-    )
-
-
 def match_keys(accounts: DataFrame, population: int, scratch: Scratch) -> DataFrame:
     """The keys of stored ``comparable_accounts``: a column per rule, null where none counts.
 
@@ -88,7 +75,8 @@ def match_keys(accounts: DataFrame, population: int, scratch: Scratch) -> DataFr
     spellings, size = scratch.store_sized(usual_spellings(vocabulary, ["clue"]))
 
     # Nobody has another person's address by chance.
-    clues = accounts.selectExpr("*", "0 AS email_share")
+    clues = accounts.withColumn("email_share", F.lit(0))
+    clues = clues.withColumn("mailbox", mailbox_words(F.col("email")))
     for clue in _SPELLED_CLUES:
         readings = f"array_distinct(array({', '.join([clue, *_READINGS.get(clue, [])])}))"
         known = spellings.where(f"clue = '{clue}'").selectExpr(

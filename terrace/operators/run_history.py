@@ -84,3 +84,31 @@ def volume_alerts(log: DataFrame, recent_runs: int = 7, factor: int = 3) -> Data
     usual = F.col("usual_count")
     alert = F.when(size > factor * usual, "high").when(factor * size < usual, "low")
     return judged.withColumn("alert", alert).where(F.col("alert").isNotNull())
+
+
+def job_health(log: DataFrame, patience: int = 3) -> DataFrame:
+    """One row per job, as things stood when the newest run of the whole log took place.
+
+    A job is 'overdue' if it has been silent for over ``patience`` times its mean gap between
+    runs. Otherwise it is 'failing' or 'healthy', as its last run was.
+    """
+    jobs = log.groupBy(*_JOB).agg(
+        F.count("*").alias("run_count"),
+        F.min("run_timestamp").alias("first_run_at"),
+        F.max("run_timestamp").alias("last_run_at"),
+        F.expr(f"max(run_timestamp) FILTER (WHERE run_status != '{FAILED}') AS last_success_at"),
+        F.max_by("run_status", F.struct(*_RUN_ORDER)).alias("last_status"),
+    )
+    return jobs.withColumn("log_end", log.agg(F.max("run_timestamp")).scalar()).selectExpr(
+        *_JOB,
+        "run_count",
+        "last_run_at",
+        "last_success_at",
+        "bigint(last_run_at - first_run_at) DIV nullif(run_count - 1, 0) AS usual_gap_seconds",
+        "bigint(log_end - last_run_at) AS silent_seconds",
+        f"""CASE
+            WHEN silent_seconds > {patience} * usual_gap_seconds THEN 'overdue'
+            WHEN last_status = '{FAILED}' THEN 'failing'
+            ELSE 'healthy'
+        END AS health""",
+    )

@@ -72,9 +72,9 @@ def _tasks(spark: SparkSession, source: Source, at: Warehouse, run_time: datetim
             dq_status=PASSED,
         )
 
-    versioned, as_of = at.versioned_silver, run_time.date()
+    files, versioned, as_of = at.file_report, at.versioned_silver, run_time.date()
     return [
-        _Task("bronze_ingest", at.bronze, lambda t: ingest_bronze(spark, source, t, at.file_report)),
+        _Task("bronze_ingest", at.bronze, lambda t: ingest_bronze(spark, source, t, files)),
         _Task("silver_load", at.silver, lambda t: load_silver(spark, at.bronze, t, run_time)),
         _Task("versioned_silver_load", versioned, lambda t: publish_silver(spark, at.silver, t)),
         _Task(

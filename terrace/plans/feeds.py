@@ -1,15 +1,20 @@
 """Jobs that keep what a change feed says about the past."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMERS
+from terrace.operators import merge
+from terrace.operators.batches import unique_batch
 from terrace.operators.cleanse import is_valid
 from terrace.operators.dedupe import latest_per_key
-from terrace.operators.history import validity_periods
+from terrace.operators.history import recovered_changes, validity_periods
 from terrace.operators.profile import daily_sketches
+from terrace.operators.skew import lookup_small
 from terrace.plans.outcome import Outcome, finish
+from terrace.sources.filesystem import Scratch
 from terrace.sources.inputs import Source, read_rows
+from terrace.sources.table_merge import merge_into
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import BATCH_DATE, TableSpec
 
@@ -26,6 +31,49 @@ def publish_history(
     return finish("publish_history", table.read(commit.version), periods=commit.row_count)
 
 
+def update_history(
+    spark: SparkSession,
+    base: Source,
+    feed: Source,
+    batch: Source,
+    history: Location,
+    spec: TableSpec = CUSTOMERS,
+) -> Outcome:
+    """Bring a published history up to date after ``batch`` has been added to its ``feed``.
+
+    A late change can split or end any past period, so the periods of the batch's keys are derived
+    anew from all their changes. No other key is looked at, and only differing periods are merged.
+    """
+    table, period_keys = open_table(spark, history), (*spec.keys, "valid_from")
+    arrived = read_rows(spark, batch, spec.changes.columns).where(is_valid(spec.changes))
+    with Scratch(spark) as scratch:
+        keys, size = scratch.store_sized(arrived.select(*spec.keys).distinct())
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return lookup_small(rows, keys, spec.keys, "left_semi", size=size)
+
+        changes = scratch.store(touched(read_rows(spark, feed, spec.changes.columns)))
+        periods = validity_periods(touched(read_rows(spark, base, spec.columns)), changes, spec)
+        differences = merge.change_feed(merge.compare(touched(table.read()), periods, period_keys))
+        corrections = unique_batch(scratch.store(merge.as_change_batch(differences)), period_keys)
+        rules = merge.MergeRules(period_keys, merge.ALWAYS, has_operations=True)
+        commit = merge_into(table, corrections, rules, keep_changes=True)
+    effects = {name: commit.details[name] for name in ("inserted", "updated", "deleted")}
+    return finish("update_history", table.read(commit.version), **effects)
+
+
+def recover_rejected(
+    spark: SparkSession, base: Source, feed: Source, batch: Location, spec: TableSpec = CUSTOMERS
+) -> Outcome:
+    """Complete the changes that were rejected for a missing value, as a batch to apply again."""
+    recovered = recovered_changes(
+        read_rows(spark, base, spec.columns), read_rows(spark, feed, spec.changes.columns), spec
+    )
+    table = open_table(spark, batch)
+    commit = table.write(recovered)
+    return finish("recover_rejected", table.read(commit.version), recovered=commit.row_count)
+
+
 def summarise_days(
     spark: SparkSession, feed: Source, summaries: Location, spec: TableSpec = CUSTOMERS
 ) -> Outcome:

@@ -68,7 +68,7 @@ def resolve_duplicates(
     verdicts, table = read_rows(spark, reviews, REVIEW_COLUMNS), open_table(spark, clusters)
     with Scratch(spark) as scratch:
         customers = read_rows(spark, silver, CUSTOMERS.columns)
-        accounts, population = scratch.store_counted(resolution.comparable_accounts(customers))
+        accounts, population = scratch.store_counted(identity.comparable_accounts(customers))
         keys = scratch.store(resolution.match_keys(accounts, population, scratch))
         rules = resolution.learn_rules(keys, verdicts)
         trusted = resolution.trusted_keys(keys, rules)

@@ -57,10 +57,10 @@ def train_match_model(
     spark: SparkSession, silver: Source, reviews: Source, models: Location, scores: Location
 ) -> Outcome:
     """Learn from verdicts whether two accounts are one person, and score all reviews, open too."""
-    examples = match_examples(
-        read_rows(spark, silver, CUSTOMERS.columns), read_rows(spark, reviews, REVIEW_COLUMNS)
-    )
-    return _train_and_score("train_match_model", examples, "match_score", models, scores)
+    customers = read_rows(spark, silver, CUSTOMERS.columns)
+    with Scratch(spark) as scratch:
+        examples = match_examples(customers, read_rows(spark, reviews, REVIEW_COLUMNS), scratch)
+        return _train_and_score("train_match_model", examples, "match_score", models, scores)
 
 
 def train_deactivation_model(

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 from terrace.customers import CUSTOMERS
+from terrace.functions.literals import literal_rows
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.table_merge import changes_between
+from terrace.sources.table_merge import changes_between, folders_of
 from terrace.sources.versioned import WRITE, Contents, Location, open_table
 from terrace.spec import TableSpec
 
@@ -53,3 +54,18 @@ def compact_table(spark: SparkSession, target: Location) -> Outcome:
     commit = table.write(rows, keys=base.contents.keys, base=base, details=unchanged)
     parts = len(base.contents.folders) + len(base.contents.patches)
     return finish("compact_table", table.read(commit.version), folders_before=parts)
+
+
+def show_expired(spark: SparkSession, target: Location, keep_versions: int = 30) -> Outcome:
+    """List the data folders that only versions before the newest ``keep_versions`` still use.
+
+    The library removes no table data. This list is for the storage's own retention tools.
+    """
+    if keep_versions < 1:
+        raise ValueError("the newest version must be kept")
+    table = open_table(spark, target)
+    used = [folders_of(commit) for commit in table.commits()]
+    expired = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
+    paths = [{"path": table.path_of(folder)} for folder in sorted(expired)]
+    rows = literal_rows(spark, paths, {"path": "string"})
+    return finish("show_expired", rows, folders=len(paths))

@@ -77,3 +77,8 @@ def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose batch was over three times, or under a third of, the recent median."""
     return run_history.volume_alerts(load(spark, data_dir, RUN_AUDIT))
+
+
+def audit_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's state. One that has stopped running logs no failure, so only this shows it."""
+    return run_history.job_health(load(spark, data_dir, RUN_AUDIT))

@@ -90,3 +90,15 @@ VOLUME_ALERTS = f"""
                     AS recent
           FROM run_audit {_RUNS})
     WHERE len(recent) = 7 AND alert IS NOT NULL"""
+
+JOB_STATES = """
+    SELECT job_name, count(*) AS run_count, max(run_timestamp) AS last_run_at,
+           max(run_timestamp) FILTER (run_status <> 'FAILED') AS last_success_at,
+           (max(micros) - min(micros)) // 1000000 // nullif(run_count - 1, 0) AS usual_gap_seconds,
+           (log_end - max(micros)) // 1000000 AS silent_seconds,
+           CASE WHEN silent_seconds > 3 * usual_gap_seconds THEN 'overdue'
+                WHEN last(run_status ORDER BY micros, record_id) = 'FAILED' THEN 'failing'
+                ELSE 'healthy' END AS health
+    FROM (SELECT *, epoch_us(run_timestamp) AS micros, max(micros) OVER () AS log_end
+          FROM run_audit)
+    GROUP BY job_name, log_end"""

@@ -122,6 +122,13 @@ def stepwise(changes: str, order: str) -> str:
             WHERE image IS NOT NULL)"""
 
 
+def entries(changes: str) -> str:
+    """Silver's rows and valid changes together; on equal times the greater precedence wins."""
+    return f"""(
+        SELECT {COLUMNS}, 'I' AS operation, 1::HUGEINT << 64 AS precedence FROM {SILVER}
+        UNION ALL SELECT {COLUMNS}, operation, record_id FROM {changes})"""
+
+
 def memberships(customers: str) -> str:
     """Each customer's group in each dimension."""
     return f"""(
@@ -167,10 +174,7 @@ AFTER_UPSERTS = merged(SILVER, cleaned("customer_upserts"))
 AFTER_CHANGES = applied(SILVER, NET_CHANGES)
 AFTER_ALL_FEEDS = applied(merged(AFTER_INCREMENT, cleaned("customer_upserts")), NET_CHANGES)
 
-# Silver's rows and the valid changes together; on equal times the greater precedence wins.
-ENTRIES = f"""(
-    SELECT {COLUMNS}, 'I' AS operation, 1::HUGEINT << 64 AS precedence FROM {SILVER}
-    UNION ALL SELECT {COLUMNS}, operation, record_id FROM {CHANGES})"""
+ENTRIES = entries(CHANGES)
 HIGHEST_FIRST = "ORDER BY updated_at DESC NULLS LAST, precedence DESC"
 
 ACTIONS = f"""(

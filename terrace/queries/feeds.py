@@ -7,7 +7,17 @@ from terrace.customers import ACTIVE, CUSTOMERS
 from terrace.operators import feed_health, history, profile
 from terrace.operators.cleanse import is_valid
 from terrace.plans import feeds
-from terrace.queries.common import CHANGES, EXTRACT, cleaned, load, locate, new_warehouse
+from terrace.queries.common import (
+    CHANGES,
+    EXTRACT,
+    cleaned,
+    load,
+    locate,
+    new_warehouse,
+    warehouse_with_silver,
+)
+from terrace.sources.table_merge import read_with_actions
+from terrace.sources.versioned import VersionedTable
 from terrace.spec import BATCH_DATE
 
 # A customer with this share of the change feed is worth knowing about before it skews a job.
@@ -20,6 +30,22 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.publish_history(spark, silver, feed, new_warehouse(spark).path("history")).rows
 
 
+def customer_history_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after the last delivery day was worked into it, with each period's ``action``."""
+    at, feed = warehouse_with_silver(spark, data_dir), load(spark, data_dir, CHANGES)
+    periods = VersionedTable(spark, at.path("history"))
+    is_last_day = F.col(BATCH_DATE).isin(feed_health.delivery_days(feed)[-1:])
+    feeds.publish_history(spark, at.versioned_silver, feed.where(~is_last_day), periods)
+    feeds.update_history(spark, at.versioned_silver, feed, feed.where(is_last_day), periods)
+    return read_with_actions(periods, periods.commit_of())
+
+
+def cdc_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes rejected for a null email, completed with the email the customer then had."""
+    silver, feed = cleaned(spark, data_dir), locate(data_dir, CHANGES)
+    return feeds.recover_rejected(spark, silver, feed, new_warehouse(spark).path("recovered")).rows
+
+
 def daily_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers, and how many active ones, each state had as each delivery day ended."""
     feed = load(spark, data_dir, CHANGES)

@@ -4,10 +4,13 @@ from terrace.queries.common_sql import (
     ATTRIBUTE_NAMES,
     ATTRIBUTES,
     CHANGES,
+    COLUMNS,
     ENTRIES,
     HIGHEST_FIRST,
     SILVER,
+    STANDARDISED,
     differ,
+    entries,
 )
 
 _RECORDS = f"(SELECT DISTINCT * FROM {CHANGES})"
@@ -23,18 +26,47 @@ _EARLIER_ARRIVALS = """
     WINDOW earlier AS (PARTITION BY customer_id ORDER BY record_id
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
-VALIDITY_PERIODS = f"""
-    WITH moments AS (
-        FROM {ENTRIES} WHERE updated_at IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at {HIGHEST_FIRST}) = 1),
-    turns AS (
-        FROM moments WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
-        QUALIFY operation = 'D' OR coalesce(lag(operation) OVER w, 'D') = 'D'
-             OR row({ATTRIBUTES}) IS DISTINCT FROM lag(row({ATTRIBUTES})) OVER w)
-    SELECT customer_id, {ATTRIBUTES}, updated_at AS valid_from,
-           lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
-           valid_to IS NULL AS is_current
-    FROM turns QUALIFY operation <> 'D'"""
+
+def _periods(known: str) -> str:
+    return f"""
+        WITH moments AS (
+            FROM {known} WHERE updated_at IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at {HIGHEST_FIRST}) = 1),
+        turns AS (
+            FROM moments WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
+            QUALIFY operation = 'D' OR coalesce(lag(operation) OVER w, 'D') = 'D'
+                 OR row({ATTRIBUTES}) IS DISTINCT FROM lag(row({ATTRIBUTES})) OVER w)
+        SELECT customer_id, {ATTRIBUTES}, updated_at AS valid_from,
+               lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
+               valid_to IS NULL AS is_current
+        FROM turns QUALIFY operation <> 'D'"""
+
+
+VALIDITY_PERIODS = _periods(ENTRIES)
+
+_BEFORE_LAST_DAY = f"(FROM {CHANGES} WHERE batch_date < (SELECT max(batch_date) FROM customer_cdc))"
+
+UPDATED_PERIODS = f"""
+    SELECT a.*, CASE WHEN b.valid_from IS NULL THEN 'INSERT'
+                     WHEN {differ("a", "b", (*ATTRIBUTE_NAMES, "valid_to"))} THEN 'UPDATE'
+                     ELSE 'KEEP' END AS action
+    FROM ({VALIDITY_PERIODS}) a
+    LEFT JOIN ({_periods(entries(_BEFORE_LAST_DAY))}) b USING (customer_id, valid_from)"""
+
+RECOVERED_CHANGES = f"""
+    WITH incomplete AS (
+        SELECT DISTINCT record_id, {COLUMNS}, upper(trim(operation, ' ')) AS operation
+        FROM (SELECT {STANDARDISED} FROM customer_cdc)
+        WHERE email IS NULL AND upper(trim(operation, ' ')) IN ('I', 'U')),
+    donors AS (
+        SELECT customer_id, updated_at, record_id, operation, email FROM {CHANGES}
+        UNION SELECT customer_id, updated_at, NULL, 'I', email FROM {SILVER})
+    SELECT i.* REPLACE (d.email AS email), d.record_id AS donor_record_id
+    FROM incomplete i JOIN donors d ON d.customer_id = i.customer_id
+    WHERE d.updated_at < i.updated_at
+       OR d.updated_at = i.updated_at AND coalesce(d.record_id < i.record_id, true)
+    QUALIFY d.operation <> 'D' AND 1 = row_number() OVER (
+        PARTITION BY i.record_id ORDER BY d.updated_at DESC, d.record_id DESC NULLS LAST)"""
 
 CUSTOMERS_PER_DAY = f"""
     SELECT batch_date AS as_of_date, state, count(*) AS customer_count,

@@ -1,13 +1,28 @@
 """Queries that check customers against the quality rules."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMER_CHECKS, CUSTOMERS, STATUSES
-from terrace.operators.cleanse import newest_valid_rows
+from terrace.operators.cleanse import newest_valid_rows, valid_rows
+from terrace.operators.identity import email_domain, real_address
+from terrace.operators.profile import value_drift
 from terrace.operators.quality import InDomain, NotBlank, NotNull, findings, quality_report
+from terrace.operators.reconcile import orphan_counts
 from terrace.plans.quality import check_quality
-from terrace.queries.common import EXTRACT, UPSERTS, load, warehouse_with_silver
-from terrace.spec import BATCH_DATE
+from terrace.queries.common import (
+    CHANGES,
+    EXTRACT,
+    INCREMENT,
+    MATCH_REVIEWS,
+    UPSERTS,
+    cleaned,
+    load,
+    warehouse_with_silver,
+)
+from terrace.spec import BATCH_DATE, INSERT_CODE, OPERATION
 
 STRICT_ROW_CHECKS = (
     NotBlank("null_email", "email"),
@@ -33,3 +48,38 @@ def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings(silver, STRICT_ROW_CHECKS).select(
         "customer_id", "check_name", "found_value", "record_id"
     )
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's valid upserts differ from Silver in their mix of places, statuses and mail."""
+    domain = {"email_domain": email_domain(real_address(F.col("email")))}
+    deliveries = valid_rows(load(spark, data_dir, UPSERTS), CUSTOMERS).withColumns(domain)
+    silver = cleaned(spark, data_dir).withColumns(domain)
+    return value_drift(deliveries, silver, ["country", "state", "status", *domain], BATCH_DATE)
+
+
+def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each relation between the tables, the rows that point to a key which does not exist."""
+
+    def column(table: str, name: str) -> DataFrame:
+        return load(spark, data_dir, table).select(name)
+
+    silver, *added = (
+        valid_rows(load(spark, data_dir, feed), CUSTOMERS).select("customer_id")
+        for feed in (EXTRACT, INCREMENT, UPSERTS)
+    )
+    changes = valid_rows(load(spark, data_dir, CHANGES), CUSTOMERS.changes)
+    is_insert = F.col(OPERATION) == INSERT_CODE
+    inserted, altered = (changes.where(c).select("customer_id") for c in (is_insert, ~is_insert))
+    either_side = F.explode(F.array("left_customer_id", "right_customer_id"))
+    relations = {
+        "changes_to_customers": (altered, reduce(DataFrame.union, [silver, *added, inserted])),
+        "reviews_to_customers": (load(spark, data_dir, MATCH_REVIEWS).select(either_side), silver),
+        "orders_to_buyers": (column("orders", "o_custkey"), column("customer", "c_custkey")),
+        "lines_to_orders": (column("lineitem", "l_orderkey"), column("orders", "o_orderkey")),
+    }
+    reports = (
+        orphan_counts(*sides).select(F.lit(name).alias("relation"), "*")
+        for name, sides in relations.items()
+    )
+    return reduce(DataFrame.unionByName, reports)

@@ -1,6 +1,6 @@
 """What the quality queries return, in SQL."""
 
-from terrace.queries.common_sql import SILVER, checked, newest, valid_rows
+from terrace.queries.common_sql import CHANGES, SILVER, checked, newest, valid_rows
 
 SILVER_REPORT = f"FROM {checked(SILVER)}"
 
@@ -16,3 +16,65 @@ FINDINGS = f"""
     UNION ALL
     SELECT customer_id, 'null_signup_date', NULL, record_id
     FROM silver WHERE signup_date IS NULL"""
+
+
+def _cells(rows: str) -> str:
+    return f"""(
+        SELECT *, unnest(['country', 'state', 'status', 'email_domain']) AS column_name,
+               unnest([country, state, status, string_split(address, '@')[-1]]) AS value
+        FROM (SELECT *, if(contains(email, '@'),
+                           nullif(lower(trim(email, ' ')), 'noemail@unknown.invalid'), NULL)
+                        AS address
+              FROM {rows}))"""
+
+
+DAILY_DRIFT = f"""
+    WITH compared AS (
+        SELECT d.*, coalesce(s.n, 0) AS usual,
+               (SELECT greatest(count(*), 1) FROM {SILVER}) AS usual_total,
+               sum(d.n) OVER (PARTITION BY batch_date, d.column_name)::BIGINT AS row_count
+        FROM (SELECT batch_date, column_name, value, count(*) AS n
+              FROM {_cells(valid_rows("customer_upserts"))} GROUP BY ALL) d
+        LEFT JOIN (SELECT column_name, value, count(*) AS n FROM {_cells(SILVER)} GROUP BY ALL) s
+               ON d.column_name = s.column_name AND d.value IS NOT DISTINCT FROM s.value)
+    SELECT batch_date, column_name, row_count, count(*) FILTER (usual = 0) AS new_values,
+           sum(if(gain > 0, n, 0)) / row_count - sum(if(gain > 0, usual, 0)) / usual_total
+               AS shifted_share,
+           first(value ORDER BY gain DESC, value DESC NULLS LAST) AS top_value,
+           max(gain) AS top_gain
+    FROM (SELECT *, n / row_count - usual / usual_total AS gain FROM compared)
+    GROUP BY batch_date, column_name, row_count, usual_total"""
+
+
+def _orphans(relation: str, children: str, parents: str) -> str:
+    return f"""
+        SELECT '{relation}' AS relation, count(*) AS child_rows,
+               count(*) - count(c.key) AS null_key_rows,
+               count(c.key) FILTER (p.key IS NULL) AS orphan_rows,
+               count(DISTINCT c.key) FILTER (p.key IS NULL) AS orphan_keys,
+               (SELECT count(key) FROM (({parents}) EXCEPT ({children})) t(key)) AS childless_keys,
+               if(orphan_rows = 0, 'PASSED', 'FAILED') AS check_status
+        FROM ({children}) c(key)
+        LEFT JOIN (SELECT DISTINCT * FROM ({parents})) p(key) ON c.key = p.key"""
+
+
+_EVER_CREATED = f"""
+    SELECT customer_id FROM {SILVER}
+    UNION SELECT customer_id FROM {valid_rows("customer_increment")}
+    UNION SELECT customer_id FROM {valid_rows("customer_upserts")}
+    UNION SELECT customer_id FROM {CHANGES} WHERE operation = 'I'"""
+
+_RELATIONS = {
+    "changes_to_customers": (
+        f"SELECT customer_id FROM {CHANGES} WHERE operation <> 'I'",
+        _EVER_CREATED,
+    ),
+    "reviews_to_customers": (
+        "SELECT unnest([left_customer_id, right_customer_id]) FROM match_reviews",
+        f"SELECT customer_id FROM {SILVER}",
+    ),
+    "orders_to_buyers": ("SELECT o_custkey FROM orders", "SELECT c_custkey FROM customer"),
+    "lines_to_orders": ("SELECT l_orderkey FROM lineitem", "SELECT o_orderkey FROM orders"),
+}
+
+ORPHANS = " UNION ALL ".join(_orphans(name, *sides) for name, sides in _RELATIONS.items())

@@ -70,7 +70,7 @@ def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         _inbox(at),
         lambda inbox: change_log.stream_distinct_changes(spark, inbox, log),
     )
-    return VersionedTable(spark, log).read()
+    return VersionedTable(spark, log).read().drop(change_log.CHANGE_DATE)
 
 
 def stream_hourly_operations(spark: SparkSession, data_dir: str) -> DataFrame:

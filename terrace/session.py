@@ -2,12 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+_PROPERTIES = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of each expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run the same plans batch after batch, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # HotSpot only interprets longer methods, which a table of many columns would lead to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
-def build_session(app_name: str = "terrace") -> SparkSession:
-    """Start or join a session. Master, memory and partition counts are left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with the library's properties. Master, memory and partitions are the caller's."""
+    return SparkSession.builder.appName(app_name).config(map=_PROPERTIES)

@@ -163,7 +163,8 @@ class Deliveries:
                 F.expr("if(min(kind) = max(kind), max(kind), NULL) AS only_kind"),
             )
         )
-        named = self._headers().selectExpr("file_id", "posexplode(header) AS (place, name)")
+        # For a plain explode, Spark would add a filter that splits every line of the scan.
+        named = self._headers().selectExpr("file_id", "posexplode_outer(header) AS (place, name)")
         # Every row has a first field, so the fullest place of a file counts its rows.
         row_count = "coalesce(max(present) OVER (PARTITION BY file_id), 0)"
         return named.join(places, ["file_id", "place"], "left").selectExpr(

@@ -124,7 +124,8 @@ def _all_pairs(
     with read_bucketed(table.spark, paths, old.columns, old.keys, buckets) as target:
         if old.patches:
             untouched, patched = merge.overlay(target, table.read_patches(old), old.keys)
-            target = untouched.unionByName(in_buckets(patched))
+            # A union keeps the partitioning of its first part if the other part has it too.
+            target = in_buckets(patched).unionByName(untouched)
         yield pairs(target)
 
 
@@ -159,6 +160,12 @@ def reload_table(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) ->
     return table.publish(staged, details=actions.get)
 
 
+def folders_of(commit: Commit) -> set[str]:
+    """The data folders that hold a version's rows, or the changes that led to it."""
+    parts = [*commit.contents.folders, *commit.contents.patches, commit.details.get(_IMAGES_FOLDER)]
+    return {part.partition("/")[0] for part in parts if part}
+
+
 def _stored_images(table: VersionedTable, commit: Commit) -> DataFrame:
     columns = {**commit.contents.columns, CHANGE_TYPE: "string"}
     images = table.read_folders([commit.details[_IMAGES_FOLDER]], columns)

@@ -1,12 +1,10 @@
 """Jobs on the change stream itself: a log without repeats, and operations per hour."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from terrace import settings
 from terrace.customers import CUSTOMERS
 from terrace.operators.cleanse import valid_rows
 from terrace.operators.feed_health import delivery_days
@@ -24,26 +22,27 @@ from terrace.streaming.inbox import Arrival, Inbox
 
 _COUNTERS = {"insert_count": INSERT_CODE, "update_count": UPDATE_CODE, "delete_count": DELETE_CODE}
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# The day on which a logged change was made, null if it is undated.
+CHANGE_DATE = "change_date"
+
+# What the hash of one change takes when broadcast.
+_HASH_BYTES = 24
+
 
+def _possible_repeats(logged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Enough of the log to hold every one of ``changes`` that is in it.
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in the block keep state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    Only the days on which the changes were made are read. If their hashes fit a broadcast, those
+    thin the log further before any of it is shuffled.
+    """
+    per_day = dict(changes.groupBy(CHANGE_DATE).count().collect())
+    is_same_day = F.col(CHANGE_DATE).isin([day for day in per_day if day])
+    same_days = logged.where(is_same_day | F.isnull(CHANGE_DATE))
+    if sum(per_day.values()) * _HASH_BYTES > settings.BROADCAST_BYTES.of(changes.sparkSession):
+        return same_days
+    digest = F.xxhash64(*changes.columns)
+    arrived = F.broadcast(changes.select(digest.alias("_digest")))
+    return same_days.join(arrived, digest == F.col("_digest"), "left_semi")
 
 
 def stream_distinct_changes(
@@ -51,26 +50,27 @@ def stream_distinct_changes(
 ) -> StreamingQuery:
     """Append each distinct valid change to a log once, however late its copies come.
 
-    That rules out a watermark, so the state grows with the log and is held on disk. It is an
-    aggregation, because ``dropDuplicates`` on a stream would shuffle every copy to one task:
-    a change is new if the first arrival that held it is also the last.
+    That rules out a watermark, without which streaming state would grow for ever. The log itself
+    is the memory instead: it takes no room on executors and outlives the checkpoint.
     """
-    columns = spec.changes.columns
-    valid = valid_rows(inbox.landed_rows(spark, spec.changes), spec.changes)
-    arrivals = valid.select(*columns, F.current_timestamp().alias("_arrived"))
-    is_new = (F.min("_arrived") == F.max("_arrived")).alias("_is_new")
-    first_seen = arrivals.groupBy(*columns).agg(is_new).where("_is_new").select(*columns)
+    changes = valid_rows(inbox.landed_rows(spark, spec.changes), spec.changes).select(
+        *spec.changes.columns, F.col(spec.order).cast("date").alias(CHANGE_DATE)
+    )
+    # Within structs, nulls equal each other.
+    whole = F.struct(*changes.columns).alias("change")
 
     def append(arrival: Arrival) -> None:
         table = arrival.table(log)
         if arrival.is_in(table):
-            # The state advances only if the rows are consumed.
-            arrival.rows.write.format("noop").mode("append").save()
-        else:
-            table.append(arrival.rows, marks=arrival.marks())
-
-    with _state_on_disk(spark):
-        return inbox.follow(first_seen, append, output_mode="update")
+            return
+        fresh = arrival.rows.select(whole).distinct()
+        if table.latest():
+            known = _possible_repeats(table.read(), arrival.rows)
+            fresh = fresh.join(known.select(whole), "change", "left_anti")
+        by_day = fresh.select("change.*").sortWithinPartitions(CHANGE_DATE)
+        table.append(by_day, marks=arrival.marks())
+
+    return inbox.follow(changes, append)
 
 
 def _hour_of(time: Column) -> Column:

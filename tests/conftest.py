@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from terrace.plans.warehouse import Warehouse
+from terrace.session import session_builder
 from tests.building import AS_IF_LARGE, configured
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("terrace tests")
+        session_builder("terrace tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")

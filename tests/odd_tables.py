@@ -41,11 +41,13 @@ _SCHEMAS = {
     "events": USER_EVENTS.columns,
     "lineitem": {**LINE_ITEMS.columns, "l_returnflag": "string"},
     "orders": {
+        "o_orderkey": "bigint",
         "o_custkey": "bigint",
         "o_orderstatus": "string",
         "o_orderdate": "timestamp_ntz",
         "o_orderpriority": "string",
     },
+    "customer": {"c_custkey": "bigint"},
 }
 
 _HOT_CUSTOMER = 7
@@ -95,7 +97,9 @@ _POOLS = {
     "l_extendedprice": _NUMBERS,
     "l_quantity": _NUMBERS,
     "l_returnflag": [None, "R", "R", "r", "N"],
+    "o_orderkey": range(10, 400),
     "o_custkey": _IDS[:20],
+    "c_custkey": _IDS[10:],
     "o_orderstatus": [None, "", "F", " o ", "P\t", "X"],
     "o_orderdate": _TIMES,
     "o_orderpriority": [None, "", "  ", "\t", "HIGH"],

@@ -68,6 +68,8 @@ STATED_QUERIES = {
     quality.quality_gate: quality_sql.SILVER_REPORT,
     quality.quality_by_batch: quality_sql.DAILY_REPORTS,
     quality.quality_failing_rows: quality_sql.FINDINGS,
+    quality.delivery_drift: quality_sql.DAILY_DRIFT,
+    quality.orphan_key_report: quality_sql.ORPHANS,
     audit.reconciliation_audit: audit_sql.DECLARED_RECONCILIATION,
     audit.applied_reconciliation: audit_sql.APPLIED_RECONCILIATION,
     audit.source_target_differences: audit_sql.ROW_DIFFERENCES,
@@ -75,7 +77,10 @@ STATED_QUERIES = {
     audit.audit_log_continuity: audit_sql.CONTINUITY_BREAKS,
     audit.audit_failure_streaks: audit_sql.FAILURE_STREAKS,
     audit.audit_volume_alerts: audit_sql.VOLUME_ALERTS,
+    audit.audit_job_health: audit_sql.JOB_STATES,
     feeds.customer_history: feeds_sql.VALIDITY_PERIODS,
+    feeds.customer_history_update: feeds_sql.UPDATED_PERIODS,
+    feeds.cdc_quarantine_recovery: feeds_sql.RECOVERED_CHANGES,
     feeds.daily_customer_base: feeds_sql.CUSTOMERS_PER_DAY,
     feeds.status_transitions: feeds_sql.STATUS_MOVES,
     feeds.column_change_counts: feeds_sql.CHANGED_COLUMNS,

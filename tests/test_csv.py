@@ -85,7 +85,8 @@ def delivery(tmp_path):
 def test_files_are_loaded_by_their_own_header_or_refused(spark, at, delivery):
     outcome = bronze.ingest_bronze(spark, delivery, at.bronze, at.file_report)
     signup = date(2024, 1, 15)
-    assert set(bag(outcome.rows.select("file_id", "line_no", "customer_id", "city", "signup_date"))) == {
+    loaded = outcome.rows.select("file_id", "line_no", "customer_id", "city", "signup_date")
+    assert set(bag(loaded)) == {
         (1, 2, 1, " Elm ", signup),
         (1, 3, 2, "Elm", None),
         (2, 2, 3, "Elm", signup),
@@ -113,9 +114,9 @@ def test_only_files_that_fit_in_names_and_types_are_published(spark, at, deliver
 
 
 def test_drifted_files_are_combined_by_name_and_reported(spark, at, delivery):
-    rows = bronze.ingest_drifted(spark, delivery, at.bronze, at.path("drift"), {"tier": "string"}).rows
-    assert bag(rows.select("state", "tier")) == {("North", None): 4, (None, "gold"): 1}
-    report = read_table(spark, at.path("drift")).select("missing", "dropped", "loaded")
+    outcome = bronze.ingest_drifted(spark, delivery, at.bronze, at.file_report, {"tier": "string"})
+    assert bag(outcome.rows.select("state", "tier")) == {("North", None): 4, (None, "gold"): 1}
+    report = read_table(spark, at.file_report).select("missing", "dropped", "loaded")
     assert bag(report) == {(("tier",), (), True): 3, (("state",), (), True): 1}
 
 
@@ -155,5 +156,6 @@ def test_an_export_is_ordered_across_files_and_keeps_every_value(spark, at):
     seen_by_other_tools = []
     for path in sorted(Path(export.current_folder()).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
-            seen_by_other_tools += [(int(r["key"]), r["text"] or None) for r in csv.DictReader(file)]
+            lines = list(csv.DictReader(file))
+        seen_by_other_tools += [(int(line["key"]), line["text"] or None) for line in lines]
     assert seen_by_other_tools == [record[:2] for record in records]

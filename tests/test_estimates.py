@@ -33,7 +33,8 @@ def is_close(estimate, exact):
 def test_distinct_values_per_delivery(spark, data_dir):
     found = {row[:2]: row[2:] for row in feeds.approx_distinct_profile(spark, data_dir).collect()}
     for name in CUSTOMERS.columns:
-        sql = f"SELECT batch_date, count({name}), count(DISTINCT {name}) FROM customer_cdc GROUP BY 1"
+        counts = f"count({name}), count(DISTINCT {name})"
+        sql = f"SELECT batch_date, {counts} FROM customer_cdc GROUP BY 1"
         for day, filled, distinct in exactly(data_dir, sql):
             non_null_count, estimate = found.pop((day, name))
             assert non_null_count == filled and is_close(estimate, distinct)
@@ -47,7 +48,8 @@ def test_a_column_without_values_has_no_distinct_ones(spark):
 
 
 def test_changed_customers_per_range_of_days(spark, data_dir):
-    days = dict(exactly(data_dir, f"SELECT batch_date, list(customer_id) FROM {CHANGES} GROUP BY 1"))
+    sql = f"SELECT batch_date, list(customer_id) FROM {CHANGES} GROUP BY 1"
+    days = dict(exactly(data_dir, sql))
     found = feeds.approx_changed_customers(spark, data_dir).collect()
     assert sorted(row.batch_date for row in found) == sorted(days)
     for last, change_rows, *estimates in found:
@@ -70,7 +72,8 @@ def test_age_percentiles(spark, data_dir):
         SELECT (country, is_active), list(customer_age_in_days ORDER BY customer_age_in_days)
         FROM {GOLD} WHERE signup_date IS NOT NULL GROUP BY 1"""
     groups = dict(exactly(data_dir, sql))
-    for country, is_active, size, *estimates in gold.approx_age_percentiles(spark, data_dir).collect():
+    found = gold.approx_age_percentiles(spark, data_dir).collect()
+    for country, is_active, size, *estimates in found:
         ages = groups.pop((country, is_active))
         assert size == len(ages) and estimates == sorted(estimates)
         for estimate, share in zip(estimates, (0.5, 0.9, 0.99), strict=True):
@@ -83,7 +86,7 @@ def test_hot_customers(spark, data_dir):
     sql = "SELECT customer_id, count(*) FROM customer_cdc WHERE customer_id IS NOT NULL GROUP BY 1"
     sizes = dict(exactly(data_dir, sql))
     total = sum(sizes.values())
-    expected = {(key, size, total) for key, size in sizes.items() if size >= feeds.HOT_SHARE * total}
+    expected = {(key, sizes[key], total) for key in sizes if sizes[key] >= feeds.HOT_SHARE * total}
     assert set(map(tuple, feeds.hot_customers(spark, data_dir).collect())) == expected
 
 
@@ -91,4 +94,5 @@ def test_a_frequent_value_is_found_among_a_long_tail_wherever_it_lies(spark):
     number = F.col("id")
     value = F.when(number < 1000, -1).when(number % 499 == 0, -2).when(number >= 399_000, -3)
     rows = spark.range(400_000, numPartitions=13).select(value.otherwise(number).alias("value"))
-    assert {row.value for row in profile.frequent_values(rows, "value", 0.0015).collect()} == {-1, -2, -3}
+    frequent = profile.frequent_values(rows, "value", 0.0015).collect()
+    assert {row.value for row in frequent} == {-1, -2, -3}

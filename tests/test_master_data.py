@@ -58,9 +58,9 @@ def test_match_scores_ignore_sides_and_holdout_verdicts(spark, at, delivered_dir
 
     reported = first.counts["area_under_roc"]
     assert reported == pytest.approx(area_under_roc(first.rows.collect()), abs=0.002)
-    assert reported in [row.area_under_roc for row in read_table(spark, at.path("models")).collect()]
+    assert (reported,) in read_table(spark, at.path("models")).select("area_under_roc").collect()
     stored = models.load_model(spark, at.path("models"), version=0)
-    again = learning.score(stored, match_examples(silver, reviews).rows, "score")
+    again = learning.score(stored, match_examples(silver, reviews, Scratch(spark)).rows, "score")
     assert dict(again.select("review_id", "score").collect()) == scores
 
 
@@ -73,7 +73,7 @@ def test_learned_results_are_whole_on_odd_and_empty_tables(spark, request, folde
         master_data.fuzzy_customer_resolution: list(statuses),
         master_data.place_name_repair: list(statuses),
         master_data.deactivation_model: [key for key in statuses if statuses[key] == "ACTIVE"],
-        master_data.duplicate_match_model: [r.review_id for r in reviews if {*r[1:3]} <= {*statuses}],
+        master_data.duplicate_match_model: [r[0] for r in reviews if {*r[1:3]} <= {*statuses}],
     }
     for query, keys in expected.items():
         assert sorted(row[0] for row in query(spark, data_dir).collect()) == sorted(keys)
@@ -114,12 +114,15 @@ def test_resolution_finds_planted_duplicates_and_keeps_look_alikes_apart(spark,
         return "".join(rng.choices("bcdfghklmnprstvz", k=9)).title()
 
     def person(key):
-        return customer(key, first_name=word(), last_name=word(), city=word(), email=f"a@{word()}")
+        names = {"first_name": word(), "last_name": word()}
+        return customer(key, **names, city=word(), email=f"{'.'.join(names.values())}@{word()}")
 
     variants = {
         "typo": (True, lambda p: {"first_name": p["first_name"][1:], "last_name": word()}),
         "moved": (True, lambda p: {"city": word(), "last_name": p["last_name"].upper()}),
-        "new address": (True, lambda p: {"email": f"b@{word()}", "last_name": p["last_name"] + "e"}),
+        "new email": (True, lambda p: {"email": f"b@{word()}", "last_name": p["last_name"] + "e"}),
+        "nameless": (True, lambda p: {"email": p["email"] + "x", "first_name": None}),
+        "married": (True, lambda p: {"email": p["email"] + "x", "last_name": word()}),
         "housemate": (False, lambda p: {"first_name": word()}),
         "namesake": (False, lambda p: {"email": f"b@{word()}", "city": word()}),
     }
@@ -137,7 +140,8 @@ def test_resolution_finds_planted_duplicates_and_keeps_look_alikes_apart(spark,
     expected |= dict.fromkeys(range(5000, 5080), 5000) | {key: key for key in range(6000, 6010)}
 
     verdicts = frame(spark, reviews, **REVIEW_COLUMNS)
-    found = resolve_duplicates(spark, customers(spark, *rows), verdicts, at.path("p")).rows.collect()
+    outcome = resolve_duplicates(spark, customers(spark, *rows), verdicts, at.path("persons"))
+    found = outcome.rows.collect()
     assert {row.customer_id: row.cluster_id for row in found} == expected
     assert all((row.matched_by is None) == (row.cluster_size == 1) for row in found)
 
@@ -149,10 +153,11 @@ def test_places_are_repaired_where_the_data_is_clear(spark, as_if_large):
     twin, other_twin = ("Vale", "Northmark", "Twinholm"), ("Vale", "Southwold", "Twinholm")
     sound = {capital: 200, namesake: 20, port: 30, abroad: 30, village: 3, look_alike: 2}
     sound |= {twin: 9, other_twin: 9, ("Vale", "Norwold", "Port Oakmere, Upper"): 1}
+    pasted = "and so on " * 500
     planted = {
         ("VALE", "Northmark", "\tÉLMSTEAD"): (*capital, "spelling", None, "spelling"),
         ("Vale", "Northmark", "Élmsetad"): (*capital, None, None, "typo"),
-        ("Vale", "Norwold", "Port Oakmere " + "and so on " * 500): (*port, None, None, "pasted_text"),
+        ("Vale", "Norwold", "Port Oakmere " + pasted): (*port, None, None, "pasted_text"),
         ("Vale", "NOR", "Port Oakmere"): (*port, None, "abbreviation", None),
         ("Vale", "SOU", "Yewvale"): ("Vale", "Southwold", "Yewvale", None, "abbreviation", None),
         ("Vale", "Nortmark", "Élmstead"): (*capital, None, "typo", None),

@@ -101,6 +101,17 @@ def test_compaction_keeps_rows_and_marks(spark, table):
     assert (len(table.commit_of().contents.folders), table.mark("size")) == (1, 3)
 
 
+def test_folders_expire_only_when_no_kept_version_uses_them(spark, table):
+    table.write(spark.range(1))
+    replaced = table.write(spark.range(2))
+    table.restore(0)
+    table.append(spark.range(1))
+    expired = [row.path for row in tables.show_expired(spark, table, 1).rows.collect()]
+    assert expired == [table.path_of(replaced.contents.folders[0])]
+    assert ids(table.read(replaced.version)) == [0, 1]
+    assert tables.show_expired(spark, table, 3).counts == {"folders": 0}
+
+
 def test_a_table_is_created_only_once(spark, table):
     assert tables.create_table(spark, table).rows.count() == 0
     with pytest.raises(CommitConflict):

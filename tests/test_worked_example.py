@@ -1,9 +1,9 @@
-"""Ten made-up customers and three small batches, taken through the jobs from CSV files.
+"""Six made-up customers and three small batches, taken through the jobs from CSV files.
 
 Every expected value can be worked out by hand from the rows below.
 """
 
-from datetime import datetime
+from datetime import date
 
 import pytest
 
@@ -12,59 +12,35 @@ from terrace.customers import CUSTOMERS
 from terrace.plans import audit, merges, silver
 from terrace.plans.end_to_end import load_all_feeds, run_scheduled_load
 from terrace.sources.inputs import read_table
-from tests.building import RUN_TIME, cities, customer, write_csv
+from tests.building import RUN_TIME, change, cities, customer, hour, write_csv
 from tests.comparing import bag
 
-STATES = {"Fir": "East", "Yew": "South"}
-
-
-def row(key, city, status, time, signup_date="2026-09-06", **values):
-    return customer(
-        key,
-        city=city,
-        state=STATES.get(city, "North"),
-        status=status,
-        signup_date=signup_date,
-        updated_at=f"2026-09-{time}:00",
-        **values,
-    )
-
-
 BASE = [
-    row(1001, "Elm", "Active", "01 10:15", "2024-01-15"),
-    row(1002, "Oak", "Active", "01 11:30", "2024-02-20"),
-    row(1003, "Ash", "Inactive", "02 09:20", "2024-03-10", last_name=None),
-    row(1004, "Fir", "Active", "02 12:00"),
-    row(1005, "Bay", "Active", "03 12:00"),
-    row(1006, "Elm", "Active", "03 12:00"),
-    row(1007, "Oak", "Inactive", "04 12:00"),
-    row(1008, "Yew", "Active", "04 12:00"),
-    row(1009, "Elm", "Active", "05 12:00"),
-    row(1010, "Ash", "Active", "05 12:00"),
+    customer(1, status="Active", signup_date=date(2026, 9, 3)),
+    customer(2, city="Oak", signup_date=date(2025, 9, 13)),
+    customer(3, status="inactive", last_name=None, signup_date=date(2026, 9, 14)),
+    customer(4, city="Fir", state="East"),
+    customer(5, city="Oak"),
+    customer(6),
 ]
 INCREMENT = [
-    row(1002, "Elm", "Active", "06 10:00"),
-    row(1005, "Oak", "Inactive", "06 11:00"),
-    row(1011, "Elm", "Active", "06 12:00"),
-    row(1012, "Oak", "Active", "06 12:00", email=None),
-    row(1013, "Ash", "Inactive", "06 13:00"),
-    row(1013, "Elm", "Active", "06 14:00"),
+    customer(7, 10, city="Ash"),
+    customer(7, 12, city="Yew"),
+    customer(8, 10, email=None),
+    customer(4, 11, city="Bay"),
 ]
 UPSERTS = [
-    row(1002, "Oak", "Inactive", "12 09:00"),
-    row(1003, "Elm", "Active", "12 10:00"),
-    row(1014, "Elm", "Active", "12 10:00"),
-    row(1015, "Oak", "Active", "12 10:00"),
-    row(1015, "Elm", "Active", "12 11:00"),
-    row(1016, "Ash", "Active", "12 11:00", email=None),
+    customer(9, 20),
+    customer(4, 5, city="stale after the increment"),
+    customer(6, 21, city="Ash"),
 ]
 CHANGES = [
-    row(1003, "Oak", "Inactive", "13 09:00", operation="U"),
-    row(1005, "Oak", "Active", "13 09:00", operation="U"),
-    row(1014, "Elm", "Active", "13 09:00", operation="D"),
-    row(1017, "Bay", "Active", "13 09:00", operation="I"),
+    change("D", 9, 30),
+    change("D", 5, 30),
+    change("I", 10, 31, city="Bay"),
+    change("U", 1, 32, city="Oak"),
 ]
-AFTER_CHANGES = {r["customer_id"]: r["city"] for r in BASE} | {1003: "Oak", 1005: "Oak", 1017: "Bay"}
+AFTER_CHANGES = {1: "Oak", 2: "Oak", 3: "Elm", 4: "Fir", 6: "Elm", 10: "Bay"}
 
 
 @pytest.fixture
@@ -87,40 +63,42 @@ def test_a_sound_base_load_passes_all_six_tasks(spark, at, files):
     outcome = run_scheduled_load(spark, files["extract"], at.root, RUN_TIME)
     assert outcome.passed
     assert [tuple(task)[2:] for task in sorted(outcome.rows.collect())] == [
-        *[("SUCCESS", 10, None)] * 4,
-        ("SUCCESS", 10, 0),
+        *[("SUCCESS", 6, None)] * 4,
+        ("SUCCESS", 6, 0),
         ("SUCCESS", 1, None),
     ]
-    gold = read_table(spark, at.gold).where("customer_id <= 1003")
-    assert set(bag(gold.select("full_name", "signup_year", "customer_age_in_days", "is_active"))) == {
-        ("Ada Quill", 2024, 972, True),
-        ("Ada Quill", 2024, 936, True),
-        ("Ada", 2024, 917, False),
+    gold = read_table(spark, at.gold).where("customer_id <= 3")
+    assert bag(gold.select("full_name", "signup_year", "customer_age_in_days", "is_active")) == {
+        ("Ada Quill", 2026, 10, True): 1,
+        ("Ada Quill", 2025, 365, True): 1,
+        ("Ada", 2026, -1, False): 1,
     }
     assert [tuple(group) for group in read_table(spark, at.gold_counts).collect()] == [
-        *(("city", city, size) for city, size in (("Elm", 3), ("Ash", 2), ("Oak", 2))),
-        *(("city", city, 1) for city in ("Bay", "Fir", "Yew")),
-        *(("state", state, size) for state, size in (("North", 8), ("East", 1), ("South", 1))),
-        ("status", "ACTIVE", 8),
-        ("status", "INACTIVE", 2),
+        ("city", "Elm", 3),
+        ("city", "Oak", 2),
+        ("city", "Fir", 1),
+        ("state", "North", 5),
+        ("state", "East", 1),
+        ("status", "ACTIVE", 5),
+        ("status", "INACTIVE", 1),
     ]
     record = read_table(spark, at.audit_log).first()
-    assert (record.insert_count, record.target_after_count, record.run_status) == (10, 10, "SUCCESS")
+    assert (record.insert_count, record.target_after_count, record.run_status) == (6, 6, "SUCCESS")
 
 
 def test_upserts_then_changes_reconcile_as_declared(spark, at, files):
     silver.reload_from_extract(spark, files["extract"], at.silver)
-    assert merges.merge_upserts(spark, at.silver, files["upserts"]).counts["final_rows"] == 12
+    assert merges.merge_upserts(spark, at.silver, files["upserts"]).counts["final_rows"] == 7
     applied = merges.apply_changes(spark, at.silver, files["changes"])
-    assert cities(applied.rows) == AFTER_CHANGES | {1015: "Elm"}
+    assert cities(applied.rows) == AFTER_CHANGES | {4: "stale after the increment", 6: "Ash"}
     declared = audit.audit_declared(spark, at.silver, files["changes"], at.audit_log, RUN_TIME)
-    assert declared.passed and balance_of(declared) == (12, 12, 12)
+    assert declared.passed and balance_of(declared) == (7, 6, 6)
 
 
 def test_all_feeds_in_turn(spark, at, files):
     gold = load_all_feeds(spark, **files, warehouse=at.root, run_time=RUN_TIME).rows
-    assert cities(gold) == AFTER_CHANGES | {1011: "Elm", 1013: "Elm", 1015: "Elm"}
-    assert gold.where("customer_id = 1002").first().updated_at == datetime(2026, 9, 12, 9)
+    assert cities(gold) == AFTER_CHANGES | {4: "Bay", 6: "Ash", 7: "Yew"}
+    assert gold.where("customer_id = 6").first().updated_at == hour(21)
 
 
 def test_deleting_an_unknown_customer_fails_only_the_declared_view(spark, at, files):
@@ -131,18 +109,18 @@ def test_deleting_an_unknown_customer_fails_only_the_declared_view(spark, at, fi
     locations = ["--target", at.silver, "--audit-log", at.audit_log]
     assert main(["audit-declared", *locations, "--batch", files["changes"]]) == 1
     applied = audit.audit_applied(spark, at.silver, at.audit_log, RUN_TIME)
-    assert applied.passed and balance_of(applied) == (10, 11, 11)
+    assert applied.passed and balance_of(applied) == (6, 6, 6)
 
     log = audit.show_audit_log(spark, at.audit_log).rows
     assert set(bag(log.select("record_id", "delete_count", "ignored_count", "run_status"))) == {
-        (0, 1, None, "FAILED"),
-        (1, 0, 1, "SUCCESS"),
+        (0, 2, None, "FAILED"),
+        (1, 1, 1, "SUCCESS"),
     }
 
 
 def test_a_first_version_is_audited_against_an_empty_table(spark, at, files):
     silver.reload_from_extract(spark, files["extract"], at.silver)
     declared = audit.audit_declared(spark, at.silver, files["changes"], at.audit_log, RUN_TIME)
-    assert not declared.passed and balance_of(declared) == (0, 0, 10)
+    assert not declared.passed and balance_of(declared) == (0, -1, 6)
     with pytest.raises(ValueError, match="not a merge"):
         audit.audit_applied(spark, at.silver, at.audit_log, RUN_TIME)
