@@ -32,7 +32,7 @@ from terrace.plans import (
     silver,
     tables,
 )
-from terrace.plans.outcome import Outcome, finish, logger
+from terrace.plans.outcome import SHOWN_ROWS, Outcome, finish, logger
 from terrace.session import session_builder
 from terrace.sources.inputs import Source
 from terrace.sources.versioned import Location, open_table
@@ -203,5 +203,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.awaitTermination()
         return 0
     result.rows.printSchema()
-    result.rows.show(truncate=40)
+    result.rows.show(SHOWN_ROWS, truncate=False)
     return 0 if result.passed else 1

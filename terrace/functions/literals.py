@@ -1,14 +1,14 @@
 """Python values as Spark literals, independent of the time zone of the machine and session."""
 
 import json
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.names import ddl
+from terrace.functions.names import ddl, quoted
 
 # JSON options under which times keep their microseconds.
 EXACT_TIMES = {
@@ -22,6 +22,12 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'")
 
 
+def is_among_days(column: str, days: Iterable[date]) -> Column:
+    """Like ``isin``, but in one call however many days there are."""
+    dates = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{quoted(column)} IN ({dates})" if dates else "false")
+
+
 def literal_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -226,13 +226,17 @@ def explain_changes(
 
 
 def upsert_by_union(table: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The newest row of each key among a table and a batch's valid rows, in one shuffle.
+    """The newest row of each key among the valid rows of a table and a batch, in one shuffle.
 
-    The table's row stays on a tie. Unlike under ``strictly_later``, a dated batch row replaces
-    an undated one.
+    Keys may repeat on both sides. The table's row stays on a tie. Unlike under
+    ``strictly_later``, a dated batch row replaces an undated one.
     """
-    order, *ties = spec.ranking(batch.columns)
-    incoming = batch.select(*dict.fromkeys([*spec.columns, *ties]))
-    stored = table.select(*spec.columns).withColumn("_stored", F.lit(True))
-    both = stored.unionByName(incoming, allowMissingColumns=True)
-    return latest_per_key(both, spec.keys, [order, "_stored", *ties]).select(*spec.columns)
+    ranking = {*spec.ranking(table.columns), *spec.ranking(batch.columns)} - {spec.order}
+    ties = [name for name in dict.fromkeys([*spec.ties, *spec.columns]) if name in ranking]
+
+    def side(rows: DataFrame, is_stored: bool) -> DataFrame:
+        needed = (name for name in rows.columns if name in spec.columns or name in ties)
+        return rows.select(*needed).withColumn("_stored", F.lit(is_stored))
+
+    both = side(table, True).unionByName(side(batch, False), allowMissingColumns=True)
+    return latest_per_key(both, spec.keys, [spec.order, "_stored", *ties]).select(*spec.columns)

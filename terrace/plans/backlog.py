@@ -119,7 +119,7 @@ def load_above_watermark(
     """Merge from each open day only the rows later than the high-water mark, and raise the mark.
 
     The mark starts at the table's greatest time. Returns one row per day loaded so far, which
-    shows how many late rows this way of loading skips.
+    shows how many late and undated rows this way of loading skips.
     """
     table = open_table(spark, target)
     backlog = _Backlog(table, feed, feed_name, spec)
@@ -131,7 +131,7 @@ def load_above_watermark(
 
     days = backlog.pending("row_count", "valid_count", "newest")
     for day, row_count, valid_count, newest in days:
-        rows, before = backlog.rows_of(day), mark
+        rows, before = backlog.rows_of(day).where(F.isnotnull(spec.order)), mark
         if mark:
             rows = rows.where(F.col(spec.order) > timestamp_literal(mark))
         mark = max(filter(None, (mark, newest)), default=None)

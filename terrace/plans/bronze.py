@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMERS
-from terrace.plans.outcome import Outcome, finish, logger
+from terrace.plans.outcome import SHOWN_ROWS, Outcome, finish, logger
 from terrace.sources.deliveries import HEADER_FITS, Deliveries
 from terrace.sources.inputs import Source, read_deliveries
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import TableSpec
 
-PREVIEW_ROWS = 20
-
 
 def profile_source(spark: SparkSession, source: Source) -> Outcome:
     """Inspect deliveries without a declared schema: log a preview, return each file's columns."""
     deliveries = read_deliveries(spark, source)
-    for row in deliveries.preview(PREVIEW_ROWS).collect():
+    for row in deliveries.preview(SHOWN_ROWS).collect():
         logger.info("file %d line %d: %s", row.file_id, row.line_no, ", ".join(row["values"]))
     return finish("profile_source", deliveries.inferred_schemas())
 

@@ -8,18 +8,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from terrace.customers import CUSTOMERS
 from terrace.errors import RunStopped, TerraceError
 from terrace.functions.comparison import FAILED, PASSED, SKIPPED, SUCCESS
 from terrace.functions.literals import literal_rows
+from terrace.operators.cleanse import valid_rows
+from terrace.operators.merge import upsert_by_union
 from terrace.plans.audit import audit_load
 from terrace.plans.bronze import ingest_bronze
 from terrace.plans.gold import publish_gold
 from terrace.plans.merges import apply_changes, merge_upserts
 from terrace.plans.outcome import Outcome, finish, logger
 from terrace.plans.quality import check_quality
-from terrace.plans.silver import fold_increment, load_silver, publish_silver
+from terrace.plans.silver import load_silver, publish_silver
 from terrace.plans.warehouse import Warehouse
-from terrace.sources.inputs import Source, read_table
+from terrace.sources.inputs import Source, read_rows, read_table
 from terrace.sources.versioned import Commit, VersionedTable
 
 _RUN_LOG_COLUMNS = {
@@ -153,13 +156,17 @@ def load_all_feeds(
 ) -> Outcome:
     """Take a base load through an increment, a merge and a change batch, then publish Gold.
 
-    The load, the merge and the changes each become a version of Silver. A batch that does not
-    fit the table ends the run before its stage writes anything.
+    The load with its increment, the merge and the changes each become a version of Silver. All
+    four inputs are held to the table's columns before the first is written.
     """
-    at = Warehouse(warehouse)
-    load_silver(spark, extract, at.silver, run_time)
-    fold_increment(spark, at.silver, increment, run_time)
-    publish_silver(spark, at.silver, at.versioned_silver)
-    merge_upserts(spark, at.versioned_silver, upserts)
-    apply_changes(spark, at.versioned_silver, changes)
-    return publish_gold(spark, at.versioned_silver, at.gold, run_time.date())
+    at, spec = Warehouse(warehouse), CUSTOMERS
+    base_rows, increment_rows, upsert_rows = (
+        read_rows(spark, source, spec.columns) for source in (extract, increment, upserts)
+    )
+    change_rows = read_rows(spark, changes, spec.changes.columns)
+    silver = VersionedTable(spark, at.versioned_silver)
+    loaded = upsert_by_union(valid_rows(base_rows, spec), valid_rows(increment_rows, spec), spec)
+    silver.write(loaded, keys=spec.keys)
+    merge_upserts(spark, silver, upsert_rows)
+    apply_changes(spark, silver, change_rows)
+    return publish_gold(spark, silver, at.gold, run_time.date())

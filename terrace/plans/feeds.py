@@ -13,7 +13,7 @@ from terrace.operators.profile import daily_sketches
 from terrace.operators.skew import lookup_small
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.filesystem import Scratch
-from terrace.sources.inputs import Source, read_rows
+from terrace.sources.inputs import Source, read_records, read_rows
 from terrace.sources.table_merge import merge_into
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import BATCH_DATE, TableSpec
@@ -23,9 +23,8 @@ def publish_history(
     spark: SparkSession, base: Source, feed: Source, history: Location, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
     """Publish validity periods for every key, from a clean base table and all its changes."""
-    periods = validity_periods(
-        read_rows(spark, base, spec.columns), read_rows(spark, feed, spec.changes.columns), spec
-    )
+    changes = read_records(spark, feed, spec.changes.columns)
+    periods = validity_periods(read_rows(spark, base, spec.columns), changes, spec)
     table = open_table(spark, history)
     commit = table.write(periods, keys=[*spec.keys, "valid_from"])
     return finish("publish_history", table.read(commit.version), periods=commit.row_count)
@@ -52,7 +51,7 @@ def update_history(
         def touched(rows: DataFrame) -> DataFrame:
             return lookup_small(rows, keys, spec.keys, "left_semi", size=size)
 
-        changes = scratch.store(touched(read_rows(spark, feed, spec.changes.columns)))
+        changes = scratch.store(touched(read_records(spark, feed, spec.changes.columns)))
         periods = validity_periods(touched(read_rows(spark, base, spec.columns)), changes, spec)
         differences = merge.change_feed(merge.compare(touched(table.read()), periods, period_keys))
         corrections = unique_batch(scratch.store(merge.as_change_batch(differences)), period_keys)
@@ -66,9 +65,8 @@ def recover_rejected(
     spark: SparkSession, base: Source, feed: Source, batch: Location, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
     """Complete the changes that were rejected for a missing value, as a batch to apply again."""
-    recovered = recovered_changes(
-        read_rows(spark, base, spec.columns), read_rows(spark, feed, spec.changes.columns), spec
-    )
+    changes = read_records(spark, feed, spec.changes.columns)
+    recovered = recovered_changes(read_rows(spark, base, spec.columns), changes, spec)
     table = open_table(spark, batch)
     commit = table.write(recovered)
     return finish("recover_rejected", table.read(commit.version), recovered=commit.row_count)

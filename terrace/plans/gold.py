@@ -1,5 +1,6 @@
 """Jobs that publish the business tables, keep them current and export them."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -13,7 +14,7 @@ from terrace.operators.batches import unique_batch
 from terrace.operators.changes import living, living_changes
 from terrace.operators.gold import CUSTOMER_COUNT, to_gold
 from terrace.plans.audit import audit_load
-from terrace.plans.outcome import Outcome, finish, logger
+from terrace.plans.outcome import SHOWN_ROWS, Outcome, finish, logger
 from terrace.plans.quality import check_quality
 from terrace.sources.csv_export import CsvExport
 from terrace.sources.inputs import Source, read_table
@@ -108,13 +109,17 @@ def count_groups(
     counts: Location,
     dimensions: Sequence[str] = DIMENSIONS,
 ) -> Outcome:
-    """Store a table's customers per value of each dimension, largest group first."""
+    """Store a table's customers per value of each dimension, and log the largest groups."""
     source, table = open_table(spark, customers), open_table(spark, counts)
     version = source.commit_of().version
     totals = groups.group_counts(living(source.read(version)), dimensions, CUSTOMER_COUNT)
     ordered = totals.orderBy("dimension", F.desc(CUSTOMER_COUNT), "group_value")
     commit = table.write(ordered, marks={_SOURCE_VERSION: version})
-    return finish("count_groups", table.read(commit.version), groups=commit.row_count)
+    stored = table.read(commit.version)
+    if logger.isEnabledFor(logging.INFO):
+        for group in sorted(groups.largest_groups(stored, CUSTOMER_COUNT, SHOWN_ROWS).collect()):
+            logger.info("%s %d: %s has %d customers", *group)
+    return finish("count_groups", stored, groups=commit.row_count)
 
 
 def adjust_counts(

@@ -11,7 +11,7 @@ from terrace.customers import CUSTOMERS
 from terrace.operators import changes, cleanse, merge
 from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, read_rows
+from terrace.sources.inputs import Source, read_records, read_rows
 from terrace.sources.table_merge import merge_into
 from terrace.sources.versioned import Commit, Facts, Location, VersionedTable, open_table
 from terrace.spec import TableSpec
@@ -82,7 +82,7 @@ def replay_changes(
     spark: SparkSession, target: Location, batch: Source, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
     """Apply every change in order of arrival, so that an insert and its updates both count."""
-    table, feed = open_table(spark, target), read_rows(spark, batch, spec.changes.columns)
+    table, feed = open_table(spark, target), read_records(spark, batch, spec.changes.columns)
     base = table.commit_of()
     replayed = changes.replay(table.read(base.version), feed, spec)
     return _committed("replay_changes", table, table.write(replayed, keys=spec.keys, base=base))
@@ -92,7 +92,7 @@ def apply_soft_deletes(
     spark: SparkSession, target: Location, batch: Source, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
     """Apply changes by their time, keeping deleted keys as rows flagged ``is_deleted``."""
-    table, feed = open_table(spark, target), read_rows(spark, batch, spec.changes.columns)
+    table, feed = open_table(spark, target), read_records(spark, batch, spec.changes.columns)
     base = table.commit_of()
     flagged = changes.soft_delete(table.read(base.version), feed, spec)
     commit = table.write(flagged, keys=spec.keys, replace_schema=True, base=base)

@@ -10,6 +10,9 @@ from terrace.errors import CheckFailed
 
 logger = logging.getLogger("terrace")
 
+# How many rows of a listing are put before a human.
+SHOWN_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Outcome:

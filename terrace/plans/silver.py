@@ -8,7 +8,7 @@ from terrace.customers import CUSTOMERS
 from terrace.operators import cleanse, merge
 from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, read_rows
+from terrace.sources.inputs import Source, read_records, read_rows
 from terrace.sources.table_merge import reload_table
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import TableSpec
@@ -92,5 +92,5 @@ def quarantine_dropped(
 ) -> Outcome:
     """Store every Bronze record that loses a copy on the way to Silver, with the reason."""
     table = open_table(spark, quarantine)
-    commit = table.write(cleanse.dropped_records(read_rows(spark, bronze, spec.columns), spec))
+    commit = table.write(cleanse.dropped_records(read_records(spark, bronze, spec.columns), spec))
     return finish("quarantine_dropped", table.read(commit.version), records=commit.row_count)

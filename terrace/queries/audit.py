@@ -10,6 +10,7 @@ from terrace.plans import audit
 from terrace.plans.merges import apply_changes
 from terrace.queries.common import (
     CHANGES,
+    EXTRACT,
     INCREMENT,
     REFRESH,
     RUN_AUDIT,
@@ -51,8 +52,8 @@ def applied_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_target_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers on which Silver, after all feeds, disagrees with a fresh full extract."""
-    increment = valid_rows(load(spark, data_dir, INCREMENT), CUSTOMERS)
-    target = merge.upsert_by_union(cleaned(spark, data_dir), increment, CUSTOMERS)
+    loads = (valid_rows(load(spark, data_dir, feed), CUSTOMERS) for feed in (EXTRACT, INCREMENT))
+    target = merge.upsert_by_union(*loads, CUSTOMERS)
     for feed, spec in ((UPSERTS, CUSTOMERS), (CHANGES, CUSTOMERS.changes)):
         batch = clean(load(spark, data_dir, feed), spec)
         target = merge.apply_batch(target, batch, merge.MergeRules.newer_wins(spec))

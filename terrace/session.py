@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 _PROPERTIES = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Noting the Python call site of each expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs run the same plans batch after batch, so their generated code is worth keeping.

@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrace.errors import SchemaMismatch
 from terrace.sources.deliveries import HEADER_FITS, LINE_COLUMNS, Deliveries
@@ -11,11 +12,15 @@ from terrace.sources.filesystem import Folder, Scratch
 from terrace.sources.numbering import with_origin
 from terrace.sources.schemas import require_columns
 from terrace.sources.versioned import VersionedTable
+from terrace.spec import RECORD_ID
 
 Source = str | DataFrame
 
 _CSV_NAME = re.compile(r"\.csv(\.\w+)?$")
 
+# More than any file has lines, and still room for 92 million files in 64 bits.
+_IDS_PER_FILE = 10**11
+
 
 def holds_csv(spark: SparkSession, source: Source) -> bool:
     """Whether ``source`` names CSV files, perhaps compressed, or a folder of them."""
@@ -55,3 +60,11 @@ def read_rows(spark: SparkSession, source: Source, columns: Mapping[str, str]) -
             f"{file.file_path}: missing columns {file.missing}, unexpected {file.unexpected}"
         )
     return deliveries.rows(columns)
+
+
+def read_records(spark: SparkSession, source: Source, columns: Mapping[str, str]) -> DataFrame:
+    """``read_rows`` with a ``record_id`` in order of arrival; for CSV, that of files and lines."""
+    rows = read_rows(spark, source, columns)
+    if RECORD_ID not in rows.columns and {"file_id", "line_no"} <= set(rows.columns):
+        rows = rows.withColumn(RECORD_ID, F.col("file_id") * _IDS_PER_FILE + F.col("line_no"))
+    return require_columns(rows, {RECORD_ID: "bigint"})

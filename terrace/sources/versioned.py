@@ -75,16 +75,13 @@ class Commit:
     """
 
     version: int
+    base_version: int | None
     commit_type: str
     contents: Contents
     details: dict[str, Any]
     marks: dict[str, Any]
     committed_at: str
 
-    @property
-    def base_version(self) -> int | None:
-        return self.version - 1 if self.version else None
-
     @property
     def row_count(self) -> int:
         return self.contents.row_count
@@ -292,6 +289,7 @@ class VersionedTable:
             self._before_commit()
         commit = Commit(
             version=base.version + 1 if base else 0,
+            base_version=base.version if base else None,
             commit_type=commit_type,
             contents=contents,
             details={**self._tags, **(details or {})},

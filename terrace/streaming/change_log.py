@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terrace import settings
 from terrace.customers import CUSTOMERS
+from terrace.functions.literals import is_among_days
 from terrace.operators.cleanse import valid_rows
 from terrace.operators.feed_health import delivery_days
 from terrace.sources.versioned import VersionedTable
@@ -36,7 +37,7 @@ def _possible_repeats(logged: DataFrame, changes: DataFrame) -> DataFrame:
     thin the log further before any of it is shuffled.
     """
     per_day = dict(changes.groupBy(CHANGE_DATE).count().collect())
-    is_same_day = F.col(CHANGE_DATE).isin([day for day in per_day if day])
+    is_same_day = is_among_days(CHANGE_DATE, filter(None, per_day))
     same_days = logged.where(is_same_day | F.isnull(CHANGE_DATE))
     if sum(per_day.values()) * _HASH_BYTES > settings.BROADCAST_BYTES.of(changes.sparkSession):
         return same_days
@@ -83,7 +84,7 @@ def _not_yet_counted(changes: DataFrame, counted: VersionedTable) -> DataFrame:
     """Copies share their delivery day, so only the ids of the days at hand are read."""
     if counted.latest() is None:
         return changes.distinct()
-    same_days = counted.read().where(F.col(BATCH_DATE).isin(delivery_days(changes)))
+    same_days = counted.read().where(is_among_days(BATCH_DATE, delivery_days(changes)))
     return changes.distinct().join(same_days, RECORD_ID, "left_anti")
 
 

@@ -17,7 +17,8 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("terrace tests")
-        .master("local[*]")
+        # A task gets a second attempt, as it would on a cluster.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

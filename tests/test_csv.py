@@ -14,10 +14,21 @@ from terrace.customers import CUSTOMERS
 from terrace.errors import SchemaMismatch
 from terrace.functions import parsing
 from terrace.plans import bronze
+from terrace.plans.merges import replay_changes
 from terrace.plans.tables import create_table
 from terrace.sources.csv_export import CsvExport
 from terrace.sources.inputs import read_deliveries, read_rows, read_table
-from tests.building import HEADER, configured, csv_line, customer, frame, write_csv
+from tests.building import (
+    HEADER,
+    change,
+    cities,
+    configured,
+    csv_line,
+    customer,
+    feed,
+    frame,
+    write_csv,
+)
 from tests.comparing import bag
 
 
@@ -133,6 +144,16 @@ def test_a_batch_with_one_unfit_file_is_refused_whole(spark, delivery):
         read_rows(spark, delivery, CUSTOMERS.columns)
 
 
+def test_changes_from_files_arrive_in_the_order_of_files_and_lines(spark, at, tmp_path):
+    columns, folder = CUSTOMERS.changes.columns, tmp_path / "changes"
+    write_csv(folder / "1.csv", change("I", 2), change("I", 1), change("D", 2), columns=columns)
+    write_csv(folder / "2.csv", change("U", 1, 1, city="Oak"), columns=columns)
+    create_table(spark, at.silver)
+    assert cities(replay_changes(spark, at.silver, str(folder)).rows) == {1: "Oak"}
+    with pytest.raises(SchemaMismatch, match="record_id is missing"):
+        replay_changes(spark, at.silver, feed(spark, change("D", 1)).drop("record_id"))
+
+
 def test_lines_keep_their_numbers_across_many_splits(spark, tmp_path, as_if_large):
     for name, size in (("a", 3000), ("b", 1), ("c", 700)):
         (tmp_path / f"{name}.csv").write_text("".join(f"{n}\n" for n in range(1, size + 1)))

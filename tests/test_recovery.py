@@ -124,6 +124,14 @@ def test_the_watermark_advances_only_with_a_commit(spark, at, persevere):
     assert set(cities(read_table(spark, at.silver))) == {1, 3}
 
 
+def test_without_a_watermark_every_dated_row_is_taken(spark, at):
+    reload_from_extract(spark, feed(spark, customer(1, None)), at.silver)
+    day = feed(spark, change(None, 2, None), change(None, 3, -5))
+    report = backlog.load_above_watermark(spark, at.silver, day).rows
+    figures = report.select("mark_before", "mark_after", "skipped_rows", "taken_rows")
+    assert bag(figures) == {(None, hour(-5), 1, 1): 1}
+
+
 def test_streamed_csv_files_reach_bronze_once(spark, at, inbox, persevere):
     def drain():
         stream_bronze(spark, inbox, at.bronze, at.path("files")).awaitTermination()
