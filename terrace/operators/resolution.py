@@ -50,6 +50,9 @@ _MIN_PRECISION = 0.6
 # A key counts if chance would give it to at most this many strangers.
 _MAX_STRANGERS = 0.02
 
+# An address that comes with more last names than this belongs to no single household.
+_MAX_FAMILIES_PER_ADDRESS = 10
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -65,6 +68,18 @@ class MatchRule:
         return (self.confirmed + 1) / (self.confirmed + self.refuted + 2)
 
 
+def _with_private_addresses(accounts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Accounts without the emails that many families use, such as a shop's or a placeholder."""
+    shared, size = scratch.store_sized(
+        accounts.where("email IS NOT NULL")
+        .groupBy("email")
+        .agg(F.count_distinct("last_name").alias("families"))
+        .where(f"families > {_MAX_FAMILIES_PER_ADDRESS}")
+    )
+    marked = lookup_small(accounts, shared, ["email"], size=size)
+    return marked.withColumn("email", F.expr("if(families IS NULL, email, NULL)")).drop("families")
+
+
 def match_keys(accounts: DataFrame, population: int, scratch: Scratch) -> DataFrame:
     """The keys of stored ``comparable_accounts``: a column per rule, null where none counts.
 
@@ -74,8 +89,8 @@ def match_keys(accounts: DataFrame, population: int, scratch: Scratch) -> DataFr
     vocabulary = words.groupBy("clue", "word").count()
     spellings, size = scratch.store_sized(usual_spellings(vocabulary, ["clue"]))
 
-    # Nobody has another person's address by chance.
-    clues = accounts.withColumn("email_share", F.lit(0))
+    # Nobody has another person's private address by chance.
+    clues = _with_private_addresses(accounts, scratch).withColumn("email_share", F.lit(0))
     clues = clues.withColumn("mailbox", mailbox_words(F.col("email")))
     for clue in _SPELLED_CLUES:
         readings = f"array_distinct(array({', '.join([clue, *_READINGS.get(clue, [])])}))"

@@ -35,27 +35,32 @@ class HotKeys:
     has_crowded_ties: bool
 
 
+def can_have_hot_keys(spark: SparkSession, row_count: int) -> bool:
+    """False for so few rows that not even a key with a third of them would count as hot."""
+    return row_count >= 3 * _HITS_OF_A_HOT_KEY * settings.PROBE_INTERVAL.of(spark)
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> HotKeys | None:
     """Probe ``rows`` for keys that would fill a good part of a task alone; None if there are none.
 
-    One scan of the key and order columns yields a bounded number of probes, which become
-    literals. They only steer where rows are processed: results never depend on them, and a
-    retried task routes its rows exactly as the lost one did.
+    The rows are counted, and a scan of the key and order columns then draws a sample of bounded
+    size, whose probes become literals. They only steer where rows are processed: results never
+    depend on them, and a retried task routes its rows exactly as the lost one did.
     """
-    spark = rows.sparkSession
-    partitions = settings.SHUFFLE_PARTITIONS.of(spark)
+    spark, row_count = rows.sparkSession, rows.count()
+    if not can_have_hot_keys(spark, row_count):
+        return None
+    sample_size = min(
+        row_count // settings.PROBE_INTERVAL.of(spark),
+        _PROBES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.of(spark),
+        _MAX_PROBES,
+    )
     key_hash = F.xxhash64(*keys)
     position = F.struct(key_hash.alias("_key"), *order)
-    positions = rows.select(position.alias("position"))
-    probes = (
-        positions.sample(1 / settings.PROBE_INTERVAL.of(spark), seed=0)
-        .orderBy(F.rand(seed=1 << 32))
-        .limit(min(_PROBES_PER_PARTITION * partitions, _MAX_PROBES))
-        .agg(F.collect_list(F.struct("position._key", F.to_json("position", EXACT_TIMES))))
-        .collect()[0][0]
-    )
+    positions = rows.select(position.alias("position")).sample(sample_size / row_count, seed=0)
+    probes = positions.select("position._key", F.to_json("position", EXACT_TIMES)).collect()
     hits = Counter(key for key, _ in probes)
     hot = {key for key, count in hits.items() if count >= _HITS_OF_A_HOT_KEY}
     if not hot:
@@ -71,20 +76,15 @@ def find_hot_keys(
     )
 
 
-def size_metrics(rows: DataFrame) -> tuple[Column, Column]:
-    """Aggregates for the ``row_count`` and for about the ``size`` in bytes when broadcast."""
+def broadcast_size(rows: DataFrame) -> Column:
+    """An aggregate, named ``size``, of about how many bytes the rows take when broadcast."""
     width = f"octet_length(string(struct({listed(rows.columns)}))) + {_ROW_OVERHEAD_BYTES}"
-    return F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({width}), 0) AS size")
-
+    return F.expr(f"coalesce(sum({width}), 0) AS size")
 
-def measure(rows: DataFrame) -> tuple[int, int]:
-    """The ``size_metrics`` of rows, from a scan of their own."""
-    return rows.agg(*size_metrics(rows)).collect()[0]
 
-
-def can_have_hot_keys(spark: SparkSession, row_count: int) -> bool:
-    """False for so few rows that probing them would be wasted."""
-    return row_count >= _HITS_OF_A_HOT_KEY * settings.PROBE_INTERVAL.of(spark)
+def measure(rows: DataFrame) -> int:
+    """The ``broadcast_size`` of rows, from a scan of their own."""
+    return rows.agg(broadcast_size(rows)).first().size
 
 
 def lookup(
@@ -124,7 +124,7 @@ def lookup_small(
         size: A bound on the table's bytes, if one is known. Otherwise the table is measured.
     """
     if size is None:
-        _, size = measure(table)
+        size = measure(table)
     if size <= settings.BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how, probe)

@@ -64,13 +64,14 @@ def usual_spellings(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
 def corrections(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
     """The words that are corruptions of another in their context: ``meant`` and ``fault``.
 
-    The fault is 'typo' if a far more common word is one typo away, and 'pasted_text' if the
-    word is a known name with a run of other words after it.
+    The fault is 'typo' if a far more common word is one typo away; for a word seen only once, any
+    word seen more often will do. It is 'pasted_text' if the word is a known name with a run of
+    other words after it.
     """
     word, count = F.col("word"), F.col("count")
     typos = (
         _with_best_neighbour(vocabulary, context)
-        .where(F.col("best.count") >= DOMINANCE * count)
+        .where(f"best.count >= {DOMINANCE} * count OR count = 1 AND best.count > 1")
         .select(*context, word, "best", F.lit("typo").alias("fault"))
     )
 

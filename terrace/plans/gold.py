@@ -35,8 +35,9 @@ def publish_gold(
 ) -> Outcome:
     """Replace Gold with the business view of the newest Silver; with ``counts``, count it too."""
     source, table = open_table(spark, silver), open_table(spark, gold)
-    version = source.commit_of().version
-    staged = table.stage(to_gold(living(source.read(version)), as_of), keys=CUSTOMERS.keys)
+    newest = source.commit_of()
+    version, keys = newest.version, newest.contents.keys
+    staged = table.stage(to_gold(living(source.read(version)), as_of), keys=keys)
     # Gold commits last, so a run that finds Gold published may rely on the counts as well.
     if counts is not None:
         count_groups(spark, source, counts)
@@ -60,10 +61,11 @@ def publish_gold_gated(
     earlier Gold stays current and the outcome holds the report.
     """
     source, table = open_table(spark, silver), open_table(spark, gold)
-    customers, as_of = living(source.read()), run_time.date()
+    newest = source.commit_of()
+    customers, as_of = living(source.read(newest.version)), run_time.date()
     withheld = open_table(spark, quarantine).write(quality.failing_rows(customers, rules))
     sound = customers.where(~quality.breaks_any(rules))
-    candidate = table.stage(to_gold(sound, as_of), keys=CUSTOMERS.keys)
+    candidate = table.stage(to_gold(sound, as_of), keys=newest.contents.keys)
     gate = check_quality(spark, candidate.rows, reports, rules)
 
     rows, published = gate.rows, 0

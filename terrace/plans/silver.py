@@ -56,13 +56,12 @@ def fold_increment(
     )
 
 
-def publish_silver(
-    spark: SparkSession, silver: Location, versioned: Location, spec: TableSpec = CUSTOMERS
-) -> Outcome:
+def publish_silver(spark: SparkSession, silver: Location, versioned: Location) -> Outcome:
     """Publish stamped Silver, without its stamp, as a version of the table that merges act on."""
     source, table = open_table(spark, silver), open_table(spark, versioned)
     stored = source.commit_of()
-    commit = table.write(source.read(stored.version).drop(cleanse.PROCESSED_AT), keys=spec.keys)
+    unstamped = source.read(stored.version).drop(cleanse.PROCESSED_AT)
+    commit = table.write(unstamped, keys=stored.contents.keys)
     return finish(
         "publish_silver",
         table.read(commit.version),

@@ -60,9 +60,8 @@ def gold_counts_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold exported as ordered CSV files and read back, with each row's place in the export."""
-    at = new_warehouse(spark)
-    VersionedTable(spark, at.gold).write(_gold_rows(spark, data_dir))
-    return gold.export_gold(spark, at.gold, at.path("export")).rows
+    export = new_warehouse(spark).path("export")
+    return gold.export_gold(spark, _gold_rows(spark, data_dir), export).rows
 
 
 def gold_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,11 @@ class Setting:
 # The largest measured size that is still broadcast.
 BROADCAST_BYTES = Setting("spark.terrace.broadcastBytes", 64 * 1024 * 1024)
 
-# Looking for hot keys reads at most one row in this many.
-PROBE_INTERVAL = Setting("spark.terrace.probeInterval", 25_000)
+# Looking for hot keys samples at most one row in this many.
+PROBE_INTERVAL = Setting("spark.terrace.probeInterval", 10_000)
 
 # A smaller table is simply rewritten by a merge, whatever the size of the batch.
-MIN_PATCHED_ROWS = Setting("spark.terrace.minPatchedRows", 1_000_000)
+MIN_PATCHED_ROWS = Setting("spark.terrace.minPatchedRows", 5_000_000)
 
 # About the most rows that one bucket of a large table holds, and so one task of its merges.
 ROWS_PER_BUCKET = Setting("spark.terrace.rowsPerBucket", 8_000_000)

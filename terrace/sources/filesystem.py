@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import TerraceError
-from terrace.operators.skew import size_metrics
+from terrace.operators.skew import broadcast_size
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -106,5 +106,5 @@ class Scratch(Folder):
     def store_sized(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like ``store``, and measure in the same pass how many bytes a broadcast would take."""
         written = Observation()
-        stored = self.store(rows.observe(written, *size_metrics(rows)))
+        stored = self.store(rows.observe(written, broadcast_size(rows)))
         return stored, written.get["size"]

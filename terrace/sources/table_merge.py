@@ -84,10 +84,10 @@ def _patch_bytes(contents: Contents, batch: Batch) -> int | None:
     is_large = contents.row_count >= settings.MIN_PATCHED_ROWS.of(spark)
     if not is_large or len(contents.patches) >= _MAX_PATCHES:
         return None
-    row_count, size = measure(batch.delivered.select(*contents.keys))
-    size += contents.patch_bytes
-    is_small = row_count <= _MAX_PATCHED_SHARE * contents.row_count
-    return size if is_small and size <= settings.BROADCAST_BYTES.of(spark) else None
+    if batch.delivered.count() > _MAX_PATCHED_SHARE * contents.row_count:
+        return None
+    size = contents.patch_bytes + measure(batch.delivered.select(*contents.keys))
+    return size if size <= settings.BROADCAST_BYTES.of(spark) else None
 
 
 @contextmanager

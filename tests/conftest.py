@@ -12,6 +12,8 @@ from terrace.session import session_builder
 from tests.building import AS_IF_LARGE, configured
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs gain nothing from the optimising compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

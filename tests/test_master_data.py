@@ -137,7 +137,9 @@ def test_resolution_finds_planted_duplicates_and_keeps_look_alikes_apart(spark,
     crowd, nameless = person(0), dict.fromkeys(("first_name", "last_name", "email", "city"), "")
     rows += [{**crowd, "customer_id": key} for key in range(5000, 5080)]
     rows += [customer(key, **nameless) for key in range(6000, 6010)]
-    expected |= dict.fromkeys(range(5000, 5080), 5000) | {key: key for key in range(6000, 6010)}
+    front_desk = {"first_name": "Ada", "email": "desk@shop.example"}
+    rows += [person(key) | front_desk for key in range(6010, 6030)]
+    expected |= dict.fromkeys(range(5000, 5080), 5000) | {key: key for key in range(6000, 6030)}
 
     verdicts = frame(spark, reviews, **REVIEW_COLUMNS)
     outcome = resolve_duplicates(spark, customers(spark, *rows), verdicts, at.path("persons"))
@@ -157,6 +159,7 @@ def test_places_are_repaired_where_the_data_is_clear(spark, as_if_large):
     planted = {
         ("VALE", "Northmark", "\tÉLMSTEAD"): (*capital, "spelling", None, "spelling"),
         ("Vale", "Northmark", "Élmsetad"): (*capital, None, None, "typo"),
+        ("Vale", "Norwold", "Firdnu"): (*village, None, None, "typo"),
         ("Vale", "Norwold", "Port Oakmere " + pasted): (*port, None, None, "pasted_text"),
         ("Vale", "NOR", "Port Oakmere"): (*port, None, "abbreviation", None),
         ("Vale", "SOU", "Yewvale"): ("Vale", "Southwold", "Yewvale", None, "abbreviation", None),
