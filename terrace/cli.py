@@ -193,7 +193,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = session_builder(f"terrace {options.job.__name__}").getOrCreate()
+    builder = session_builder(f"terrace {options.job.__name__}")
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         result = options.job(spark, **_arguments(options.job, vars(options)))
     except TerraceError as refusal:

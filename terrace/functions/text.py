@@ -55,24 +55,14 @@ def fold(text: Column) -> Column:
     return tidy(F.when(is_ascii, lowered).otherwise(F.translate(lowered, *_accented_letters())))
 
 
-def edit_signatures(word: Column) -> Column:
-    """Hashes of which two different words share one exactly if they are a single typo apart.
+def edit_signatures(word: Column, kept: Column) -> Column:
+    """Hashes of a word with the place after its first ``kept`` characters masked.
 
-    A typo is a character changed, added or dropped, or two neighbours swapped. Each signature
-    is the word with one place masked, so similar words are found by grouping, not by pairing.
+    Over all ``kept`` from 0 to their length, two different words share a signature exactly if they
+    are a single typo apart: a character changed, added or dropped, or two neighbours swapped. So
+    similar words are found by grouping, not by pairing.
     """
-    length = F.length(word)
-
-    def masked(kept: Column, mask: Column, resume: Column) -> Column:
-        return F.xxhash64(F.left(word, kept), mask, F.substr(word, resume))
-
-    def unordered_pair(at: Column) -> Column:
-        pair = F.substr(word, at, F.lit(2))
-        return F.least(pair, F.reverse(pair))
-
-    characters, gaps = F.sequence(F.lit(1), length), F.sequence(F.lit(0), length)
-    return F.concat(
-        F.transform(characters, lambda at: masked(at - 1, F.lit(""), at + 1)),
-        F.transform(gaps, lambda at: masked(at, F.lit(""), at + 1)),
-        F.transform(characters, lambda at: masked(at - 1, unordered_pair(at), at + 2)),
-    )
+    head, pair = F.left(word, kept), F.substring(word, kept + 1, 2)
+    masks = F.lit(""), F.lit(""), F.least(pair, F.reverse(pair))
+    tails = (F.substr(word, kept + (1 + masked_length)) for masked_length in range(len(masks)))
+    return F.array(*(F.xxhash64(head, *rest) for rest in zip(masks, tails, strict=True)))

@@ -59,8 +59,9 @@ def find_hot_keys(
     )
     key_hash = F.xxhash64(*keys)
     position = F.struct(key_hash.alias("_key"), *order)
-    positions = rows.select(position.alias("position")).sample(sample_size / row_count, seed=0)
-    probes = positions.select("position._key", F.to_json("position", EXACT_TIMES)).collect()
+    positions = rows.select(position.alias("position"))
+    sample = positions.sample(fraction=sample_size / row_count, seed=0)
+    probes = sample.select("position._key", F.to_json("position", EXACT_TIMES)).collect()
     hits = Counter(key for key, _ in probes)
     hot = {key for key, count in hits.items() if count >= _HITS_OF_A_HOT_KEY}
     if not hot:

@@ -25,18 +25,22 @@ _PASTED_WORDS = 4
 _WORDS_IN_A_NAME = 6
 
 
-def _signed(vocabulary: DataFrame) -> DataFrame:
+def with_signatures(vocabulary: DataFrame) -> DataFrame:
     """One row per word and signature. A signature holds at most one word per character."""
-    names = vocabulary.where(F.length("word") <= LONGEST_NAME)
-    return names.withColumn("signature", F.explode(edit_signatures(F.col("word"))))
+    return (
+        vocabulary.where(F.length("word") <= LONGEST_NAME)
+        .selectExpr("*", "explode(sequence(0, length(word))) AS _kept")
+        .withColumn("signature", F.explode(edit_signatures(F.col("word"), F.col("_kept"))))
+        .drop("_kept")
+    )
 
 
 def _with_best_neighbour(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
     """Add ``best``: the ``word`` and ``count`` of the most common word at most one typo away."""
     own = F.struct("count", "word")
-    peers = Window.partitionBy(*context, "signature")
+    peers = Window.partitionBy("signature", *context)
     return (
-        _signed(vocabulary)
+        with_signatures(vocabulary)
         .withColumn("best", F.max(own).over(peers))
         .where("best.word != word")
         .unionByName(vocabulary.withColumn("best", own), allowMissingColumns=True)

@@ -4,6 +4,7 @@ Progress is a mark in the table's own commits. A run that was stopped, or is sim
 goes on with the first day that has no version yet.
 """
 
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,8 +17,8 @@ from terrace.operators.reconcile import balance
 from terrace.plans import audit
 from terrace.plans.merges import merge_delivery
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, read_rows
-from terrace.sources.versioned import Commit, Location, VersionedTable, open_table
+from terrace.sources.inputs import Source, day_by_day, read_rows
+from terrace.sources.versioned import Commit, Facts, Location, VersionedTable, open_table
 from terrace.spec import BATCH_DATE, TableSpec
 
 _WATERMARK_REPORT = {
@@ -41,24 +42,22 @@ class _Backlog:
         self._rows = read_rows(table.spark, feed, {**spec.columns, BATCH_DATE: "date"})
         self._progress = f"{name}.{BATCH_DATE}"
 
-    def pending(self, *figures: str) -> list[Row]:
-        """One row per open day, oldest first, with the named figures of ``daily_batches``."""
+    def pending(self, *figures: str) -> Iterator[tuple[Row, DataFrame]]:
+        """The open days in order: each date with its ``daily_batches`` figures, and its rows."""
         rows = self._rows
         if done := self._table.mark(self._progress):
             rows = rows.where(F.col(BATCH_DATE) > date.fromisoformat(done))
-        return sorted(daily_batches(rows, self._spec).select(BATCH_DATE, *figures).collect())
-
-    def rows_of(self, day: date) -> DataFrame:
-        return self._rows.where(F.col(BATCH_DATE) == day)
-
-    def merge(self, day: date, rows: DataFrame, details: dict, marks: dict) -> Commit:
-        details = {"feed": self._name, BATCH_DATE: day.isoformat(), **details}
-        marks = {self._progress: day.isoformat(), **marks}
+        days = sorted(daily_batches(rows, self._spec).select(BATCH_DATE, *figures).collect())
+        with day_by_day(rows, [day[BATCH_DATE] for day in days]) as deliveries:
+            yield from zip(days, deliveries, strict=True)
+
+    def merge(
+        self, day: date, rows: DataFrame, details: Facts | None = None, marks: Facts | None = None
+    ) -> Commit:
+        details = {"feed": self._name, BATCH_DATE: day.isoformat(), **(details or {})}
+        marks = {self._progress: day.isoformat(), **(marks or {})}
         return merge_delivery(self._table, rows, self._spec, details=details, marks=marks)
 
-    def merge_whole(self, day: date) -> Commit:
-        return self.merge(day, self.rows_of(day), {}, {})
-
     def commits(self, after: int | None = None) -> list[Commit]:
         return [c for c in self._table.commits(after) if c.details.get("feed") == self._name]
 
@@ -73,7 +72,7 @@ def merge_daily_upserts(
     """Merge each open day of an upsert feed as a version of its own."""
     table = open_table(spark, target)
     backlog = _Backlog(table, feed, feed_name, spec)
-    commits = [backlog.merge_whole(day) for (day,) in backlog.pending()]
+    commits = [backlog.merge(day, rows) for (day,), rows in backlog.pending()]
     return finish("merge_daily_upserts", table.read(), batches=len(commits))
 
 
@@ -102,11 +101,12 @@ def catch_up_changes(
 
     for unlogged in backlog.commits(after=log.mark(audited)):
         record(unlogged)
-    days = backlog.pending()
-    for (day,) in days:
-        record(backlog.merge_whole(day))
+    start = table.commit_of().version
+    for (day,), rows in backlog.pending():
+        record(backlog.merge(day, rows))
     is_daily_record = (F.col("job_name") == job_name) & F.col(BATCH_DATE).isNotNull()
-    return finish("catch_up_changes", audit.read_log(log).where(is_daily_record), batches=len(days))
+    records = audit.read_log(log).where(is_daily_record)
+    return finish("catch_up_changes", records, batches=table.commit_of().version - start)
 
 
 def load_above_watermark(
@@ -129,9 +129,9 @@ def load_above_watermark(
     else:
         mark = table.read().agg(F.max(spec.order)).first()[0]
 
-    days = backlog.pending("row_count", "valid_count", "newest")
-    for day, row_count, valid_count, newest in days:
-        rows, before = backlog.rows_of(day).where(F.isnotnull(spec.order)), mark
+    start, days = table.commit_of().version, backlog.pending("row_count", "valid_count", "newest")
+    for (day, row_count, valid_count, newest), delivered in days:
+        rows, before = delivered.where(F.isnotnull(spec.order)), mark
         if mark:
             rows = rows.where(F.col(spec.order) > timestamp_literal(mark))
         mark = max(filter(None, (mark, newest)), default=None)
@@ -144,7 +144,7 @@ def load_above_watermark(
         backlog.merge(day, rows, details, {mark_name: details["mark_after"]})
 
     report = literal_rows(spark, [_watermark_line(c) for c in backlog.commits()], _WATERMARK_REPORT)
-    return finish("load_above_watermark", report, batches=len(days))
+    return finish("load_above_watermark", report, batches=table.commit_of().version - start)
 
 
 def _watermark_line(commit: Commit) -> dict:

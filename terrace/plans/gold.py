@@ -120,7 +120,7 @@ def count_groups(
     stored = table.read(commit.version)
     if logger.isEnabledFor(logging.INFO):
         for group in sorted(groups.largest_groups(stored, CUSTOMER_COUNT, SHOWN_ROWS).collect()):
-            logger.info("%s %d: %s has %d customers", *group)
+            logger.info("%s %d: %s (%d)", *group)
     return finish("count_groups", stored, groups=commit.row_count)
 
 

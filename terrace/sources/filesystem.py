@@ -91,10 +91,10 @@ class Scratch(Folder):
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Cut the lineage of ``rows`` by writing them out, and return them as read back."""
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -1,18 +1,21 @@
 """The input of a job, wherever it lies: CSV files, Parquet, a versioned table or a DataFrame."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import SchemaMismatch
+from terrace.functions.literals import is_among_days
 from terrace.sources.deliveries import HEADER_FITS, LINE_COLUMNS, Deliveries
 from terrace.sources.filesystem import Folder, Scratch
 from terrace.sources.numbering import with_origin
 from terrace.sources.schemas import require_columns
 from terrace.sources.versioned import VersionedTable
-from terrace.spec import RECORD_ID
+from terrace.spec import BATCH_DATE, RECORD_ID
 
 Source = str | DataFrame
 
@@ -21,6 +24,9 @@ _CSV_NAME = re.compile(r"\.csv(\.\w+)?$")
 # More than any file has lines, and still room for 92 million files in 64 bits.
 _IDS_PER_FILE = 10**11
 
+# Writing a copy of a feed costs about as much as this many filtered scans of it.
+_MAX_RESCANS = 8
+
 
 def holds_csv(spark: SparkSession, source: Source) -> bool:
     """Whether ``source`` names CSV files, perhaps compressed, or a folder of them."""
@@ -68,3 +74,12 @@ def read_records(spark: SparkSession, source: Source, columns: Mapping[str, str]
     if RECORD_ID not in rows.columns and {"file_id", "line_no"} <= set(rows.columns):
         rows = rows.withColumn(RECORD_ID, F.col("file_id") * _IDS_PER_FILE + F.col("line_no"))
     return require_columns(rows, {RECORD_ID: "bigint"})
+
+
+@contextmanager
+def day_by_day(rows: DataFrame, days: Sequence[date]) -> Iterator[list[DataFrame]]:
+    """The rows of each delivery day. A long backlog is split once instead of scanned for each."""
+    with ExitStack() as cleanup:
+        if len(days) > _MAX_RESCANS:
+            rows = cleanup.enter_context(Scratch(rows.sparkSession)).store(rows, BATCH_DATE)
+        yield [rows.where(is_among_days(BATCH_DATE, [day])) for day in days]

@@ -14,6 +14,10 @@ from terrace.sources.filesystem import Scratch
 FILE_PATH = "file_path"
 _SPLIT = [FILE_PATH, "_split_start"]
 
+# A short name for a split, so that offsets need no paths: its task, and a hash that has to tell
+# it only from the few other splits of that task.
+_SPLIT_ID = ["_task", "_split_hash"]
+
 
 def with_origin(scan: DataFrame) -> DataFrame:
     """Note each row's file and split. ``scan`` must come straight from a file source."""
@@ -28,8 +32,13 @@ def number_rows(rows: DataFrame, scratch: Scratch) -> DataFrame:
     Adds ``file_id`` (the file's place in name order), ``line_no`` (the row's place in its file)
     and ``position`` (its place among all rows).
     """
-    stored = scratch.store(rows.withColumn("_ordinal", F.monotonically_increasing_id()))
-    splits = stored.groupBy(*_SPLIT).agg(
+    origin = {
+        "_task": F.spark_partition_id(),
+        "_split_hash": F.xxhash64(*_SPLIT),
+        "_ordinal": F.monotonically_increasing_id(),
+    }
+    stored = scratch.store(rows.withColumns(origin))
+    splits = stored.groupBy(*_SPLIT, *_SPLIT_ID).agg(
         F.min("_ordinal").alias("_first"), F.count("*").alias("_size")
     )
     # These windows see one row per split: no more than Spark's own listing of the input.
@@ -37,13 +46,13 @@ def number_rows(rows: DataFrame, scratch: Scratch) -> DataFrame:
     overall = Window.orderBy(*_SPLIT)
     before_split = F.col("_size") + F.col("_first") - 1
     offsets = splits.select(
-        *_SPLIT,
+        *_SPLIT_ID,
         F.dense_rank().over(Window.orderBy(FILE_PATH)).cast("bigint").alias("file_id"),
         (F.sum("_size").over(in_file) - before_split).alias("_to_line_no"),
         (F.sum("_size").over(overall) - before_split).alias("_to_position"),
     )
     offsets, size = scratch.store_sized(offsets)
-    return lookup_small(stored, offsets, _SPLIT, "inner", size=size).select(
+    return lookup_small(stored, offsets, _SPLIT_ID, "inner", size=size).select(
         *(name for name in rows.columns if name != "_split_start"),
         "file_id",
         (F.col("_ordinal") + F.col("_to_line_no")).alias("line_no"),

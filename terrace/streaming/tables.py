@@ -14,7 +14,7 @@ from terrace.operators.feed_health import delivery_days
 from terrace.operators.merge import MergeRules, ranks_higher
 from terrace.plans.gold import adjust_counts, count_groups
 from terrace.plans.merges import merge_delivery
-from terrace.sources.inputs import Source, read_rows
+from terrace.sources.inputs import Source, day_by_day, read_rows
 from terrace.sources.table_merge import merge_into
 from terrace.sources.versioned import VersionedTable
 from terrace.spec import BATCH_DATE, OPERATION, RECORD_ID, TableSpec
@@ -35,20 +35,18 @@ def stream_changes(
     """
 
     def apply(arrival: Arrival) -> None:
-        table, rows = arrival.table(target), arrival.rows.persist()
-        try:
-            for part, day in enumerate(delivery_days(rows)):
+        table, days = arrival.table(target), delivery_days(arrival.rows)
+        with day_by_day(arrival.rows, days) as deliveries:
+            for part, (day, rows) in enumerate(zip(days, deliveries, strict=True)):
                 if not arrival.is_in(table, part):
                     merge_delivery(
                         table,
-                        rows.where(F.col(BATCH_DATE) == day),
+                        rows,
                         spec.changes,
                         keep_changes=keep_changes,
                         details={BATCH_DATE: day.isoformat()},
                         marks=arrival.marks(part),
                     )
-        finally:
-            rows.unpersist()
 
     return inbox.follow(inbox.landed_rows(spark, spec.changes), apply)
 

@@ -6,10 +6,11 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from terrace.functions.text import edit_signatures, fold
+from terrace.functions.text import fold
 from terrace.operators import learning
 from terrace.operators.examples import match_examples
 from terrace.operators.places import repair_places
+from terrace.operators.spelling import with_signatures
 from terrace.plans import models
 from terrace.plans.master_data import REVIEW_COLUMNS, resolve_duplicates
 from terrace.queries import master_data
@@ -94,7 +95,8 @@ def test_signatures_are_shared_exactly_by_words_one_typo_apart(spark):
 
     words = ["".join(letters) for size in (1, 2, 3, 4) for letters in product("abé", repeat=size)]
     rows = frame(spark, [(word,) for word in words], word="string")
-    signatures = dict(rows.select("word", edit_signatures(F.col("word"))).collect())
+    per_word = with_signatures(rows).groupBy("word").agg(F.collect_list("signature"))
+    signatures = dict(per_word.collect())
     for one, other in combinations(words, 2):
         assert bool({*signatures[one]} & {*signatures[other]}) == (other in typos(one))
 

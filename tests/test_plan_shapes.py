@@ -1,6 +1,7 @@
 """Properties of physical plans that decide how the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -11,7 +12,8 @@ from terrace.operators.quality import quality_report
 from terrace.operators.reconcile import declared_counts
 from terrace.queries import audit, feeds, gold, merges
 from terrace.queries.common import CHANGES, EXTRACT, cleaned, load
-from tests.building import configured, plan_of
+from terrace.sources.inputs import day_by_day
+from tests.building import change, configured, feed, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -53,6 +55,14 @@ def test_checks_and_declared_counts_share_their_scans(spark, delivered_dir):
     assert "ReadSchema: struct<customer_id:bigint>" in plan
 
 
+def test_each_day_of_a_long_backlog_reads_only_its_own_files(spark):
+    days = [date(2026, 9, day) for day in range(1, 12)]
+    backlog = feed(spark, *(change("U", day.day, day=day.day) for day in days))
+    with day_by_day(backlog, days) as deliveries:
+        assert re.search(r"PartitionFilters: \[[^\]]*batch_date", plan_of(deliveries[4]))
+        assert [row.customer_id for row in deliveries[4].collect()] == [5]
+
+
 @pytest.mark.parametrize(
     ("query", "most_shuffles"),
     [
