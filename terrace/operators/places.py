@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.text import fold, tidy
-from terrace.operators.skew import lookup_small
+from terrace.operators.skew import fits_broadcast, lookup_small
 from terrace.operators.spelling import DOMINANCE, corrections
 from terrace.sources.filesystem import Scratch
 
@@ -172,6 +172,8 @@ def repair_places(rows: DataFrame, scratch: Scratch) -> DataFrame:
     spellings, size = scratch.store_sized(_proper_spellings(places))
     repaired = _repair_cities(scratch.store(_repair_states(places, scratch)))
     for level in LEVELS:
+        if not fits_broadcast(scratch.spark, size):
+            repaired = scratch.store(repaired)
         names = spellings.where(f"level = '{level}'")
         names = names.selectExpr(f"key AS {level}_key", f"proper AS {level}")
         repaired = lookup_small(repaired, names, [f"{level}_key"], size=size)

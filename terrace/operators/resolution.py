@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.examples import review_is_held_out, with_both_sides
 from terrace.operators.identity import mailbox_words
-from terrace.operators.skew import lookup_small
+from terrace.operators.skew import fits_broadcast, lookup_small
 from terrace.operators.spelling import usual_spellings
 from terrace.sources.filesystem import Scratch
 
@@ -93,6 +93,8 @@ def match_keys(accounts: DataFrame, population: int, scratch: Scratch) -> DataFr
     clues = _with_private_addresses(accounts, scratch).withColumn("email_share", F.lit(0))
     clues = clues.withColumn("mailbox", mailbox_words(F.col("email")))
     for clue in _SPELLED_CLUES:
+        if not fits_broadcast(scratch.spark, size):
+            clues = scratch.store(clues)
         readings = f"array_distinct(array({', '.join([clue, *_READINGS.get(clue, [])])}))"
         known = spellings.where(f"clue = '{clue}'").selectExpr(
             "word", f"usual AS {clue}", f"usual_count / {population} AS {clue}_share"

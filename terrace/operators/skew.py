@@ -88,6 +88,10 @@ def measure(rows: DataFrame) -> int:
     return rows.agg(broadcast_size(rows)).first().size
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= settings.BROADCAST_BYTES.of(spark)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -99,7 +103,8 @@ def lookup(
 
     Rows of hot keys stay where they are and have their few table rows broadcast to them: one
     per hot key, of which there is a fixed maximum. All other rows are joined by shuffle.
-    The key columns must have the same types on both sides.
+    Both sides are then read twice, so a long chain of lookups should be stored in between. The
+    key columns must have the same types on both sides.
 
     Args:
         probe: Where to look for hot keys, if something is cheaper to scan than ``rows``.
@@ -126,6 +131,6 @@ def lookup_small(
     """
     if size is None:
         size = measure(table)
-    if size <= settings.BROADCAST_BYTES.of(rows.sparkSession):
+    if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how, probe)

@@ -12,7 +12,7 @@ from terrace.operators import changes, cleanse, merge
 from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.inputs import Source, read_records, read_rows
-from terrace.sources.table_merge import merge_into
+from terrace.sources.table_merge import merge_into, split_by_batch
 from terrace.sources.versioned import Commit, Facts, Location, VersionedTable, open_table
 from terrace.spec import TableSpec
 
@@ -84,7 +84,8 @@ def replay_changes(
     """Apply every change in order of arrival, so that an insert and its updates both count."""
     table, feed = open_table(spark, target), read_records(spark, batch, spec.changes.columns)
     base = table.commit_of()
-    replayed = changes.replay(table.read(base.version), feed, spec)
+    affected, rest = split_by_batch(table, base, cleanse.valid_rows(feed, spec.changes))
+    replayed = changes.replay(affected, feed, spec).unionByName(rest)
     return _committed("replay_changes", table, table.write(replayed, keys=spec.keys, base=base))
 
 
@@ -94,7 +95,9 @@ def apply_soft_deletes(
     """Apply changes by their time, keeping deleted keys as rows flagged ``is_deleted``."""
     table, feed = open_table(spark, target), read_records(spark, batch, spec.changes.columns)
     base = table.commit_of()
-    flagged = changes.soft_delete(table.read(base.version), feed, spec)
+    affected, rest = split_by_batch(table, base, cleanse.valid_rows(feed, spec.changes))
+    flagged = changes.soft_delete(affected, feed, spec).unionByName(rest, allowMissingColumns=True)
+    flagged = flagged.fillna({changes.IS_DELETED: False})
     commit = table.write(flagged, keys=spec.keys, replace_schema=True, base=base)
     return _committed("apply_soft_deletes", table, commit)
 

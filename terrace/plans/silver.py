@@ -9,7 +9,7 @@ from terrace.operators import cleanse, merge
 from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.inputs import Source, read_records, read_rows
-from terrace.sources.table_merge import reload_table
+from terrace.sources.table_merge import reload_table, split_by_batch
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import TableSpec
 
@@ -45,7 +45,8 @@ def fold_increment(
     table = open_table(spark, silver)
     base = table.commit_of()
     valid = cleanse.valid_rows(incoming, spec)
-    latest = merge.upsert_by_union(table.read(base.version), valid, spec)
+    affected, rest = split_by_batch(table, base, valid)
+    latest = merge.upsert_by_union(affected, valid, spec).unionByName(rest.select(*spec.columns))
     commit = table.write(cleanse.stamp(latest, run_time), keys=spec.keys, base=base)
     return finish(
         "fold_increment",

@@ -18,7 +18,7 @@ from terrace.functions.comparison import translated
 from terrace.operators import merge
 from terrace.operators.batches import Batch
 from terrace.operators.merge import CHANGE_TYPE, MergeRules
-from terrace.operators.skew import measure
+from terrace.operators.skew import fits_broadcast, measure
 from terrace.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from terrace.sources.filesystem import Folder, Scratch
 from terrace.sources.schemas import conform, require_exactly
@@ -26,7 +26,7 @@ from terrace.sources.versioned import MERGE, Commit, Contents, Facts, VersionedT
 from terrace.spec import OPERATION
 
 _MAX_PATCHES = 16
-_MAX_PATCHED_SHARE = 0.1
+_MAX_SMALL_SHARE = 0.1
 _IMAGES_FOLDER = "images_folder"
 
 
@@ -56,7 +56,7 @@ def merge_into(
     if old.keys != list(rules.keys):
         layout = replace(old, keys=[], buckets=0)
         pairing = _unclean_pairs(table.read_contents(old), batch, rules.keys)
-    elif (patch_bytes := _patch_bytes(old, batch)) is not None:
+    elif (patch_bytes := _small_batch_bytes(old, batch.delivered)) is not None:
         layout = replace(old, patch_bytes=patch_bytes)
         pairing = _touched_pairs(table.read_contents(old), batch, old.keys)
     else:
@@ -78,16 +78,19 @@ def merge_into(
     return table.commit(base, MERGE, contents, facts | (details or {}), marks)
 
 
-def _patch_bytes(contents: Contents, batch: Batch) -> int | None:
-    """The size of all patched keys if the batch became a patch; None if it should not."""
-    spark = batch.delivered.sparkSession
+def _small_batch_bytes(contents: Contents, delivered: DataFrame) -> int | None:
+    """The size of a delivery's keys together with the patched ones, if it is worth a broadcast.
+
+    None unless the table is large, the delivery small in comparison, and the size within the limit.
+    """
+    spark = delivered.sparkSession
     is_large = contents.row_count >= settings.MIN_PATCHED_ROWS.of(spark)
-    if not is_large or len(contents.patches) >= _MAX_PATCHES:
+    if not is_large or not contents.keys or len(contents.patches) >= _MAX_PATCHES:
         return None
-    if batch.delivered.count() > _MAX_PATCHED_SHARE * contents.row_count:
+    if delivered.count() > _MAX_SMALL_SHARE * contents.row_count:
         return None
-    size = contents.patch_bytes + measure(batch.delivered.select(*contents.keys))
-    return size if size <= settings.BROADCAST_BYTES.of(spark) else None
+    size = contents.patch_bytes + measure(delivered.select(*contents.keys))
+    return size if fits_broadcast(spark, size) else None
 
 
 @contextmanager
@@ -98,7 +101,7 @@ def _unclean_pairs(target: DataFrame, batch: Batch, keys: Sequence[str]) -> Iter
 
 @contextmanager
 def _touched_pairs(target: DataFrame, batch: Batch, keys: list[str]) -> Iterator[DataFrame]:
-    """Pairs for the batch's keys only, which ``_patch_bytes`` has found fit to broadcast."""
+    """Pairs for the batch's keys only, which ``_small_batch_bytes`` has found fit to broadcast."""
     with Scratch(target.sparkSession) as scratch:
         incoming = scratch.store(batch.rows())
         touched = target.join(F.broadcast(incoming.select(*keys)), keys, "left_semi")
@@ -148,6 +151,20 @@ def _rewrite(
     return replace(unpatched, folders=[f"{folder}/{part}" for part in parts]), folder
 
 
+def split_by_batch(
+    table: VersionedTable, base: Commit, batch: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """A version's rows that a standardised batch may affect, and the rest, which need no shuffle.
+
+    The rest is empty unless the batch is small for the table.
+    """
+    rows, keys = table.read_contents(base.contents), base.contents.keys
+    if _small_batch_bytes(base.contents, batch) is None:
+        return rows, rows.where("false")
+    arrived = F.broadcast(batch.select(*keys))
+    return rows.join(arrived, keys, "left_semi"), rows.join(arrived, keys, "left_anti")
+
+
 def reload_table(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> Commit:
     """Replace the contents with rows unique in ``keys``, recording how many of them changed."""
     base = table.latest()

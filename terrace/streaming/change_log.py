@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from terrace import settings
 from terrace.customers import CUSTOMERS
 from terrace.functions.literals import is_among_days
 from terrace.operators.cleanse import valid_rows
 from terrace.operators.feed_health import delivery_days
+from terrace.operators.skew import fits_broadcast
 from terrace.sources.versioned import VersionedTable
 from terrace.spec import (
     BATCH_DATE,
@@ -39,7 +39,7 @@ def _possible_repeats(logged: DataFrame, changes: DataFrame) -> DataFrame:
     per_day = dict(changes.groupBy(CHANGE_DATE).count().collect())
     is_same_day = is_among_days(CHANGE_DATE, filter(None, per_day))
     same_days = logged.where(is_same_day | F.isnull(CHANGE_DATE))
-    if sum(per_day.values()) * _HASH_BYTES > settings.BROADCAST_BYTES.of(changes.sparkSession):
+    if not fits_broadcast(changes.sparkSession, sum(per_day.values()) * _HASH_BYTES):
         return same_days
     digest = F.xxhash64(*changes.columns)
     arrived = F.broadcast(changes.select(digest.alias("_digest")))

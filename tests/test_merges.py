@@ -11,9 +11,24 @@ from terrace.operators import merge
 from terrace.operators.batches import unique_batch
 from terrace.plans import merges
 from terrace.plans.silver import fold_increment, load_silver, reload_from_extract
-from terrace.sources.table_merge import changes_between, merge_into, read_with_actions
+from terrace.sources.table_merge import (
+    changes_between,
+    merge_into,
+    read_with_actions,
+    split_by_batch,
+)
 from terrace.sources.versioned import VersionedTable
-from tests.building import RUN_TIME, change, cities, configured, customer, customers, feed, hour
+from tests.building import (
+    RUN_TIME,
+    change,
+    cities,
+    configured,
+    customer,
+    customers,
+    feed,
+    hour,
+    plan_of,
+)
 from tests.comparing import bag
 
 PATCHING = {settings.MIN_PATCHED_ROWS.name: "1"}
@@ -40,6 +55,20 @@ def way(request, spark):
         yield keys, {"keep_changes": request.param == "rewrite keeping changes"}
 
 
+@pytest.fixture(params=["whole table", "affected rows only"])
+def either_scope(request, spark):
+    with configured(spark, {} if request.param == "whole table" else PATCHING):
+        yield
+
+
+def test_a_small_batch_sets_aside_the_rows_it_cannot_affect(spark, at):
+    table, batch = stored(spark, at, customer(1)), customers(spark, customer(1), customer(2))
+    with configured(spark, PATCHING):
+        affected, rest = split_by_batch(table, table.commit_of(), batch)
+    assert (affected.count(), rest.count()) == (1, 200)
+    assert "hashpartitioning" not in plan_of(rest)
+
+
 def test_each_operation_on_present_and_absent_keys(spark, at, way):
     keys, options = way
     present = [customer(key, 10, city="old") for key in (1, 2, 4, 6, 9)]
@@ -97,14 +126,14 @@ def test_merging_a_batch_again_changes_nothing(spark, at, odd_dir):
     assert bag(twice.rows) == bag(once.rows)
 
 
-def test_folding_lets_a_dated_row_replace_an_undated_one_and_keeps_ties(spark, at):
-    base = feed(spark, customer(1, None), customer(2, 5), customer(3, None))
+def test_folding_lets_a_dated_row_replace_an_undated_one_and_keeps_ties(spark, at, either_scope):
+    base = feed(spark, customer(1, None), customer(2, 5), customer(3, None), *BYSTANDERS)
     load_silver(spark, base, at.silver, RUN_TIME)
     batch = feed(spark, *(customer(key, t, city="new") for key, t in ((1, 0), (2, 5), (3, None))))
     outcome = fold_increment(spark, at.silver, batch, hour(500))
-    assert cities(outcome.rows) == {1: "new", 2: "Elm", 3: "Elm"}
+    assert involved(outcome.rows) == {1: "new", 2: "Elm", 3: "Elm"}
     assert {row.processed_at for row in outcome.rows.collect()} == {hour(500)}
-    assert outcome.counts == {"existing_rows": 3, "incoming_rows": 3, "final_rows": 3}
+    assert outcome.counts == {"existing_rows": 203, "incoming_rows": 3, "final_rows": 203}
 
 
 def test_an_unclean_target_keeps_its_null_and_repeated_keys(spark, at):
@@ -162,7 +191,7 @@ def test_patches_are_absorbed_before_their_keys_outgrow_a_broadcast(spark, at):
     assert set(involved(table.read())) == {0, 1, 2, 3}
 
 
-def test_replay_keeps_an_insert_that_is_followed_by_updates(spark, at):
+def test_replay_keeps_an_insert_that_is_followed_by_updates(spark, at, either_scope):
     table = stored(spark, at, customer(2, 50), customer(3, None, city="undated"))
     batch = feed(
         spark,
@@ -184,11 +213,13 @@ def test_replay_keeps_an_insert_that_is_followed_by_updates(spark, at):
     }
 
 
-def test_soft_deletes_hold_against_late_changes_of_later_batches(spark, at):
+def test_soft_deletes_hold_against_late_changes_of_later_batches(spark, at, either_scope):
     table = stored(spark, at, customer(1, 1), customer(2, 1))
     merges.apply_soft_deletes(spark, table, feed(spark, change("D", 1, 5), change("D", 2, 5)))
     later = feed(spark, change("U", 1, 3, city="late"), change("U", 2, 6, city="back"))
-    rows = merges.apply_soft_deletes(spark, table, later).rows.where("customer_id < 1000")
+    flagged = merges.apply_soft_deletes(spark, table, later).rows
+    assert flagged.where("NOT is_deleted").count() == 201
+    rows = flagged.where("customer_id < 1000")
     assert set(bag(rows.select("customer_id", "city", "is_deleted", "deleted_at"))) == {
         (1, "late", True, hour(5)),
         (2, "back", False, None),
