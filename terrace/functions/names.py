@@ -1,7 +1,7 @@
 """Column names as they must stand in SQL text.
 
 Expressions that repeat for every column of every batch are written as SQL. Spark takes such text
-in one call, whereas each step of a ``Column`` expression costs several round trips to the JVM.
+in one call, whereas each step of a ``Column`` expression costs several calls to the JVM.
 """
 
 from collections.abc import Iterable, Mapping

@@ -215,8 +215,8 @@ def read_with_actions(table: VersionedTable, commit: Commit) -> DataFrame:
     """The rows of a merge that kept its changes, with the ``action`` that left each one there."""
     images = _stored_images(table, commit)
     if commit.contents.patches:
-        keys = commit.contents.keys
-        rest = table.read(commit.base_version).join(F.broadcast(images.select(*keys)), keys, "anti")
+        # These images are a patch, so their keys were measured to fit a broadcast.
+        rest, _ = merge.overlay(table.read(commit.base_version), [images], commit.contents.keys)
         images = images.unionByName(rest.withColumn(CHANGE_TYPE, F.lit(merge.UNCHANGED)))
     actions = {
         merge.INSERTED: merge.INSERT,

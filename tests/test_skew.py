@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace import settings
+from terrace.customers import CUSTOMERS
+from terrace.operators.changes import replay
 from terrace.operators.components import connected_components, star_links, with_hubs
 from terrace.operators.sequences import Sequences, highest, nearest, trailing
 from terrace.operators.skew import find_hot_keys, lookup, lookup_small
 from terrace.sources.filesystem import Scratch
-from tests.building import configured, frame, plan_of
+from tests.building import change, cities, configured, customer, customers, feed, frame, plan_of
 from tests.comparing import bag
 
 
@@ -91,6 +93,34 @@ def test_folds_over_spans_equal_a_walk_through_each_sequence(spark, probe_interv
     assert ("_span" in plan_of(result)) == (probe_interval != "25000")
 
 
+@pytest.mark.parametrize("probe_interval", ["1", "12", "25000"])
+def test_replay_equals_applying_one_change_at_a_time(spark, probe_interval):
+    rng = random.Random(9)
+    mixes, times = ["U", "U" * 40 + "I", "U" * 60 + "IID", "IUD"], [None, *range(30)]
+    stored = [customer(key, rng.choice([None, 3, 29]), city="stored") for key in range(12)]
+    changes = [
+        change(rng.choice(mixes[key % 4]), key, rng.choice(times), record_id=at, city=str(at))
+        for at, key in enumerate(rng.choices(range(24), k=1500))
+    ]
+
+    table = {row["customer_id"]: row for row in stored}
+    for row in changes:
+        key, operation, time = row["customer_id"], row["operation"], row["updated_at"]
+        stored_time = table[key]["updated_at"] if key in table else None
+        if operation == "D":
+            table.pop(key, None)
+        elif operation == "I":
+            table.setdefault(key, row)
+        elif time and stored_time and time > stored_time:
+            table[key] = row
+
+    delivered = feed(spark, *rng.sample(changes, 300), *reversed(changes))
+    with configured(spark, {settings.PROBE_INTERVAL.name: probe_interval}):
+        replayed = replay(customers(spark, *stored), delivered, CUSTOMERS)
+    assert cities(replayed) == {key: row["city"] for key, row in table.items()}
+    assert ("_span" in plan_of(replayed)) == (probe_interval != "25000")
+
+
 def components_by_search(links):
     neighbours = {}
     for left, right in links:
