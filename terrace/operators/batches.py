@@ -73,13 +73,18 @@ def _highest_per_key(
     return per_key.selectExpr(*chosen, *_TALLIES)
 
 
-def net_batch(delivered: DataFrame, spec: TableSpec) -> Batch:
-    """The rows that ``clean`` gives, for jobs that also report what came in."""
+def net_batch(delivered: DataFrame, spec: TableSpec, must_be_unique: bool = False) -> Batch:
+    """The rows that ``clean`` gives, for jobs that also report what came in.
+
+    Args:
+        must_be_unique: Have a merge refuse the batch if two of its valid rows share a key.
+    """
     ranking = spec.ranking(delivered.columns)
     deciding = {*spec.keys, *ranking}
     contenders = standardise(delivered.withColumn("_valid", is_valid(spec)), spec, only=deciding)
     winners = _highest_per_key(contenders, spec.keys, list(spec.columns), ranking)
-    return Batch(delivered, standardise(winners, spec, only=spec.columns.keys() - deciding))
+    per_key = standardise(winners, spec, only=spec.columns.keys() - deciding)
+    return Batch(delivered, per_key, must_be_unique)
 
 
 def unique_batch(rows: DataFrame, keys: Sequence[str]) -> Batch:

@@ -25,12 +25,13 @@ def merge_delivery(
     spec: TableSpec,
     *,
     guard_deletes: bool = False,
+    refuse_repeats: bool = False,
     keep_changes: bool = False,
     details: Facts | None = None,
     marks: Facts | None = None,
 ) -> Commit:
     """Validate raw rows, keep each key's newest, and merge them: the step all merge jobs share."""
-    batch = net_batch(delivered, spec)
+    batch = net_batch(delivered, spec, must_be_unique=refuse_repeats)
     rules = merge.MergeRules.newer_wins(spec, guard_deletes)
     return merge_into(table, batch, rules, keep_changes=keep_changes, details=details, marks=marks)
 
@@ -45,12 +46,20 @@ def merge_upserts(
     spark: SparkSession,
     target: Location,
     batch: Source,
+    refuse_repeats: bool = False,
     keep_changes: bool = False,
     spec: TableSpec = CUSTOMERS,
 ) -> Outcome:
-    """Insert a batch's new keys, and update those whose incoming row is strictly later."""
+    """Insert a batch's new keys, and update those whose incoming row is strictly later.
+
+    Args:
+        refuse_repeats: Commit nothing if the batch holds a key twice, instead of taking its newest.
+        keep_changes: Store the changed rows apart, for incremental jobs downstream.
+    """
     table, delivered = open_table(spark, target), read_rows(spark, batch, spec.columns)
-    commit = merge_delivery(table, delivered, spec, keep_changes=keep_changes)
+    commit = merge_delivery(
+        table, delivered, spec, refuse_repeats=refuse_repeats, keep_changes=keep_changes
+    )
     return _committed("merge_upserts", table, commit)
 
 

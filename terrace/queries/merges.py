@@ -37,7 +37,8 @@ def merge_unclean_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned base load, null and repeated keys and all, after merging the increment."""
     inherited = VersionedTable(spark, new_warehouse(spark).path("inherited"))
     inherited.write(load(spark, data_dir, EXTRACT).select(*CUSTOMERS.columns))
-    merges.merge_upserts(spark, inherited, locate(data_dir, INCREMENT), keep_changes=True)
+    batch = cleaned(spark, data_dir, INCREMENT)
+    merges.merge_upserts(spark, inherited, batch, refuse_repeats=True, keep_changes=True)
     return read_with_actions(inherited, inherited.commit_of())
 
 

@@ -154,6 +154,8 @@ def test_unfit_batches_are_refused_and_commit_nothing(spark, at):
     twice = unique_batch(customers(spark, customer(2, 1), customer(2, 2)), CUSTOMERS.keys)
     with pytest.raises(DuplicateKeys):
         merge_into(table, twice, merge.MergeRules.newer_wins(CUSTOMERS))
+    with pytest.raises(DuplicateKeys):
+        merges.merge_upserts(spark, table, twice.delivered, refuse_repeats=True)
     with pytest.raises(SchemaMismatch, match="state is missing"):
         merges.merge_upserts(spark, table, feed(spark, customer(2)).drop("state"))
     assert table.commit_of().version == 0
