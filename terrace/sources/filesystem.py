@@ -43,29 +43,38 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create_file(self, name: str, contents: bytes) -> bool:
         """Make a file appear with all its contents at once. False if the name is already taken."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
-        created = not self.has(name) and self._fs.rename(draft, self._child(name))
+        created = self.rename(draft, name)
         if not created:
-            self._fs.delete(draft, False)
+            self._fs.delete(self._child(draft), False)
         return created
 
+    def create_text(self, name: str, text: str) -> bool:
+        return self.create_file(name, text.encode())
+
+    def rename(self, name: str, new_name: str) -> bool:
+        """Give a file or folder another name. False if that name is already taken."""
+        return not self.has(new_name) and self._fs.rename(self._child(name), self._child(new_name))
+
 
 def shared_location(spark: SparkSession) -> str:
-    """The folder that the cluster names for intermediate data which must outlive an executor."""
+    """The folder that the cluster names for intermediate data which must outlive an executor.
+
+    A session that runs on one machine and names none uses that machine's temporary folder.
+    """
     location = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if location:
         return location.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise TerraceError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="terrace-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 class Scratch(Folder):
