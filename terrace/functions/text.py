@@ -7,6 +7,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terrace.functions.arrays import let, prefix_hashes
+
 _LETTER_WITH_STROKE = re.compile(r"LATIN SMALL LETTER ([A-Z]) WITH STROKE")
 _FIRST_IDEOGRAPH = 0x3400
 
@@ -55,14 +57,30 @@ def fold(text: Column) -> Column:
     return tidy(F.when(is_ascii, lowered).otherwise(F.translate(lowered, *_accented_letters())))
 
 
-def edit_signatures(word: Column, kept: Column) -> Column:
-    """Hashes of a word with the place after its first ``kept`` characters masked.
+def edit_signatures(word: Column) -> Column:
+    """Hashes of a word with each of its places masked in turn, in n log n steps for n characters.
 
-    Over all ``kept`` from 0 to their length, two different words share a signature exactly if they
-    are a single typo apart: a character changed, added or dropped, or two neighbours swapped. So
-    similar words are found by grouping, not by pairing.
+    Two different words share a signature exactly if they are a single typo apart: a character
+    changed, added or dropped, or two neighbours swapped. So similar words are found by grouping,
+    not by pairing.
     """
-    head, pair = F.left(word, kept), F.substring(word, kept + 1, 2)
-    masks = F.lit(""), F.lit(""), F.least(pair, F.reverse(pair))
-    tails = (F.substr(word, kept + (1 + masked_length)) for masked_length in range(len(masks)))
-    return F.array(*(F.xxhash64(head, *rest) for rest in zip(masks, tails, strict=True)))
+
+    def signatures(parts: Column) -> Column:
+        def masked_after(head: Column, kept: Column) -> Column:
+            pair = F.array_join(F.sort_array(F.slice(parts["letters"], kept + 1, 2)), "")
+            left = F.size(parts["letters"]) - kept
+            tails = (parts["tails"][F.greatest(left - masked, F.lit(0))] for masked in range(3))
+            masks = zip((F.lit(""), F.lit(""), pair), tails, strict=True)
+            return F.array(*(F.xxhash64(head, mask, tail) for mask, tail in masks))
+
+        return F.flatten(F.transform(prefix_hashes(parts["letters"]), masked_after))
+
+    letters = F.split(word, "")
+    tails = prefix_hashes(F.reverse(letters))
+    return let(F.struct(letters.alias("letters"), tails.alias("tails")), signatures)
+
+
+def halves(word: Column) -> Column:
+    """Four hashes of a word's ends, of which it shares at least one with any word one typo away."""
+    sizes = [((F.length(word) - slack) / 2).cast("int") for slack in (2, 3)]
+    return F.array(*(F.xxhash64(end(word, size)) for size in sizes for end in (F.left, F.right)))

@@ -26,10 +26,11 @@ def mailbox_words(address: Column) -> Column:
 
 
 def comparable_accounts(customers: DataFrame) -> DataFrame:
-    """Each account's names, city, real email and its ``domain``, folded for comparison."""
-    folded = {name: fold(F.col(name)) for name in ("first_name", "last_name", "city", "email")}
+    """Each account's signup date, and its names, place, real email and ``domain``, folded."""
+    texts = "first_name", "last_name", "city", "state", "email"
+    folded = {name: fold(F.col(name)) for name in texts}
     return (
-        customers.select("customer_id", *folded)
+        customers.select("customer_id", "signup_date", *folded)
         .withColumns(folded)
         .withColumn("email", real_address(F.col("email")))
         .withColumn("domain", email_domain(F.col("email")))

@@ -30,7 +30,7 @@ def _vocabulary(places: DataFrame, level: str, context: list[str]) -> DataFrame:
     return named.groupBy(*context, word).agg(F.sum("count").alias("count"))
 
 
-def _state_facts(places: DataFrame) -> DataFrame:
+def _state_facts(places: DataFrame, scratch: Scratch) -> DataFrame:
     """Per state key: what it was meant to be, whether it is shortened, and its usual country."""
     states = _vocabulary(places, "state", [])
     beginnings = F.array(*(F.left("word", F.lit(size)) for size in _ABBREVIATION_LENGTHS))
@@ -54,7 +54,7 @@ def _state_facts(places: DataFrame) -> DataFrame:
     )
     is_shortened = F.coalesce(F.col("longer_count") >= DOMINANCE * F.col("count"), F.lit(False))
     return (
-        states.join(corrections(states, []), "word", "left")
+        states.join(corrections(states, [], scratch), "word", "left")
         .join(longer, "word", "left")
         .join(countries, "word", "left")
         .select(
@@ -70,7 +70,7 @@ def _state_facts(places: DataFrame) -> DataFrame:
 def _repair_states(places: DataFrame, scratch: Scratch) -> DataFrame:
     """Settle each place's state and country keys, with its city as a witness."""
     state, country, count = F.col("state_key"), F.col("country_key"), F.col("count")
-    facts, size = scratch.store_sized(_state_facts(places))
+    facts, size = scratch.store_sized(_state_facts(places, scratch))
     known = lookup_small(places, facts, ["state_key"], size=size).withColumns(
         {
             "state_key": F.coalesce("meant", state),
@@ -107,10 +107,10 @@ def _repair_states(places: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _repair_cities(places: DataFrame) -> DataFrame:
+def _repair_cities(places: DataFrame, scratch: Scratch) -> DataFrame:
     """Correct city keys among those of the same state, where look-alikes are seldom real."""
     in_region = places.withColumn("region", F.struct("country_key", "state_key"))
-    fixes = corrections(_vocabulary(in_region, "city", ["region"]), ["region"])
+    fixes = corrections(_vocabulary(in_region, "city", ["region"]), ["region"], scratch)
     return (
         in_region.join(fixes.withColumnRenamed("word", "city_key"), ["region", "city_key"], "left")
         .withColumns({"city_key": F.coalesce("meant", "city_key"), "city_fault": F.col("fault")})
@@ -170,7 +170,7 @@ def repair_places(rows: DataFrame, scratch: Scratch) -> DataFrame:
     counted = placed.groupBy("place").count().withColumns(keys)
     places = scratch.store(counted.withColumn("written", F.struct(*keys)))
     spellings, size = scratch.store_sized(_proper_spellings(places))
-    repaired = _repair_cities(scratch.store(_repair_states(places, scratch)))
+    repaired = _repair_cities(scratch.store(_repair_states(places, scratch)), scratch)
     for level in LEVELS:
         if not fits_broadcast(scratch.spark, size):
             repaired = scratch.store(repaired)

@@ -6,20 +6,22 @@ Clues are taken in their usual spelling, and a name may also be read from the ad
 often keeps one that is missing or has changed. Two guards keep strangers apart:
 
 * The frequencies of the clues decide which keys count. A common name in a large city is shared
-  by chance and links nobody; a rare one does.
+  by chance, so such a key is refined by the state, the mailbox or the day of signup until it is
+  rare. Accounts that share a common key and are not linked in the end are marked as undecided.
 * Reviewed pairs decide which rules hold. They expose the look-alikes that chance does not
   explain, such as housemates with one address.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.examples import review_is_held_out, with_both_sides
 from terrace.operators.identity import mailbox_words
-from terrace.operators.skew import fits_broadcast, lookup_small
+from terrace.operators.skew import fits_broadcast, lookup, lookup_small
 from terrace.operators.spelling import usual_spellings
 from terrace.sources.filesystem import Scratch
 
@@ -44,14 +46,22 @@ CANDIDATE_RULES = {
     "name_alone": ("first_name", "last_name"),
 }
 
+# The refined keys of a rule are judged as a rule of their own.
+_REFINED = "_refined"
+_RULE_NAMES = [*CANDIDATE_RULES, *(rule + _REFINED for rule in CANDIDATE_RULES)]
+
 # A rule must be right about this share of the reviewed pairs that no better rule links.
 _MIN_PRECISION = 0.6
 
 # A key counts if chance would give it to at most this many strangers.
 _MAX_STRANGERS = 0.02
 
-# An address that comes with more last names than this belongs to no single household.
-_MAX_FAMILIES_PER_ADDRESS = 10
+# Clues that refine a common key, each with the clues of which it says much the same.
+_FURTHER_CLUES = {
+    "state": ("city",),
+    "mailbox_name": ("first_name", "last_name", "email"),
+    "signup_date": (),
+}
 
 
 @dataclass(frozen=True)
@@ -68,30 +78,63 @@ class MatchRule:
         return (self.confirmed + 1) / (self.confirmed + self.refuted + 2)
 
 
-def _with_private_addresses(accounts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Accounts without the emails that many families use, such as a shop's or a placeholder."""
-    shared, size = scratch.store_sized(
-        accounts.where("email IS NOT NULL")
-        .groupBy("email")
-        .agg(F.count_distinct("last_name").alias("families"))
-        .where(f"families > {_MAX_FAMILIES_PER_ADDRESS}")
-    )
-    marked = lookup_small(accounts, shared, ["email"], size=size)
-    return marked.withColumn("email", F.expr("if(families IS NULL, email, NULL)")).drop("families")
+def _with_shares(accounts: DataFrame, population: int, scratch: Scratch) -> DataFrame:
+    """Add, for the email and each further clue, the share of strangers that have it too.
+
+    Strangers are the holders beyond the two being compared. An email is held by last names, not
+    by accounts, so a shop's address weighs little and a private one is conclusive.
+    """
+    holders = dict.fromkeys(_FURTHER_CLUES, F.count("*")) | {"email": F.count_distinct("last_name")}
+    for clue, count in holders.items():
+        counted = accounts.where(F.isnotnull(clue)).groupBy(clue).agg(count.alias("_count"))
+        common, size = scratch.store_sized(counted.where("_count > 2"))
+        accounts = lookup_small(accounts, common, [clue], size=size).selectExpr(
+            "* EXCEPT (_count)", f"coalesce(_count - 2, 0) / {population} AS {clue}_share"
+        )
+        if not fits_broadcast(scratch.spark, size):
+            accounts = scratch.store(accounts)
+    return accounts
+
+
+def _key(rule: str, further: Sequence[str] = ()) -> str:
+    text = r" || '\n' || ".join(f"string({name})" for name in (*CANDIDATE_RULES[rule], *further))
+    return f"md5('{' '.join((rule, *further))} ' || {text})"
+
+
+def _is_rare(rule: str, further: Sequence[str], population: int) -> str:
+    """Clues count as independent, but of those that say much the same only the rarest counts."""
+    shares = {name: f"{name}_share" for name in CANDIDATE_RULES[rule]}
+    for clue in further:
+        alike = [shares.pop(name) for name in _FURTHER_CLUES[clue] if name in shares]
+        shares[clue] = f"least({clue}_share, {' * '.join(alike) or 1})"
+    return f"{population} * {' * '.join(shares.values())} <= {_MAX_STRANGERS}"
+
+
+def _refined_keys(rule: str, population: int) -> str:
+    """A rule's common key with each smallest set of further clues that makes it rare."""
+    keys = []
+    for size in range(1, len(_FURTHER_CLUES) + 1):
+        for further in combinations(_FURTHER_CLUES, size):
+            fewer = combinations(further, size - 1)
+            needs = [f"NOT {_is_rare(rule, clues, population)}" for clues in fewer]
+            is_due = " AND ".join([_is_rare(rule, further, population), *needs])
+            keys.append(f"if({is_due}, {_key(rule, further)}, NULL)")
+    return f"array_compact(array({', '.join(keys)}))"
 
 
 def match_keys(accounts: DataFrame, population: int, scratch: Scratch) -> DataFrame:
-    """The keys of stored ``comparable_accounts``: a column per rule, null where none counts.
+    """The keys of stored ``comparable_accounts``: per rule, an array of those that count.
 
-    An account has one row for each way to read its names, which is one for most and six at most.
+    ``<rule>_common`` is the rule's own key where it had to be refined. An account has one row for
+    each way to read its names, which is one for most and six at most.
     """
     words = accounts.unpivot([], list(_SPELLED_CLUES), "clue", "word").where("word IS NOT NULL")
     vocabulary = words.groupBy("clue", "word").count()
-    spellings, size = scratch.store_sized(usual_spellings(vocabulary, ["clue"]))
+    spellings, size = scratch.store_sized(usual_spellings(vocabulary, ["clue"], scratch))
 
-    # Nobody has another person's private address by chance.
-    clues = _with_private_addresses(accounts, scratch).withColumn("email_share", F.lit(0))
-    clues = clues.withColumn("mailbox", mailbox_words(F.col("email")))
+    clues = accounts.withColumn("mailbox", mailbox_words(F.col("email")))
+    clues = clues.withColumn("mailbox_name", F.substring_index("email", "@", 1))
+    clues = _with_shares(clues, population, scratch)
     for clue in _SPELLED_CLUES:
         if not fits_broadcast(scratch.spark, size):
             clues = scratch.store(clues)
@@ -103,28 +146,30 @@ def match_keys(accounts: DataFrame, population: int, scratch: Scratch) -> DataFr
         found = lookup_small(read, known, ["word"], size=size)
         clues = found.where(f"reading = 0 OR {clue} IS NOT NULL").drop("reading", "word")
 
-    def key(rule: str) -> str:
-        names = CANDIDATE_RULES[rule]
-        strangers = " * ".join([str(population), *(f"{name}_share" for name in names)])
-        text = r" || '\n' || ".join(names)
-        return f"if({strangers} <= {_MAX_STRANGERS}, md5('{rule}' || {text}), NULL) AS {rule}"
+    def columns(rule: str) -> list[str]:
+        is_rare = _is_rare(rule, (), population)
+        return [
+            f"array_compact(array(if({is_rare}, {_key(rule)}, NULL))) AS {rule}",
+            f"if({is_rare}, NULL, {_key(rule)}) AS {rule}_common",
+            f"{_refined_keys(rule, population)} AS {rule}{_REFINED}",
+        ]
 
-    return clues.selectExpr("customer_id", *map(key, CANDIDATE_RULES))
+    return clues.selectExpr("customer_id", *(c for rule in CANDIDATE_RULES for c in columns(rule)))
 
 
 def learn_rules(keys: DataFrame, reviews: DataFrame) -> list[MatchRule]:
     """The candidate rules that the verdicts outside the holdout support, best first.
 
     Rules are taken greedily, each judged only on the pairs that the earlier ones leave. Spark
-    counts the pairs per set of rules that link them, of which seven rules allow just 128.
+    counts the pairs per set of rules that link them, of which fourteen rules allow 16,384.
     """
     decided = reviews.where(F.isnotnull("same_person") & ~review_is_held_out())
-    links = (F.expr(f"bool_or((left.{r} = right.{r}) IS TRUE) AS {r}") for r in CANDIDATE_RULES)
+    links = (F.expr(f"any(arrays_overlap(left.{r}, right.{r})) AS {r}") for r in _RULE_NAMES)
     patterns = (
         with_both_sides(decided, keys)
         .groupBy("review_id", "same_person")
         .agg(*links)
-        .groupBy(*CANDIDATE_RULES)
+        .groupBy(*_RULE_NAMES)
         .agg(F.expr("count_if(same_person) AS yes"), F.expr("count_if(NOT same_person) AS no"))
         .collect()
     )
@@ -135,7 +180,7 @@ def learn_rules(keys: DataFrame, reviews: DataFrame) -> list[MatchRule]:
 
     rules = []
     while True:
-        best = max(map(judged, CANDIDATE_RULES), key=lambda rule: rule.precision)
+        best = max(map(judged, _RULE_NAMES), key=lambda rule: rule.precision)
         if best.precision < _MIN_PRECISION:
             return rules
         rules.append(best)
@@ -144,9 +189,22 @@ def learn_rules(keys: DataFrame, reviews: DataFrame) -> list[MatchRule]:
 
 def trusted_keys(keys: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
     """One row per account and ``key`` under any of ``rules``, with that rule's ``rule_no``."""
-    per_rule = F.array(*(rule.name for rule in rules)).cast("array<string>")
-    numbered = keys.select("customer_id", F.posexplode(per_rule).alias("rule_no", "key"))
-    return numbered.where("key IS NOT NULL")
+    per_rule = F.array(*(rule.name for rule in rules)).cast("array<array<string>>")
+    numbered = keys.select("customer_id", F.posexplode(per_rule).alias("rule_no", "keys"))
+    return numbered.select("customer_id", "rule_no", F.explode("keys").alias("key"))
+
+
+def undecided_accounts(
+    keys: DataFrame, rules: Sequence[MatchRule], clusters: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The accounts that share a common key of one of ``rules`` with another cluster."""
+    names = sorted({f"{rule.name.removesuffix(_REFINED)}_common" for rule in rules})
+    common = F.array(*names).cast("array<string>")
+    holders = keys.select("customer_id", F.explode(F.array_compact(common)).alias("key"))
+    placed = scratch.store(holders.join(clusters, "customer_id"))
+    spread = placed.groupBy("key").agg(F.expr("min(cluster_id) != max(cluster_id) AS is_undecided"))
+    marked = lookup(placed, spread.where("is_undecided"), ["key"], "inner")
+    return marked.select("customer_id", "is_undecided").distinct()
 
 
 def holdout_agreement(clusters: DataFrame, reviews: DataFrame) -> dict[str, float | None]:

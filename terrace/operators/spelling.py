@@ -1,7 +1,8 @@
 """Relating the spellings in a vocabulary of names to each other.
 
 A vocabulary has one row per ``word`` (and context, if any) with its ``count``. The work grows
-with the number of different names, not with the rows that bear them.
+with the total length of the different names, not with the rows that bear them. Where a word has
+many rows it goes by its ``word_id``, so words of any length take part.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.text import edit_signatures
-
-# Longer text is something pasted into a name field. It is compared whole but has no typos.
-LONGEST_NAME = 80
+from terrace.functions.arrays import prefix_hashes
+from terrace.functions.text import edit_signatures, halves
+from terrace.operators.skew import lookup
+from terrace.sources.filesystem import Scratch
 
 # How many times more common a spelling must be for another to count as a corruption of it.
 DOMINANCE = 4
@@ -22,35 +23,47 @@ _RARE_COUNT = 2
 
 # A name followed by at least this many more words is that name with text pasted after it.
 _PASTED_WORDS = 4
-_WORDS_IN_A_NAME = 6
+
+# Longer words get signatures only if another word has one of their halves, as any word one typo
+# away does. This saves work and changes no result.
+_SHORT_WORD = 40
+
+
+def _identified(vocabulary: DataFrame) -> DataFrame:
+    return vocabulary.withColumn("word_id", F.unhex(F.md5("word")))
 
 
 def with_signatures(vocabulary: DataFrame) -> DataFrame:
     """One row per word and signature. A signature holds at most one word per character."""
-    return (
-        vocabulary.where(F.length("word") <= LONGEST_NAME)
-        .selectExpr("*", "explode(sequence(0, length(word))) AS _kept")
-        .withColumn("signature", F.explode(edit_signatures(F.col("word"), F.col("_kept"))))
-        .drop("_kept")
-    )
+    return vocabulary.withColumn("signature", F.explode_outer(edit_signatures(F.col("word"))))
+
+
+def _with_possible_neighbours(vocabulary: DataFrame) -> DataFrame:
+    is_short, is_long_enough = F.length("word") <= _SHORT_WORD, F.length("word") >= _SHORT_WORD
+    parts = vocabulary.where(is_long_enough).select("word_id", F.explode(halves(F.col("word"))))
+    shared = parts.groupBy("col").agg(F.expr("min(word_id) != max(word_id) AS is_shared"))
+    suspects = lookup(parts, shared.where("is_shared"), ["col"], "left_semi")
+    long_words = vocabulary.where(~is_short).join(suspects, "word_id", "left_semi")
+    return vocabulary.where(is_short).unionByName(long_words)
 
 
 def _with_best_neighbour(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
-    """Add ``best``: the ``word`` and ``count`` of the most common word at most one typo away."""
-    own = F.struct("count", "word")
+    """Add ``best``: the ``count`` and ``word_id`` of the commonest word at most one typo away."""
+    own = F.struct("count", "word_id")
     peers = Window.partitionBy("signature", *context)
-    return (
-        with_signatures(vocabulary)
-        .withColumn("best", F.max(own).over(peers))
-        .where("best.word != word")
-        .unionByName(vocabulary.withColumn("best", own), allowMissingColumns=True)
-        .groupBy(*context, "word", "count")
+    neighbours = (
+        with_signatures(_with_possible_neighbours(vocabulary))
+        .select(*context, "word_id", F.max(own).over(peers).alias("best"))
+        .where("best.word_id != word_id")
+        .groupBy(*context, "word_id")
         .agg(F.max("best").alias("best"))
     )
+    joined = vocabulary.join(neighbours, [*context, "word_id"], "left")
+    return joined.withColumn("best", F.coalesce("best", own))
 
 
-def usual_spellings(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
-    """Each word's ``usual`` spelling, with the ``usual_count`` of all words that share it.
+def usual_spellings(vocabulary: DataFrame, context: Sequence[str], scratch: Scratch) -> DataFrame:
+    """For each word, the id of its ``usual`` spelling and the ``usual_count`` of all that share it.
 
     A word gives way to its best neighbour if that is far more common, or if it is too rare to
     vouch for itself. Two rare variants of a name thus agree, though neither is known to be right.
@@ -59,41 +72,41 @@ def usual_spellings(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
     # A window holds only words that are one typo away from its own.
     total = F.sum("count").over(Window.partitionBy(*context, "usual"))
     return (
-        _with_best_neighbour(vocabulary, context)
-        .withColumn("usual", F.expr(f"if({gives_way}, best.word, word)"))
+        _with_best_neighbour(scratch.store(_identified(vocabulary)), context)
+        .withColumn("usual", F.expr(f"hex(if({gives_way}, best.word_id, word_id))"))
         .select(*context, "word", "usual", total.alias("usual_count"))
     )
 
 
-def corrections(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
+def _with_known_opening(vocabulary: DataFrame, context: Sequence[str]) -> DataFrame:
+    """A row for each word and each ``best``: a word, as common, that it opens with and runs on."""
+    hashed = vocabulary.withColumn("openings", prefix_hashes(F.split("word", " ")))
+    known = hashed.selectExpr(
+        *context, "element_at(openings, -1) AS opening", "struct(count, word_id) AS best"
+    )
+    openings = f"slice(openings, 2, greatest(size(openings) - 1 - {_PASTED_WORDS}, 0))"
+    asked = hashed.selectExpr(*context, "word_id", "count", f"explode({openings}) AS opening")
+    return lookup(asked, known, [*context, "opening"], "inner").where("best.count >= count")
+
+
+def corrections(vocabulary: DataFrame, context: Sequence[str], scratch: Scratch) -> DataFrame:
     """The words that are corruptions of another in their context: ``meant`` and ``fault``.
 
     The fault is 'typo' if a far more common word is one typo away; for a word seen only once, any
     word seen more often will do. It is 'pasted_text' if the word is a known name with a run of
     other words after it.
     """
-    word, count = F.col("word"), F.col("count")
-    typos = (
-        _with_best_neighbour(vocabulary, context)
-        .where(f"best.count >= {DOMINANCE} * count OR count = 1 AND best.count > 1")
-        .select(*context, word, "best", F.lit("typo").alias("fault"))
+    words, own = scratch.store(_identified(vocabulary)), [*context, "word_id"]
+    typos = _with_best_neighbour(words, context).where(
+        f"best.count >= {DOMINANCE} * count OR count = 1 AND best.count > 1"
     )
-
-    words = F.split(word, " ")
-    sizes = F.sequence(F.lit(1), F.least(F.size(words) - _PASTED_WORDS, F.lit(_WORDS_IN_A_NAME)))
-    openings = F.transform(sizes, lambda size: F.array_join(F.slice(words, 1, size), " "))
-    known = vocabulary.select(*context, word.alias("opening"), count.alias("opening_count"))
-    best = F.struct(F.col("opening_count").alias("count"), F.col("opening").alias("word"))
-    pasted = (
-        vocabulary.where(F.size(words) > _PASTED_WORDS)
-        .withColumn("opening", F.explode(openings))
-        .join(known, [*context, "opening"])
-        .where(F.col("opening_count") >= count)
-        .select(*context, word, best.alias("best"), F.lit("pasted_text").alias("fault"))
-    )
-    return (
-        typos.unionByName(pasted)
-        .groupBy(*context, "word")
+    chosen = scratch.store(
+        typos.selectExpr(*own, "best", "'typo' AS fault")
+        .union(_with_known_opening(words, context).selectExpr(*own, "best", "'pasted_text'"))
+        .groupBy(*own)
         .agg(F.max(F.struct("best", "fault")).alias("choice"))
-        .select(*context, word, F.col("choice.best.word").alias("meant"), "choice.fault")
+        .join(words, own)
+        .select(*context, "word", "choice.best.word_id", "choice.fault")
     )
+    spelled = lookup(chosen, words.selectExpr(*own, "word AS meant"), own, "inner")
+    return spelled.select(*context, "word", "meant", "fault")

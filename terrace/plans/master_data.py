@@ -62,8 +62,9 @@ def resolve_duplicates(
 ) -> Outcome:
     """Group Silver's accounts into persons by the match rules that reviewed pairs support.
 
-    Each account gets its ``cluster_id`` and ``cluster_size``, and the best rule it was
-    ``matched_by``. The commit records the rules; the outcome has the figures on the holdout.
+    Each account gets its ``cluster_id`` and ``cluster_size``, the best rule it was
+    ``matched_by``, and whether it ``is_undecided``: like another person's, in clues too common to
+    tell. The commit records the rules; the outcome has the figures on the holdout.
     """
     verdicts, table = read_rows(spark, reviews, REVIEW_COLUMNS), open_table(spark, clusters)
     with Scratch(spark) as scratch:
@@ -79,14 +80,18 @@ def resolve_duplicates(
         )
         components = connected_components(star_links(matched, "customer_id"), scratch)
         persons = identity.with_clusters(accounts.select("customer_id"), components)
+        undecided = resolution.undecided_accounts(keys, rules, persons, scratch)
         commit = table.write(
-            persons.join(reasons, "customer_id", "left"),
+            persons.join(reasons, "customer_id", "left")
+            .join(undecided, "customer_id", "left")
+            .fillna({"is_undecided": False}),
             keys=CUSTOMERS.keys,
             details={"rules": {rule.name: [rule.confirmed, rule.refuted] for rule in rules}},
         )
     rows = table.read(commit.version)
     agreement = resolution.holdout_agreement(rows, verdicts)
-    return finish("resolve_duplicates", rows, accounts=population, rules=len(rules), **agreement)
+    sizes = {"accounts": population, "undecided": rows.where("is_undecided").count()}
+    return finish("resolve_duplicates", rows, **sizes, rules=len(rules), **agreement)
 
 
 def publish_repaired_places(

@@ -1,6 +1,7 @@
 """Learned results, judged on held-out labels and on faults planted in made-up customers."""
 
 import random
+from datetime import date, timedelta
 from itertools import combinations, product
 
 import pytest
@@ -10,7 +11,7 @@ from terrace.functions.text import fold
 from terrace.operators import learning
 from terrace.operators.examples import match_examples
 from terrace.operators.places import repair_places
-from terrace.operators.spelling import with_signatures
+from terrace.operators.spelling import corrections, with_signatures
 from terrace.plans import models
 from terrace.plans.master_data import REVIEW_COLUMNS, resolve_duplicates
 from terrace.queries import master_data
@@ -101,6 +102,52 @@ def test_signatures_are_shared_exactly_by_words_one_typo_apart(spark):
         assert bool({*signatures[one]} & {*signatures[other]}) == (other in typos(one))
 
 
+def test_typos_and_pasted_text_are_found_in_words_of_any_length(spark):
+    rng, expected = random.Random(4), {}
+    for size in (39, 40, 41, 42, 81, 5000):
+        word = "".join(rng.sample([chr(0x4E00 + at) for at in range(size)], size))
+        for at in (0, size // 2 - 1, size // 2, size - 2):
+            head, (one, other), tail = word[:at], word[at : at + 2], word[at + 2 :]
+            for slip in (other, f"x{other}", other + one, f"{one}x{other}"):
+                expected[head + slip + tail] = (word, "typo")
+    name = "the royal and ancient borough of upper elm by the sea"
+    expected[f"{name} {'and so on ' * 900}"] = (name, "pasted_text")
+    counts = {word: 1 for word in expected} | {meant: 9 for meant, _ in expected.values()}
+    vocabulary = frame(spark, counts.items(), word="string", count="bigint")
+    with Scratch(spark) as scratch:
+        found = corrections(vocabulary, [], scratch).collect()
+    assert {row.word: (row.meant, row.fault) for row in found} == expected
+
+
+def test_duplicates_with_common_names_are_found_among_many_strangers(spark, at):
+    rng = random.Random(6)
+
+    def word():
+        return "".join(rng.choices("bcdfghklmnprstvz", k=9))
+
+    pools = {clue: [word() for _ in range(8)] for clue in ("first_name", "last_name", "city")}
+
+    def person(key):
+        signup = date(2020, 1, 1) + timedelta(rng.randrange(2000))
+        clues = {clue: rng.choice(pool) for clue, pool in pools.items()}
+        return customer(key, **clues, email=f"{word()}@{word()}", signup_date=signup)
+
+    rows, reviews = [person(key) for key in range(10_000, 16_000)], []
+    for key in range(0, 180, 3):
+        original = person(key)
+        name = {clue: original[clue] for clue in pools}
+        elsewhere = {"email": original["email"] + ".example"}
+        rows += [original, person(key + 1) | name | elsewhere, person(key + 2) | name]
+        reviews += [(key, key, key + 1, True), (key + 1, key, key + 2, False)] * (key < 60)
+    verdicts = frame(spark, reviews, **REVIEW_COLUMNS)
+    outcome = resolve_duplicates(spark, customers(spark, *rows), verdicts, at.path("persons"))
+    found = {row.customer_id: row for row in outcome.rows.collect()}
+    for key in range(0, 180, 3):
+        assert found[key + 1].cluster_id == found[key].cluster_id != found[key + 2].cluster_id
+        assert found[key + 2].is_undecided
+    assert sum(found[key].cluster_size > 1 for key in range(10_000, 16_000)) <= 0.02 * 6000
+
+
 def test_resolution_agrees_with_held_out_verdicts(spark, at, data_root):
     data_dir = str(data_root / "sf0.1")
     reviews = load(spark, data_dir, MATCH_REVIEWS)
