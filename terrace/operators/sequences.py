@@ -1,10 +1,10 @@
 """Ordered windows over each key's rows that stay parallel when one key is huge.
 
-A plain window gives all rows of a key to one task. Here a hot key is cut into spans of its
-order, and each span is a window partition of its own. What a row needs to know about other
-spans comes from one summary row per span. There are at most as many spans as probes plus hot
-keys (see ``find_hot_keys``), which bounds the summaries that are broadcast. Without hot keys the
-plan is just the plain window.
+A plain window gives all rows of a key to one task. Here the rows of hot keys are set apart once,
+and all others go through one plain window. A hot key is cut into spans of its order, and each span
+is a window partition of its own. What a row needs to know about other spans comes from one summary
+row per span. There are at most as many spans as probes plus hot keys (see ``find_hot_keys``), which
+bounds the summaries that are broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,6 +18,7 @@ from terrace.functions.comparison import all_of
 from terrace.functions.names import quoted
 from terrace.operators.dedupe import latest_per_key
 from terrace.operators.skew import find_hot_keys
+from terrace.sources.filesystem import Scratch
 
 _SPAN = "_span"
 
@@ -76,10 +77,10 @@ def trailing(value: Column, size: int) -> Fold:
 class Sequences:
     """Rows arranged as one ordered sequence per key. Start with ``Sequences.of``."""
 
-    _rows: DataFrame
+    _plain: DataFrame
+    _hot: DataFrame | None
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_hot: Column | None
 
     @classmethod
     def of(
@@ -98,47 +99,60 @@ class Sequences:
                 stays. Without it, there must be no such rows.
             probe: Where to look for hot keys, if something is cheaper to scan than ``rows``.
         """
-        hot = find_hot_keys(rows if probe is None else probe, keys, order)
-        partition = [*keys, _SPAN] if hot else [*keys]
-        if hot:
-            rows = rows.withColumn(_SPAN, hot.span)
-        if settle_ties_by:
+
+        def settled(rows: DataFrame, partition: list[str], is_crowded: bool = False) -> DataFrame:
             # Ties are settled after the one shuffle that the windows need anyway, unless a tie
             # is so crowded that it must be thinned on the map side first.
-            if not (hot and hot.has_crowded_ties):
-                rows = rows.repartition(*partition)
-            rows = latest_per_key(rows, [*partition, *order], settle_ties_by)
-        return cls(rows, keys, order, hot.is_hot if hot else None)
+            if not settle_ties_by:
+                return rows
+            dealt = rows if is_crowded else rows.repartition(*partition)
+            return latest_per_key(dealt, [*partition, *order], settle_ties_by)
+
+        hot = find_hot_keys(rows if probe is None else probe, keys, order)
+        if hot is None:
+            return cls(settled(rows, [*keys]), None, keys, order)
+        spans = rows.where(hot.is_hot).withColumn(_SPAN, hot.span)
+        spans = settled(spans, [*keys, _SPAN], hot.has_crowded_ties)
+        return cls(settled(rows.where(~hot.is_hot), [*keys]), spans, keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SPAN)
+        return self._plain if self._hot is None else self._plain.unionByName(self._hot.drop(_SPAN))
 
     def where(self, condition: Column) -> Self:
         """Drop rows from the sequences; later steps reuse the same shuffle and sort."""
-        return replace(self, _rows=self._rows.where(condition))
+        hot = None if self._hot is None else self._hot.where(condition)
+        return replace(self, _plain=self._plain.where(condition), _hot=hot)
 
     def look_back(self, **folds: Fold) -> Self:
         """Add one column per fold, summarising the earlier rows of each row's key."""
-        return replace(self, _rows=self._fold(folds, F.lead))
+        return self._fold(folds, F.lead)
 
     def look_ahead(self, **values: Column) -> Self:
         """Add one column per value: the first that is not null among the later rows of the key."""
-        folds = {name: _nearest(value, "lead") for name, value in values.items()}
-        return replace(self, _rows=self._fold(folds, F.lag))
+        return self._fold({name: _nearest(value, "lead") for name, value in values.items()}, F.lag)
 
-    def _fold(self, folds: dict[str, Fold], onward: Callable[[Column], Column]) -> DataFrame:
+    def _fold(self, folds: dict[str, Fold], onward: Callable[[Column], Column]) -> Self:
         """``onward`` gives the neighbour to which a row hands its summary on."""
-        partition = [*self._keys] if self._is_hot is None else [*self._keys, _SPAN]
+        values = {name: fold.value for name, fold in folds.items()}
+        whole = Window.partitionBy(*self._keys).orderBy(*self._order)
+        scans = {name: fold.scan(name, whole) for name, fold in folds.items()}
+        plain, hot = self._plain.withColumns(values).withColumns(scans), self._hot
+        if hot is not None:
+            # Spans are read twice, so they are stored lest the plan double with each step.
+            stored = Scratch(hot.sparkSession).store(hot)
+            hot = self._fold_spans(stored.withColumns(values), folds, onward)
+        return replace(self, _plain=plain, _hot=hot)
+
+    def _fold_spans(
+        self, rows: DataFrame, folds: dict[str, Fold], onward: Callable[[Column], Column]
+    ) -> DataFrame:
+        partition = [*self._keys, _SPAN]
         within = Window.partitionBy(*partition).orderBy(*self._order)
-        rows = self._rows.withColumns({name: fold.value for name, fold in folds.items()})
         local = {name: fold.scan(name, within) for name, fold in folds.items()}
-        if self._is_hot is None:
-            return rows.withColumns(local)
-
         inclusive = {name: fold.combine(local[name], F.col(name)) for name, fold in folds.items()}
         ends_span = onward(F.lit(True)).over(within).isNull()
-        summaries = rows.where(self._is_hot).withColumns({**inclusive, "_ends": ends_span})
+        summaries = rows.withColumns({**inclusive, "_ends": ends_span})
         across = Window.partitionBy(*self._keys).orderBy(_SPAN)
         farther = [fold.scan(name, across).alias(name) for name, fold in folds.items()]
         carried = summaries.where("_ends").select(F.struct(*partition, *farther).alias("_carry"))

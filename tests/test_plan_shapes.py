@@ -8,6 +8,7 @@ import pytest
 from terrace.customers import CUSTOMER_CHECKS, CUSTOMERS
 from terrace.operators import merge
 from terrace.operators.batches import net_batch
+from terrace.operators.history import validity_periods
 from terrace.operators.quality import quality_report
 from terrace.operators.reconcile import declared_counts
 from terrace.queries import audit, feeds, gold, merges
@@ -63,6 +64,15 @@ def test_each_day_of_a_long_backlog_reads_only_its_own_files(spark):
         assert [row.customer_id for row in deliveries[4].collect()] == [5]
 
 
+def test_a_hot_key_does_not_multiply_the_scans_of_a_history(spark, delivered_dir, as_if_large):
+    base, changes = cleaned(spark, delivered_dir), load(spark, delivered_dir, CHANGES)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(validity_periods(base, changes, CUSTOMERS))
+    assert "_span" in plan
+    assert [plan.count(f"/{table}.parquet") for table in (EXTRACT, CHANGES)] == [1, 1]
+    assert plan.count("FileScan") == 4
+
+
 @pytest.mark.parametrize(
     ("query", "most_shuffles"),
     [
