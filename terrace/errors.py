@@ -9,6 +9,10 @@ class SchemaMismatch(TerraceError):
     """Rows were offered whose columns or types are not the table's."""
 
 
+class UnfitTable(TerraceError):
+    """A job was given a table that is not kept in the way the job needs."""
+
+
 class VersionNotFound(TerraceError):
     """A table was asked for a version that was never committed."""
 
@@ -18,7 +22,7 @@ class CommitConflict(TerraceError):
 
 
 class DuplicateKeys(TerraceError):
-    """A batch offered for a merge holds a key more than once."""
+    """A batch offered for a merge holds a key more than once, or one that it must not hold."""
 
 
 class CheckFailed(TerraceError):

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrace.errors import DuplicateKeys
+from terrace.functions.comparison import all_of
 from terrace.functions.names import listed, quoted
 from terrace.operators.cleanse import is_valid, standardise
 from terrace.spec import TableSpec
@@ -35,6 +36,10 @@ class Batch:
     def columns(self) -> dict[str, str]:
         return {name: kind for name, kind in self.per_key.dtypes if name not in _TALLIES}
 
+    def with_columns(self, columns: dict[str, Column]) -> "Batch":
+        """The same batch with more columns in each chosen row."""
+        return Batch(self.delivered, self.per_key.withColumns(columns), self._must_be_unique)
+
     def rows(self) -> DataFrame:
         """Each key's chosen row."""
         return self.tally(self.per_key)
@@ -89,5 +94,6 @@ def net_batch(delivered: DataFrame, spec: TableSpec, must_be_unique: bool = Fals
 
 def unique_batch(rows: DataFrame, keys: Sequence[str]) -> Batch:
     """Rows that are ready to merge as they are. A merge refuses them if a key comes twice."""
-    per_key = _highest_per_key(rows.withColumn("_valid", F.lit(True)), keys, rows.columns, keys)
+    judged = rows.withColumn("_valid", all_of(map(F.isnotnull, keys)))
+    per_key = _highest_per_key(judged, keys, rows.columns, keys)
     return Batch(rows, per_key, must_be_unique=True)

@@ -13,9 +13,17 @@ from terrace.operators.cleanse import is_valid, newest_valid_rows, valid_rows
 from terrace.operators.dedupe import first_per_key
 from terrace.operators.merge import chain_change_feeds
 from terrace.operators.skew import find_hot_keys
-from terrace.spec import DELETE_CODE, INSERT_CODE, OPERATION, RECORD_ID, TableSpec
-
-IS_STORED, IS_DELETED = "is_stored", "is_deleted"
+from terrace.spec import (
+    DELETE_CODE,
+    DELETED_AT,
+    INSERT_CODE,
+    IS_DELETED,
+    OPERATION,
+    RECORD_ID,
+    TableSpec,
+)
+
+IS_STORED = "is_stored"
 
 # Between entries of the same time the table's own row wins, then the change that came last.
 PRECEDENCE = (IS_STORED, RECORD_ID)
@@ -62,6 +70,11 @@ def net_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return joined.select(RECORD_ID, *spec.changes.columns, "change_count")
 
 
+def unflagged(spec: TableSpec) -> dict[str, Column]:
+    """What a table with soft deletes adds to a row that is not deleted."""
+    return {IS_DELETED: F.lit(False), DELETED_AT: F.lit(None).cast(spec.columns[spec.order])}
+
+
 def soft_delete(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Each entity's last written values, flagged ``is_deleted`` if a delete is newer still.
 
@@ -70,7 +83,7 @@ def soft_delete(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame
     """
     known = entries(table, feed, spec)
     if IS_DELETED in table.columns:
-        tombstones = table.where(IS_DELETED).withColumn(spec.order, F.col("deleted_at"))
+        tombstones = table.where(IS_DELETED).withColumn(spec.order, F.col(DELETED_AT))
         deletes = stored_entries(tombstones, spec).withColumn(OPERATION, F.lit(DELETE_CODE))
         known = known.unionByName(deletes)
     rank = F.struct(spec.order, *PRECEDENCE, is_delete().alias("is_delete"))
@@ -82,7 +95,7 @@ def soft_delete(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame
     return per_key.where(F.col("_write").isNotNull()).select(
         "_write.*",
         top["is_delete"].alias(IS_DELETED),
-        F.when(top["is_delete"], top[spec.order]).alias("deleted_at"),
+        F.when(top["is_delete"], top[spec.order]).alias(DELETED_AT),
     )
 
 

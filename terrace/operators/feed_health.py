@@ -24,10 +24,11 @@ def delivery_days(feed: DataFrame) -> list[date]:
 
 
 def daily_batches(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per delivery day: its rows, its valid rows and their ``newest`` time."""
+    """One row per delivery day: its rows, a ``checksum``, its valid rows and their ``newest``."""
     valid = is_valid(spec)
     return feed.groupBy(BATCH_DATE).agg(
         F.count("*").alias("row_count"),
+        F.sum(F.xxhash64(*spec.keys, spec.order).cast("decimal(20)")).alias("checksum"),
         F.count_if(valid).alias("valid_count"),
         F.max(F.when(valid, F.col(spec.order))).alias("newest"),
     )

@@ -17,7 +17,15 @@ from terrace.functions.comparison import translated
 from terrace.functions.names import listed, quoted
 from terrace.operators.dedupe import first_per_key, latest_per_key
 from terrace.operators.skew import lookup
-from terrace.spec import DELETE_CODE, INSERT_CODE, OPERATION, UPDATE_CODE, TableSpec
+from terrace.spec import (
+    DELETE_CODE,
+    DELETED_AT,
+    INSERT_CODE,
+    IS_DELETED,
+    OPERATION,
+    UPDATE_CODE,
+    TableSpec,
+)
 
 ACTION = "action"
 INSERT, UPDATE, DELETE, IGNORE, KEEP = "INSERT", "UPDATE", "DELETE", "IGNORE", "KEEP"
@@ -29,6 +37,7 @@ SURVIVING = (UNCHANGED, INSERTED, AFTER_UPDATE)
 
 # A new row wins in any case, because the decision was made upstream.
 ALWAYS = "true"
+NEVER = "false"
 
 # False for an ignored change of an absent key, which has a row neither before nor after.
 _HAS_ROW = f"(old IS NOT NULL OR {ACTION} = '{INSERT}')"
@@ -57,12 +66,16 @@ class MergeRules:
         has_operations: Whether rows carry an I, U or D code. If not, a row is an insert where
             its key is absent and an update where it is present.
         guard_deletes: Whether a delete too must supersede the row it removes.
+        only_inserts: Whether the merge is refused unless every row of the batch is inserted.
+        soft_by: On a table with soft deletes, the column that dates deletes and revivals.
     """
 
     keys: tuple[str, ...]
     supersedes: str
     has_operations: bool = False
     guard_deletes: bool = False
+    only_inserts: bool = False
+    soft_by: str | None = None
 
     @classmethod
     def newer_wins(cls, spec: TableSpec, guard_deletes: bool = False) -> Self:
@@ -110,7 +123,26 @@ def decide(pairs: DataFrame, rules: MergeRules) -> DataFrame:
         WHEN {code} = '{UPDATE_CODE}' AND ({rules.supersedes}) THEN '{UPDATE}'
         ELSE '{IGNORE}'
     END"""
-    return pairs.withColumn(ACTION, F.expr(action))
+    decided = pairs.withColumn(ACTION, F.expr(action))
+    return _softened(decided, rules) if rules.soft_by else decided
+
+
+def _softened(decided: DataFrame, rules: MergeRules) -> DataFrame:
+    """Make a delete an update that flags its row. Only a later insert acts on a flagged row."""
+    time, old, action = quoted(rules.soft_by), F.col("old"), F.col(ACTION)
+    is_later = f"new.{time} > greatest(old.{time}, old.{DELETED_AT})"
+    revives = F.expr(f"coalesce({is_later}, new.{time} IS NOT NULL)")
+    if rules.has_operations:
+        revives &= F.col(OPERATION) == INSERT_CODE
+    flagged = old.withField(IS_DELETED, F.lit(True)).withField(DELETED_AT, F.col(f"new.{time}"))
+    soft_action = (
+        F.when(action == KEEP, KEEP)
+        .when(old[IS_DELETED], F.when(revives, UPDATE).otherwise(IGNORE))
+        .when(action == DELETE, UPDATE)
+        .otherwise(action)
+    )
+    new = F.when(action == DELETE, flagged).otherwise(F.col("new"))
+    return decided.withColumns({"new": new, ACTION: soft_action})
 
 
 def compare(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from terrace.functions.comparison import passed_if, translated
 from terrace.functions.names import quoted
 from terrace.operators import merge
+from terrace.operators.cleanse import is_valid, newest_valid_rows
 from terrace.spec import DELETE_CODE, INSERT_CODE, OPERATION, UPDATE_CODE, TableSpec
 
 _FINDINGS = {
@@ -38,6 +39,41 @@ def balance(counts: DataFrame, rows_before: int, rows_after: int) -> DataFrame:
     return sized.withColumn("reconciliation_status", passed_if(is_balanced))
 
 
+def row_fates(
+    delivered: DataFrame, changes: DataFrame, spec: TableSpec, by: str, lost: str
+) -> DataFrame:
+    """Per value of ``by``, what became of the rows of a merged batch of upserts.
+
+    Args:
+        changes: The change feed of the merge.
+        lost: An array column that names the values which each row lost before the merge.
+    """
+    has_loss = F.size(lost) > 0
+    typed = [name for name, sql_type in spec.columns.items() if sql_type != "string"]
+    totals = delivered.groupBy(by).agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(F.array_contains(lost, name)).alias(f"lost_{name}") for name in typed),
+        F.count_if(~is_valid(spec)).alias("rejected_rows"),
+        F.count_if(has_loss).alias("_with_loss"),
+    )
+    effect = F.col(merge.CHANGE_TYPE)
+    effects = changes.where(effect.isin(*merge.SURVIVING)).select(*spec.keys, effect)
+    winners = newest_valid_rows(delivered, spec).join(effects, list(spec.keys), "left")
+    won = winners.groupBy(by).agg(
+        F.count("*").alias("_won"),
+        F.count_if(effect.isNull()).alias("ignored_rows"),
+        F.count_if(effect == merge.INSERTED).alias("inserted_rows"),
+        F.count_if(effect == merge.AFTER_UPDATE).alias("updated_rows"),
+        F.count_if(effect.isNotNull() & has_loss).alias("applied_with_loss"),
+    )
+    both = totals.join(won, by, "left").fillna(0)
+    return both.selectExpr(
+        "* EXCEPT (_won, _with_loss)",
+        "row_count - rejected_rows - _won AS superseded_rows",
+        "_with_loss - applied_with_loss AS unapplied_with_loss",
+    )
+
+
 def row_differences(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key on which two clean tables disagree, naming the columns that differ."""
     action = F.col(merge.ACTION)

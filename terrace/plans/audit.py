@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMER_CHECKS, CUSTOMERS
-from terrace.functions.comparison import FAILED, PASSED, SKIPPED, SUCCESS
+from terrace.errors import UnfitTable
+from terrace.functions.comparison import FAILED, PASSED, SUCCESS
 from terrace.functions.literals import literal_rows, timestamp_literal
 from terrace.operators import quality, reconcile, run_history
 from terrace.plans.outcome import Outcome, finish
@@ -67,31 +68,44 @@ def applied_counts(spark: SparkSession, merged: Commit) -> DataFrame:
     )
 
 
+def effect_counts(spark: SparkSession, source_count: int, commit: Commit) -> DataFrame:
+    """What a commit did on account of so many source rows."""
+    facts = commit.details
+    return known_counts(
+        spark,
+        table_version=commit.version,
+        source_count=source_count,
+        insert_count=facts["inserted"],
+        update_count=facts["updated"],
+        delete_count=facts["deleted"],
+    )
+
+
 def append_record(
     log: VersionedTable,
     balanced: DataFrame,
     job_name: str,
     run_time: datetime,
-    dq_status: str = SKIPPED,
+    dq_status: str,
     marks: Facts | None = None,
 ) -> Commit:
-    """Log a ``balance`` as one record. A run fails if either check did."""
+    """Log a ``balance`` as one record. A run succeeds only if both checks passed."""
     latest = log.latest()
-    succeeded = f"reconciliation_status = '{PASSED}' AND dq_status != '{FAILED}'"
+    succeeded = f"reconciliation_status = '{PASSED}' AND dq_status = '{PASSED}'"
     known = {
         "record_id": F.lit(latest.row_count if latest else 0),
         "job_name": F.lit(job_name),
         "dq_status": F.lit(dq_status),
         "run_timestamp": timestamp_literal(run_time),
     }
-    judged = balanced.withColumns(known).selectExpr(
+    complete = balanced.withColumns(known).selectExpr(
         "*", f"if({succeeded}, '{SUCCESS}', '{FAILED}') AS run_status"
     )
     record = (
-        f"CAST({name if name in judged.columns else 'NULL'} AS {sql_type}) AS {name}"
+        f"CAST({name if name in complete.columns else 'NULL'} AS {sql_type}) AS {name}"
         for name, sql_type in _LOG_COLUMNS.items()
     )
-    return log.append(judged.selectExpr(*record), marks=marks)
+    return log.append(complete.selectExpr(*record), marks=marks)
 
 
 def read_log(log: VersionedTable) -> DataFrame:
@@ -112,6 +126,28 @@ def _judged(job: str, log: VersionedTable, logged: Commit) -> Outcome:
     return finish(job, record, passed=row["run_status"] == SUCCESS, **counts)
 
 
+def audit_commit(
+    table: VersionedTable,
+    commit: Commit,
+    counts: DataFrame,
+    log: VersionedTable,
+    job_name: str,
+    run_time: datetime,
+    rules: Sequence[quality.Rule],
+    marks: Facts | None = None,
+) -> bool:
+    """Check a version's stored rows, and log whether ``counts`` lead to their number.
+
+    The size before is the one on record, so rows that got into the table's files unseen show.
+    Returns whether the run succeeded.
+    """
+    checked = quality.quality_report(table.read(commit.version), rules).first()
+    before = table.commit_of(commit.base_version).row_count
+    balanced = reconcile.balance(counts, before, checked.total_records)
+    logged = append_record(log, balanced, job_name, run_time, checked.dq_status, marks)
+    return _judged(job_name, log, logged).passed
+
+
 def _rows_before(table: VersionedTable, commit: Commit) -> int:
     return 0 if commit.base_version is None else table.read(commit.base_version).count()
 
@@ -147,16 +183,22 @@ def audit_applied(
     audit_log: Location,
     run_time: datetime,
     job_name: str = CHANGE_JOB_NAME,
+    rules: Sequence[quality.Rule] = CUSTOMER_CHECKS,
 ) -> Outcome:
-    """Hold what the last merge says it did against the rows found in its two stored versions."""
+    """Hold what the last merge says it did against the rows found in its two stored versions.
+
+    The record also carries the quality verdict on the merged version.
+    """
     table = open_table(spark, target)
     merged = table.commit_of()
     if merged.commit_type != MERGE:
-        raise ValueError(f"version {merged.version} of {table.location} is not a merge")
-    sizes = _rows_before(table, merged), table.read(merged.version).count()
+        raise UnfitTable(f"version {merged.version} of {table.location} is not a merge")
+    checked = quality.quality_report(table.read(merged.version), rules).first()
+    sizes = _rows_before(table, merged), checked.total_records
     balanced = reconcile.balance(applied_counts(spark, merged), *sizes)
     log = open_table(spark, audit_log)
-    return _judged("audit_applied", log, append_record(log, balanced, job_name, run_time))
+    logged = append_record(log, balanced, job_name, run_time, checked.dq_status)
+    return _judged("audit_applied", log, logged)
 
 
 def audit_load(

@@ -1,19 +1,21 @@
 """Jobs that work through a feed one delivery day at a time, with one version for each.
 
 Progress is a mark in the table's own commits. A run that was stopped, or is simply repeated,
-goes on with the first day that has no version yet.
+goes on with the first day that has no version yet. Rows that have landed for a day since it was
+merged are counted as ``late_rows`` and fail the outcome; ``backfill_changes`` takes them in.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.customers import CUSTOMERS
-from terrace.functions.literals import literal_rows, timestamp_literal
+from terrace.customers import CUSTOMER_CHECKS, CUSTOMERS
+from terrace.functions.literals import is_among_days, literal_rows, timestamp_literal
 from terrace.operators.feed_health import daily_batches
-from terrace.operators.reconcile import balance
+from terrace.operators.quality import Rule
 from terrace.plans import audit
 from terrace.plans.merges import merge_delivery
 from terrace.plans.outcome import Outcome, finish
@@ -34,7 +36,7 @@ _WATERMARK_REPORT = {
 }
 
 
-class _Backlog:
+class Backlog:
     """The days of one named feed that a table has not merged yet."""
 
     def __init__(self, table: VersionedTable, feed: Source, name: str, spec: TableSpec):
@@ -42,25 +44,56 @@ class _Backlog:
         self._rows = read_rows(table.spark, feed, {**spec.columns, BATCH_DATE: "date"})
         self._progress = f"{name}.{BATCH_DATE}"
 
-    def pending(self, *figures: str) -> Iterator[tuple[Row, DataFrame]]:
-        """The open days in order: each date with its ``daily_batches`` figures, and its rows."""
-        rows = self._rows
-        if done := self._table.mark(self._progress):
-            rows = rows.where(F.col(BATCH_DATE) > date.fromisoformat(done))
-        days = sorted(daily_batches(rows, self._spec).select(BATCH_DATE, *figures).collect())
-        with day_by_day(rows, [day[BATCH_DATE] for day in days]) as deliveries:
+    @cached_property
+    def _days(self) -> list[Row]:
+        return sorted(daily_batches(self._rows, self._spec).collect())
+
+    def _last_day(self, version: int | None = None) -> date:
+        done = self._table.commit_of(version).marks.get(self._progress)
+        return date.fromisoformat(done) if done else date.min
+
+    def is_merged(self, version: int | None = None) -> Column:
+        """Whether a row is of a day that a version, by default the newest, has got past."""
+        return F.expr(f"{BATCH_DATE} <= DATE '{self._last_day(version)}'")
+
+    def pending(self) -> Iterator[tuple[Row, DataFrame]]:
+        """The open days in order: the ``daily_batches`` figures of each, and its rows."""
+        last_day = self._last_day()
+        days = [day for day in self._days if day[BATCH_DATE] > last_day]
+        dates, rows = [day[BATCH_DATE] for day in days], self._rows
+        with day_by_day(rows.where(is_among_days(BATCH_DATE, dates)), dates) as deliveries:
             yield from zip(days, deliveries, strict=True)
 
+    def late_rows(self) -> int:
+        """How many rows the feed has for merged days that were not among those merged."""
+        receipts, late, last_day = {}, 0, self._last_day()
+        for commit in self.commits():
+            receipts |= commit.details["receipts"]
+        for day in self._days:
+            merged, checksum = receipts.get(str(day[BATCH_DATE]), (0, None))
+            if day[BATCH_DATE] <= last_day and day.checksum != checksum:
+                late += day.row_count - merged if day.row_count > merged else day.row_count
+        return late
+
+    def details_of(self, days: Iterable[Row]) -> dict:
+        """The details by which a commit says that it holds these days of this feed."""
+        receipts = {str(day[BATCH_DATE]): (day.row_count, int(day.checksum)) for day in days}
+        return {"feed": self._name, "receipts": receipts}
+
     def merge(
-        self, day: date, rows: DataFrame, details: Facts | None = None, marks: Facts | None = None
+        self, day: Row, rows: DataFrame, details: Facts | None = None, marks: Facts | None = None
     ) -> Commit:
-        details = {"feed": self._name, BATCH_DATE: day.isoformat(), **(details or {})}
-        marks = {self._progress: day.isoformat(), **(marks or {})}
+        details = {**self.details_of([day]), BATCH_DATE: str(day[BATCH_DATE]), **(details or {})}
+        marks = {self._progress: str(day[BATCH_DATE]), **(marks or {})}
         return merge_delivery(self._table, rows, self._spec, details=details, marks=marks)
 
     def commits(self, after: int | None = None) -> list[Commit]:
         return [c for c in self._table.commits(after) if c.details.get("feed") == self._name]
 
+    def finish(self, job: str, rows: DataFrame, batches: int, passed: bool = True) -> Outcome:
+        late = self.late_rows()
+        return finish(job, rows, passed=passed and not late, batches=batches, late_rows=late)
+
 
 def merge_daily_upserts(
     spark: SparkSession,
@@ -71,9 +104,9 @@ def merge_daily_upserts(
 ) -> Outcome:
     """Merge each open day of an upsert feed as a version of its own."""
     table = open_table(spark, target)
-    backlog = _Backlog(table, feed, feed_name, spec)
-    commits = [backlog.merge(day, rows) for (day,), rows in backlog.pending()]
-    return finish("merge_daily_upserts", table.read(), batches=len(commits))
+    backlog = Backlog(table, feed, feed_name, spec)
+    commits = [backlog.merge(day, rows) for day, rows in backlog.pending()]
+    return backlog.finish("merge_daily_upserts", table.read(), len(commits))
 
 
 def catch_up_changes(
@@ -84,29 +117,28 @@ def catch_up_changes(
     run_time: datetime,
     job_name: str = audit.CHANGE_JOB_NAME,
     spec: TableSpec = CUSTOMERS,
+    rules: Sequence[Rule] = CUSTOMER_CHECKS,
 ) -> Outcome:
     """Apply each open day of a change feed, with one version and one audit record for each.
 
     Records are made from the commits, so one that a stop cut off is written by the next run.
-    Returns the job's daily records.
+    Each checks and counts the stored rows. A day that fails does not hold up the later ones, which
+    may mend it, but fails the outcome. Returns the job's daily records.
     """
     table, log = open_table(spark, target), open_table(spark, audit_log)
-    backlog = _Backlog(table, feed, job_name, spec.changes)
+    backlog = Backlog(table, feed, job_name, spec.changes)
     audited = f"{job_name}.table_version"
 
-    def record(commit: Commit) -> None:
-        before = table.commit_of(commit.base_version).row_count
-        balanced = balance(audit.applied_counts(spark, commit), before, commit.row_count)
-        audit.append_record(log, balanced, job_name, run_time, marks={audited: commit.version})
+    def record(commit: Commit) -> bool:
+        counts, marks = audit.applied_counts(spark, commit), {audited: commit.version}
+        return audit.audit_commit(table, commit, counts, log, job_name, run_time, rules, marks)
 
-    for unlogged in backlog.commits(after=log.mark(audited)):
-        record(unlogged)
-    start = table.commit_of().version
-    for (day,), rows in backlog.pending():
-        record(backlog.merge(day, rows))
+    unlogged = backlog.commits(after=log.mark(audited))
+    overdue = [record(commit) for commit in unlogged if BATCH_DATE in commit.details]
+    verdicts = [record(backlog.merge(day, rows)) for day, rows in backlog.pending()]
     is_daily_record = (F.col("job_name") == job_name) & F.col(BATCH_DATE).isNotNull()
     records = audit.read_log(log).where(is_daily_record)
-    return finish("catch_up_changes", records, batches=table.commit_of().version - start)
+    return backlog.finish("catch_up_changes", records, len(verdicts), all(overdue + verdicts))
 
 
 def load_above_watermark(
@@ -122,29 +154,29 @@ def load_above_watermark(
     shows how many late and undated rows this way of loading skips.
     """
     table = open_table(spark, target)
-    backlog = _Backlog(table, feed, feed_name, spec)
+    backlog = Backlog(table, feed, feed_name, spec)
     mark_name = f"{feed_name}.high_water_mark"
     if stored := table.mark(mark_name):
         mark = datetime.fromisoformat(stored)
     else:
         mark = table.read().agg(F.max(spec.order)).first()[0]
 
-    start, days = table.commit_of().version, backlog.pending("row_count", "valid_count", "newest")
-    for (day, row_count, valid_count, newest), delivered in days:
+    start = table.commit_of().version
+    for day, delivered in backlog.pending():
         rows, before = delivered.where(F.isnotnull(spec.order)), mark
         if mark:
             rows = rows.where(F.col(spec.order) > timestamp_literal(mark))
-        mark = max(filter(None, (mark, newest)), default=None)
+        mark = max(filter(None, (mark, day.newest)), default=None)
         details = {
-            "delivered_rows": row_count,
-            "delivered_valid_rows": valid_count,
+            "delivered_rows": day.row_count,
+            "delivered_valid_rows": day.valid_count,
             "mark_before": before and before.isoformat(),
             "mark_after": mark and mark.isoformat(),
         }
         backlog.merge(day, rows, details, {mark_name: details["mark_after"]})
 
     report = literal_rows(spark, [_watermark_line(c) for c in backlog.commits()], _WATERMARK_REPORT)
-    return finish("load_above_watermark", report, batches=table.commit_of().version - start)
+    return backlog.finish("load_above_watermark", report, table.commit_of().version - start)
 
 
 def _watermark_line(commit: Commit) -> dict:

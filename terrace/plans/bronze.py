@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from terrace.customers import CUSTOMERS
 from terrace.plans.outcome import SHOWN_ROWS, Outcome, finish, logger
 from terrace.sources.deliveries import HEADER_FITS, Deliveries
+from terrace.sources.filesystem import Scratch
 from terrace.sources.inputs import Source, read_deliveries
+from terrace.sources.table_merge import add_rows
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import TableSpec
 
@@ -30,12 +32,13 @@ def ingest_bronze(
 ) -> Outcome:
     """Replace Bronze with the typed rows of the files whose header fits.
 
-    The report has a row for every file. For one that was not ``loaded``, it names the missing and
-    the unexpected columns.
+    The report has a row for every file, also an empty one. For one that was not ``loaded``, it
+    names the missing and the unexpected columns.
     """
-    deliveries = read_deliveries(spark, source)
-    report = deliveries.header_report(spec.columns).withColumn("loaded", F.expr(HEADER_FITS))
-    return _land("ingest_bronze", deliveries, spec.columns, report, bronze, file_report)
+    with Scratch(spark) as scratch:
+        deliveries = read_deliveries(spark, source, scratch)
+        report = deliveries.header_report(spec.columns).withColumn("loaded", F.expr(HEADER_FITS))
+        return _land("ingest_bronze", deliveries, spec.columns, report, bronze, file_report)
 
 
 def ingest_drifted(
@@ -51,12 +54,13 @@ def ingest_drifted(
     Bronze is widened by the columns in ``admit``. The report says which columns each file lacked
     and which of its fields were dropped.
     """
-    deliveries = read_deliveries(spark, source)
     columns = {**spec.columns, **(admit or {})}
-    report = deliveries.header_report(columns).withColumnRenamed("unexpected", "dropped")
     lacks_key = F.arrays_overlap("missing", F.lit(list(spec.keys)))
-    report = report.withColumn("loaded", ~lacks_key)
-    return _land("ingest_drifted", deliveries, columns, report, bronze, file_report)
+    with Scratch(spark) as scratch:
+        deliveries = read_deliveries(spark, source, scratch)
+        report = deliveries.header_report(columns).withColumnRenamed("unexpected", "dropped")
+        report = report.withColumn("loaded", ~lacks_key)
+        return _land("ingest_drifted", deliveries, columns, report, bronze, file_report)
 
 
 def _land(
@@ -71,7 +75,8 @@ def _land(
     refused = Observation()
     reported = files.write(report.observe(refused, F.expr("count(nullif(loaded, true)) AS files")))
     loadable = files.read(reported.version).where("loaded")
-    commit = table.write(deliveries.rows(columns, loadable), replace_schema=True)
+    typed = deliveries.counted(reported.row_count).rows(columns, loadable)
+    commit = table.write(typed, replace_schema=True)
     rows = table.read(commit.version)
     return finish(job, rows, bronze_rows=commit.row_count, refused_files=refused.get["files"])
 
@@ -81,7 +86,8 @@ def quarantine_faulty_lines(
 ) -> Outcome:
     """Store the lines that lose data on loading, verbatim, so that the sender can repair them."""
     table = open_table(spark, quarantine)
-    commit = table.write(read_deliveries(spark, source).line_faults(spec.columns))
+    with Scratch(spark) as scratch:
+        commit = table.write(read_deliveries(spark, source, scratch).line_faults(spec.columns))
     return finish("quarantine_faulty_lines", table.read(commit.version), faults=commit.row_count)
 
 
@@ -91,11 +97,14 @@ def publish_conforming(
     """Append, as one version, the files that fit the table's stored schema in names and types.
 
     Nothing of any other file is written. Returns the stored verdicts, which name the missing,
-    unexpected and mistyped columns of each refused file.
+    unexpected and mistyped columns of each refused file. A table with keys takes only new ones.
     """
-    deliveries = read_deliveries(spark, source)
     table, verdict_table = open_table(spark, target), open_table(spark, verdicts)
     columns = table.commit_of().contents.columns
-    files = verdict_table.read(verdict_table.write(deliveries.conformity(columns)).version)
-    commit = table.append(deliveries.rows(columns, files.where("accepted")).select(*columns))
+    with Scratch(spark) as scratch:
+        deliveries = read_deliveries(spark, source, scratch)
+        judged = verdict_table.write(deliveries.conformity(columns))
+        files = verdict_table.read(judged.version)
+        rows = deliveries.counted(judged.row_count).rows(columns, files.where("accepted"))
+        commit = add_rows(table, rows.select(*columns))
     return finish("publish_conforming", files, published_rows=commit.details["inserted"])

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMERS
-from terrace.operators import merge
-from terrace.operators.batches import unique_batch
 from terrace.operators.cleanse import is_valid
 from terrace.operators.dedupe import latest_per_key
 from terrace.operators.history import recovered_changes, validity_periods
@@ -14,7 +12,7 @@ from terrace.operators.skew import lookup_small
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.filesystem import Scratch
 from terrace.sources.inputs import Source, read_records, read_rows
-from terrace.sources.table_merge import merge_into
+from terrace.sources.table_merge import revise
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import BATCH_DATE, TableSpec
 
@@ -43,7 +41,7 @@ def update_history(
     A late change can split or end any past period, so the periods of the batch's keys are derived
     anew from all their changes. No other key is looked at, and only differing periods are merged.
     """
-    table, period_keys = open_table(spark, history), (*spec.keys, "valid_from")
+    table = open_table(spark, history)
     arrived = read_rows(spark, batch, spec.changes.columns).where(is_valid(spec.changes))
     with Scratch(spark) as scratch:
         keys, size = scratch.store_sized(arrived.select(*spec.keys).distinct())
@@ -53,10 +51,7 @@ def update_history(
 
         changes = scratch.store(touched(read_records(spark, feed, spec.changes.columns)))
         periods = validity_periods(touched(read_rows(spark, base, spec.columns)), changes, spec)
-        differences = merge.change_feed(merge.compare(touched(table.read()), periods, period_keys))
-        corrections = unique_batch(scratch.store(merge.as_change_batch(differences)), period_keys)
-        rules = merge.MergeRules(period_keys, merge.ALWAYS, has_operations=True)
-        commit = merge_into(table, corrections, rules, keep_changes=True)
+        commit = revise(table, keys, lambda _: periods, keep_changes=True)
     effects = {name: commit.details[name] for name in ("inserted", "updated", "deleted")}
     return finish("update_history", table.read(commit.version), **effects)
 

@@ -4,10 +4,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMER_CHECKS, CUSTOMERS, DIMENSIONS
+from terrace.errors import UnfitTable
 from terrace.functions.comparison import FAILED, PASSED
 from terrace.operators import groups, merge, quality
 from terrace.operators.batches import unique_batch
@@ -23,7 +24,12 @@ from terrace.sources.versioned import Location, open_table
 from terrace.spec import OPERATION
 
 # Marks of a derived table: the version of its source that it reflects, and the day of its ages.
-_SOURCE_VERSION, _AS_OF = "source_version", "as_of"
+_SOURCE_VERSION, AS_OF = "source_version", "as_of"
+
+
+def _log_largest(totals: DataFrame) -> None:
+    for group in sorted(groups.largest_groups(totals, CUSTOMER_COUNT, SHOWN_ROWS).collect()):
+        logger.info("%s %d: %s (%d)", *group)
 
 
 def publish_gold(
@@ -33,15 +39,21 @@ def publish_gold(
     as_of: date,
     counts: Location | None = None,
 ) -> Outcome:
-    """Replace Gold with the business view of the newest Silver; with ``counts``, count it too."""
+    """Replace Gold with the business view of the newest Silver, and log its largest groups.
+
+    Args:
+        counts: Where to store the customers per city, state and status.
+    """
     source, table = open_table(spark, silver), open_table(spark, gold)
     newest = source.commit_of()
-    version, keys = newest.version, newest.contents.keys
-    staged = table.stage(to_gold(living(source.read(version)), as_of), keys=keys)
+    staged = table.stage_from(source, newest, lambda rows: to_gold(living(rows), as_of))
     # Gold commits last, so a run that finds Gold published may rely on the counts as well.
     if counts is not None:
         count_groups(spark, source, counts)
-    commit = table.publish(staged, marks={_SOURCE_VERSION: version, _AS_OF: as_of.isoformat()})
+    elif logger.isEnabledFor(logging.INFO):
+        _log_largest(groups.group_counts(staged.rows, DIMENSIONS, CUSTOMER_COUNT))
+    marks = {_SOURCE_VERSION: newest.version, AS_OF: as_of.isoformat()}
+    commit = table.publish(staged, marks=marks)
     return finish("publish_gold", table.read(commit.version), gold_rows=commit.row_count)
 
 
@@ -63,14 +75,17 @@ def publish_gold_gated(
     source, table = open_table(spark, silver), open_table(spark, gold)
     newest = source.commit_of()
     customers, as_of = living(source.read(newest.version)), run_time.date()
-    withheld = open_table(spark, quarantine).write(quality.failing_rows(customers, rules))
-    sound = customers.where(~quality.breaks_any(rules))
-    candidate = table.stage(to_gold(sound, as_of), keys=newest.contents.keys)
+    failing = quality.failing_rows(customers, rules)
+    withheld = open_table(spark, quarantine).write(failing, keys=newest.contents.keys)
+    is_sound = ~quality.breaks_any(rules)
+    candidate = table.stage_from(
+        source, newest, lambda rows: to_gold(living(rows).where(is_sound), as_of)
+    )
     gate = check_quality(spark, candidate.rows, reports, rules)
 
     rows, published = gate.rows, 0
     if gate.passed:
-        marks = {_SOURCE_VERSION: None, _AS_OF: as_of.isoformat()}
+        marks = {_SOURCE_VERSION: None, AS_OF: as_of.isoformat()}
         commit = table.publish(candidate, marks=marks)
         rows, published = table.read(commit.version), commit.row_count
     figures = {"offered": customers.count(), "withheld": withheld.row_count, "published": published}
@@ -88,11 +103,11 @@ def refresh_gold(spark: SparkSession, silver: Location, gold: Location) -> Outco
     source, table = open_table(spark, silver), open_table(spark, gold)
     since, until = table.mark(_SOURCE_VERSION), source.commit_of().version
     if since is None:
-        raise ValueError(f"{table.location} does not mirror a Silver version; use publish_gold")
+        raise UnfitTable(f"{table.location} does not mirror a Silver version; use publish_gold")
     if since == until:
         return finish("refresh_gold", table.read(), inserted=0, updated=0, deleted=0)
     changes = living_changes(changes_between(source, since, until), CUSTOMERS.keys)
-    as_of = date.fromisoformat(table.mark(_AS_OF))
+    as_of = date.fromisoformat(table.mark(AS_OF))
     derived = to_gold(merge.as_change_batch(changes), as_of, keep=[OPERATION])
     commit = merge_into(
         table,
@@ -119,8 +134,7 @@ def count_groups(
     commit = table.write(ordered, marks={_SOURCE_VERSION: version})
     stored = table.read(commit.version)
     if logger.isEnabledFor(logging.INFO):
-        for group in sorted(groups.largest_groups(stored, CUSTOMER_COUNT, SHOWN_ROWS).collect()):
-            logger.info("%s %d: %s (%d)", *group)
+        _log_largest(stored)
     return finish("count_groups", stored, groups=commit.row_count)
 
 

@@ -1,20 +1,26 @@
 """Jobs that bring one batch of upserts or captured changes into a versioned table.
 
-Each commits exactly one version. A batch may be a table or headed CSV files.
+Each commits exactly one version. A batch may be a table or headed CSV files; of files, the outcome
+counts per column the values that were lost because they were not of its type.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from terrace.customers import CUSTOMERS
-from terrace.operators import changes, cleanse, merge
+from terrace.operators import changes, cleanse, merge, reconcile
 from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, read_records, read_rows
-from terrace.sources.table_merge import merge_into, split_by_batch
+from terrace.sources.deliveries import HEADER_FITS, LOST_VALUES
+from terrace.sources.filesystem import Scratch
+from terrace.sources.inputs import Source, as_records, open_batch, read_deliveries, read_rows
+from terrace.sources.numbering import FILE_PATH
+from terrace.sources.schemas import require_exactly
+from terrace.sources.table_merge import changes_between, merge_into, revise
 from terrace.sources.versioned import Commit, Facts, Location, VersionedTable, open_table
-from terrace.spec import TableSpec
+from terrace.spec import IS_DELETED, TableSpec
 
 _REPORTED = ("incoming_rows", "valid_rows", "inserted", "updated", "deleted", "ignored")
 
@@ -33,11 +39,14 @@ def merge_delivery(
     """Validate raw rows, keep each key's newest, and merge them: the step all merge jobs share."""
     batch = net_batch(delivered, spec, must_be_unique=refuse_repeats)
     rules = merge.MergeRules.newer_wins(spec, guard_deletes)
+    if IS_DELETED in table.commit_of().contents.columns.keys() - spec.columns.keys():
+        batch = batch.with_columns(changes.unflagged(spec))
+        rules = replace(rules, soft_by=spec.order)
     return merge_into(table, batch, rules, keep_changes=keep_changes, details=details, marks=marks)
 
 
-def _committed(job: str, table: VersionedTable, commit: Commit) -> Outcome:
-    counts = {name: commit.details[name] for name in _REPORTED if name in commit.details}
+def _committed(job: str, table: VersionedTable, commit: Commit, lost: dict[str, int]) -> Outcome:
+    counts = {name: commit.details[name] for name in _REPORTED} | lost
     rows = table.read(commit.version)
     return finish(job, rows, **counts, final_rows=commit.row_count, table_version=commit.version)
 
@@ -52,15 +61,43 @@ def merge_upserts(
 ) -> Outcome:
     """Insert a batch's new keys, and update those whose incoming row is strictly later.
 
+    On a table with soft deletes, a row revives a deleted key only if it is later than the delete.
+
     Args:
         refuse_repeats: Commit nothing if the batch holds a key twice, instead of taking its newest.
         keep_changes: Store the changed rows apart, for incremental jobs downstream.
     """
-    table, delivered = open_table(spark, target), read_rows(spark, batch, spec.columns)
-    commit = merge_delivery(
-        table, delivered, spec, refuse_repeats=refuse_repeats, keep_changes=keep_changes
-    )
-    return _committed("merge_upserts", table, commit)
+    table = open_table(spark, target)
+    with open_batch(spark, batch, spec.columns) as (delivered, lost):
+        commit = merge_delivery(
+            table, delivered, spec, refuse_repeats=refuse_repeats, keep_changes=keep_changes
+        )
+    return _committed("merge_upserts", table, commit, lost)
+
+
+def merge_csv_files(
+    spark: SparkSession,
+    target: Location,
+    source: Source,
+    file_report: Location,
+    spec: TableSpec = CUSTOMERS,
+) -> Outcome:
+    """Merge the files whose header fits as upserts, and report on every file, loaded or not.
+
+    The report counts the values that each file lost in parsing, and what became of its rows.
+    """
+    table, reports = open_table(spark, target), open_table(spark, file_report)
+    with Scratch(spark) as scratch:
+        deliveries = read_deliveries(spark, source, scratch)
+        headers, file_count = scratch.store_counted(deliveries.header_report(spec.columns))
+        rows = scratch.store(deliveries.counted(file_count).rows_with_losses(spec.columns))
+        commit = merge_delivery(table, rows, spec, keep_changes=True)
+        applied = changes_between(table, commit.base_version, commit.version)
+        fates = reconcile.row_fates(rows, applied, spec, "file_id", LOST_VALUES)
+        files = headers.selectExpr("file_id", FILE_PATH, f"{HEADER_FITS} AS accepted")
+        reported = reports.write(files.join(fates, "file_id", "left").fillna(0))
+    counts = {name: commit.details[name] for name in _REPORTED}
+    return finish("merge_csv_files", reports.read(reported.version), **counts)
 
 
 def apply_changes(
@@ -74,41 +111,62 @@ def apply_changes(
 ) -> Outcome:
     """Apply each key's newest valid change: D deletes, U updates if later, I inserts if absent.
 
+    On a table with soft deletes, a D flags its row, and only an I that is later than both revives
+    it. Either counts as an update.
+
     Args:
         guard_deletes: Ignore a delete that is not later than the row it would remove.
         blank_is_null: Reject changes whose required text is blank, not only those without any.
         keep_changes: Store the changed rows apart, for incremental jobs downstream.
     """
     feed = replace(spec.changes, blank_is_null=blank_is_null or spec.blank_is_null)
-    table, delivered = open_table(spark, target), read_rows(spark, batch, feed.columns)
-    commit = merge_delivery(
-        table, delivered, feed, guard_deletes=guard_deletes, keep_changes=keep_changes
-    )
-    return _committed("apply_changes", table, commit)
+    table = open_table(spark, target)
+    with open_batch(spark, batch, feed.columns) as (delivered, lost):
+        commit = merge_delivery(
+            table, delivered, feed, guard_deletes=guard_deletes, keep_changes=keep_changes
+        )
+    return _committed("apply_changes", table, commit, lost)
+
+
+def _settle(
+    job: str,
+    table: VersionedTable,
+    batch: Source,
+    spec: TableSpec,
+    operator: Callable[[DataFrame, DataFrame, TableSpec], DataFrame],
+    assign: dict[str, Column] | None = None,
+) -> Outcome:
+    """Let an operator work out the rows of the batch's keys, and merge those that differ."""
+    with open_batch(table.spark, batch, spec.changes.columns) as (delivered, lost):
+        feed = as_records(delivered)
+        touched = cleanse.valid_rows(feed, spec.changes).select(*spec.keys)
+        commit = revise(table, touched, lambda rows: operator(rows, feed, spec), assign=assign)
+    counts = {name: commit.details[name] for name in ("inserted", "updated", "deleted")} | lost
+    rows = table.read(commit.version)
+    return finish(job, rows, **counts, final_rows=commit.row_count, table_version=commit.version)
 
 
 def replay_changes(
     spark: SparkSession, target: Location, batch: Source, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
-    """Apply every change in order of arrival, so that an insert and its updates both count."""
-    table, feed = open_table(spark, target), read_records(spark, batch, spec.changes.columns)
-    base = table.commit_of()
-    affected, rest = split_by_batch(table, base, cleanse.valid_rows(feed, spec.changes))
-    replayed = changes.replay(affected, feed, spec).unionByName(rest)
-    return _committed("replay_changes", table, table.write(replayed, keys=spec.keys, base=base))
+    """Apply every change in order of arrival, so that an insert and its updates both count.
+
+    A table with other columns than the spec's, such as one with soft deletes, is refused.
+    """
+    table = open_table(spark, target)
+    require_exactly(table.commit_of().contents.columns, spec.columns)
+    return _settle("replay_changes", table, batch, spec, changes.replay)
 
 
 def apply_soft_deletes(
     spark: SparkSession, target: Location, batch: Source, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
     """Apply changes by their time, keeping deleted keys as rows flagged ``is_deleted``."""
-    table, feed = open_table(spark, target), read_records(spark, batch, spec.changes.columns)
-    base = table.commit_of()
-    affected, rest = split_by_batch(table, base, cleanse.valid_rows(feed, spec.changes))
-    flagged = changes.soft_delete(affected, feed, spec).unionByName(rest, allowMissingColumns=True)
-    flagged = flagged.fillna({changes.IS_DELETED: False})
-    commit = table.write(flagged, keys=spec.keys, replace_schema=True, base=base)
-    return _committed("apply_soft_deletes", table, commit)
+    table, flags = open_table(spark, target), changes.unflagged(spec)
+    stored = table.commit_of().contents.columns
+    require_exactly({name: stored[name] for name in stored if name not in flags}, spec.columns)
+    lacking = {name: value for name, value in flags.items() if name not in stored}
+    return _settle("apply_soft_deletes", table, batch, spec, changes.soft_delete, lacking)
 
 
 def quarantine_changes(

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from terrace.customers import CUSTOMERS
+from terrace.functions.literals import timestamp_literal
 from terrace.operators import cleanse, merge
 from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, read_records, read_rows
-from terrace.sources.table_merge import reload_table, split_by_batch
+from terrace.sources.inputs import Source, open_batch, read_records, read_rows
+from terrace.sources.table_merge import merge_into, reload_table
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import TableSpec
 
@@ -22,14 +23,16 @@ def load_silver(
     spec: TableSpec = CUSTOMERS,
 ) -> Outcome:
     """Replace Silver with each key's newest valid Bronze row, standardised and stamped."""
-    batch = net_batch(read_rows(spark, bronze, spec.columns), spec)
     table = open_table(spark, silver)
-    commit = table.write(cleanse.stamp(batch.rows(), run_time), keys=spec.keys)
+    with open_batch(spark, bronze, spec.columns) as (delivered, lost):
+        batch = net_batch(delivered, spec)
+        commit = table.write(cleanse.stamp(batch.rows(), run_time), keys=spec.keys)
     return finish(
         "load_silver",
         table.read(commit.version),
         bronze_rows=batch.counts()["incoming_rows"],
         silver_rows=commit.row_count,
+        **lost,
     )
 
 
@@ -41,19 +44,24 @@ def fold_increment(
     spec: TableSpec = CUSTOMERS,
 ) -> Outcome:
     """Fold a batch into stamped Silver, keeping every key's latest row. Nobody is removed."""
-    incoming = read_rows(spark, batch, spec.columns)
     table = open_table(spark, silver)
-    base = table.commit_of()
-    valid = cleanse.valid_rows(incoming, spec)
-    affected, rest = split_by_batch(table, base, valid)
-    latest = merge.upsert_by_union(affected, valid, spec).unionByName(rest.select(*spec.columns))
-    commit = table.write(cleanse.stamp(latest, run_time), keys=spec.keys, base=base)
+    base, stamp = table.commit_of(), {cleanse.PROCESSED_AT: timestamp_literal(run_time)}
+    with open_batch(spark, batch, spec.columns) as (incoming, lost):
+        if base.contents.keys == list(spec.keys):
+            stamped = net_batch(incoming, spec).with_columns(stamp)
+            rules = merge.MergeRules(spec.keys, merge.ranks_higher(spec.order))
+            commit = merge_into(table, stamped, rules, assign=stamp)
+        else:
+            valid, details = cleanse.valid_rows(incoming, spec), {"incoming_rows": incoming.count()}
+            latest = merge.upsert_by_union(table.read(base.version), valid, spec).withColumns(stamp)
+            commit = table.write(latest, keys=spec.keys, base=base, details=details)
     return finish(
         "fold_increment",
         table.read(commit.version),
         existing_rows=base.row_count,
-        incoming_rows=incoming.count(),
+        incoming_rows=commit.details["incoming_rows"],
         final_rows=commit.row_count,
+        **lost,
     )
 
 
@@ -61,8 +69,8 @@ def publish_silver(spark: SparkSession, silver: Location, versioned: Location) -
     """Publish stamped Silver, without its stamp, as a version of the table that merges act on."""
     source, table = open_table(spark, silver), open_table(spark, versioned)
     stored = source.commit_of()
-    unstamped = source.read(stored.version).drop(cleanse.PROCESSED_AT)
-    commit = table.write(unstamped, keys=stored.contents.keys)
+    unstamped = table.stage_from(source, stored, lambda rows: rows.drop(cleanse.PROCESSED_AT))
+    commit = table.publish(unstamped)
     return finish(
         "publish_silver",
         table.read(commit.version),
@@ -77,13 +85,14 @@ def reload_from_extract(
 ) -> Outcome:
     """Clean a full extract straight into a versioned table, recording what the load changed."""
     table = open_table(spark, target)
-    rows = cleanse.clean(read_rows(spark, extract, spec.columns), spec)
-    commit = reload_table(table, rows, spec.keys)
+    with open_batch(spark, extract, spec.columns) as (delivered, lost):
+        commit = reload_table(table, cleanse.clean(delivered, spec), spec.keys)
     return finish(
         "reload_from_extract",
         table.read(commit.version),
         final_rows=commit.row_count,
         table_version=commit.version,
+        **lost,
     )
 
 

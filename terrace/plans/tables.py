@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from terrace.customers import CUSTOMERS
+from terrace.errors import TerraceError
 from terrace.functions.literals import literal_rows
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.table_merge import changes_between, folders_of
@@ -10,10 +11,16 @@ from terrace.sources.versioned import WRITE, Contents, Location, open_table
 from terrace.spec import TableSpec
 
 
-def create_table(spark: SparkSession, target: Location, spec: TableSpec = CUSTOMERS) -> Outcome:
-    """Start an empty table, so that its schema is enforced from the first delivery on."""
-    table = open_table(spark, target)
-    empty = Contents(dict(spec.columns), row_count=0, folders=[], keys=list(spec.keys))
+def create_table(
+    spark: SparkSession, target: Location, spec: TableSpec = CUSTOMERS, without_key: bool = False
+) -> Outcome:
+    """Start an empty table, so that its schema is enforced from the first delivery on.
+
+    Args:
+        without_key: Allow null and repeated keys, as a table of raw rows must.
+    """
+    table, keys = open_table(spark, target), [] if without_key else list(spec.keys)
+    empty = Contents(dict(spec.columns), row_count=0, folders=[], keys=keys)
     return finish("create_table", table.read(table.commit(None, WRITE, empty).version))
 
 
@@ -50,8 +57,8 @@ def compact_table(spark: SparkSession, target: Location) -> Outcome:
     table = open_table(spark, target)
     base = table.commit_of()
     unchanged = {"inserted": 0, "updated": 0, "deleted": 0}
-    rows = table.read(base.version)
-    commit = table.write(rows, keys=base.contents.keys, base=base, details=unchanged)
+    with table.read_in_place(base.contents) as rows:
+        commit = table.write(rows, keys=base.contents.keys, base=base, details=unchanged)
     parts = len(base.contents.folders) + len(base.contents.patches)
     return finish("compact_table", table.read(commit.version), folders_before=parts)
 
@@ -62,7 +69,7 @@ def show_expired(spark: SparkSession, target: Location, keep_versions: int = 30)
     The library removes no table data. This list is for the storage's own retention tools.
     """
     if keep_versions < 1:
-        raise ValueError("the newest version must be kept")
+        raise TerraceError("the newest version must be kept")
     table = open_table(spark, target)
     used = [folders_of(commit) for commit in table.commits()]
     expired = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])

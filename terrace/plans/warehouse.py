@@ -8,10 +8,12 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.bronze = self.path("bronze")
         self.file_report = self.path("file_report")
+        self.landed_changes = self.path("landed_changes")
         self.silver = self.path("silver")
         self.versioned_silver = self.path("versioned_silver")
         self.gold = self.path("gold")
         self.gold_counts = self.path("gold_counts")
+        self.held = self.path("held")
         self.quarantine = self.path("quarantine")
         self.quality_reports = self.path("quality_reports")
         self.audit_log = self.path("audit_log")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.plans import bronze
+from terrace.plans.merges import merge_csv_files
 from terrace.plans.tables import create_table
-from terrace.queries.common import CSV_LINES, locate, new_warehouse
+from terrace.queries.common import CSV_LINES, locate, new_warehouse, warehouse_with_silver
 
 
 def source_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def csv_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's fate when offered to an empty customer table that enforces its schema."""
     at = new_warehouse(spark)
-    create_table(spark, at.bronze)
+    create_table(spark, at.bronze, without_key=True)
     source = locate(data_dir, CSV_LINES)
     return bronze.publish_conforming(spark, source, at.bronze, at.path("verdicts")).rows.select(
         "file_id",
@@ -44,3 +45,19 @@ def schema_checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         "accepted",
         F.when(F.col("accepted"), F.col("row_count")).otherwise(0).alias("rows_published"),
     )
+
+
+def csv_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file merged into Silver: the values lost in parsing, and what became of its rows."""
+    at, source = warehouse_with_silver(spark, data_dir), locate(data_dir, CSV_LINES)
+    return merge_csv_files(spark, at.versioned_silver, source, at.file_report).rows.selectExpr(
+        "file_id",
+        "accepted",
+        "row_count",
+        "lost_customer_id AS lost_customer_ids",
+        "lost_signup_date AS lost_signup_dates",
+        "lost_updated_at AS lost_times",
+        *(f"{fate}_rows" for fate in ("rejected", "superseded", "ignored", "inserted", "updated")),
+        "applied_with_loss",
+        "unapplied_with_loss",
+    )

@@ -1,6 +1,6 @@
 """What the queries on CSV files return, in SQL."""
 
-from terrace.queries.common_sql import COLUMN_NAMES
+from terrace.queries.common_sql import COLUMN_NAMES, IS_VALID_ROW, SILVER
 
 _NAMES = list(COLUMN_NAMES)
 
@@ -100,3 +100,33 @@ FILE_VERDICTS = f"""
            coalesce(mistyped_columns = 0, false) AS accepted,
            if(accepted, coalesce(row_count, 0), 0) AS rows_published
     FROM files"""
+
+FILE_LOSSES_AND_FATES = f"""
+    WITH {_PARSED},
+    typed AS (
+        SELECT file_id, line_no, {_TYPED}, [{", ".join(_IS_BAD.values())}] AS lost
+        FROM records WHERE fits),
+    ranked AS (
+        SELECT *, {IS_VALID_ROW} AS valid,
+               row_number() OVER (PARTITION BY customer_id, valid ORDER BY
+                                  updated_at DESC NULLS LAST, file_id DESC, line_no DESC) AS place
+        FROM typed),
+    fates AS (
+        SELECT file_id, lost, list_bool_or(lost) AS has_loss,
+               CASE WHEN NOT valid THEN 'rejected' WHEN place > 1 THEN 'superseded'
+                    WHEN t.customer_id IS NULL THEN 'inserted'
+                    WHEN s.updated_at > t.updated_at THEN 'updated' ELSE 'ignored' END AS fate
+        FROM ranked s LEFT JOIN {SILVER} t ON t.customer_id = s.customer_id)
+    SELECT file_id, coalesce(fits, false) AS accepted, count(fate) AS row_count,
+           count(*) FILTER (lost[1]) AS lost_customer_ids,
+           count(*) FILTER (lost[2]) AS lost_signup_dates, count(*) FILTER (lost[3]) AS lost_times,
+           count(*) FILTER (fate = 'rejected') AS rejected_rows,
+           count(*) FILTER (fate = 'superseded') AS superseded_rows,
+           count(*) FILTER (fate = 'ignored') AS ignored_rows,
+           count(*) FILTER (fate = 'inserted') AS inserted_rows,
+           count(*) FILTER (fate = 'updated') AS updated_rows,
+           count(*) FILTER (has_loss AND fate IN ('inserted', 'updated')) AS applied_with_loss,
+           count(*) FILTER (has_loss) - applied_with_loss AS unapplied_with_loss
+    FROM (SELECT DISTINCT file_id FROM customer_csv)
+    LEFT JOIN headers USING (file_id) LEFT JOIN fates USING (file_id)
+    GROUP BY file_id, fits"""

@@ -29,7 +29,7 @@ PROBE_INTERVAL = Setting("spark.terrace.probeInterval", 10_000)
 MIN_PATCHED_ROWS = Setting("spark.terrace.minPatchedRows", 5_000_000)
 
 # About the most rows that one bucket of a large table holds, and so one task of its merges.
-ROWS_PER_BUCKET = Setting("spark.terrace.rowsPerBucket", 8_000_000)
+ROWS_PER_BUCKET = Setting("spark.terrace.rowsPerBucket", 1_000_000)
 
 # Spark's own, against which the library measures what is too much for one task.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

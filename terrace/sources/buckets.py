@@ -18,16 +18,34 @@ from terrace.sources.filesystem import Folder
 # The greatest power of two within Spark's default limit.
 _MAX_BUCKETS = 65_536
 
+# With fewer, a merge would run on too few cores to gain from not shuffling.
+_MIN_BUCKETS = 8
 
-def bucket_count(spark: SparkSession, row_count: int) -> int:
-    """How many buckets suit a table; 0 if they would give fewer tasks than a shuffle does.
+_STORED_BYTES_PER_VALUE = 4
+_UNKNOWN_SIZE = 2**63 - 1
 
-    The number is a power of two, so a growing table is redistributed only each time it doubles.
+
+def bucket_count(spark: SparkSession, row_count: int, current: int = 0) -> int:
+    """How many buckets suit a table that has ``current`` ones; 0 if it is too small for any.
+
+    A growing table is redistributed only once its buckets are twice as full as they should be.
     """
     full_buckets = row_count // settings.ROWS_PER_BUCKET.of(spark)
-    if full_buckets < min(settings.SHUFFLE_PARTITIONS.of(spark), _MAX_BUCKETS):
-        return 0
-    return min(1 << full_buckets.bit_length(), _MAX_BUCKETS)
+    wanted = min(1 << full_buckets.bit_length(), _MAX_BUCKETS)
+    return wanted if wanted >= _MIN_BUCKETS and wanted > 2 * current else current
+
+
+def estimated_rows(rows: DataFrame) -> int:
+    """A guess at the number of rows from the size of the files they come from. It runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
+    largest = max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+    return largest // (_STORED_BYTES_PER_VALUE * len(rows.columns))
+
+
+def in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """One partition per bucket, if there are any. Spark leaves rows that already lie so."""
+    return rows.repartition(buckets, *keys) if buckets else rows
 
 
 @contextmanager

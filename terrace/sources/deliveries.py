@@ -9,7 +9,7 @@ file of any size is processed by as many tasks as it has splits.
 """
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 from terrace.functions import parsing
 from terrace.functions.comparison import labels_where
+from terrace.functions.literals import literal_rows
 from terrace.functions.names import quoted
 from terrace.operators.skew import lookup_small
 from terrace.sources.filesystem import Scratch
-from terrace.sources.numbering import FILE_PATH, number_rows
+from terrace.sources.numbering import FILE_PATH, number_rows, with_origin
 
 LINE_COLUMNS = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
 
 # True for a row of a header report whose header names exactly the expected columns.
 HEADER_FITS = "size(missing) = 0 AND size(unexpected) = 0"
 
+# The names of a row's columns that had a value which was not of their type.
+LOST_VALUES = "lost_values"
+
 # A file's layout takes this many bytes when broadcast, and four more for each column.
 _LAYOUT_BYTES = 64
 
@@ -37,6 +41,18 @@ class Deliveries:
     """CSV files as numbered lines: ``LINE_COLUMNS`` and, if known, each file's path."""
 
     lines: DataFrame
+    file_count: int | None = None
+
+    @classmethod
+    def of_files(cls, source: str, scratch: Scratch) -> Self:
+        """The files at a path, numbered in name order. An empty one has one blank line."""
+        scan = scratch.spark.read.text(source)
+        paths = [{FILE_PATH: path.replace(":///", ":/", 1)} for path in scan.inputFiles()]
+        listing = literal_rows(scratch.spark, paths, {FILE_PATH: "string"})
+        lines = number_rows(with_origin(scan), scratch, listing).selectExpr(
+            "file_id", "line_no", "coalesce(value, '') AS line_text", FILE_PATH
+        )
+        return cls(lines, len(paths))
 
     @classmethod
     def of_text(cls, text: DataFrame, scratch: Scratch, files_before: int = 0) -> Self:
@@ -47,14 +63,14 @@ class Deliveries:
             )
         )
 
+    def counted(self, file_count: int) -> Self:
+        """The same deliveries, spared the scan that would count their files."""
+        return replace(self, file_count=file_count)
+
     @cached_property
     def _fields(self) -> Column:
         return parsing.split_fields(F.col("line_text"))
 
-    @cached_property
-    def _header_count(self) -> int:
-        return self.lines.where("line_no = 1").count()
-
     def _headers(self) -> DataFrame:
         """``file_id`` and the array ``header``, for each file whose line 1 is not blank."""
         first_lines = self.lines.where("line_no = 1 AND trim(line_text) != ''")
@@ -69,13 +85,13 @@ class Deliveries:
         A name is unexpected the second time it occurs.
         """
         path = FILE_PATH if FILE_PATH in self.lines.columns else f"string(NULL) AS {FILE_PATH}"
+        header = F.when(F.trim("line_text") != "", self._fields).otherwise(F.array())
         return (
-            self.lines.selectExpr("file_id", path)
-            .distinct()
-            .join(self._headers(), "file_id", "left")
-            .withColumns({"header": F.coalesce("header", F.array()), "_names": F.lit(list(names))})
+            self.lines.groupBy("file_id", F.expr(path))
+            .agg(F.expr("get(collect_list(if(line_no = 1, line_text, NULL)), 0) AS line_text"))
+            .withColumns({"header": header, "_names": F.lit(list(names))})
             .selectExpr(
-                "* EXCEPT (_names)",
+                "* EXCEPT (line_text, _names)",
                 "array_except(_names, header) AS missing",
                 """filter(header, (name, index) ->
                     NOT array_contains(_names, name) OR array_position(header, name) <= index
@@ -90,7 +106,8 @@ class Deliveries:
         layouts = files.withColumn("_names", F.lit(list(names))).selectExpr(
             "file_id", "transform(_names, name -> int(array_position(header, name)) - 1) AS _places"
         )
-        size = self._header_count * (_LAYOUT_BYTES + 4 * len(names))
+        file_count = self.file_count or self.lines.where("line_no = 1").count()
+        size = file_count * (_LAYOUT_BYTES + 4 * len(names))
         placed = lookup_small(self._row_lines(), layouts, ["file_id"], "inner", size=size)
         texts = (
             f"nullif(get(_fields, _places[{at}]), '') AS {quoted(name)}"
@@ -109,8 +126,12 @@ class Deliveries:
             files: The files to load, as rows of a ``header_report``. By default, those whose
                 header fits.
         """
-        values = {n: parsing.parse_exactly(F.col(n), kind) for n, kind in _typed(columns).items()}
-        return self._text_rows(columns, files).withColumns(values).drop("line_text", "_field_count")
+        return _parsed(self._text_rows(columns, files), columns)
+
+    def rows_with_losses(self, columns: Mapping[str, str]) -> DataFrame:
+        """The ``rows`` of the files whose header fits, each with its ``lost_values``."""
+        lost = labels_where(_mistyped(columns)).cast("array<string>")
+        return _parsed(self._text_rows(columns, None).withColumn(LOST_VALUES, lost), columns)
 
     def line_faults(self, columns: Mapping[str, str]) -> DataFrame:
         """One row per loadable line and way in which loading it loses data, with its text."""
@@ -191,5 +212,10 @@ def _typed(columns: Mapping[str, str]) -> dict[str, str]:
     return {name: sql_type for name, sql_type in columns.items() if sql_type != "string"}
 
 
+def _parsed(text_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    values = {n: parsing.parse_exactly(F.col(n), kind) for n, kind in _typed(columns).items()}
+    return text_rows.withColumns(values).drop("line_text", "_field_count")
+
+
 def _mistyped(columns: Mapping[str, str]) -> dict[str, Column]:
     return {name: parsing.is_mistyped(F.col(name), kind) for name, kind in _typed(columns).items()}

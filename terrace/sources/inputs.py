@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from terrace.errors import SchemaMismatch
 from terrace.functions.literals import is_among_days
-from terrace.sources.deliveries import HEADER_FITS, LINE_COLUMNS, Deliveries
+from terrace.sources.deliveries import HEADER_FITS, LINE_COLUMNS, LOST_VALUES, Deliveries
 from terrace.sources.filesystem import Folder, Scratch
-from terrace.sources.numbering import with_origin
 from terrace.sources.schemas import require_columns
 from terrace.sources.versioned import VersionedTable
 from terrace.spec import BATCH_DATE, RECORD_ID
@@ -44,38 +43,67 @@ def read_table(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source)
 
 
-def read_deliveries(spark: SparkSession, source: Source) -> Deliveries:
-    """Headed CSV files, given as the files themselves or as a table of their numbered lines."""
+def read_deliveries(
+    spark: SparkSession, source: Source, scratch: Scratch | None = None
+) -> Deliveries:
+    """Headed CSV files, given as the files themselves or as a table of their numbered lines.
+
+    Files are copied to number their lines: to ``scratch``, or else for the rest of the application.
+    """
     if holds_csv(spark, source):
-        return Deliveries.of_text(with_origin(spark.read.text(source)), Scratch(spark))
+        return Deliveries.of_files(source, scratch or Scratch(spark))
     return Deliveries(require_columns(read_table(spark, source), LINE_COLUMNS))
 
 
+def _whole_batch(deliveries: Deliveries, columns: Mapping[str, str]) -> DataFrame:
+    if file := deliveries.header_report(columns).where(f"NOT ({HEADER_FITS})").first():
+        raise SchemaMismatch(
+            f"{file.file_path}: missing columns {file.missing}, unexpected {file.unexpected}"
+        )
+    return deliveries.rows_with_losses(columns)
+
+
 def read_rows(spark: SparkSession, source: Source, columns: Mapping[str, str]) -> DataFrame:
     """Rows that have ``columns``, matched by name, and whatever else landing gave them.
 
     Raises:
-        SchemaMismatch: If a column is missing or of another type, or if a CSV file has any other
-            header. Loading only a part of a batch would lose changes unnoticed.
+        SchemaMismatch: If a column is missing or of another type, or if a CSV file is empty or
+            has any other header. Loading only a part of a batch would lose changes unnoticed.
     """
     if not holds_csv(spark, source):
         return require_columns(read_table(spark, source), columns)
-    deliveries = read_deliveries(spark, source)
-    if file := deliveries.header_report(columns).where(f"NOT ({HEADER_FITS})").first():
-        raise SchemaMismatch(
-            f"{file.file_path}: missing columns {file.missing}, unexpected {file.unexpected}"
-        )
-    return deliveries.rows(columns)
+    return _whole_batch(read_deliveries(spark, source), columns).drop(LOST_VALUES)
 
 
-def read_records(spark: SparkSession, source: Source, columns: Mapping[str, str]) -> DataFrame:
-    """``read_rows`` with a ``record_id`` in order of arrival; for CSV, that of files and lines."""
-    rows = read_rows(spark, source, columns)
+@contextmanager
+def open_batch(
+    spark: SparkSession, source: Source, columns: Mapping[str, str]
+) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """``read_rows`` for use within the block, which leaves no copy of CSV files behind.
+
+    With them comes, as ``lost_<column>``, how many values of a CSV batch were not of their type.
+    """
+    if not holds_csv(spark, source):
+        yield require_columns(read_table(spark, source), columns), {}
+        return
+    with Scratch(spark) as scratch:
+        rows = _whole_batch(Deliveries.of_files(source, scratch), columns)
+        lost = dict(rows.select(F.explode(LOST_VALUES)).groupBy("col").count().collect())
+        typed = (name for name, sql_type in columns.items() if sql_type != "string")
+        yield rows.drop(LOST_VALUES), {f"lost_{name}": lost.get(name, 0) for name in typed}
+
+
+def as_records(rows: DataFrame) -> DataFrame:
+    """Rows with a ``record_id`` in order of arrival; for CSV, that of files and lines."""
     if RECORD_ID not in rows.columns and {"file_id", "line_no"} <= set(rows.columns):
         rows = rows.withColumn(RECORD_ID, F.col("file_id") * _IDS_PER_FILE + F.col("line_no"))
     return require_columns(rows, {RECORD_ID: "bigint"})
 
 
+def read_records(spark: SparkSession, source: Source, columns: Mapping[str, str]) -> DataFrame:
+    return as_records(read_rows(spark, source, columns))
+
+
 @contextmanager
 def day_by_day(rows: DataFrame, days: Sequence[date]) -> Iterator[list[DataFrame]]:
     """The rows of each delivery day. A long backlog is split once instead of scanned for each."""

@@ -26,11 +26,14 @@ def with_origin(scan: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, scratch: Scratch) -> DataFrame:
+def number_rows(rows: DataFrame, scratch: Scratch, listing: DataFrame | None = None) -> DataFrame:
     """Number ``with_origin`` rows that are still in the order of their scan, from 1.
 
     Adds ``file_id`` (the file's place in name order), ``line_no`` (the row's place in its file)
     and ``position`` (its place among all rows).
+
+    Args:
+        listing: The ``file_path`` of every file. One without rows is then given a row of nulls.
     """
     origin = {
         "_task": F.spark_partition_id(),
@@ -41,6 +44,13 @@ def number_rows(rows: DataFrame, scratch: Scratch) -> DataFrame:
     splits = stored.groupBy(*_SPLIT, *_SPLIT_ID).agg(
         F.min("_ordinal").alias("_first"), F.count("*").alias("_size")
     )
+    if listing is not None:
+        splits = scratch.store(splits)
+        absent = listing.join(splits, FILE_PATH, "left_anti").selectExpr(
+            FILE_PATH, "-1 AS _task", f"xxhash64({FILE_PATH}) AS _split_hash"
+        )
+        splits = splits.unionByName(absent.selectExpr("*", "0L AS _first", "1L AS _size"), True)
+        stored = stored.unionByName(absent.selectExpr("*", "0L AS _ordinal"), True)
     # These windows see one row per split: no more than Spark's own listing of the input.
     in_file = Window.partitionBy(FILE_PATH).orderBy("_split_start")
     overall = Window.orderBy(*_SPLIT)

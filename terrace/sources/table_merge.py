@@ -2,27 +2,28 @@
 
 A small batch on a large table only scans it: the batch's keys are broadcast, the matching rows
 are merged, and just the changed ones are stored, as a patch. Any other batch is merged by one full
-join that rewrites the table and absorbs its patches. A large table is rewritten in buckets of its
-key, so that the next such join shuffles the batch alone.
+join that rewrites the table and absorbs its patches. A large table lies in buckets of its key from
+its first version on, so that join shuffles the batch alone.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrace import settings
+from terrace.errors import DuplicateKeys, UnfitTable
 from terrace.functions.comparison import translated
 from terrace.operators import merge
-from terrace.operators.batches import Batch
+from terrace.operators.batches import Batch, unique_batch
 from terrace.operators.merge import CHANGE_TYPE, MergeRules
-from terrace.operators.skew import fits_broadcast, measure
-from terrace.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from terrace.operators.skew import broadcast_size, fits_broadcast, lookup_small
+from terrace.sources.buckets import bucket_count, in_buckets
 from terrace.sources.filesystem import Folder, Scratch
 from terrace.sources.schemas import conform, require_exactly
-from terrace.sources.versioned import MERGE, Commit, Contents, Facts, VersionedTable, new_folder
+from terrace.sources.versioned import MERGE, Commit, Contents, Facts, VersionedTable
 from terrace.spec import OPERATION
 
 _MAX_PATCHES = 16
@@ -36,6 +37,8 @@ def merge_into(
     rules: MergeRules,
     *,
     keep_changes: bool = False,
+    assign: Mapping[str, Column] | None = None,
+    approve: Callable[[DataFrame], object] | None = None,
     details: Facts | None = None,
     marks: Facts | None = None,
 ) -> Commit:
@@ -47,21 +50,24 @@ def merge_into(
     Args:
         keep_changes: Store the changed rows apart, with their old values, so that
             ``changes_between`` reads them without comparing versions.
+        assign: Columns to set in, or add to, every stored row before the merge.
+        approve: Called with the new version's rows, as written. If it raises, nothing is committed.
     """
     base = table.commit_of()
+    old, assign, patch_bytes = base.contents, dict(assign or {}), None
+    columns = dict(table.read_contents(old).withColumns(assign).dtypes) if assign else old.columns
     operation = {OPERATION: "string"} if rules.has_operations else {}
-    require_exactly(batch.columns, {**base.contents.columns, **operation})
+    require_exactly(batch.columns, {**columns, **operation})
 
-    old, patch_bytes = base.contents, None
     if old.keys != list(rules.keys):
         layout = replace(old, keys=[], buckets=0)
-        pairing = _unclean_pairs(table.read_contents(old), batch, rules.keys)
-    elif (patch_bytes := _small_batch_bytes(old, batch.delivered)) is not None:
+        pairing = _unclean_pairs(table.read_contents(old).withColumns(assign), batch, rules.keys)
+    elif not assign and (patch_bytes := _small_batch_bytes(old, batch.delivered)) is not None:
         layout = replace(old, patch_bytes=patch_bytes)
         pairing = _touched_pairs(table.read_contents(old), batch, old.keys)
     else:
-        layout = replace(old, buckets=bucket_count(table.spark, old.row_count))
-        pairing = _all_pairs(table, old, batch, layout.buckets)
+        layout = replace(old, buckets=bucket_count(table.spark, old.row_count, old.buckets))
+        pairing = _all_pairs(table, old, assign, batch, layout.buckets)
 
     actions = Observation()
     with pairing as pairs:
@@ -72,25 +78,30 @@ def merge_into(
             images = table.write_folder(merge.change_feed(decided))
             contents = replace(layout, patches=[*old.patches, images])
 
-    effects = actions.get
-    contents = replace(contents, row_count=old.row_count + effects["inserted"] - effects["deleted"])
-    facts = {**batch.counts(), **effects, **({_IMAGES_FOLDER: images} if images else {})}
+    facts = {**batch.counts(), **actions.get, **({_IMAGES_FOLDER: images} if images else {})}
+    if rules.only_inserts and (refused := facts["incoming_rows"] - facts["inserted"]):
+        raise DuplicateKeys(f"{refused} rows have no key, or one that {table.location} holds")
+    row_count = old.row_count + facts["inserted"] - facts["deleted"]
+    contents = replace(contents, columns=columns, row_count=row_count)
+    if approve:
+        approve(table.read_contents(contents))
     return table.commit(base, MERGE, contents, facts | (details or {}), marks)
 
 
 def _small_batch_bytes(contents: Contents, delivered: DataFrame) -> int | None:
-    """The size of a delivery's keys together with the patched ones, if it is worth a broadcast.
+    """The size of a delivery's distinct keys and the patched ones, if it is worth a broadcast.
 
-    None unless the table is large, the delivery small in comparison, and the size within the limit.
+    None unless the table is large, the keys few in comparison, and the size within the limit.
     """
     spark = delivered.sparkSession
     is_large = contents.row_count >= settings.MIN_PATCHED_ROWS.of(spark)
-    if not is_large or not contents.keys or len(contents.patches) >= _MAX_PATCHES:
+    if not is_large or len(contents.patches) >= _MAX_PATCHES:
         return None
-    if delivered.count() > _MAX_SMALL_SHARE * contents.row_count:
-        return None
-    size = contents.patch_bytes + measure(delivered.select(*contents.keys))
-    return size if fits_broadcast(spark, size) else None
+    keys = delivered.select(*contents.keys).distinct()
+    count, size = keys.agg(F.count("*"), broadcast_size(keys)).first()
+    size += contents.patch_bytes
+    is_small = count <= _MAX_SMALL_SHARE * contents.row_count and fits_broadcast(spark, size)
+    return size if is_small else None
 
 
 @contextmanager
@@ -105,31 +116,21 @@ def _touched_pairs(target: DataFrame, batch: Batch, keys: list[str]) -> Iterator
     with Scratch(target.sparkSession) as scratch:
         incoming = scratch.store(batch.rows())
         touched = target.join(F.broadcast(incoming.select(*keys)), keys, "left_semi")
-        yield merge.pair_rows(touched, incoming, keys)
+        yield merge.pair_rows(touched.select(*target.columns), incoming, keys)
 
 
 @contextmanager
 def _all_pairs(
-    table: VersionedTable, old: Contents, batch: Batch, buckets: int
+    table: VersionedTable, old: Contents, assign: dict[str, Column], batch: Batch, buckets: int
 ) -> Iterator[DataFrame]:
     """Pairs for all keys; with ``buckets``, in one partition for each."""
-
-    def in_buckets(rows: DataFrame) -> DataFrame:
-        return rows.repartition(buckets, *old.keys) if buckets else rows
-
-    def pairs(target: DataFrame) -> DataFrame:
-        return batch.tally(merge.pair_rows(target, in_buckets(batch.per_key), old.keys))
-
-    if not buckets or buckets != old.buckets:
-        yield pairs(in_buckets(table.read_contents(old)))
-        return
-    paths = [table.path_of(folder) for folder in old.folders]
-    with read_bucketed(table.spark, paths, old.columns, old.keys, buckets) as target:
-        if old.patches:
-            untouched, patched = merge.overlay(target, table.read_patches(old), old.keys)
-            # A union keeps the partitioning of its first part if the other part has it too.
-            target = in_buckets(patched).unionByName(untouched)
-        yield pairs(target)
+    with table.read_in_place(old) as target:
+        if assign:
+            target = target.withColumns(assign)
+        if buckets != old.buckets:
+            target = in_buckets(target, old.keys, buckets)
+        incoming = in_buckets(batch.per_key, old.keys, buckets)
+        yield batch.tally(merge.pair_rows(target, incoming, old.keys))
 
 
 def _rewrite(
@@ -138,12 +139,8 @@ def _rewrite(
     # With keep_changes, the version and its changes are different partitions of one write.
     rows = merge.row_images(decided) if keep_changes else merge.merged_rows(decided)
     partition_by = CHANGE_TYPE if keep_changes else None
-    if layout.buckets:
-        folder = new_folder()
-        write_bucketed(rows, table.path_of(folder), layout.keys, layout.buckets, partition_by)
-    else:
-        folder = table.write_folder(rows, partition_by)
-    unpatched = replace(layout, patches=[], patch_bytes=0)
+    folder = table.write_folder(rows, partition_by, layout.keys, layout.buckets)
+    unpatched = replace(layout, patches=[], patch_bytes=0, partition_by=None)
     if not keep_changes:
         return replace(unpatched, folders=[folder]), None
     written = Folder(table.spark, table.path_of(folder))
@@ -151,29 +148,64 @@ def _rewrite(
     return replace(unpatched, folders=[f"{folder}/{part}" for part in parts]), folder
 
 
-def split_by_batch(
-    table: VersionedTable, base: Commit, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """A version's rows that a standardised batch may affect, and the rest, which need no shuffle.
+def add_rows(table: VersionedTable, rows: DataFrame) -> Commit:
+    """Append rows. A table with keys keeps them, and refuses a null, repeated or present one."""
+    keys = tuple(table.commit_of().contents.keys)
+    if not keys:
+        return table.append(rows)
+    rules = MergeRules(keys, merge.NEVER, only_inserts=True)
+    return merge_into(table, unique_batch(rows, keys), rules)
+
 
-    The rest is empty unless the batch is small for the table.
+def revise(
+    table: VersionedTable,
+    touched: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    *,
+    keep_changes: bool = False,
+    assign: Mapping[str, Column] | None = None,
+    details: Facts | None = None,
+    marks: Facts | None = None,
+) -> Commit:
+    """Replace the rows of some entities, by merging only what differs. See ``merge_into``.
+
+    Args:
+        touched: The entities, by some or all of the table's key columns. They may repeat.
+        derive: Given the entities' stored rows, returns those that they are to have.
     """
-    rows, keys = table.read_contents(base.contents), base.contents.keys
-    if _small_batch_bytes(base.contents, batch) is None:
-        return rows, rows.where("false")
-    arrived = F.broadcast(batch.select(*keys))
-    return rows.join(arrived, keys, "left_semi"), rows.join(arrived, keys, "left_anti")
+    old, by = table.commit_of().contents, touched.columns
+    if not set(by) <= set(old.keys):
+        raise UnfitTable(f"{table.location} is not kept by {', '.join(by)}; reload it first")
+    with Scratch(table.spark) as scratch:
+        entities, size = scratch.store_sized(touched.distinct())
+        with table.read_in_place(old) as rows:
+            if by == old.keys and not fits_broadcast(table.spark, size):
+                found = rows.join(in_buckets(entities, by, old.buckets), by, "left_semi")
+            else:
+                found = lookup_small(rows, entities, by, "left_semi", size=size)
+            before = scratch.store(found).withColumns(dict(assign or {}))
+        differences = merge.change_feed(merge.compare(before, derive(before), old.keys))
+        return merge_into(
+            table,
+            unique_batch(scratch.store(merge.as_change_batch(differences)), old.keys),
+            MergeRules(tuple(old.keys), merge.ALWAYS, has_operations=True),
+            keep_changes=keep_changes,
+            assign=assign,
+            details=details,
+            marks=marks,
+        )
 
 
 def reload_table(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> Commit:
     """Replace the contents with rows unique in ``keys``, recording how many of them changed."""
     base = table.latest()
-    if base is None or base.contents.keys != list(keys):
+    if base is None or not base.row_count or base.contents.keys != list(keys):
         return table.write(rows, keys=keys)
-    actions = Observation()
-    compared = merge.compare(table.read(base.version), conform(rows, base.contents.columns), keys)
-    replacement = merge.merged_rows(compared.observe(actions, *merge.action_counts()))
-    staged = table.stage(replacement, keys=keys, base=base)
+    actions, old = Observation(), base.contents
+    incoming = in_buckets(conform(rows, old.columns), keys, old.buckets)
+    with table.read_in_place(old) as stored:
+        compared = merge.compare(stored, incoming, keys).observe(actions, *merge.action_counts())
+        staged = table.stage(merge.merged_rows(compared), keys=keys, base=base, buckets=old.buckets)
     return table.publish(staged, details=actions.get)
 
 
@@ -203,7 +235,7 @@ def changes_between(table: VersionedTable, since: int, until: int) -> DataFrame:
         return feeds[0]
     keys = table.commit_of(until).contents.keys
     if not keys or keys != table.commit_of(since).contents.keys:
-        raise ValueError(f"versions {since} and {until} of {table.location} share no unique key")
+        raise UnfitTable(f"versions {since} and {until} of {table.location} share no unique key")
     if feeds:
         return merge.chain_change_feeds(feeds, keys)
     old, new = table.read(since), table.read(until)

@@ -12,6 +12,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -19,10 +20,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.errors import CommitConflict, VersionNotFound
+from terrace.errors import CommitConflict, UnfitTable, VersionNotFound
 from terrace.functions.literals import literal_rows
-from terrace.functions.names import ddl
+from terrace.functions.names import ddl, quoted
 from terrace.operators.merge import CHANGE_TYPE, overlay
+from terrace.sources import buckets as bucketing
 from terrace.sources.filesystem import Folder
 from terrace.sources.schemas import conform
 
@@ -41,6 +43,9 @@ _HISTORY_COLUMNS = {
     "details": "string",
 }
 
+# Spark reads partitioned folders together only if they look like partitions themselves.
+_AS_PARTITION = "write="
+
 Facts = Mapping[str, Any]
 
 
@@ -53,6 +58,7 @@ class Contents:
         buckets: Into how many buckets of the keys the files of ``folders`` are divided, or 0.
         patches: Folders of changed rows that overlay ``folders``, oldest first.
         patch_bytes: The measured size of the patches' keys, which readers broadcast.
+        partition_by: A column by whose values each of ``folders`` is divided, if any.
     """
 
     columns: dict[str, str]
@@ -62,6 +68,7 @@ class Contents:
     buckets: int = 0
     patches: list[str] = field(default_factory=list)
     patch_bytes: int = 0
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -153,10 +160,17 @@ class VersionedTable:
             yield from map(self.commit_of, range(first, latest.version + 1))
 
     def find(self, details: Facts) -> Commit | None:
-        """The newest commit that has all of these details."""
+        """The newest commit that has all of these details, such as a run's time or a day.
+
+        Such details ascend from commit to commit, so the search ends at the first lower value.
+        """
         latest = self.latest()
-        earlier = map(self.commit_of, range(latest.version, -1, -1)) if latest else ()
-        return next((c for c in earlier if details.items() <= c.details.items()), None)
+        for commit in map(self.commit_of, range(latest.version if latest else -1, -1, -1)):
+            if details.items() <= commit.details.items():
+                return commit
+            if any(commit.details.get(name, value) < value for name, value in details.items()):
+                break
+        return None
 
     def mark(self, name: str) -> Any:
         """The current value of a progress mark, None if it was never set."""
@@ -195,6 +209,20 @@ class VersionedTable:
         untouched, patched = overlay(rows, self.read_patches(contents), contents.keys)
         return untouched.unionByName(patched)
 
+    @contextmanager
+    def read_in_place(self, contents: Contents) -> Iterator[DataFrame]:
+        """The rows for use within the block, so that joins and writes by key leave buckets be."""
+        if not contents.buckets or not contents.folders:
+            yield self.read_contents(contents)
+            return
+        paths, layout = list(map(self.path_of, contents.folders)), (contents.keys, contents.buckets)
+        with bucketing.read_bucketed(self.spark, paths, contents.columns, *layout) as rows:
+            if contents.patches:
+                untouched, patched = overlay(rows, self.read_patches(contents), contents.keys)
+                # A union keeps the partitioning of its first part if the other part has it too.
+                rows = bucketing.in_buckets(patched, *layout).unionByName(untouched)
+            yield rows
+
     def read_patches(self, contents: Contents) -> list[DataFrame]:
         columns = {**contents.columns, CHANGE_TYPE: "string"}
         return [self.read_folders([patch], columns) for patch in contents.patches]
@@ -231,27 +259,55 @@ class VersionedTable:
         keys: Sequence[str] = (),
         replace_schema: bool = False,
         base: Commit | None = None,
+        buckets: int | None = None,
+        partition_by: str | None = None,
     ) -> Staged:
-        """The first half of ``write``, for rows that are to be checked before anyone sees them."""
+        """The first half of ``write``, for rows that are to be checked before anyone sees them.
+
+        Args:
+            buckets: In how many buckets of the keys the rows already lie. By default they are
+                dealt into as many as suit their size.
+            partition_by: For a new table without keys, the column by which readers will filter.
+        """
         base = base or self.latest()
         if base and not replace_schema:
             rows = conform(rows, base.contents.columns)
-        written = Observation()
-        folder = self.write_folder(rows.observe(written, F.expr("count(*) AS row_count")))
+        partition_by = base.contents.partition_by if base and not keys else partition_by
+        if buckets is None:
+            buckets = self._suitable_buckets(rows, base) if keys else 0
+            rows = bucketing.in_buckets(rows, keys, buckets)
+        if partition_by:
+            rows = rows.hint("rebalance", partition_by)
+        written, count = Observation(), F.expr("count(*) AS row_count")
+        folder = self.write_folder(rows.observe(written, count), partition_by, keys, buckets)
         contents = Contents(dict(rows.dtypes), written.get["row_count"], [folder], list(keys))
-        return Staged(self, base, contents)
+        return Staged(self, base, replace(contents, buckets=buckets, partition_by=partition_by))
+
+    def stage_from(
+        self, source: "VersionedTable", commit: Commit, derive: Callable[[DataFrame], DataFrame]
+    ) -> Staged:
+        """``stage`` what is derived row by row from another table, with its keys and buckets."""
+        contents = commit.contents
+        with source.read_in_place(contents) as rows:
+            return self.stage(derive(rows), keys=contents.keys, buckets=contents.buckets)
+
+    def _suitable_buckets(self, rows: DataFrame, base: Commit | None) -> int:
+        if base and base.contents.buckets:
+            return bucketing.bucket_count(self.spark, base.row_count, base.contents.buckets)
+        return bucketing.bucket_count(self.spark, bucketing.estimated_rows(rows))
 
     def publish(
         self, staged: Staged, *, details: Facts | None = None, marks: Facts | None = None
     ) -> Commit:
         """The second half of ``write``: make staged rows the table's contents."""
-        effects = {} if staged.base else _only_inserted(staged.contents.row_count)
+        was_empty = not (staged.base and staged.base.row_count)
+        effects = _only_inserted(staged.contents.row_count) if was_empty else {}
         return self.commit(staged.base, WRITE, staged.contents, effects | (details or {}), marks)
 
     def append(
         self, rows: DataFrame, *, details: Facts | None = None, marks: Facts | None = None
     ) -> Commit:
-        """Add rows. The earlier ones are neither read nor rewritten."""
+        """Add rows to a table without keys. The earlier ones are neither read nor rewritten."""
         return self.append_staged(self.stage(rows), details=details, marks=marks)
 
     def append_staged(
@@ -261,8 +317,8 @@ class VersionedTable:
         base, contents = staged.base, staged.contents
         effects = _only_inserted(contents.row_count)
         if base:
-            if base.contents.patches:
-                raise ValueError(f"{self.location} is maintained by key: merge the rows instead")
+            if base.contents.keys:
+                raise UnfitTable(f"{self.location} is maintained by key: merge the rows instead")
             contents = replace(
                 contents,
                 row_count=base.row_count + contents.row_count,
@@ -303,18 +359,30 @@ class VersionedTable:
     def path_of(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 
-    def write_folder(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Write rows to a new folder of the table and return its name."""
-        folder = new_folder()
-        writer = rows.write.format(self._format).options(**self._options)
-        writer.save(self.path_of(folder), partitionBy=partition_by)
+    def write_folder(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        keys: Sequence[str] = (),
+        buckets: int = 0,
+    ) -> str:
+        """Write rows to a folder that no other write or attempt will use, and return its name."""
+        folder = f"{_AS_PARTITION if partition_by else ''}{uuid.uuid4().hex}"
+        if buckets:
+            bucketing.write_bucketed(rows, self.path_of(folder), keys, buckets, partition_by)
+        else:
+            writer = rows.write.format(self._format).options(**self._options)
+            writer.save(self.path_of(folder), partitionBy=partition_by)
         return folder
 
     def read_folders(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], columns)
         reader = self.spark.read.format(self._format).options(**self._options).schema(ddl(columns))
-        return reader.load([self.path_of(folder) for folder in folders])
+        paths = [self.path_of(folder) for folder in folders]
+        if not folders[0].startswith(_AS_PARTITION):
+            return reader.load(paths)
+        return reader.load(paths, basePath=self.path_of("")).selectExpr(*map(quoted, columns))
 
     def _has(self, version: int) -> bool:
         return self._records.has(_record_name(version))
@@ -328,11 +396,6 @@ def open_table(spark: SparkSession, location: Location) -> VersionedTable:
     return location if isinstance(location, VersionedTable) else VersionedTable(spark, location)
 
 
-def new_folder() -> str:
-    """A name for a data folder that no other write, and no other attempt at this one, will use."""
-    return uuid.uuid4().hex
-
-
 def _record_name(version: int) -> str:
     return f"{version:012d}.json"
 

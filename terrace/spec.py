@@ -7,6 +7,9 @@ OPERATION = "operation"
 INSERT_CODE, UPDATE_CODE, DELETE_CODE = "I", "U", "D"
 OPERATION_CODES = (INSERT_CODE, UPDATE_CODE, DELETE_CODE)
 
+# The columns by which a table with soft deletes keeps its deleted rows.
+IS_DELETED, DELETED_AT = "is_deleted", "deleted_at"
+
 # Columns given to a row on landing. Rows of a table with the same record_id are copies.
 RECORD_ID = "record_id"
 BATCH_DATE = "batch_date"

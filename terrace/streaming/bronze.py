@@ -23,8 +23,8 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Append each arriving file whose header fits to Bronze, once.
 
-    Every file gets a row in ``file_log``. One that names missing or unexpected columns there
-    was refused; the stream goes on.
+    Every file that has a line gets a row in ``file_log``. One that names missing or unexpected
+    columns there was refused; the stream goes on.
 
     Args:
         numbered_lines: Whether files arrive as Parquet tables of their lines, each file's lines

@@ -37,8 +37,8 @@ def _possible_repeats(logged: DataFrame, changes: DataFrame) -> DataFrame:
     thin the log further before any of it is shuffled.
     """
     per_day = dict(changes.groupBy(CHANGE_DATE).count().collect())
-    is_same_day = is_among_days(CHANGE_DATE, filter(None, per_day))
-    same_days = logged.where(is_same_day | F.isnull(CHANGE_DATE))
+    is_undated_too = F.isnull(CHANGE_DATE) & F.lit(None in per_day)
+    same_days = logged.where(is_among_days(CHANGE_DATE, filter(None, per_day)) | is_undated_too)
     if not fits_broadcast(changes.sparkSession, sum(per_day.values()) * _HASH_BYTES):
         return same_days
     digest = F.xxhash64(*changes.columns)
@@ -68,8 +68,8 @@ def stream_distinct_changes(
         if table.latest():
             known = _possible_repeats(table.read(), arrival.rows)
             fresh = fresh.join(known.select(whole), "change", "left_anti")
-        by_day = fresh.select("change.*").sortWithinPartitions(CHANGE_DATE)
-        table.append(by_day, marks=arrival.marks())
+        by_day = table.stage(fresh.select("change.*"), partition_by=CHANGE_DATE)
+        table.append_staged(by_day, marks=arrival.marks())
 
     return inbox.follow(changes, append)
 
@@ -114,7 +114,7 @@ def stream_hourly_counts(
         if not arrival.is_in(aside):
             aside.append(arrival.rows.where(~is_timely), marks=arrival.marks())
         timely = arrival.rows.where(is_timely).select(RECORD_ID, BATCH_DATE, time, OPERATION)
-        fresh = counted.stage(_not_yet_counted(timely, counted))
+        fresh = counted.stage(_not_yet_counted(timely, counted), partition_by=BATCH_DATE)
         if not arrival.is_in(totals):
             hours = fresh.rows.select(
                 _hour_of(time).alias("window_start"),

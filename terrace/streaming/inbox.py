@@ -19,6 +19,9 @@ from terrace.sources.filesystem import Folder
 from terrace.sources.versioned import VersionedTable
 from terrace.spec import BATCH_DATE, RECORD_ID, TableSpec
 
+# Spark would skip, without a trace, a file that is a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Arrival:
@@ -45,7 +48,7 @@ class Arrival:
 class Inbox:
     """Where a stream's files arrive, and where its progress is kept.
 
-    Senders must make files appear whole, as a rename does.
+    Senders must make files appear whole, as a rename does. A file is taken however old it is.
 
     Attributes:
         interval: How often to look for files, such as '1 minute'. Without it, a job works off
@@ -60,7 +63,7 @@ class Inbox:
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
-        return spark.readStream.options(recursiveFileLookup=True, **limit)
+        return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit)
 
     def parquet(self, spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
         return self._reader(spark).schema(ddl(columns)).parquet(self.location)

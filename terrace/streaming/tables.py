@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.customers import CUSTOMERS, DIMENSIONS
+from terrace.errors import TerraceError
 from terrace.operators import changes
 from terrace.operators.batches import net_batch
 from terrace.operators.cleanse import valid_rows
@@ -17,7 +18,7 @@ from terrace.plans.merges import merge_delivery
 from terrace.sources.inputs import Source, day_by_day, read_rows
 from terrace.sources.table_merge import merge_into
 from terrace.sources.versioned import VersionedTable
-from terrace.spec import BATCH_DATE, OPERATION, RECORD_ID, TableSpec
+from terrace.spec import BATCH_DATE, IS_DELETED, OPERATION, RECORD_ID, TableSpec
 from terrace.streaming.inbox import Arrival, Inbox
 
 
@@ -32,7 +33,12 @@ def stream_changes(
 
     A delivery's files should appear together, for instance as one renamed folder. Files that
     come after their day was applied are applied as a further delivery, never dropped.
+
+    Raises:
+        TerraceError: If the inbox has ``max_files``, which could cut a delivery in two.
     """
+    if inbox.max_files:
+        raise TerraceError("deliveries are applied whole, so their files cannot be limited")
 
     def apply(arrival: Arrival) -> None:
         table, days = arrival.table(target), delivery_days(arrival.rows)
@@ -99,7 +105,7 @@ def stream_counts(
     """
 
     def standing(entries: DataFrame) -> DataFrame:
-        deleted = changes.is_delete().alias(changes.IS_DELETED)
+        deleted = changes.is_delete().alias(IS_DELETED)
         return entries.select(*spec.keys, *dimensions, spec.order, *changes.PRECEDENCE, deleted)
 
     def adjust(arrival: Arrival) -> None:

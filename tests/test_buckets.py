@@ -7,8 +7,10 @@ import pytest
 
 from terrace import settings
 from terrace.customers import CUSTOMERS
-from terrace.plans.merges import apply_changes
-from terrace.sources import table_merge
+from terrace.plans.merges import apply_changes, apply_soft_deletes, replay_changes
+from terrace.plans.silver import reload_from_extract
+from terrace.plans.tables import compact_table
+from terrace.sources import buckets, table_merge
 from terrace.sources.buckets import bucket_count, write_bucketed
 from terrace.sources.versioned import VersionedTable
 from tests.building import change, configured, customer, customers, feed, plan_of
@@ -27,7 +29,7 @@ def plans(monkeypatch):
         seen.append(plan_of(rows))
         write_bucketed(rows, *arguments)
 
-    monkeypatch.setattr(table_merge, "write_bucketed", noting)
+    monkeypatch.setattr(buckets, "write_bucketed", noting)
     return seen
 
 
@@ -42,9 +44,28 @@ def reads_buckets_in_place(plan):
     return False
 
 
-def test_only_tables_that_fill_every_task_are_bucketed(spark):
-    sizes = 0, 63_000_000, 64_000_000, 127_000_000, 128_000_000, 10**13
-    assert [bucket_count(spark, size) for size in sizes] == [0, 0, 16, 16, 32, 65_536]
+def test_buckets_follow_the_size_alone_and_change_seldom(spark):
+    sizes = 0, 3_999_999, 4_000_000, 15_000_000, 16_000_000, 10**13
+    with configured(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert [bucket_count(spark, size) for size in sizes] == [0, 0, 8, 16, 32, 65_536]
+    assert [bucket_count(spark, size, current=8) for size in sizes] == [8, 8, 8, 8, 32, 65_536]
+
+
+def test_a_large_table_is_never_shuffled_after_its_first_load(spark, at, plans):
+    feed(spark, *map(customer, range(600))).write.parquet(at.bronze)
+    table = VersionedTable(spark, at.silver)
+    batch = feed(spark, change("U", 1, 1), change("D", 2, 1))
+    with configured(spark, {settings.ROWS_PER_BUCKET.name: "50"}):
+        reload_from_extract(spark, at.bronze, table)
+        apply_changes(spark, table, batch)
+        reload_from_extract(spark, at.bronze, table)
+        replay_changes(spark, table, batch)
+        apply_soft_deletes(spark, table, batch)
+        compact_table(spark, table)
+    assert len({commit.contents.buckets for commit in table.commits()}) == 1
+    assert list(map(reads_buckets_in_place, plans[1:5])) == [True] * 4
+    assert "Exchange" not in plans[5]
+    assert table.read().where("NOT is_deleted").count() == 599
 
 
 def test_bucketed_merges_equal_plain_ones_and_leave_the_table_in_place(spark, at, plans):
@@ -66,8 +87,8 @@ def test_bucketed_merges_equal_plain_ones_and_leave_the_table_in_place(spark, at
     assert len(list(Path(bucketed.path_of(first.folders[0])).glob("*.parquet"))) == 16
     assert len(merge([None, *range(220, 300)], keep_changes=True).folders) == 3
     assert len(merge(range(245, 260)).patches) == 1
-    assert merge(range(240, 420), operations="I").buckets == 16
-    assert merge(range(100)).buckets == 32
+    assert merge(range(240, 740), operations="I").buckets == 16
+    assert merge(range(100)).buckets == 64
 
     assert list(map(reads_buckets_in_place, plans)) == [False, True, True, False]
     between = table_merge.changes_between

@@ -14,7 +14,7 @@ from terrace.customers import CUSTOMERS
 from terrace.errors import SchemaMismatch
 from terrace.functions import parsing
 from terrace.plans import bronze
-from terrace.plans.merges import replay_changes
+from terrace.plans.merges import merge_upserts, replay_changes
 from terrace.plans.tables import create_table
 from terrace.sources.csv_export import CsvExport
 from terrace.sources.inputs import read_deliveries, read_rows, read_table
@@ -131,6 +131,25 @@ def test_drifted_files_are_combined_by_name_and_reported(spark, at, delivery):
     assert bag(report) == {(("tier",), (), True): 3, (("state",), (), True): 1}
 
 
+def test_an_empty_file_is_reported_and_no_copy_stays_behind(spark, at, delivery, tmp_path):
+    Path(delivery, "2 b.csv").touch()
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):
+            outcome = bronze.ingest_bronze(spark, delivery, at.bronze, at.file_report)
+    assert outcome.counts == {"bronze_rows": 4, "refused_files": 2}
+    report = read_table(spark, at.file_report).selectExpr("file_id", "size(missing)")
+    assert dict(report.collect()) == {1: 0, 2: 10, 3: 0, 4: 1, 5: 0}
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
+def test_a_merge_counts_the_values_that_its_files_lose(spark, at, tmp_path):
+    rows = customer(1, updated_at="2021-01-01T00:00:00"), customer(" "), customer(3, None)
+    create_table(spark, at.silver)
+    counts = merge_upserts(spark, at.silver, write_csv(tmp_path / "a.csv", *rows)).counts
+    lost = {name: count for name, count in counts.items() if name.startswith("lost")}
+    assert lost == {"lost_customer_id": 1, "lost_signup_date": 0, "lost_updated_at": 1}
+
+
 def test_a_profile_logs_a_preview(spark, delivery, caplog):
     with caplog.at_level("INFO", "terrace"):
         columns = bronze.profile_source(spark, delivery).rows.where("column_name = 'signup_date'")

@@ -11,24 +11,9 @@ from terrace.operators import merge
 from terrace.operators.batches import unique_batch
 from terrace.plans import merges
 from terrace.plans.silver import fold_increment, load_silver, reload_from_extract
-from terrace.sources.table_merge import (
-    changes_between,
-    merge_into,
-    read_with_actions,
-    split_by_batch,
-)
+from terrace.sources.table_merge import changes_between, merge_into, read_with_actions
 from terrace.sources.versioned import VersionedTable
-from tests.building import (
-    RUN_TIME,
-    change,
-    cities,
-    configured,
-    customer,
-    customers,
-    feed,
-    hour,
-    plan_of,
-)
+from tests.building import RUN_TIME, change, cities, configured, customer, customers, feed, hour
 from tests.comparing import bag
 
 PATCHING = {settings.MIN_PATCHED_ROWS.name: "1"}
@@ -61,12 +46,18 @@ def either_scope(request, spark):
         yield
 
 
-def test_a_small_batch_sets_aside_the_rows_it_cannot_affect(spark, at):
-    table, batch = stored(spark, at, customer(1)), customers(spark, customer(1), customer(2))
+@pytest.mark.parametrize(
+    "job", [merges.apply_changes, merges.replay_changes, merges.apply_soft_deletes]
+)
+def test_many_changes_to_few_keys_leave_the_other_rows_where_they_are(spark, at, job):
+    table = stored(spark, at, customer(1))
+    job(spark, table, feed(spark))
+    before = table.commit_of().contents
     with configured(spark, PATCHING):
-        affected, rest = split_by_batch(table, table.commit_of(), batch)
-    assert (affected.count(), rest.count()) == (1, 200)
-    assert "hashpartitioning" not in plan_of(rest)
+        job(spark, table, feed(spark, *(change("U", 1, at, city=str(at)) for at in range(100))))
+    after = table.commit_of().contents
+    assert (after.folders, len(after.patches)) == (before.folders, 1)
+    assert involved(table.read()) == {1: "99"}
 
 
 def test_each_operation_on_present_and_absent_keys(spark, at, way):
@@ -228,6 +219,23 @@ def test_soft_deletes_hold_against_late_changes_of_later_batches(spark, at, eith
     }
 
 
+def test_only_a_write_later_than_its_delete_revives_a_flagged_row(spark, at, either_scope):
+    table = stored(spark, at, *(customer(key, 5) for key in range(1, 6)))
+    deletes = (change("D", key, 7) for key in (1, 2, 3))
+    merges.apply_soft_deletes(spark, table, feed(spark, *deletes))
+    changes = ("I", 1, 8), ("I", 2, 7), ("U", 3, 9), ("D", 4, None), ("D", 5, 1)
+    merges.apply_changes(spark, table, feed(spark, *(change(*row, city="new") for row in changes)))
+    rows = merges.merge_upserts(spark, table, feed(spark, customer(4, 6), customer(5, 4))).rows
+    flags = rows.select("customer_id", "city", "is_deleted", "deleted_at")
+    assert sorted(flags.where("customer_id < 1000").collect()) == [
+        (1, "new", False, None),
+        (2, "Elm", True, hour(7)),
+        (3, "Elm", True, hour(7)),
+        (4, "Elm", False, None),
+        (5, "Elm", True, hour(1)),
+    ]
+
+
 def test_derived_changes_lead_from_one_extract_to_the_next(spark, at):
     old = feed(spark, customer(1), customer(2), customer(3))
     new = feed(spark, customer(2, 5, city=" Elm "), customer(3, 5, city="Oak"), customer(4))

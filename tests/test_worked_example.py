@@ -9,6 +9,7 @@ import pytest
 
 from terrace.cli import main
 from terrace.customers import CUSTOMERS
+from terrace.errors import UnfitTable
 from terrace.plans import audit, merges, silver
 from terrace.plans.end_to_end import load_all_feeds, run_scheduled_load
 from terrace.sources.inputs import read_table
@@ -122,5 +123,5 @@ def test_a_first_version_is_audited_against_an_empty_table(spark, at, files):
     silver.reload_from_extract(spark, files["extract"], at.silver)
     declared = audit.audit_declared(spark, at.silver, files["changes"], at.audit_log, RUN_TIME)
     assert not declared.passed and balance_of(declared) == (0, -1, 6)
-    with pytest.raises(ValueError, match="not a merge"):
+    with pytest.raises(UnfitTable, match="not a merge"):
         audit.audit_applied(spark, at.silver, at.audit_log, RUN_TIME)
