@@ -20,11 +20,14 @@ from terrace.errors import TerraceError
 from terrace.operators.quality import Rule
 from terrace.plans import (
     audit,
+    backfill,
     backlog,
     bronze,
+    daily_run,
     end_to_end,
     feeds,
     gold,
+    marts,
     master_data,
     merges,
     models,
@@ -67,6 +70,7 @@ JOBS = (
     silver.reload_from_extract,
     silver.quarantine_dropped,
     merges.merge_upserts,
+    merges.merge_csv_files,
     merges.apply_changes,
     merges.replay_changes,
     merges.apply_soft_deletes,
@@ -75,12 +79,16 @@ JOBS = (
     backlog.merge_daily_upserts,
     backlog.catch_up_changes,
     backlog.load_above_watermark,
+    backfill.store_deliveries,
+    backfill.backfill_changes,
     gold.publish_gold,
     gold.publish_gold_gated,
     gold.refresh_gold,
     gold.count_groups,
     gold.adjust_counts,
     gold.export_gold,
+    marts.publish_order_mart,
+    marts.publish_star_schema,
     quality.check_quality,
     quality.report_rules,
     audit.audit_declared,
@@ -88,6 +96,7 @@ JOBS = (
     audit.show_audit_log,
     end_to_end.run_scheduled_load,
     end_to_end.load_all_feeds,
+    daily_run.run_daily_changes,
     feeds.publish_history,
     feeds.update_history,
     feeds.recover_rejected,

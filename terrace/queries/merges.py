@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.customers import CUSTOMERS
+from terrace.functions.comparison import translated
+from terrace.operators import merge
 from terrace.operators.changes import net_changes
 from terrace.operators.cleanse import clean
-from terrace.operators.merge import explain_changes
-from terrace.plans import backlog, merges
+from terrace.operators.feed_health import delivery_days
+from terrace.plans import backfill, backlog, merges
 from terrace.queries.common import (
     CHANGES,
     EXTRACT,
@@ -23,9 +25,18 @@ from terrace.queries.common import (
     new_warehouse,
     warehouse_with_silver,
 )
+from terrace.sources.inputs import day_by_day
 from terrace.sources.table_merge import read_with_actions
 from terrace.sources.versioned import VersionedTable
 
+_DELAYED = "batch_date = DATE '2026-09-08' AND updated_at >= TIMESTAMP_NTZ '2026-09-08 12:00:00'"
+_CORRECTIONS = {
+    merge.INSERT: "added",
+    merge.DELETE: "removed",
+    merge.UPDATE: "changed",
+    merge.KEEP: "none",
+}
+
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after all upserts as one batch: new customers inserted, later rows taken over."""
@@ -84,7 +95,7 @@ def cdc_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of ``cdc_apply``: what would happen to each customer, and why not."""
     batch = clean(load(spark, data_dir, CHANGES), CUSTOMERS.changes)
-    return explain_changes(cleaned(spark, data_dir), batch, CUSTOMERS)
+    return merge.explain_changes(cleaned(spark, data_dir), batch, CUSTOMERS)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +126,31 @@ def watermark_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of upserts, what loading above a high-water mark takes and what it skips."""
     at = warehouse_with_silver(spark, data_dir)
     return backlog.load_above_watermark(spark, at.versioned_silver, locate(data_dir, UPSERTS)).rows
+
+
+def cdc_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver once the afternoon of one delivery has landed late, with each ``correction``."""
+    at, feed = warehouse_with_silver(spark, data_dir), load(spark, data_dir, CHANGES)
+    silver, stored = VersionedTable(spark, at.versioned_silver), at.landed_changes
+    backfill.store_deliveries(spark, feed.where(f"({_DELAYED}) IS NOT TRUE"), stored)
+    backlog.catch_up_changes(spark, silver, stored, at.audit_log, RUN_TIME)
+    old = silver.read()
+    backfill.backfill_changes(spark, silver, stored, feed.where(_DELAYED), at.audit_log, RUN_TIME)
+    backlog.catch_up_changes(spark, silver, stored, at.audit_log, RUN_TIME)
+    compared = merge.compare(old, silver.read(), CUSTOMERS.keys).select(
+        F.coalesce("new", "old").alias("row"),
+        translated(F.col(merge.ACTION), _CORRECTIONS).alias("correction"),
+    )
+    return compared.select("row.*", "correction")
+
+
+def soft_delete_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table with soft deletes after the daily changes, and then all upserts delivered late."""
+    silver = warehouse_with_silver(spark, data_dir).versioned_silver
+    feed = load(spark, data_dir, CHANGES)
+    with day_by_day(feed, delivery_days(feed)) as deliveries:
+        first, *later = deliveries or [feed]
+        merges.apply_soft_deletes(spark, silver, first)
+        for delivery in later:
+            merges.apply_changes(spark, silver, delivery)
+    return merges.merge_upserts(spark, silver, locate(data_dir, UPSERTS)).rows

@@ -17,6 +17,7 @@ from terrace.queries.common_sql import (
     applied,
     cleaned,
     differ,
+    entries,
     newest,
     of,
     stepwise,
@@ -51,8 +52,10 @@ SILVER_AFTER_STRICT_CHANGES = "FROM " + applied(
     delete_holds="s.updated_at > t.updated_at",
 )
 
-FLAGGED_CUSTOMERS = f"""
-    WITH entries AS MATERIALIZED {ENTRIES}
+
+def _flagged(known: str) -> str:
+    return f"""
+    WITH entries AS MATERIALIZED {known}
     SELECT {of("w")}, top.operation = 'D' AS is_deleted,
            if(is_deleted, top.updated_at, NULL) AS deleted_at
     FROM (FROM entries WHERE operation <> 'D'
@@ -61,6 +64,57 @@ FLAGGED_CUSTOMERS = f"""
           QUALIFY row_number() OVER (PARTITION BY customer_id {HIGHEST_FIRST}) = 1) top
     USING (customer_id)"""
 
+
+FLAGGED_CUSTOMERS = _flagged(ENTRIES)
+
+_FIRST_DAY = "(SELECT min(batch_date) FROM customer_cdc)"
+
+FLAGGED_CUSTOMERS_AFTER_MERGES = f"""
+    WITH RECURSIVE steps AS MATERIALIZED (
+        SELECT customer_id, operation, struct_pack({COLUMNS}) AS image,
+               row_number() OVER (PARTITION BY customer_id ORDER BY batch_date NULLS LAST) AS step
+        FROM (FROM {newest(CHANGES, "customer_id, batch_date")} WHERE batch_date > {_FIRST_DAY}
+              UNION ALL BY NAME SELECT *, 'IU' AS operation FROM {cleaned("customer_upserts")})),
+    states AS (
+        SELECT customer_id, 0::BIGINT AS step, image, coalesce(is_deleted, false) AS is_deleted,
+               deleted_at
+        FROM (SELECT *, struct_pack({COLUMNS}) AS image
+              FROM ({_flagged(entries(f"(FROM {CHANGES} WHERE batch_date = {_FIRST_DAY})"))}))
+        FULL JOIN (SELECT DISTINCT customer_id FROM steps) USING (customer_id)
+        UNION ALL
+        SELECT customer_id, step, if(writes, incoming, image), flags OR is_deleted AND NOT writes,
+               CASE WHEN flags THEN incoming.updated_at WHEN NOT writes THEN deleted_at END
+        FROM (SELECT t.* REPLACE (s.step AS step), s.image AS incoming,
+                     operation = 'D' AND t.image IS NOT NULL AND NOT is_deleted AS flags,
+                     coalesce(CASE
+                         WHEN t.image IS NULL THEN 'I' IN operation
+                         WHEN is_deleted THEN 'I' IN operation AND s.image.updated_at
+                             > greatest(deleted_at, t.image.updated_at, '-infinity')
+                         ELSE 'U' IN operation AND s.image.updated_at > t.image.updated_at
+                     END, false) AS writes
+              FROM states t JOIN steps s ON s.customer_id = t.customer_id AND s.step = t.step + 1))
+    SELECT unnest(image), is_deleted, deleted_at
+    FROM (FROM states QUALIFY step = max(step) OVER (PARTITION BY customer_id))
+    WHERE image IS NOT NULL"""
+
+
+def _after_daily(feed: str) -> str:
+    daily = newest(valid_changes(feed), "customer_id, batch_date")
+    return f"(WITH RECURSIVE {stepwise(daily, 'batch_date')} FROM final)"
+
+
+_ON_TIME = """(
+    FROM customer_cdc
+    WHERE (batch_date = '2026-09-08' AND updated_at >= '2026-09-08 12:00:00') IS NOT TRUE)"""
+
+CORRECTED_SILVER = f"""
+    WITH a AS MATERIALIZED {_after_daily(_ON_TIME)},
+    b AS MATERIALIZED {_after_daily("customer_cdc")}
+    SELECT b.*, 'added' AS correction FROM b ANTI JOIN a USING (customer_id)
+    UNION ALL SELECT a.*, 'removed' FROM a ANTI JOIN b USING (customer_id)
+    UNION ALL SELECT {of("b")}, if({differ("a", "b")}, 'changed', 'none')
+              FROM a JOIN b USING (customer_id)"""
+
 REPLAYED_SILVER = f"""
     WITH RECURSIVE {stepwise(f"(SELECT DISTINCT * FROM {CHANGES})", "record_id")} FROM final"""
 

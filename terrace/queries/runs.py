@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import RunStopped
+from terrace.plans.daily_run import run_daily_changes
 from terrace.plans.end_to_end import load_all_feeds, run_scheduled_load
 from terrace.queries.common import (
     CHANGES,
@@ -16,6 +17,7 @@ from terrace.queries.common import (
     UPSERTS,
     locate,
     new_warehouse,
+    warehouse_with_silver,
 )
 from terrace.sources.versioned import VersionedTable
 
@@ -46,3 +48,9 @@ def all_feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the base load, the increment, the upserts and the captured changes in turn."""
     feeds = (locate(data_dir, feed) for feed in (EXTRACT, INCREMENT, UPSERTS, CHANGES))
     return load_all_feeds(spark, *feeds, new_warehouse(spark).root, RUN_TIME).rows
+
+
+def daily_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of changes taken through all layers: the tables' sizes, and how Gold moved."""
+    root = warehouse_with_silver(spark, data_dir).root
+    return run_daily_changes(spark, locate(data_dir, CHANGES), root, RUN_TIME).rows

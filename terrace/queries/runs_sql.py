@@ -1,7 +1,15 @@
 """What the end-to-end queries return, in SQL."""
 
 from terrace.queries.bronze_sql import BRONZE_ROWS
-from terrace.queries.common_sql import AFTER_ALL_FEEDS, GOLD_COLUMNS, checked, cleaned
+from terrace.queries.common_sql import (
+    AFTER_ALL_FEEDS,
+    CHANGES,
+    GOLD_COLUMNS,
+    checked,
+    cleaned,
+    newest,
+    stepwise,
+)
 
 _LAYERS = f"""
     bronze AS MATERIALIZED (
@@ -23,3 +31,37 @@ TASK_RESULTS = f"""
 GOLD_FROM_FILES = f"WITH {_LAYERS} SELECT {GOLD_COLUMNS}, 1::BIGINT AS silver_versions FROM silver"
 
 GOLD_FROM_ALL_FEEDS = f"SELECT {GOLD_COLUMNS} FROM {AFTER_ALL_FEEDS}"
+
+DAILY_GOLD_MOVEMENTS = f"""
+    WITH RECURSIVE {stepwise(newest(CHANGES, "customer_id, batch_date"), "batch_date")},
+    standings AS MATERIALIZED (
+        SELECT customer_id, step, image,
+               CASE WHEN image IS NULL THEN 'absent'
+                    WHEN image.email = '' OR image.status NOT IN ('ACTIVE', 'INACTIVE')
+                         OR image.signup_date IS NULL THEN 'held' ELSE 'gold' END AS standing
+        FROM states),
+    moves AS (
+        SELECT batch_date, a.standing AS was, b.standing AS now
+        FROM steps s JOIN standings b USING (customer_id, step)
+        JOIN standings a ON a.customer_id = s.customer_id AND a.step = s.step - 1
+        WHERE a.image IS DISTINCT FROM b.image),
+    days AS (
+        SELECT batch_date, count(*) FILTER (now = 'held') - count(*) FILTER (was = 'held') AS held,
+               count(*) FILTER (now = 'gold') - count(*) FILTER (was = 'gold') AS gold,
+               count(*) FILTER (was = 'absent' AND now = 'gold') AS gold_inserted,
+               count(*) FILTER (was = 'held' AND now = 'gold') AS gold_released,
+               count(*) FILTER (was = 'gold' AND now = 'gold') AS gold_updated,
+               count(*) FILTER (was = 'gold' AND now = 'absent') AS gold_deleted,
+               count(*) FILTER (was = 'gold' AND now = 'held') AS gold_withdrawn
+        FROM (SELECT DISTINCT batch_date FROM customer_cdc) LEFT JOIN moves USING (batch_date)
+        GROUP BY 1),
+    sizes AS (
+        SELECT batch_date,
+               (SELECT count(*) FROM standings WHERE step = 0 AND standing = 'held')
+               + sum(held) OVER (ORDER BY batch_date)::BIGINT AS held_rows,
+               (SELECT count(*) FROM standings WHERE step = 0 AND standing = 'gold')
+               + sum(gold) OVER (ORDER BY batch_date)::BIGINT AS gold_rows
+        FROM days)
+    SELECT batch_date, held_rows + gold_rows AS silver_rows, held_rows, gold_rows,
+           days.* EXCLUDE (batch_date, held, gold), 'SUCCESS' AS run_status
+    FROM days JOIN sizes USING (batch_date)"""

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from terrace.plans.warehouse import Warehouse
 from terrace.session import session_builder
 from tests.building import AS_IF_LARGE, configured
-from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.odd_tables import write_odd_tables, write_tables
 
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -56,7 +56,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture

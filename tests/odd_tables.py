@@ -39,7 +39,7 @@ _SCHEMAS = {
     "run_audit": {"record_id": "bigint", **RUN_COLUMNS},
     "match_reviews": REVIEW_COLUMNS,
     "events": USER_EVENTS.columns,
-    "lineitem": {**LINE_ITEMS.columns, "l_returnflag": "string"},
+    "lineitem": {**LINE_ITEMS.columns, "l_returnflag": "string", "l_discount": "double"},
     "orders": {
         "o_orderkey": "bigint",
         "o_custkey": "bigint",
@@ -47,9 +47,12 @@ _SCHEMAS = {
         "o_orderdate": "timestamp_ntz",
         "o_orderpriority": "string",
     },
-    "customer": {"c_custkey": "bigint"},
+    "customer": {"c_custkey": "bigint", "c_nationkey": "int"},
+    "nation": {"n_nationkey": "int", "n_name": "string"},
 }
 
+_UNIQUE_KEYS = {"orders": "o_orderkey", "customer": "c_custkey"}
+
 _HOT_CUSTOMER = 7
 _IDS = [None, -(2**63), 2**63 - 1, 3_000_000_000, *range(-3, 70)]
 _NAMES = [None, "", "  ", "Ada", " Ada ", "ADA", "\tAda", "Zoé", "Zoé", 'Al "Bo"', "Li, Jr."]
@@ -96,6 +99,10 @@ _POOLS = {
     "l_shipdate": _TIMES[:4],
     "l_extendedprice": _NUMBERS,
     "l_quantity": _NUMBERS,
+    "l_discount": _NUMBERS,
+    "c_nationkey": [None, 0, 1, 9],
+    "n_nationkey": [None, 0, 1],
+    "n_name": _PLACES,
     "l_returnflag": [None, "R", "R", "r", "N"],
     "o_orderkey": range(10, 400),
     "o_custkey": _IDS[:20],
@@ -192,12 +199,15 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
             rows = _feed(rng, table, 450 if table == "customer_cdc" else 120)
         else:
             rows = [_row(rng, table, number) for number in range(200)]
+        if key := _UNIQUE_KEYS.get(table):
+            rows = list({row[key]: row for row in rows}.values())
         rng.shuffle(rows)
         _write(folder, table, rows)
     return str(folder)
 
 
-def write_empty_tables(folder: Path) -> str:
+def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
+    """All delivered tables, empty unless ``rows`` has some for them."""
     for table in _SCHEMAS:
-        _write(folder, table, [])
+        _write(folder, table, rows.get(table, []))
     return str(folder)

@@ -9,6 +9,8 @@ from terrace.queries import (
     feeds_sql,
     gold,
     gold_sql,
+    marts,
+    marts_sql,
     master_data,
     master_data_sql,
     merges,
@@ -100,4 +102,9 @@ STATED_QUERIES = {
     streams.stream_gold_counts: streams_sql.LIVE_GROUP_COUNTS,
     master_data.identity_clusters: master_data_sql.EMAIL_CLUSTERS,
     master_data.golden_customers: master_data_sql.GOLDEN_RECORDS,
+    bronze.csv_merge_losses: bronze_sql.FILE_LOSSES_AND_FATES,
+    merges.cdc_backfill: merges_sql.CORRECTED_SILVER,
+    merges.soft_delete_merges: merges_sql.FLAGGED_CUSTOMERS_AFTER_MERGES,
+    runs.daily_gold_run: runs_sql.DAILY_GOLD_MOVEMENTS,
+    marts.customer_order_mart: marts_sql.CUSTOMERS_WITH_ORDERS,
 }

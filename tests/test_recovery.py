@@ -1,5 +1,7 @@
 """Jobs and streams that are stopped around each of their commits, and then started again."""
 
+import os
+import time
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,8 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from terrace.errors import RunStopped, VersionNotFound
+from terrace.errors import RunStopped, TerraceError, VersionNotFound
 from terrace.plans import backlog
+from terrace.plans.daily_run import run_daily_changes
 from terrace.plans.end_to_end import run_scheduled_load
 from terrace.plans.silver import reload_from_extract
 from terrace.sources.inputs import read_table
@@ -114,10 +117,24 @@ def test_catching_up_applies_and_logs_each_day_once(spark, at, persevere):
     assert (cities(read_table(spark, at.silver)), versions(spark, at.silver)) == ({2: "Oak"}, 3)
 
 
+def test_a_day_reaches_every_layer_once(spark, at, persevere):
+    start = *map(customer, (1, 2, 3)), customer(4, email="")
+    reload_from_extract(spark, feed(spark, *start), at.versioned_silver)
+    run_daily_changes(spark, feed(spark), at.root, RUN_TIME)
+    moves = change("U", 1, 1), change("D", 2), change("U", 3, 1, status="?"), change("U", 4, 1)
+    day = feed(spark, *moves, change("I", 5), change("X", 6))
+    outcome = persevere(lambda: run_daily_changes(spark, day, at.root, RUN_TIME))
+    assert bag(outcome.rows.drop("batch_date")) == {(4, 1, 3, 1, 1, 1, 1, 1, "SUCCESS"): 1}
+    held = read_table(spark, at.held).select("customer_id", "failed_checks")
+    assert bag(held) == bag([(3, ["invalid_statuses"])])
+    outputs = at.landed_changes, at.quarantine, at.versioned_silver, at.gold, at.audit_log
+    assert [versions(spark, location) for location in outputs] == [1, 1, 2, 2, 2]
+
+
 def test_the_watermark_advances_only_with_a_commit(spark, at, persevere):
     reload_from_extract(spark, feed(spark, customer(1, 10)), at.silver)
     rows = [(2, 10, 1), (3, 20, 1), (4, 15, 2), (1, 21, 2), (5, None, 2)]
-    days = feed(spark, *(change(None, key, time, day=day) for key, time, day in rows))
+    days = feed(spark, *(change(None, key, at_hour, day=day) for key, at_hour, day in rows))
     outcome = persevere(lambda: backlog.load_above_watermark(spark, at.silver, days))
     figures = outcome.rows.select("mark_before", "mark_after", "skipped_rows", "taken_rows")
     assert bag(figures) == {(hour(10), hour(20), 1, 1): 1, (hour(20), hour(21), 2, 1): 1}
@@ -223,7 +240,7 @@ def test_hourly_counts_take_each_record_once(spark, at, inbox, persevere):
 
 def test_a_new_checkpoint_is_a_new_stream(spark, at, inbox):
     reload_from_extract(spark, feed(spark), at.silver)
-    other = Inbox(at.path("other_inbox"), at.path("other_checkpoint"), "1 second", max_files=1)
+    other = Inbox(at.path("other_inbox"), at.path("other_checkpoint"), "1 second")
     deliver(spark, inbox, change("I", 1))
     deliver(spark, other, change("I", 2))
     tables.stream_changes(spark, inbox, at.silver).awaitTermination()
@@ -231,3 +248,43 @@ def test_a_new_checkpoint_is_a_new_stream(spark, at, inbox):
     running.processAllAvailable()
     running.stop()
     assert set(cities(read_table(spark, at.silver))) == {1, 2}
+
+
+def test_a_limit_that_could_split_a_delivery_is_refused(spark, at):
+    with pytest.raises(TerraceError, match="whole"):
+        tables.stream_changes(spark, Inbox(at.path("in"), at.path("at"), max_files=1), at.silver)
+
+
+def test_no_stream_skips_a_file_that_is_a_month_old(spark, at, inbox):
+    files, nobody = Path(at.path("files")), customers(spark)
+    reload_from_extract(spark, feed(spark), at.path("changes"))
+    jobs = {
+        "bronze": lambda box, to: stream_bronze(spark, box, to, f"{to}-log"),
+        "changes": lambda box, to: tables.stream_changes(spark, box, to),
+        "upserts": lambda box, to: tables.stream_upserts(spark, box, nobody, to),
+        "counts": lambda box, to: tables.stream_counts(spark, box, nobody, f"{to}-s", to, ["city"]),
+        "distinct": lambda box, to: change_log.stream_distinct_changes(spark, box, to),
+        "hours": lambda box, to: change_log.stream_hourly_counts(spark, box, to, f"{to}a", f"{to}b"),
+    }
+    for key, age_in_days in ((1, 0), (2, 30)):
+        row = change("I", key, key, record_id=key, city=str(key))
+        write_csv(files / f"{key}.csv", row)
+        deliver(spark, inbox, row)
+        for path in (*files.iterdir(), *Path(inbox.location).iterdir()):
+            os.utime(path, (time.time() - age_in_days * 86_400,) * 2)
+        for name, job in jobs.items():
+            folder = str(files) if name == "bronze" else inbox.location
+            job(Inbox(folder, at.path(f"{name}-checkpoint")), at.path(name)).awaitTermination()
+    assert [read_table(spark, at.path(name)).count() for name in jobs] == [2] * 6
+
+
+def test_an_arrival_reads_no_file_of_other_days(spark, at, inbox):
+    log, hourly, aside, counted = map(at.path, ("log", "hourly", "aside", "counted"))
+    other = Inbox(inbox.location, at.path("other_checkpoint"))
+    for day in (1, 2):
+        deliver(spark, inbox, change("U", day, 24 * day - 1, day=day, record_id=day))
+        change_log.stream_distinct_changes(spark, inbox, log).awaitTermination()
+        change_log.stream_hourly_counts(spark, other, hourly, aside, counted).awaitTermination()
+        for path in (*Path(log).rglob("*.parquet"), *Path(counted).rglob("*.parquet")):
+            path.write_text("corrupted for the test, so that any read fails")
+    assert [VersionedTable(spark, at).commit_of().row_count for at in (log, hourly)] == [2, 2]
