@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.arrays import let
 from terrace.llm.documents import doc_id, whole_text
-from terrace.llm.spans import gaps_between, let, matches, of_kind, rewritten, sorted_by
+from terrace.llm.spans import gaps_between, matches, of_kind, rewritten, sorted_by
 from terrace.operators.skew import lookup, lookup_small
 from terrace.sources.filesystem import Scratch
 

@@ -11,9 +11,10 @@ All work is done by built-in functions, and only a histogram of bounded size is
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrace.functions.arrays import let
 from terrace.llm.documents import doc_id, whole_text
 from terrace.llm.randomness import battery
-from terrace.llm.spans import let, matches, of_kind, sorted_by
+from terrace.llm.spans import matches, of_kind, sorted_by
 from terrace.sources.filesystem import Scratch
 
 KNOWN_KINDS = ("assign", "access", "hex")

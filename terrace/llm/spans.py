@@ -1,8 +1,7 @@
 """Finding and replacing spans of a text with built-in functions alone.
 
 A span is a struct with a ``start`` and an exclusive ``end`` in code points. Everything here takes
-time in proportion to the text, times at most the logarithm of its number of spans. Spark evaluates
-a column anew wherever it is mentioned, so whatever is mentioned in a loop is bound with ``let``.
+time in proportion to the text, times at most the logarithm of its number of spans.
 """
 
 import codecs
@@ -12,26 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each of an array's non-negative integers combined with all before it, by doubling strides."""
-
-    def widen(so_far: Column, power: Column) -> Column:
-        stride = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - stride), F.lit(0)))
-        )
-
-    def scan(bound: Column) -> Column:
-        last_power = F.log2(F.greatest(F.size(bound), F.lit(1))).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_power), bound, widen)
-
-    return let(values, scan)
+from terrace.functions.arrays import let, running
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -1,6 +1,7 @@
 """Running this package's array code inside Spark tasks, on bounded slices of text."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
@@ -19,6 +20,7 @@ from terrace.sources.filesystem import Scratch
 SLICE_BYTES = 1 << 19
 
 _ARCHIVE = "terrace-modules.zip"
+_SHIPPING = threading.Lock()
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
@@ -29,17 +31,21 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library without having it installed. Acts once per application."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+def _zipped_library() -> bytes:
     contents = io.BytesIO()
     with zipfile.ZipFile(contents, "w") as archive:
         for name, source in _modules(resources.files("terrace"), "terrace"):
             archive.writestr(name, source)
-    folder = Scratch(spark)
-    folder.create_file(_ARCHIVE, contents.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    return contents.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import the library without having it installed. Acts once per application."""
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            folder = Scratch(spark)
+            folder.create_file(_ARCHIVE, _zipped_library())
+            spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -237,7 +237,7 @@ def _read_file(uri: str, listed: dict) -> Iterator[pa.RecordBatch]:
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
-    """One row per page of an archive. Files are streamed, each by a task of its own.
+    """One row per page of an archive. Files are streamed, about one to a task.
 
     A revisit has a null ``payload``, the size and digest of the full one, and in ``refers_to``
     the id of the page that holds it. A file that fails its checks fails the reading job.

@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "x",
     "!!! ??? ...",
-    "﻿İstanbul ǅ straße ſ K 😀 𝒳 é \x00 \x1c \x85 \xa0   漢字。かな",
+    "\ufeffİstanbul ǅ straße ſ K 😀 𝒳 e\u0301 \x00 \x1c \x85 \xa0 \u2028 漢字。かな",
     "tie a",
     "ti ea",
 ]

@@ -18,7 +18,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 LIBRARY = tokenizers.Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
 TOKENIZER = bpe.Tokenizer.from_file()
 
-TRICKY = ["'s", "'ll", "'", " ", "  ", "\n", "\xa0", "　", "a", "é", "1", "<|endoftext|>", "<|"]
+TRICKY = ["'s", "'ll", "'", " ", "  ", "\n", "\xa0", "\u3000", "a", "é", "1", "<|endoftext|>", "<|"]
 
 
 def expected_ids(text):

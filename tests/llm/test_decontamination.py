@@ -62,7 +62,8 @@ def test_overlaps_are_those_of_all_windows(spark, benchmark, limits):
 
 
 def test_case_and_punctuation_hide_nothing_and_clean_rows_stay(spark, benchmark):
-    docs = documents(spark, [(1, ",\n".join(ITEMS[0]).upper()), (2, "fine"), (2, "fine"), (1, None)])
+    disguised = ",\n".join(ITEMS[0]).upper()
+    docs = documents(spark, [(1, disguised), (2, "fine"), (2, "fine"), (1, None)])
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag([(2, "fine"), (2, "fine"), (1, None)])

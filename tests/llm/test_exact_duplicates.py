@@ -12,8 +12,8 @@ from terrace.llm.perfect_hash import NO_SLOT, PerfectHash
 from tests.comparing import bag
 from tests.llm.corpus import documents, with_odd_rows
 
-TEXTS = ["a b", "ab", " a\tb\n", "a\xa0b", "A b", "😀 é", "😀é ", *(f"t{n % 150}" for n in range(400))]
-ROWS = with_odd_rows([*TEXTS, *["hot"] * 300])
+TEXTS = ["a b", "ab", " a\tb\n", "a\xa0b", "A b", "😀 é", "😀é "]
+ROWS = with_odd_rows([*TEXTS, *(f"t{n % 150}" for n in range(400)), *["hot"] * 300])
 
 
 def digest(text):

@@ -10,7 +10,7 @@ BSD = """Redistribution and use in source and binary forms, with or without modi
 permitted provided that the following conditions are met: 1. Redistributions of source code must
 retain the above copyright notice. 2. Redistributions in binary form must reproduce the above
 copyright notice in the documentation and/or other materials provided with the distribution. """
-ENDORSEMENT = "3. Neither the name of the holder may be used to endorse or promote products derived."
+ENDORSEMENT = "3. Neither the name of the holder may be used to endorse or promote products."
 GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted"""
 
@@ -73,8 +73,8 @@ def test_notices_get_their_most_exact_labels(spark):
 
 
 def test_base_phrases_are_found_at_all_their_places(spark):
-    edges = ["cc cc by by_cc\nBY", "émit license mit\xa0license MİT license", "é😀 cc by " * 20_000]
-    rows = with_odd_rows([*NOTICES, *edges])
+    edges = ["cc cc by by_cc\nBY", "émit license mit\xa0license MİT license"]
+    rows = with_odd_rows([*NOTICES, *edges, "é😀 cc by " * 20_000])
     found = (
         (row.doc_id, row.n_words, [(d.first_word, d.label) for d in row.detections if d.is_base])
         for row in find_licenses(documents(spark, rows)).collect()

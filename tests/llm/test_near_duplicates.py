@@ -21,7 +21,7 @@ from terrace.llm.words import hashed_words, shingles
 from tests.comparing import bag
 from tests.llm.corpus import documents, prose, with_odd_rows
 
-WORD = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\xbf -‿　-〿]+")
+WORD = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\xbf\u2000-\u203f\u3000-\u303f]+")
 
 
 def common_subsequence(left, right):

@@ -43,7 +43,7 @@ def entities(text):
 def test_entities_are_those_of_the_plain_patterns(spark):
     chance = random.Random(1)
     texts = ["".join(chance.choices(PIECES, k=40)) for _ in range(1500)]
-    rows = with_odd_rows([*texts, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "00000000000000000000001.2.3.4"])
+    rows = with_odd_rows([*texts, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 22 + "1.2.3.4"])
     found = sanitise(documents(spark, rows))
     assert not runs_python(found)
     assert bag(
@@ -58,7 +58,7 @@ def test_long_and_overlapping_finds_are_masked(spark):
         "1 " * 250_000: "1 " * 250_000,
         "x@" + "a." * 100_000 + "z": "[EMAIL]",
         "😀 a@b.cc " * 20_000: "😀 [EMAIL] " * 20_000,
-        f"﻿{CARD}@10.0.0.1﻿+1 (202) 555-0100": "﻿[EMAIL]﻿[PHONE]",
+        f"\ufeff{CARD}@10.0.0.1\ufeff+1 (202) 555-0100": "\ufeff[EMAIL]\ufeff[PHONE]",
         None: "",
     }
     found = sanitise(documents(spark, list(enumerate(cases)))).select("doc_id", "sanitised")

@@ -15,13 +15,15 @@ from terrace.llm.secret_scan import RANDOM, find_secrets
 from tests.comparing import bag
 from tests.llm.corpus import documents, runs_python, with_odd_rows
 
+ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 SHAPES = (
-    ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 )
-PIECES = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "X7Q2ZK", "0a1b2c3d" * 2]
-NAME_PARTS = ["Abstract", "Proxy", "Factory", "Reader", "Utf8", "Buffer", "Request", "Handler", "V2"]
+PIECES = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "\n", "😀"]
+PIECES += ["AKIA", "X7Q2ZK", "0a1b2c3d" * 2]
+NAME_PARTS = "Abstract Proxy Factory Reader Utf8 Buffer Request Handler V2".split()
 
 
 def known_shapes(text):

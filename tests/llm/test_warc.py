@@ -68,7 +68,9 @@ def test_every_page_comes_back(spark, archive):
 def test_files_are_sorted_rolled_and_listed(spark, archive):
     written = files(archive)
     listed = warc.read_manifest(spark, str(archive)).select("file", "bytes", "sha256")
-    assert bag(listed) == bag((n, len(d), hashlib.sha256(d).hexdigest()) for n, d in written.items())
+    assert bag(listed) == bag(
+        (name, len(data), hashlib.sha256(data).hexdigest()) for name, data in written.items()
+    )
     assert len(written) > len({name.split("-")[1] for name in written}) > 1
     assert {path.name for path in archive.iterdir()} == {*written, warc.MANIFEST}
 
