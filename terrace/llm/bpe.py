@@ -90,6 +90,7 @@ def _refuse_other_kinds(definition: Mapping) -> None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
         or any(any(map(token.get, token_options)) for token in definition["added_tokens"])
+        or any(" " in token["content"] for token in definition["added_tokens"])
     ):
         raise TerraceError("only plain byte-level BPE tokenizers are supported")
 
