@@ -145,7 +145,8 @@ def _mixed_weights(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng((seed, TaskContext.get().partitionId()))
-        weights, learned = start.copy(), 0
+        # A plain copy would keep the unpickled dtype, on which numpy scatters many times slower.
+        weights, learned = start.astype(np.float32), 0
         squares = np.zeros(len(start) // network.shape.dimensions, np.float32)
         for batch in batches:
             for tokens, lengths in map(_tokens, slices(batch["text"], _SLICE_BYTES)):
