@@ -1,12 +1,17 @@
 """The queries and the pipeline, on delivered tables and on empty ones."""
 
+import hashlib
+import struct
+import zlib
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from terrace.llm import queries, queries_sql
 from terrace.queries.common import load, locate
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, bag
 from tests.llm.corpus import documents
 
 TABLES = queries.DOCUMENTS, queries.LABELS, queries.BENCHMARK, queries.PAGES
@@ -25,6 +30,59 @@ QUERIES = (
 )
 
 
+def sha256(content):
+    return hashlib.sha256(content if isinstance(content, bytes) else content.encode()).hexdigest()
+
+
+def twice(spans):
+    return sha256(spans), spans
+
+
+# For each query: a text, with made-up secrets and personal data; its row; and that of a null text.
+BY_HAND = {
+    queries.token_digests: (
+        "Hello world",
+        (2, sha256(struct.pack("<2I", 15496, 995)), sha256("Hello world")),
+        (0, sha256(""), sha256("")),
+    ),
+    queries.license_labels: (
+        "See: MIT license, or CC BY-NC. (cc by)",
+        (9, 3, 1, 7, "cc-by,mit", "cc-by,cc-by-nc,mit", 0.9),
+        (0, 0, None, None, "", "", 0.0),
+    ),
+    queries.secret_spans: (
+        f"😀 AKIA{'X' * 12} Token = '{'a' * 32}'",
+        (1, 1, 1, *twice("access:2:18,assign:19:60,hex:28:60")),
+        (0, 0, 0, *twice("")),
+    ),
+    queries.personal_data_spans: (
+        "😀 +1 202 555 0100, 10.0.0.1, a@b.example",
+        (1, 1, 0, 1, *twice("email:29:40,ip:19:27,phone:2:17")),
+        (0, 0, 0, 0, *twice("")),
+    ),
+}
+
+
+def folder_with(tmp_path, texts):
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, locate(str(tmp_path), queries.DOCUMENTS))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("query", BY_HAND, ids=lambda query: query.__name__)
+def test_query_returns_what_was_worked_out(spark, tmp_path, query):
+    text, row, of_null = BY_HAND[query]
+    assert bag(query(spark, folder_with(tmp_path, [text, None]))) == bag([(0, *row), (1, *of_null)])
+
+
+def test_the_language_model_never_sees_its_test_fold(spark, tmp_path):
+    is_held = [zlib.crc32(b"%d" % key) % 5 == 1 for key in range(20)]
+    folder = folder_with(tmp_path, [f"Common own{key}" for key in range(20)])
+    scored = queries.language_model_scores(spark, folder).drop("base_score", "score", "perplexity")
+    learned = 3 * is_held.count(False)
+    assert bag(scored) == bag((key, held, 3, 3 - held, learned) for key, held in enumerate(is_held))
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, delivered_dir, tmp_path, query):
     for table in TABLES:

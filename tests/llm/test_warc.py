@@ -7,6 +7,7 @@ import zlib
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from terrace.errors import CommitConflict, TerraceError
@@ -102,6 +103,20 @@ def test_a_repeated_run_gives_the_same_bytes_however_it_is_partitioned(spark, ar
     assert files(tmp_path) == files(archive)
 
 
+def test_tasks_that_are_lost_halfway_change_nothing(spark, archive, tmp_path, monkeypatch):
+    write_shards = warc._write_shards
+
+    def unreliable(*arguments):
+        for written in write_shards(*arguments):
+            yield written
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made up for the test")
+
+    monkeypatch.setattr(warc, "_write_shards", unreliable)
+    assert write(spark, tmp_path).count() == len(files(archive))
+    assert files(tmp_path) == files(archive)
+
+
 def test_a_finished_archive_is_never_replaced(spark, archive):
     with pytest.raises(CommitConflict):
         write(spark, archive)
