@@ -7,50 +7,50 @@ pairs and none is capped:
 1. Documents with the same words (see ``words``) are represented by one of them.
 2. Each member of a bucket is compared with the bucket's hub, which joins most of any large group.
 3. Where a bucket still spans several classes, those outside its largest class are compared with
-   all its members, in tiles of bounded size.
+   all its members, in tiles of bounded size (see ``contests``).
 
 A text of fewer words than a shingle is a duplicate only of texts with the same words, and all
 texts without words, null and empty ones too, form one class.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace import settings
 from terrace.llm import order_minhash
-from terrace.llm.alignment import Probes
+from terrace.llm.contests import Comparison
 from terrace.llm.documents import apply_verdicts, locator
-from terrace.llm.ragged import Ragged
-from terrace.llm.tasks import per_text, slices
+from terrace.llm.tasks import per_text
 from terrace.llm.words import hashed_words, shingles
 from terrace.operators.components import connected_components, with_hubs
-from terrace.operators.skew import lookup, lookup_small
+from terrace.operators.skew import lookup_small
 from terrace.sources.filesystem import Scratch
 
+_LINKS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
-class NearDuplicateSearch:
+class NearDuplicateSearch(Comparison):
     """What counts as a near duplicate, and how thoroughly it is looked for.
 
     Attributes:
         picks: Shingles per band. With the default ``bands``, a pair that just reaches the default
             threshold is missed about once in ten thousand times.
-        tile_words: About how many words each side of a tile holds. It changes no result.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
     picks: int = 6
     bands: int = 32
-    tile_words: int = 200_000
+
+
+def _joined(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Store a table that has one row per key, and look rows up in it as its size allows."""
+    stored, size = Scratch(rows.sparkSession).store_sized(table)
+    return lookup_small(rows, stored, [key], how, size=size)
 
 
 def _sketches(docs: DataFrame, search: NearDuplicateSearch) -> DataFrame:
@@ -59,7 +59,7 @@ def _sketches(docs: DataFrame, search: NearDuplicateSearch) -> DataFrame:
         labelled = order_minhash.labelled(shingles(words, search.shingle_words))
         columns = {
             "wording": pa.array(map(xxhash.xxh3_128_digest, words), pa.binary()),
-            "weight": pa.array(words.lengths + search.shingle_words),
+            "weight": pa.array(labelled.lengths),
             "buckets": order_minhash.sketch(labelled, search.picks, search.bands).as_lists(),
         }
         return pa.record_batch(columns).to_struct_array()
@@ -71,64 +71,52 @@ def _sketches(docs: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 
 def _word_sequences(docs: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """The hashed ``words`` of each wanted ``node``, which has a ``locator``."""
-    wanted, size = scratch.store_sized(wanted.select("node", "locator"))
-    texts = lookup_small(docs.select(locator(), "text"), wanted, ["locator"], "inner", size=size)
+    texts = _joined(docs.select(locator(), "text"), wanted.select("node", "locator"), "locator")
     words = per_text(docs.sparkSession, lambda texts: hashed_words(texts).as_binaries(), "binary")
     return scratch.store(texts.select("node", words.alias("words")).dropDuplicates(["node"]))
 
 
-def _tiles(contests: DataFrame, sequences: DataFrame, tile_words: int) -> DataFrame:
-    """Deal out contests so that each probe meets each opponent in exactly one tile."""
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes as a task's own, each to a root of its part."""
+    parents: dict[int, int] = {}
 
-    def blocks(side: str) -> Column:
-        weight = F.sum(F.when(F.col(f"is_{side}"), F.col("weight")))
-        return F.ceil(weight / tile_words).alias(f"{side}_blocks")
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
 
-    sizes = contests.groupBy("contest").agg(blocks("probe"), blocks("opponent"))
-    seats = """inline(concat(
-        if(is_probe, transform(sequence(0L, opponent_blocks - 1), other -> named_struct(
-            'tile', pmod(xxhash64(node), probe_blocks) * opponent_blocks + other, 'probes', true
-        )), array()),
-        if(is_opponent, transform(sequence(0L, probe_blocks - 1), other -> named_struct(
-            'tile', other * opponent_blocks + pmod(xxhash64(node), opponent_blocks), 'probes', false
-        )), array())
-    ))"""
-    sized = lookup(contests, sizes, ["contest"], "inner")
-    return sized.join(sequences, "node").selectExpr("contest", "class", "words", seats)
+    def stars() -> pa.RecordBatch:
+        nodes = list(parents)
+        ends = np.array([list(map(root, nodes)), nodes], np.int64)
+        parents.clear()
+        return pa.record_batch(list(ends), ["left", "right"])
 
+    for batch in batches:
+        for link in zip(*batch.to_pydict().values(), strict=True):
+            lower, higher = sorted(map(root, link))
+            if lower != higher:
+                parents[higher] = lower
+        if len(parents) >= _LINKS_PER_TASK:
+            yield stars()
+    yield stars()
 
-def _links(contests: DataFrame, sequences: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """Enough links (``left``, ``right``) between classes to connect all similar contestants.
 
-    Args:
-        contests: Stored rows that enter a ``node`` of some ``class`` and ``weight`` in a
-            ``contest``, in which each that ``is_probe`` is compared with each that ``is_opponent``.
+def _merger(links: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """Puts in the place of each row's ``class`` the component that the links make it part of.
+
+    Contracting the links within tasks first saves most steps of the search across tasks.
     """
+    links, count = scratch.store_counted(links)
+    stars = links.coalesce(count // _LINKS_PER_TASK + 1).mapInArrow(_as_stars, links.schema)
+    found = connected_components(stars, scratch).selectExpr("node AS class", "component")
+    components, size = scratch.store_sized(found)
 
-    def texts_of(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for piece in slices(words):
-            plain = shingles(Ragged.of_binaries(piece, np.uint32), search.shingle_words)
-            yield from zip(plain, order_minhash.labelled(plain), strict=True)
-
-    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            seats = batch.drop_columns("words").to_pylist()
-            for seat, text in zip(seats, texts_of(batch["words"]), strict=True):
-                yield (seat["contest"], seat["tile"], seat["probes"]), (seat["class"], *text)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, _, are_probes), side in groupby(seated(batches), itemgetter(0)):
-            if are_probes:
-                probes = Probes([text for _, text in side], search.threshold)
-            elif links := [(text[0], other) for _, text in side for other in probes.link(*text)]:
-                yield pa.record_batch(list(np.array(links).T), ["left", "right"])
-
-    return (
-        _tiles(contests, sequences, search.tile_words)
-        .repartition(settings.SHUFFLE_PARTITIONS.of(contests.sparkSession), "contest", "tile")
-        .sortWithinPartitions("contest", "tile", F.desc("probes"))
-        .mapInArrow(compare, "left bigint, right bigint")
-    )
+    def merged(rows: DataFrame) -> DataFrame:
+        renamed = lookup_small(rows, components, ["class"], size=size)
+        return renamed.withColumn("class", F.coalesce("component", "class")).drop("component")
+
+    return merged
 
 
 def _against_hubs(members: DataFrame) -> DataFrame:
@@ -156,8 +144,7 @@ def _against_the_rest(members: DataFrame) -> DataFrame:
         .where("classes > 1")
         .dropDuplicates(["lineup"])
     )
-    divided = Scratch(members.sparkSession).store(divided.select("bucket", "largest"))
-    return lookup(members, divided, ["bucket"], "inner").selectExpr(
+    return _joined(members, divided.select("bucket", "largest"), "bucket").selectExpr(
         "bucket AS contest",
         "node",
         "weight",
@@ -167,12 +154,6 @@ def _against_the_rest(members: DataFrame) -> DataFrame:
     )
 
 
-def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Put in the place of each row's ``class`` the component that it has become part of."""
-    renamed = lookup(rows, components.selectExpr("node AS class", "component"), ["class"])
-    return renamed.withColumn("class", F.coalesce("component", "class")).drop("component")
-
-
 def find_near_duplicates(
     docs: DataFrame, search: NearDuplicateSearch = NearDuplicateSearch()
 ) -> DataFrame:
@@ -194,26 +175,23 @@ def find_near_duplicates(
         entries = texts.select("node", "weight", F.explode("buckets").alias("bucket"))
         members = work.store(with_hubs(entries, "node", "bucket"))
         sequences = _word_sequences(docs, texts.join(members, "node", "semi"), work)
-
-        def components(contests: DataFrame) -> DataFrame:
-            links = _links(work.store(contests), sequences, search)
-            return work.store(connected_components(links, work))
-
-        around_hubs = components(_against_hubs(members))
-        others = members.where("node != hub").withColumn("class", F.col("node"))
-        between_classes = components(_against_the_rest(work.store(_merged(others, around_hubs))))
+        around_hubs = _merger(search.links(_against_hubs(members), sequences, work), work)
+        others = around_hubs(members.where("node != hub").withColumn("class", F.col("node")))
+        leftovers = _against_the_rest(work.store(others))
+        between_classes = _merger(search.links(leftovers, sequences, work), work)
         alone = texts.selectExpr("wording", "locator", "copies", "node AS class")
-        classed = scratch.store(_merged(work.store(_merged(alone, around_hubs)), between_classes))
+        classed = scratch.store(between_classes(work.store(around_hubs(alone))))
 
     classes = classed.groupBy("class").agg(
-        F.min("locator").alias("first"), F.sum("copies").alias("class_size")
+        F.min("locator").alias("first"), F.sum("copies").alias("size")
     )
-    by_wording = scratch.store(lookup(classed.select("wording", "class"), classes, ["class"]))
-    return lookup(sketches.select("wording", "locator"), by_wording, ["wording"]).select(
+    by_wording = _joined(classed.select("wording", "class"), classes.where("size > 1"), "class")
+    first = F.coalesce("first", "locator")
+    return _joined(sketches.select("wording", "locator"), by_wording, "wording", "left").select(
         "locator.doc_id",
-        F.col("first.doc_id").alias("class_id"),
-        "class_size",
-        (F.col("locator") == F.col("first")).alias("kept"),
+        first["doc_id"].alias("class_id"),
+        F.coalesce("size", F.lit(1)).alias("class_size"),
+        (F.col("locator") == first).alias("kept"),
         "locator",
     )
 

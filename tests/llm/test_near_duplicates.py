@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from terrace.llm import alignment, order_minhash
+from terrace.llm.contests import Comparison
 from terrace.llm.near_duplicates import (
     NearDuplicateSearch,
     drop_near_duplicates,
@@ -107,6 +108,29 @@ def test_classes_are_those_of_all_pairs_even_in_tiny_tiles(spark, as_if_large):
     assert bag(found.select("doc_id", "class_id", "class_size")) == bag(classes_by_all_pairs(rows))
 
 
+def test_a_huge_group_costs_work_in_proportion_to_its_size(spark, monkeypatch):
+    original, chance, seats = prose(8, 200), random.Random(8), []
+
+    def copy(edits):
+        words = list(original)
+        for at in chance.sample(range(5, 195, 5), edits):
+            words[at] = str(chance.getrandbits(60))
+        return " ".join(words)
+
+    def counting(self, contests, scratch, with_blocks=Comparison._with_blocks):
+        sized, is_any_crowded = with_blocks(self, contests, scratch)
+        tiles = "sum(int(is_probe) * opponent_blocks + int(is_opponent) * probe_blocks)"
+        seats.append(sized.selectExpr(tiles).first()[0] or 0)
+        return sized, is_any_crowded
+
+    monkeypatch.setattr(Comparison, "_with_blocks", counting)
+    rows = list(enumerate(map(copy, [0, *[1, 6] * 1000])))
+    found = find_near_duplicates(documents(spark, rows), NearDuplicateSearch(tile_words=4000))
+    assert bag(found.select("class_size")) == {(1001,): 1001, (1,): 1000}
+    against_hubs, unsparing, against_the_rest = seats
+    assert against_hubs + against_the_rest < NearDuplicateSearch.bands * len(rows) < unsparing
+
+
 def test_one_row_of_each_class_stays_and_long_texts_count_whole(spark):
     words = prose(6, 60_000)
     edited = [word if at % 400 else "changed" for at, word in enumerate(words)]
