@@ -2,6 +2,15 @@
 
 import re
 
+from terrace.llm.license_rules import (
+    ADDRESSES,
+    BASE_PHRASES,
+    DISCLAIMERS,
+    EXACT_NAMES,
+    MENTIONS,
+    NAMES,
+    WORDINGS,
+)
 from terrace.llm.licenses import find_licenses, rules
 from tests.comparing import bag
 from tests.llm.corpus import documents, with_odd_rows
@@ -66,6 +75,15 @@ def test_hundreds_of_rules_are_each_gated_by_a_keyword():
     assert all(rule.keywords for rule in rules())
 
 
+def test_no_keyword_stands_in_a_part_that_a_match_could_lack():
+    tables = BASE_PHRASES, WORDINGS, ADDRESSES, EXACT_NAMES, NAMES, MENTIONS
+    for pattern in (*DISCLAIMERS, *(pattern for table in tables for _, pattern in table)):
+        outermost = pattern
+        while "(" in outermost:
+            outermost = re.sub(r"\([^()]*\)", "", outermost)
+        assert "|" not in outermost and outermost.count("<") == pattern.count("<"), pattern
+
+
 def test_notices_get_their_most_exact_labels(spark):
     found = find_licenses(documents(spark, list(enumerate(NOTICES)))).orderBy("doc_id").collect()
     assert {text: row.licenses for text, row in zip(NOTICES, found, strict=True)} == NOTICES
