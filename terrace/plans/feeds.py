@@ -82,5 +82,5 @@ def summarise_days(
             table.read(base.version), allowMissingColumns=True
         )
         days = latest_per_key(both, [BATCH_DATE], ["_fresh"]).drop("_fresh")
-    commit = table.write(days, keys=[BATCH_DATE], base=base)
+    commit = table.publish(table.stage(days, keys=[BATCH_DATE], base=base, buckets=0))
     return finish("summarise_days", table.read(commit.version), days=commit.row_count)

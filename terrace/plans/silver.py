@@ -9,7 +9,7 @@ from terrace.functions.literals import timestamp_literal
 from terrace.operators import cleanse, merge
 from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, open_batch, read_records, read_rows
+from terrace.sources.inputs import Source, open_batch, read_records
 from terrace.sources.table_merge import merge_into, reload_table
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import TableSpec

@@ -37,10 +37,11 @@ def bucket_count(spark: SparkSession, row_count: int, current: int = 0) -> int:
 
 def estimated_rows(rows: DataFrame) -> int:
     """A guess at the number of rows from the size of the files they come from. It runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
-    largest = max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
-    return largest // (_STORED_BYTES_PER_VALUE * len(rows.columns))
+    plans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(plans.apply, range(plans.size()))
+    shapes = ((source.stats().sizeInBytes(), source.output().size()) for source in sources)
+    per_column = (size // width for size, width in shapes if width and size < _UNKNOWN_SIZE)
+    return max(per_column, default=0) // _STORED_BYTES_PER_VALUE
 
 
 def in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:

@@ -272,7 +272,7 @@ class VersionedTable:
         base = base or self.latest()
         if base and not replace_schema:
             rows = conform(rows, base.contents.columns)
-        partition_by = base.contents.partition_by if base and not keys else partition_by
+            partition_by = None if keys else base.contents.partition_by
         if buckets is None:
             buckets = self._suitable_buckets(rows, base) if keys else 0
             rows = bucketing.in_buckets(rows, keys, buckets)

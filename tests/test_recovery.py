@@ -258,13 +258,14 @@ def test_a_limit_that_could_split_a_delivery_is_refused(spark, at):
 def test_no_stream_skips_a_file_that_is_a_month_old(spark, at, inbox):
     files, nobody = Path(at.path("files")), customers(spark)
     reload_from_extract(spark, feed(spark), at.path("changes"))
+    beside_hours = at.path("aside"), at.path("counted")
     jobs = {
         "bronze": lambda box, to: stream_bronze(spark, box, to, f"{to}-log"),
         "changes": lambda box, to: tables.stream_changes(spark, box, to),
         "upserts": lambda box, to: tables.stream_upserts(spark, box, nobody, to),
         "counts": lambda box, to: tables.stream_counts(spark, box, nobody, f"{to}-s", to, ["city"]),
         "distinct": lambda box, to: change_log.stream_distinct_changes(spark, box, to),
-        "hours": lambda box, to: change_log.stream_hourly_counts(spark, box, to, f"{to}a", f"{to}b"),
+        "hours": lambda box, to: change_log.stream_hourly_counts(spark, box, to, *beside_hours),
     }
     for key, age_in_days in ((1, 0), (2, 30)):
         row = change("I", key, key, record_id=key, city=str(key))
