@@ -25,6 +25,7 @@ from terrace.plans import (
     bronze,
     daily_run,
     end_to_end,
+    erasure,
     feeds,
     gold,
     marts,
@@ -113,6 +114,7 @@ JOBS = (
     tables.restore_version,
     tables.compact_table,
     tables.show_expired,
+    erasure.erase_customers,
     stream_bronze,
     stream_upserts,
     stream_changes,

@@ -1,4 +1,4 @@
-"""Queries on the versions of Silver: history, time travel, change feed and restore."""
+"""Queries on the versions of Silver: history, time travel, change feed, restore and erasure."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,28 @@ from pyspark.sql import functions as F
 from terrace.customers import CUSTOMERS
 from terrace.functions.comparison import translated
 from terrace.operators import merge
+from terrace.operators.changes import is_delete
+from terrace.operators.cleanse import clean
 from terrace.plans.backlog import merge_daily_upserts
+from terrace.plans.erasure import erase_customers
+from terrace.plans.gold import publish_gold
 from terrace.plans.merges import apply_changes, merge_upserts
 from terrace.plans.silver import reload_from_extract
-from terrace.queries.common import CHANGES, REFRESH, UPSERTS, locate, warehouse_with_silver
+from terrace.queries.common import (
+    AS_OF,
+    CHANGES,
+    EXTRACT,
+    INCREMENT,
+    MATCH_REVIEWS,
+    REFRESH,
+    RUN_TIME,
+    UPSERTS,
+    load,
+    locate,
+    new_warehouse,
+    warehouse_with_silver,
+)
+from terrace.sources.filesystem import Scratch
 from terrace.sources.table_merge import changes_between
 from terrace.sources.versioned import VersionedTable
 
@@ -61,3 +79,29 @@ def version_restore(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(restored.version).cast("bigint").alias("table_version"),
         translated(action, _RESTORE_EFFECTS).alias("restore_effect"),
     )
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store loses when the customers deleted at the source are erased from all of them.
+
+    The stores are copies of the delivered tables, two versions of Silver, and Gold. Once they have
+    been written anew without those customers, the first ones are removed.
+    """
+    at, feeds = new_warehouse(spark), (EXTRACT, INCREMENT, UPSERTS, CHANGES, REFRESH)
+    subjects = clean(load(spark, data_dir, CHANGES), CUSTOMERS.changes).where(is_delete())
+    with Scratch(spark) as old:
+        for name in (*feeds, MATCH_REVIEWS):
+            VersionedTable(spark, old.path(name)).write(load(spark, data_dir, name))
+        reload_from_extract(spark, old.path(EXTRACT), old.path("silver"))
+        merge_upserts(spark, old.path("silver"), old.path(UPSERTS))
+        publish_gold(spark, old.path("silver"), old.path("gold"), AS_OF)
+        copies = [old.path(name) for name in feeds]
+        stores = [*copies, *map(old.path, (MATCH_REVIEWS, "silver", "gold"))]
+        log = erase_customers(spark, subjects, stores, copies, at.root, at.path("log"), RUN_TIME)
+    return log.rows.selectExpr(
+        "if(store_name = 'silver', 'silver_v' || table_version, store_name) AS store_name",
+        "rows_before",
+        "erased_by_id",
+        "erased_by_email",
+        "rows_after",
+    )

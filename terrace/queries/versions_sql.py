@@ -69,3 +69,40 @@ RESTORED_SILVER = f"""
            CASE WHEN b.customer_id IS NULL THEN 'reinstated'
                 WHEN {differ("a", "b")} THEN 'reverted' ELSE 'untouched' END AS restore_effect
     FROM {SILVER} a LEFT JOIN {AFTER_CHANGES} b ON a.customer_id = b.customer_id"""
+
+_FEEDS = [f"customer_{feed}" for feed in ("extract", "increment", "upserts", "cdc", "refresh")]
+_STORES = {
+    **{feed: feed for feed in _FEEDS},
+    "silver_v0": SILVER,
+    "silver_v1": AFTER_UPSERTS,
+    "gold": AFTER_UPSERTS,
+}
+_STORED_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS store_name, customer_id, lower(trim(email, ' ')) AS address FROM {rows}"
+    for name, rows in _STORES.items()
+)
+
+ERASED_ROWS = f"""
+    WITH subjects AS MATERIALIZED (SELECT customer_id FROM {NET_CHANGES} WHERE operation = 'D'),
+    stored AS MATERIALIZED ({_STORED_ROWS}),
+    addresses AS (
+        SELECT address FROM stored
+        WHERE store_name IN {_FEEDS} AND customer_id IS NOT NULL AND '@' IN address
+              AND address <> 'noemail@unknown.invalid'
+        GROUP BY 1 HAVING bool_and(customer_id IN (FROM subjects))),
+    fates AS (
+        SELECT store_name,
+               CASE WHEN customer_id IN (FROM subjects) THEN 'id'
+                    WHEN customer_id IS NULL AND address IN (FROM addresses) THEN 'email'
+                    ELSE 'kept' END AS fate
+        FROM stored
+        UNION ALL
+        SELECT 'match_reviews',
+               if(left_customer_id IN (FROM subjects) OR right_customer_id IN (FROM subjects),
+                  'id', 'kept')
+        FROM match_reviews)
+    SELECT store_name, count(fate) AS rows_before, count(*) FILTER (fate = 'id') AS erased_by_id,
+           count(*) FILTER (fate = 'email') AS erased_by_email,
+           count(*) FILTER (fate = 'kept') AS rows_after
+    FROM (SELECT unnest({[*_STORES, "match_reviews"]}) AS store_name)
+    LEFT JOIN fates USING (store_name) GROUP BY 1"""

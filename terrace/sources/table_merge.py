@@ -28,7 +28,9 @@ from terrace.spec import OPERATION
 
 _MAX_PATCHES = 16
 _MAX_SMALL_SHARE = 0.1
-_IMAGES_FOLDER = "images_folder"
+
+# In the details of a merge: the folder that holds its changed rows.
+IMAGES_FOLDER = "images_folder"
 
 
 def merge_into(
@@ -78,7 +80,7 @@ def merge_into(
             images = table.write_folder(merge.change_feed(decided))
             contents = replace(layout, patches=[*old.patches, images])
 
-    facts = {**batch.counts(), **actions.get, **({_IMAGES_FOLDER: images} if images else {})}
+    facts = {**batch.counts(), **actions.get, **({IMAGES_FOLDER: images} if images else {})}
     if rules.only_inserts and (refused := facts["incoming_rows"] - facts["inserted"]):
         raise DuplicateKeys(f"{refused} rows have no key, or one that {table.location} holds")
     row_count = old.row_count + facts["inserted"] - facts["deleted"]
@@ -211,13 +213,13 @@ def reload_table(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) ->
 
 def folders_of(commit: Commit) -> set[str]:
     """The data folders that hold a version's rows, or the changes that led to it."""
-    parts = [*commit.contents.folders, *commit.contents.patches, commit.details.get(_IMAGES_FOLDER)]
+    parts = [*commit.contents.folders, *commit.contents.patches, commit.details.get(IMAGES_FOLDER)]
     return {part.partition("/")[0] for part in parts if part}
 
 
 def _stored_images(table: VersionedTable, commit: Commit) -> DataFrame:
     columns = {**commit.contents.columns, CHANGE_TYPE: "string"}
-    images = table.read_folders([commit.details[_IMAGES_FOLDER]], columns)
+    images = table.read_folders([commit.details[IMAGES_FOLDER]], columns)
     return images.select(CHANGE_TYPE, *commit.contents.columns)
 
 
@@ -228,7 +230,7 @@ def changes_between(table: VersionedTable, since: int, until: int) -> DataFrame:
     Otherwise the two versions are compared, in the columns of the later one.
     """
     between = [table.commit_of(version) for version in range(since + 1, until + 1)]
-    all_kept = between and all(_IMAGES_FOLDER in commit.details for commit in between)
+    all_kept = between and all(IMAGES_FOLDER in commit.details for commit in between)
     is_change = F.col(CHANGE_TYPE) != merge.UNCHANGED
     feeds = [_stored_images(table, commit).where(is_change) for commit in between if all_kept]
     if len(feeds) == 1:

@@ -58,6 +58,7 @@ STATED_QUERIES = {
     versions.time_travel_read: versions_sql.SILVER_BEFORE_LAST_DAY,
     versions.version_change_feed: versions_sql.NET_ROW_CHANGES,
     versions.version_restore: versions_sql.RESTORED_SILVER,
+    versions.customer_erasure: versions_sql.ERASED_ROWS,
     gold.gold_customers: gold_sql.GOLD_ROWS,
     gold.gated_gold_publish: gold_sql.SOUND_GOLD_ROWS,
     gold.gold_incremental_refresh: gold_sql.REFRESHED_GOLD_ROWS,

@@ -6,6 +6,7 @@ from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +14,7 @@ from terrace.errors import RunStopped, TerraceError, VersionNotFound
 from terrace.plans import backlog
 from terrace.plans.daily_run import run_daily_changes
 from terrace.plans.end_to_end import run_scheduled_load
+from terrace.plans.erasure import erase_customers
 from terrace.plans.silver import reload_from_extract
 from terrace.sources.inputs import read_table
 from terrace.sources.versioned import VersionedTable
@@ -131,6 +133,31 @@ def test_a_day_reaches_every_layer_once(spark, at, persevere):
     assert [versions(spark, location) for location in outputs] == [1, 1, 2, 2, 2]
 
 
+def test_a_stopped_erasure_shows_no_half_table_and_can_be_finished(spark, at, monkeypatch):
+    landed, subjects = VersionedTable(spark, at.bronze), customers(spark, customer(1))
+    shared = {"email": "home@mail.example"}
+    landed.append(customers(spark, customer(1), customer(1, **shared), customer(2, **shared)))
+    keyless = customer(None, email=" C1@mail.example"), customer(None, **shared)
+    landed.append(customers(spark, *keyless), marks={"day": 2})
+
+    def erase(store, root):
+        return erase_customers(spark, subjects, [store], [store], root, at.path("log"), RUN_TIME)
+
+    with crashing_commits(monkeypatch):
+        for _ in range(3):
+            with pytest.raises(Crash):
+                erase(at.bronze, at.path("new"))
+    assert not Path(at.path("new/bronze")).exists()
+    counts = "table_version", "rows_before", "erased_by_id", "erased_by_email", "rows_after"
+    first = erase(at.bronze, at.path("new")).rows.select(*counts)
+    assert bag(first) == bag([(0, 3, 2, 0, 1), (1, 5, 2, 1, 2)])
+    files = map(pq.read_table, Path(at.path("new")).rglob("*.parquet"))
+    assert {email for file in files for email in file["email"].to_pylist()} == {shared["email"]}
+    assert VersionedTable(spark, at.path("new/bronze")).mark("day") == 2
+    again = erase(at.path("new/bronze"), at.path("newer")).rows.select(*counts)
+    assert bag(again) == bag([(0, 1, 0, 0, 1), (1, 2, 0, 0, 2)])
+
+
 def test_the_watermark_advances_only_with_a_commit(spark, at, persevere):
     reload_from_extract(spark, feed(spark, customer(1, 10)), at.silver)
     rows = [(2, 10, 1), (3, 20, 1), (4, 15, 2), (1, 21, 2), (5, None, 2)]
