@@ -7,6 +7,7 @@ of each is that the symbols are drawn evenly and independently from the encoding
 import math
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -60,8 +61,8 @@ def _inferred_encoding(token: Column) -> Column:
     return cases
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _total(values: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
 
 
 def _upper_tail(deviation: Column) -> Column:
@@ -80,39 +81,46 @@ def _both_tails(deviation: Column) -> Column:
     return F.least(2 * _upper_tail(F.abs(deviation)), F.lit(1.0))
 
 
-def _neighbours(values: Column, term) -> Column:
-    """The sum of ``term`` over all pairs of adjacent values."""
-    pairs = F.size(values) - 1
-    return _total(F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), term))
+def _neighbours(token: Column, encoding: Column, term: Callable[..., Column]) -> Column:
+    """The sum of ``term`` over all adjacent symbols, each given by its place in the alphabet."""
+
+    def over_bytes(symbols: Column) -> Column:
+        def place(at: Column) -> Column:
+            return F.instr(encoding["alphabet"], F.substring(symbols, at, 1).cast("string")) - 1
+
+        firsts = F.sequence(F.lit(1), F.length(symbols) - 1)
+        return _total(firsts, lambda at: term(place(at), place(at + 1)))
+
+    return let(token.cast("binary"), over_bytes)
 
 
 def uniformity(token: Column, encoding: Column) -> Column:
     """The p-value of chi-squared over the symbols' counts, by Wilson and Hilferty's cube root."""
     length, size = F.length(token), F.length(encoding["alphabet"])
-    squares = F.transform(
+    squares = _total(
         F.split(encoding["alphabet"], ""),
         lambda symbol: F.pow(length - F.length(F.replace(token, symbol)), 2),
     )
-    chi_squared, spread = _total(squares) * size / length - length, 2 / (9 * (size - 1))
+    chi_squared, spread = squares * size / length - length, 2 / (9 * (size - 1))
     return _upper_tail((F.cbrt(chi_squared / (size - 1)) - 1 + spread) / F.sqrt(spread))
 
 
-def runs(symbols: Column, encoding: Column) -> Column:
+def runs(token: Column, encoding: Column) -> Column:
     """The p-value of the number of runs of one class of symbols. Words have too few."""
-    pairs, alike = F.size(symbols) - 1, encoding["two_alike"]
+    pairs, alike = F.length(token) - 1, encoding["two_alike"]
     class_of = encoding["class_of"]
-    changes = _neighbours(symbols, lambda a, b: (class_of[a] != class_of[b]).cast("int"))
+    changes = _neighbours(token, encoding, lambda a, b: (class_of[a] != class_of[b]).cast("int"))
     overlap = encoding["three_alike"] - alike * alike
     variance = pairs * alike * (1 - alike) + 2 * (pairs - 1) * overlap
     return _both_tails((changes - pairs * (1 - alike)) / F.sqrt(variance))
 
 
-def serial_correlation(symbols: Column, encoding: Column) -> Column:
+def serial_correlation(token: Column, encoding: Column) -> Column:
     """The p-value of the correlation of each symbol with the next. Counting has too much."""
     size = F.length(encoding["alphabet"])
     mean, variance = (size - 1) / 2, (size * size - 1) / 12
-    products = _neighbours(symbols, lambda a, b: (a - mean) * (b - mean))
-    return _both_tails(products / variance / F.sqrt(F.size(symbols) - 1))
+    products = _neighbours(token, encoding, lambda a, b: (a - mean) * (b - mean))
+    return _both_tails(products / variance / F.sqrt(F.length(token) - 1))
 
 
 def _combined(three_p_values: Column) -> Column:
@@ -128,13 +136,9 @@ def battery(token: Column) -> Column:
     The token must have at least two symbols.
     """
 
-    def judge(encoding: Column) -> Column:
-        def p_values(symbols: Column) -> Column:
-            tests = runs(symbols, encoding), serial_correlation(symbols, encoding)
-            return F.array(uniformity(token, encoding), *tests)
-
-        symbols = F.transform(F.split(token, ""), lambda c: F.instr(encoding["alphabet"], c) - 1)
-        p_value = _combined(let(symbols, p_values)).alias("p_value")
+    def tested(encoding: Column) -> Column:
+        p_values = (test(token, encoding) for test in (uniformity, runs, serial_correlation))
+        p_value = _combined(F.array(*p_values)).alias("p_value")
         return F.when(encoding.isNotNull(), F.struct(encoding["name"].alias("encoding"), p_value))
 
-    return let(_inferred_encoding(token), judge)
+    return let(_inferred_encoding(token), tested)
