@@ -55,8 +55,8 @@ class Comparison:
         """
         sized, is_any_crowded = self._with_blocks(contests, scratch)
         if is_any_crowded:
-            hopeful = self._without_hopeless(sized, sequences).select(*contests.columns)
-            sized, _ = self._with_blocks(hopeful, scratch)
+            hopeful = self._without_hopeless(scratch.store(sized), sequences)
+            sized, _ = self._with_blocks(hopeful.select(*contests.columns), scratch)
         return (
             sized.join(sequences, "node")
             .selectExpr("contest", "class", "words", _SEATS)
