@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from terrace.errors import TerraceError
 from terrace.llm.documents import doc_id
 from terrace.llm.ragged import Ragged
-from terrace.llm.tasks import per_text, ship_library
+from terrace.llm.tasks import per_text, prepare_tasks
 
 # How byte-level tokenizers cut a text into words of letters, numbers or spaces. No merge crosses
 # a cut.
@@ -220,7 +220,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Null and unknown ids spell nothing, and bytes that form no character become U+FFFD.
     """
-    ship_library(encoded.sparkSession)
+    prepare_tasks(encoded.sparkSession)
 
     def spell(lists: pa.Array) -> pa.Array:
         texts = [pa.array([], pa.string())]

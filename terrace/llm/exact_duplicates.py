@@ -19,7 +19,7 @@ from terrace import settings
 from terrace.llm.documents import apply_verdicts, locator, whole_text
 from terrace.llm.perfect_hash import NO_SLOT, PerfectHash
 from terrace.llm.ragged import Ragged
-from terrace.llm.tasks import ship_library
+from terrace.llm.tasks import prepare_tasks
 from terrace.operators.skew import lookup, lookup_small
 from terrace.sources.filesystem import Scratch
 
@@ -112,7 +112,7 @@ class DigestIndex:
     @classmethod
     def _of_groups(cls, groups: DataFrame, location: str) -> Self:
         spark = groups.sparkSession
-        ship_library(spark)
+        prepare_tasks(spark)
         with Scratch(spark) as scratch:
             groups, count = scratch.store_counted(groups)
             shards = max(count // _DIGESTS_PER_SHARD + 1, settings.SHUFFLE_PARTITIONS.of(spark))
@@ -126,7 +126,7 @@ class DigestIndex:
         A shard that is asked far more often than others, as that of a much-copied text is,
         answers in several lanes, each with its own copy of the shard.
         """
-        ship_library(claims.sparkSession)
+        prepare_tasks(claims.sparkSession)
         lane_size = min(2 * count // self.shard_count + 1, _MAX_LOOKUPS_PER_LANE)
         claims = claims.withColumn("shard", _shard(self.shard_count))
         lanes, size = Scratch(claims.sparkSession).store_sized(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from terrace.llm.documents import doc_id, whole_text
 from terrace.llm.log_bilinear import LogBilinear, ModelShape
 from terrace.llm.ragged import Ragged
-from terrace.llm.tasks import per_text, ship_library, slices
+from terrace.llm.tasks import per_text, prepare_tasks, slices
 from terrace.operators.skew import lookup
 from terrace.sources.filesystem import Scratch
 
@@ -181,7 +181,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     A model learned from no documents knows no token, and gives every text a probability of one.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     vocabulary = _count_tokens(texts, max(training.listed_tokens, training.vector_tokens))
     with_vectors = vocabulary.listed[: training.vector_tokens]

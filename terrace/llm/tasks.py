@@ -19,6 +19,9 @@ from terrace.sources.filesystem import Scratch
 # Small enough that the arrays derived from a slice stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 << 20
+
 _ARCHIVE = "terrace-modules.zip"
 _SHIPPING = threading.Lock()
 
@@ -39,8 +42,14 @@ def _zipped_library() -> bytes:
     return contents.getvalue()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library without having it installed. Acts once per application."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let executors import the library without having it installed, and hand them small batches.
+
+    Spark's default batch of texts is held several times over, outside the executor's heap. A
+    batch size that the session has set is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     with _SHIPPING:
         if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             folder = Scratch(spark)
@@ -67,7 +76,7 @@ def per_text(
     Only the text goes to Python. The column is declared nondeterministic merely so that the
     optimiser never copies it into a filter and has it computed twice.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -30,7 +30,7 @@ from terrace.errors import CommitConflict, TerraceError
 from terrace.functions.comparison import count_below
 from terrace.llm import warc_records
 from terrace.llm.documents import whole_text
-from terrace.llm.tasks import ship_library
+from terrace.llm.tasks import prepare_tasks
 from terrace.llm.warc_records import Capture, DamagedArchive
 from terrace.operators.skew import lookup
 from terrace.sources.filesystem import Folder, Scratch
@@ -182,7 +182,7 @@ def write_archive(
     spark, folder = pages.sparkSession, Folder(pages.sparkSession, location)
     if folder.has(MANIFEST):
         raise CommitConflict(f"{location} already holds an archive")
-    ship_library(spark)
+    prepare_tasks(spark)
     moment = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at
     write = partial(_write_shards, folder.uri, f"{moment:%Y-%m-%dT%H:%M:%SZ}", layout)
     records = pages.select(
@@ -242,7 +242,7 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
     A revisit has a null ``payload``, the size and digest of the full one, and in ``refers_to``
     the id of the page that holds it. A file that fails its checks fails the reading job.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     uri, manifest = Folder(spark, location).uri, read_manifest(spark, location)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
