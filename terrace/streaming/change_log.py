@@ -23,25 +23,29 @@ from terrace.streaming.inbox import Arrival, Inbox
 
 _COUNTERS = {"insert_count": INSERT_CODE, "update_count": UPDATE_CODE, "delete_count": DELETE_CODE}
 
-# The day on which a logged change was made, null if it is undated.
+# The log's partition: the day on which a change was made, null if it is undated. A change that
+# is delivered far from that day goes under the first day of its year, lest each such stray make
+# a file of its own.
 CHANGE_DATE = "change_date"
+_STRAY_DAYS = 14
 
 # What the hash of one change takes when broadcast.
 _HASH_BYTES = 24
 
 
-def _possible_repeats(logged: DataFrame, changes: DataFrame) -> DataFrame:
+def _possible_repeats(logged: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Enough of the log to hold every one of ``changes`` that is in it.
 
-    Only the days on which the changes were made are read. If their hashes fit a broadcast, those
-    thin the log further before any of it is shuffled.
+    Only the partitions under which the changes could be filed are read. If their hashes fit a
+    broadcast, those thin the log further before any of it is shuffled.
     """
-    per_day = dict(changes.groupBy(CHANGE_DATE).count().collect())
+    per_day = dict(changes.groupBy(F.col(spec.order).cast("date")).count().collect())
+    days = {filed for day in per_day if day for filed in (day, day.replace(month=1, day=1))}
     is_undated_too = F.isnull(CHANGE_DATE) & F.lit(None in per_day)
-    same_days = logged.where(is_among_days(CHANGE_DATE, filter(None, per_day)) | is_undated_too)
+    same_days = logged.where(is_among_days(CHANGE_DATE, sorted(days)) | is_undated_too)
     if not fits_broadcast(changes.sparkSession, sum(per_day.values()) * _HASH_BYTES):
         return same_days
-    digest = F.xxhash64(*changes.columns)
+    digest = F.xxhash64(*spec.changes.columns)
     arrived = F.broadcast(changes.select(digest.alias("_digest")))
     return same_days.join(arrived, digest == F.col("_digest"), "left_semi")
 
@@ -54,21 +58,24 @@ def stream_distinct_changes(
     That rules out a watermark, without which streaming state would grow for ever. The log itself
     is the memory instead: it takes no room on executors and outlives the checkpoint.
     """
+    day = F.col(spec.order).cast("date")
+    is_stray = F.abs(F.datediff(BATCH_DATE, day)) > _STRAY_DAYS
+    filed_under = F.when(is_stray, F.trunc(day, "year")).otherwise(day)
     changes = valid_rows(inbox.landed_rows(spark, spec.changes), spec.changes).select(
-        *spec.changes.columns, F.col(spec.order).cast("date").alias(CHANGE_DATE)
+        *spec.changes.columns, filed_under.alias(CHANGE_DATE)
     )
     # Within structs, nulls equal each other.
-    whole = F.struct(*changes.columns).alias("change")
+    whole = F.struct(*spec.changes.columns).alias("change")
 
     def append(arrival: Arrival) -> None:
         table = arrival.table(log)
         if arrival.is_in(table):
             return
-        fresh = arrival.rows.select(whole).distinct()
+        fresh = arrival.rows.groupBy(whole).agg(F.max(CHANGE_DATE).alias(CHANGE_DATE))
         if table.latest():
-            known = _possible_repeats(table.read(), arrival.rows)
+            known = _possible_repeats(table.read(), arrival.rows, spec)
             fresh = fresh.join(known.select(whole), "change", "left_anti")
-        by_day = table.stage(fresh.select("change.*"), partition_by=CHANGE_DATE)
+        by_day = table.stage(fresh.select("change.*", CHANGE_DATE), partition_by=CHANGE_DATE)
         table.append_staged(by_day, marks=arrival.marks())
 
     return inbox.follow(changes, append)

@@ -249,6 +249,14 @@ def test_the_change_log_remembers_across_restarts(spark, at, inbox, persevere):
     assert bag(logged) == bag([(1, "Elm"), (1, "Oak"), (2, None), (2, "")])
 
 
+def test_a_change_is_known_again_whether_it_first_came_on_time_or_weeks_late(spark, at, inbox):
+    for days in ((1, 30), (30, 1)):
+        deliver(spark, inbox, *(change("U", key, day=day) for key, day in enumerate(days)))
+        change_log.stream_distinct_changes(spark, inbox, at.path("log")).awaitTermination()
+    logged = read_table(spark, at.path("log")).selectExpr("customer_id", "string(change_date)")
+    assert bag(logged) == bag([(0, "2026-09-01"), (1, "2026-01-01")])
+
+
 def test_hourly_counts_take_each_record_once(spark, at, inbox, persevere):
     hourly, set_aside, counted = map(at.path, ("hourly", "set_aside", "counted"))
 
