@@ -7,9 +7,14 @@ a null or empty one, is no evidence of a leak and matches nothing.
 A seed is a hash of the words that a mask selects. The seeds of the documents are joined with those
 of the benchmark, and the words around each hit are compared. A Bloom filter of bounded size keeps
 most seeds out of the join, so texts are not shuffled and the benchmark may be of any size.
+
+A seed that many items share, as one from a common instruction, would pair each of them with each
+document that has it. Passages around such seeds are joined by finer masks instead, which ignore
+only as many words as may differ. Both ways give the same result.
 """
 
 from collections.abc import Callable
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from terrace.llm.documents import apply_verdicts, locator
 from terrace.llm.ragged import Ragged, ranges
 from terrace.llm.tasks import per_text
 from terrace.llm.words import hash_picks, hashed_words
-from terrace.operators.skew import find_hot_keys, fits_broadcast
+from terrace.operators.skew import find_hot_keys, fits_broadcast, lookup_small
 from terrace.sources.filesystem import Scratch
 
 WINDOW = 13
@@ -35,6 +40,12 @@ MASKS = ("##-####", "##--#-###")
 _LEAD = WINDOW - min(map(len, MASKS))
 
 _SEEDS = "array<struct<seed:bigint, position:int, length:int, around:array<int>>>"
+_OVERLAP = (
+    "row_no",
+    "item_id",
+    f"bigint(position - {_LEAD} + start) AS first_word",
+    f"bigint(position - {_LEAD} + start + width - 1) AS last_word",
+)
 _MAX_FILTER_CELLS = 1 << 22
 _BIT_SHIFTS = (40, 46, 52, 58)
 
@@ -105,11 +116,10 @@ def _join_seeds(hits: DataFrame, benchmark_seeds: DataFrame, size: int) -> DataF
 
 
 def _verified(joined: DataFrame) -> DataFrame:
-    """The hits that lie in an overlap, with the ``first_word`` and ``last_word`` of those."""
+    """The overlaps in which hits lie, given the words that the benchmark has around each."""
     compared = joined.withColumns(
         {
-            "width": F.least("item_length", F.lit(WINDOW)),
-            "allowed": F.expr(f"if(item_length < {WINDOW}, 0, {SUBSTITUTIONS})"),
+            "allowed": F.expr(f"if(width < {WINDOW}, 0, {SUBSTITUTIONS})"),
             "faults": F.expr(
                 f"zip_with(around, expected, (a, b) -> if(a = 0 OR b = 0, {WINDOW}, int(a != b)))"
             ),
@@ -117,20 +127,75 @@ def _verified(joined: DataFrame) -> DataFrame:
     )
     starts = f"""filter(sequence(0, {_LEAD}), at ->
         aggregate(slice(faults, at + 1, width), 0, (total, fault) -> total + fault) <= allowed)"""
-    return compared.withColumn("start", F.explode(F.expr(starts))).selectExpr(
-        "row_no",
-        "item_id",
-        f"bigint(position - {_LEAD} + start) AS first_word",
-        f"bigint(position - {_LEAD} + start + width - 1) AS last_word",
+    return compared.withColumn("start", F.explode(F.expr(starts))).selectExpr(*_OVERLAP)
+
+
+def _passages(seeds: DataFrame, words: str) -> DataFrame:
+    """Each whole ``passage`` of ``width`` among the words around a seed, and its ``start`` there."""
+    starts = seeds.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(_LEAD))))
+    passages = starts.withColumn("passage", F.slice(words, F.col("start") + 1, F.col("width")))
+    return passages.where("NOT array_contains(passage, 0)")
+
+
+def _with_fine_seeds(passages: DataFrame) -> DataFrame:
+    """Each passage with every ``fine_seed``. Two overlap exactly if they have one in common.
+
+    A fine seed is the exclusive or of a hash for each word and its place, less those ignored.
+    """
+    choices = F.lit([list(places) for places in combinations(range(WINDOW), SUBSTITUTIONS)])
+    ignored = " ^ ".join(f"terms[ignored[{at}]]" for at in range(SUBSTITUTIONS))
+    return (
+        passages.selectExpr("*", "transform(passage, (word, at) -> xxhash64(at, word)) AS terms")
+        .selectExpr("*", "aggregate(terms, xxhash64(size(terms)), (a, b) -> a ^ b) AS whole")
+        .withColumn("ignored", F.explode_outer(F.when(F.size("passage") == WINDOW, choices)))
+        .selectExpr(*passages.columns, f"whole ^ coalesce({ignored}, 0) AS fine_seed")
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _matched_finely(hits: DataFrame, benchmark_seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """The overlaps in which hits lie, by work in proportion to the hits plus the benchmark."""
+    smallest_item = F.min("item_id").alias("item_id")
+    widths = [row.width for row in benchmark_seeds.select("width").distinct().collect()]
+    tested = _passages(benchmark_seeds, "expected").groupBy("passage").agg(smallest_item)
+    items, size = scratch.store_sized(
+        _with_fine_seeds(tested).groupBy("fine_seed").agg(smallest_item)
+    )
+    places = _passages(hits.withColumn("width", F.explode(F.lit(widths))), "around")
+    places = places.withColumn("wording", F.xxhash64("passage"))
+    asked = _with_fine_seeds(places.select("wording", "passage").distinct()).drop("passage")
+    matched = lookup_small(asked, items, ["fine_seed"], "inner", size=size)
+    leaked, size = scratch.store_sized(matched.groupBy("wording").agg(smallest_item))
+    return lookup_small(places, leaked, ["wording"], "inner", size=size).selectExpr(*_OVERLAP)
+
+
+def _overlaps(
+    hits: DataFrame, benchmark_seeds: DataFrame, size: int, max_comparisons: int, scratch: Scratch
+) -> DataFrame:
+    """All overlaps, some of them repeatedly. ``size`` is that of the benchmark's seeds."""
+    crowded, crowded_size = scratch.store_sized(
+        benchmark_seeds.groupBy("seed").count().where(F.col("count") > max_comparisons)
+    )
+    if not crowded_size:
+        return _verified(_join_seeds(hits, benchmark_seeds, size))
+
+    def part(seeds: DataFrame, how: str) -> DataFrame:
+        return lookup_small(seeds, crowded, ["seed"], how, size=crowded_size)
+
+    rare = _verified(_join_seeds(part(hits, "anti"), part(benchmark_seeds, "anti"), size))
+    return rare.union(_matched_finely(part(hits, "semi"), part(benchmark_seeds, "semi"), scratch))
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, max_comparisons: int = 32
+) -> DataFrame:
     """For each document: whether it is ``contaminated`` by a benchmark (``item_id``, ``text``).
 
-    ``item_ids`` are the items that it overlaps; of items that have a passage and its surroundings
-    in common, the smallest id stands for all. ``first_word`` and ``last_word`` enclose the
-    overlaps, and are null without any.
+    ``item_ids`` holds, for each overlapping passage, the smallest id of the items that have it.
+    ``first_word`` and ``last_word`` enclose the overlaps, and are null without any.
+
+    Args:
+        max_comparisons: A seed that stands in more different places of the benchmark is matched
+            by the finer masks. It changes no result.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     every_seed = _seeds(spark, lambda seeds: np.arange(len(seeds)))
@@ -141,7 +206,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy(
             "seed",
             F.col("around").alias("expected"),
-            F.least("length", F.lit(WINDOW)).alias("item_length"),
+            F.least("length", F.lit(WINDOW)).alias("width"),
         )
         .agg(F.min("item_id").alias("item_id"))
     )
@@ -149,9 +214,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     scanned = scratch.store(
         docs.select(locator(), suspects).withColumn("row_no", F.monotonically_increasing_id())
     )
-    joined = _join_seeds(scanned.select("row_no", F.inline("seeds")), benchmark_seeds, size)
+    hits = scanned.select("row_no", F.inline("seeds"))
     overlaps = (
-        _verified(joined)
+        _overlaps(hits, benchmark_seeds, size, max_comparisons, scratch)
+        .groupBy("row_no", "first_word", "last_word")
+        .agg(F.min("item_id").alias("item_id"))
         .groupBy("row_no")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),

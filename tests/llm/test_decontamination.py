@@ -52,15 +52,48 @@ def test_the_masks_miss_no_placing_of_substitutions():
         assert any(seed.isdisjoint(faults) for seed in seeds)
 
 
+@pytest.mark.parametrize("max_comparisons", [32, 0], ids=["compared", "finely masked"])
 @pytest.mark.parametrize("limits", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
-def test_overlaps_are_those_of_all_windows(spark, benchmark, limits):
+def test_overlaps_are_those_of_all_windows(spark, benchmark, limits, max_comparisons):
     long_text = " ".join(prose(99, 30_000) + ITEMS[1])
     rows = with_odd_rows([*map(leak, range(1, 300)), long_text, *[" ".join(ITEMS[2])] * 600])
+    docs = documents(spark, rows)
     with configured(spark, limits):
-        found = decontamination.find_contamination(documents(spark, rows), benchmark)
+        found = decontamination.find_contamination(docs, benchmark, max_comparisons)
         assert bag(found.drop("locator")) == bag((key, *overlaps(text)) for key, text in rows)
 
 
+def instructed(spark, count):
+    """Items that all open with one instruction, and documents that quote more or less of it."""
+    instruction = prose(50, 14)
+    items = [instruction + [f"item{key}word{at}" for at in range(15)] for key in range(count)]
+    benchmark = documents(spark, list(enumerate(map(" ".join, items))))
+    own = [[f"own{key}word{at}" for at in range(8)] for key in range(count)]
+    texts = [items[7], *(instruction[3 + key % 2 :] + own[key] for key in range(1, count))]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    verdicts = (True, [0], 0, 12), (False, [], None, None)
+    expected = [(0, True, [0, 7], 0, 28), *((key, *verdicts[key % 2]) for key in range(1, count))]
+    return docs, benchmark.withColumnRenamed("doc_id", "item_id"), bag(expected)
+
+
+def test_a_shared_passage_is_credited_to_its_smallest_item(spark):
+    docs, benchmark, expected = instructed(spark, 10)
+    assert bag(decontamination.find_contamination(docs, benchmark).drop("locator")) == expected
+
+
+def test_a_shared_instruction_pairs_no_documents_with_items(spark, monkeypatch):
+    docs, benchmark, expected = instructed(spark, 1000)
+    comparisons = []
+
+    def counting(joined, verified=decontamination._verified):
+        comparisons.append(joined.count())
+        return verified(joined)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    assert bag(decontamination.find_contamination(docs, benchmark).drop("locator")) == expected
+    assert sum(comparisons) < 1000
+
+
 def test_case_and_punctuation_hide_nothing_and_clean_rows_stay(spark, benchmark):
     disguised = ",\n".join(ITEMS[0]).upper()
     docs = documents(spark, [(1, disguised), (2, "fine"), (2, "fine"), (1, None)])
