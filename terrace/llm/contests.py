@@ -24,6 +24,9 @@ from terrace.llm.words import shingles
 from terrace.operators.skew import lookup_small
 from terrace.sources.filesystem import Scratch
 
+# Few probes are cheap to copy, so they meet their opponents in many small tiles and many tasks.
+_OPPONENT_WORDS_PER_PROBE_WORD = 16
+
 # The tiles that a row goes to: one for each block of the other side.
 _SEATS = """inline(concat(
     if(is_probe, transform(sequence(0L, opponent_blocks - 1), other -> named_struct(
@@ -40,7 +43,7 @@ class Comparison:
     """When two texts are near duplicates.
 
     Attributes:
-        tile_words: About how many words each side of a tile holds. It changes no result.
+        tile_words: About the most words that a side of a tile holds. It changes no result.
     """
 
     shingle_words: int = 5
@@ -68,14 +71,19 @@ class Comparison:
     def _with_blocks(self, contests: DataFrame, scratch: Scratch) -> tuple[DataFrame, bool]:
         """The rows of contests with both sides, and whether any has probes for several blocks."""
 
-        def blocks(side: str) -> Column:
-            weight = F.sum(F.when(F.col(f"is_{side}"), F.col("weight")))
-            return F.ceil(weight / self.tile_words).alias(f"{side}_blocks")
+        def words(side: str) -> Column:
+            return F.sum(F.when(F.col(f"is_{side}"), F.col("weight")))
 
+        full_block = F.lit(self.tile_words)
+        opponent_block = F.least(full_block, _OPPONENT_WORDS_PER_PROBE_WORD * words("probe"))
         contests = scratch.store(contests)
         sizes, size = scratch.store_sized(
             contests.groupBy("contest")
-            .agg(blocks("probe"), blocks("opponent"), F.min("weight").alias("lightest"))
+            .agg(
+                F.ceil(words("probe") / full_block).alias("probe_blocks"),
+                F.ceil(words("opponent") / opponent_block).alias("opponent_blocks"),
+                F.min("weight").alias("lightest"),
+            )
             .dropna()
         )
         sized = lookup_small(contests, sizes, ["contest"], "inner", size=size)

@@ -19,6 +19,7 @@ from terrace.llm.near_duplicates import (
     find_near_duplicates,
 )
 from terrace.llm.words import hashed_words, shingles
+from terrace.sources.filesystem import Scratch
 from tests.comparing import bag
 from tests.llm.corpus import documents, prose, with_odd_rows
 
@@ -131,6 +132,15 @@ def test_a_huge_group_costs_work_in_proportion_to_its_size(spark, monkeypatch):
     assert against_hubs + against_the_rest < NearDuplicateSearch.bands * len(rows) < unsparing
 
 
+def test_the_opponents_of_one_hub_are_dealt_into_many_tiles(spark):
+    contest = spark.range(1601).selectExpr(
+        "0 AS contest", "id AS node", "50 AS weight", "id = 0 AS is_probe", "id > 0 AS is_opponent"
+    )
+    with Scratch(spark) as scratch:
+        sized, _ = Comparison()._with_blocks(contest, scratch)
+        assert bag(sized.select("probe_blocks", "opponent_blocks")) == {(1, 100): 1601}
+
+
 def test_one_row_of_each_class_stays_and_long_texts_count_whole(spark):
     words = prose(6, 60_000)
     edited = [word if at % 400 else "changed" for at, word in enumerate(words)]
