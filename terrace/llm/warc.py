@@ -6,8 +6,9 @@ is whole. The archive exists when its manifest does, and consists of the files l
 
 Every row becomes a record, repeated ones too, and other columns are ignored. Null html is an empty
 payload. A null or empty url is read back as null; in others, whatever is not printable ASCII is
-percent-encoded. A page without an id neither revisits nor is revisited. No pages give an archive
-without files.
+percent-encoded. A page without an id neither revisits nor is revisited. Pages with one id, or with
+none, are ordered by a hash of their contents and may span shards. No pages give an archive without
+files.
 """
 
 import hashlib
@@ -52,6 +53,7 @@ _RECORDS = pa.schema(
         "refers_to": pa.int64(),
     }
 )
+_ORDER = "page_id", "content_hash"
 _HEADER_BYTES = 500
 _PROBES_PER_SHARD = 32
 _MAX_PROBES = 1 << 20
@@ -64,7 +66,7 @@ class ArchiveLayout:
     """How pages are spread over files.
 
     Attributes:
-        shard_bytes: About how much html one task writes; a shard is a range of page ids.
+        shard_bytes: About how much html one task writes; a shard is a range of the sorted pages.
         file_bytes: A file is closed by the record with which its compressed size reaches this.
         revisit_bytes: Smaller payloads are stored again instead of being referred to.
     """
@@ -81,11 +83,11 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri({"file": rest, "s3a": f"s3:{rest}"}.get(scheme, uri))
 
 
-def _shard_cuts(catalogue: DataFrame, shard_bytes: int) -> list[int]:
-    """The last page id of each shard but the last.
+def _shard_cuts(catalogue: DataFrame, shard_bytes: int) -> list[dict]:
+    """Where in the order of pages each shard but the last ends.
 
-    Pages are drawn in proportion to their size, by a hash of their id. Unlike the sample that
-    Spark draws for a range partitioning, this one depends on nothing but the data.
+    Pages are drawn by a hash, in proportion to their size. Unlike the sample that Spark draws for
+    a range partitioning, this one depends on nothing but the data.
     """
     weight = F.col("payload_bytes") + _HEADER_BYTES
     total = catalogue.agg(F.sum(weight)).first()[0] or 0
@@ -93,14 +95,16 @@ def _shard_cuts(catalogue: DataFrame, shard_bytes: int) -> list[int]:
     if shards <= 1:
         return []
     bytes_per_probe = max(total // min(_PROBES_PER_SHARD * shards, _MAX_PROBES), 1)
-    drawn = catalogue.where(F.pmod(F.xxhash64("page_id"), F.lit(bytes_per_probe)) < weight)
-    probes = sorted(drawn.select("page_id").dropna().distinct().toArrow()[0].to_pylist())
-    return sorted({probes[len(probes) * end // shards] for end in range(1, shards) if probes})
+    drawn = catalogue.where(F.pmod(F.xxhash64(*_ORDER), F.lit(bytes_per_probe)) < weight)
+    probes = drawn.select(*_ORDER).distinct().orderBy(*_ORDER).toArrow().to_pylist()
+    ends = {len(probes) * end // shards for end in range(1, shards) if probes}
+    return [probes[end] for end in sorted(ends)]
 
 
-def _shard_of_page(cuts: list[int]) -> Column:
-    ascending = F.from_json(F.lit(json.dumps(cuts)), "array<bigint>")
-    return count_below(F.col("page_id"), ascending, len(cuts))
+def _shard_of_page(cuts: list[dict]) -> Column:
+    cuts_type = "array<struct<page_id:bigint, content_hash:bigint>>"
+    ascending = F.from_json(F.lit(json.dumps(cuts)), cuts_type)
+    return count_below(F.struct(*_ORDER), ascending, len(cuts))
 
 
 def _revisits(catalogue: DataFrame, revisit_bytes: int) -> DataFrame:
@@ -112,14 +116,14 @@ def _revisits(catalogue: DataFrame, revisit_bytes: int) -> DataFrame:
         .where("last != revisit.page_id")
     )
     copies = lookup(large, originals, ["payload_digest"], "inner")
-    return copies.where("page_id != revisit.page_id").select("page_id", "revisit")
+    return copies.where("page_id != revisit.page_id").select(*_ORDER, "revisit")
 
 
 def _members(rows: Iterator[dict], date: str) -> Iterator[bytes]:
     """The records of sorted pages, each of which is preceded by its note if it is a revisit."""
-    for page_id, same_id in groupby(rows, itemgetter("page_id")):
+    for (page_id, _), tied in groupby(rows, itemgetter(*_ORDER)):
         originals = {}
-        for row in same_id:
+        for row in tied:
             if note := row["revisit"]:
                 originals[note["payload_digest"]] = Capture(**note)
                 continue
@@ -189,17 +193,17 @@ def write_archive(
         F.col("page_id").cast("bigint"),
         whole_text("url").alias("url"),
         whole_text("html").cast("binary").alias("payload"),
-    )
+    ).withColumn("content_hash", F.xxhash64("url", "payload"))
     draft = f"{MANIFEST}-{uuid.uuid4().hex}.open"
     with Scratch(spark) as scratch:
         measures = "sha2(payload, 256) AS payload_digest", "length(payload) AS payload_bytes"
-        catalogue = scratch.store(records.selectExpr("page_id", "url", *measures))
+        catalogue = scratch.store(records.selectExpr(*_ORDER, "url", *measures))
         cuts = _shard_cuts(catalogue, layout.shard_bytes)
         (
             records.unionByName(_revisits(catalogue, layout.revisit_bytes), True)
             .withColumn("shard", _shard_of_page(cuts))
             .repartitionById(len(cuts) + 1, "shard")
-            .sortWithinPartitions("page_id", F.isnull("revisit"), "url", "payload")
+            .sortWithinPartitions(*_ORDER, F.isnull("revisit"), "url", "payload")
             .mapInArrow(write, from_arrow_schema(_FILES))
             .hint("rebalance")
             .sortWithinPartitions("file")

@@ -66,6 +66,22 @@ def test_every_page_comes_back(spark, archive):
     )
 
 
+def test_pages_with_one_id_or_none_are_spread_over_shards(spark, tmp_path):
+    texts = [" ".join(prose(n % 400, 400)) for n in range(1800)]
+    rows = [((None, 7, 10 + n)[n % 3], f"http://a.example/{n}", t) for n, t in enumerate(texts)]
+    manifest = write(spark, tmp_path, rows)
+    shards = manifest.selectExpr("split(file, '-')[1] AS shard", "records").groupBy("shard").sum()
+    assert max(records for _, records in shards.collect()) < len(rows) / 6
+
+    firsts = {}
+    for key, _, html in sorted(row for row in rows if row[0] is not None):
+        firsts.setdefault(html, key)
+    records = warc.read_archive(spark, str(tmp_path)).select("page_id", "url", "refers_to")
+    assert bag(records) == bag(
+        (key, url, None if key in (None, firsts[html]) else firsts[html]) for key, url, html in rows
+    )
+
+
 def test_files_are_sorted_rolled_and_listed(spark, archive):
     written = files(archive)
     listed = warc.read_manifest(spark, str(archive)).select("file", "bytes", "sha256")
