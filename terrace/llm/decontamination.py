@@ -131,7 +131,7 @@ def _verified(joined: DataFrame) -> DataFrame:
 
 
 def _passages(seeds: DataFrame, words: str) -> DataFrame:
-    """Each whole ``passage`` of ``width`` among the words around a seed, and its ``start`` there."""
+    """Each whole ``passage`` of ``width`` in the words around a seed, and its ``start`` there."""
     starts = seeds.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(_LEAD))))
     passages = starts.withColumn("passage", F.slice(words, F.col("start") + 1, F.col("width")))
     return passages.where("NOT array_contains(passage, 0)")
