@@ -12,7 +12,7 @@ from terrace.functions.comparison import FAILED, PASSED, SUCCESS
 from terrace.functions.literals import literal_rows, timestamp_literal
 from terrace.operators import quality, reconcile, run_history
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, read_rows
+from terrace.sources.inputs import Source, open_batch
 from terrace.sources.versioned import MERGE, Commit, Facts, Location, VersionedTable, open_table
 from terrace.spec import BATCH_DATE, TableSpec
 
@@ -119,11 +119,11 @@ def show_audit_log(spark: SparkSession, audit_log: Location, limit: int = 20) ->
     return finish("show_audit_log", newest.orderBy(F.desc("run_timestamp"), F.desc("record_id")))
 
 
-def _judged(job: str, log: VersionedTable, logged: Commit) -> Outcome:
+def _judged(job: str, log: VersionedTable, logged: Commit, **lost: int) -> Outcome:
     record = log.read_appended(logged)
     row = record.first().asDict()
     counts = {name: row[name] for name in RUN_COLUMNS if name.endswith("_count")}
-    return finish(job, record, passed=row["run_status"] == SUCCESS, **counts)
+    return finish(job, record, passed=row["run_status"] == SUCCESS, **counts, **lost)
 
 
 def audit_commit(
@@ -167,14 +167,14 @@ def audit_declared(
     This is the sender's view: it fails whenever the merge had to reject or ignore an insert or a
     delete. The record also carries the quality verdict on the current version.
     """
-    table = open_table(spark, target)
+    table, log = open_table(spark, target), open_table(spark, audit_log)
     current = table.commit_of()
-    declared = reconcile.declared_counts(read_rows(spark, batch, spec.changes.columns))
-    checked = quality.quality_report(table.read(current.version), rules).first()
-    balanced = reconcile.balance(declared, _rows_before(table, current), checked.total_records)
-    log = open_table(spark, audit_log)
-    logged = append_record(log, balanced, job_name, run_time, checked.dq_status)
-    return _judged("audit_declared", log, logged)
+    with open_batch(spark, batch, spec.changes.columns) as (changes, lost):
+        declared = reconcile.declared_counts(changes)
+        checked = quality.quality_report(table.read(current.version), rules).first()
+        balanced = reconcile.balance(declared, _rows_before(table, current), checked.total_records)
+        logged = append_record(log, balanced, job_name, run_time, checked.dq_status)
+    return _judged("audit_declared", log, logged, **lost)
 
 
 def audit_applied(

@@ -15,7 +15,7 @@ from terrace.plans import audit
 from terrace.plans.backlog import Backlog
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.filesystem import Scratch
-from terrace.sources.inputs import Source, read_records
+from terrace.sources.inputs import Inputs, Source
 from terrace.sources.table_merge import revise
 from terrace.sources.versioned import Location, VersionedTable, open_table
 from terrace.spec import BATCH_DATE, RECORD_ID
@@ -28,15 +28,18 @@ _EFFECTS = ("inserted", "updated", "deleted")
 _REDONE_FROM = "redone_from"
 
 
-def _read_delivered(spark: SparkSession, source: Source) -> DataFrame:
-    return read_records(spark, source, _DELIVERED).select(RECORD_ID, *_DELIVERED)
+def _read_delivered(inputs: Inputs, source: Source) -> DataFrame:
+    return inputs.records(source, _DELIVERED).select(RECORD_ID, *_DELIVERED)
 
 
 def store_deliveries(spark: SparkSession, feed: Source, deliveries: Location) -> Outcome:
     """Keep delivered changes by day, so that days can be caught up from there, and redone."""
     table = open_table(spark, deliveries)
-    commit = table.append_staged(table.stage(_read_delivered(spark, feed), partition_by=BATCH_DATE))
-    return finish("store_deliveries", table.read(commit.version), stored_rows=commit.row_count)
+    with Inputs(spark) as inputs:
+        staged = table.stage(_read_delivered(inputs, feed), partition_by=BATCH_DATE)
+    commit = table.append_staged(staged)
+    stored = table.read(commit.version)
+    return finish("store_deliveries", stored, stored_rows=commit.row_count, **inputs.lost)
 
 
 def _last_sound_version(table: VersionedTable, backlog: Backlog, day: date) -> int:
@@ -78,9 +81,11 @@ def backfill_changes(
     open are only stored.
     """
     table, kept, log = (open_table(spark, at) for at in (target, deliveries, audit_log))
-    backlog, offered = Backlog(table, kept.read(), job_name, _FEED), _read_delivered(spark, late)
-    known = kept.read().where(is_among_days(BATCH_DATE, delivery_days(offered)))
-    fresh = kept.stage(offered.distinct().join(known, RECORD_ID, "left_anti"))
+    with Inputs(spark) as inputs:
+        backlog = Backlog(table, inputs.rows(kept.read(), _DELIVERED), job_name, _FEED)
+        offered = _read_delivered(inputs, late)
+        known = kept.read().where(is_among_days(BATCH_DATE, delivery_days(offered)))
+        fresh = kept.stage(offered.distinct().join(known, RECORD_ID, "left_anti"))
     overdue = fresh.rows.where(backlog.is_merged())
     days, counts = delivery_days(overdue), dict.fromkeys(("late_rows", *_EFFECTS), 0)
     passed = True
@@ -106,4 +111,4 @@ def backfill_changes(
     # The rows are stored last, so a run that was stopped finds them to be new again.
     if fresh.contents.row_count:
         kept.append_staged(fresh)
-    return finish("backfill_changes", table.read(), passed=passed, **counts)
+    return finish("backfill_changes", table.read(), passed=passed, **counts, **inputs.lost)

@@ -6,8 +6,10 @@ merged are counted as ``late_rows`` and fail the outcome; ``backfill_changes`` t
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from terrace.operators.quality import Rule
 from terrace.plans import audit
 from terrace.plans.merges import merge_delivery
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, day_by_day, read_rows
+from terrace.sources.inputs import Source, day_by_day, open_batch
 from terrace.sources.versioned import Commit, Facts, Location, VersionedTable, open_table
 from terrace.spec import BATCH_DATE, TableSpec
 
@@ -39,11 +41,21 @@ _WATERMARK_REPORT = {
 class Backlog:
     """The days of one named feed that a table has not merged yet."""
 
-    def __init__(self, table: VersionedTable, feed: Source, name: str, spec: TableSpec):
-        self._table, self._name, self._spec = table, name, spec
-        self._rows = read_rows(table.spark, feed, {**spec.columns, BATCH_DATE: "date"})
+    def __init__(
+        self, table: VersionedTable, rows: DataFrame, name: str, spec: TableSpec, **lost: int
+    ):
+        self._table, self._rows, self._name, self._spec, self._lost = table, rows, name, spec, lost
         self._progress = f"{name}.{BATCH_DATE}"
 
+    @classmethod
+    @contextmanager
+    def open(
+        cls, table: VersionedTable, feed: Source, name: str, spec: TableSpec
+    ) -> Iterator[Self]:
+        """The backlog of any source, for use within the block. It reports what CSV files lose."""
+        with open_batch(table.spark, feed, {**spec.columns, BATCH_DATE: "date"}) as (rows, lost):
+            yield cls(table, rows, name, spec, **lost)
+
     @cached_property
     def _days(self) -> list[Row]:
         return sorted(daily_batches(self._rows, self._spec).collect())
@@ -92,7 +104,8 @@ class Backlog:
 
     def finish(self, job: str, rows: DataFrame, batches: int, passed: bool = True) -> Outcome:
         late = self.late_rows()
-        return finish(job, rows, passed=passed and not late, batches=batches, late_rows=late)
+        counts = {"batches": batches, "late_rows": late, **self._lost}
+        return finish(job, rows, passed=passed and not late, **counts)
 
 
 def merge_daily_upserts(
@@ -104,9 +117,9 @@ def merge_daily_upserts(
 ) -> Outcome:
     """Merge each open day of an upsert feed as a version of its own."""
     table = open_table(spark, target)
-    backlog = Backlog(table, feed, feed_name, spec)
-    commits = [backlog.merge(day, rows) for day, rows in backlog.pending()]
-    return backlog.finish("merge_daily_upserts", table.read(), len(commits))
+    with Backlog.open(table, feed, feed_name, spec) as backlog:
+        commits = [backlog.merge(day, rows) for day, rows in backlog.pending()]
+        return backlog.finish("merge_daily_upserts", table.read(), len(commits))
 
 
 def catch_up_changes(
@@ -126,19 +139,19 @@ def catch_up_changes(
     may mend it, but fails the outcome. Returns the job's daily records.
     """
     table, log = open_table(spark, target), open_table(spark, audit_log)
-    backlog = Backlog(table, feed, job_name, spec.changes)
     audited = f"{job_name}.table_version"
 
     def record(commit: Commit) -> bool:
         counts, marks = audit.applied_counts(spark, commit), {audited: commit.version}
         return audit.audit_commit(table, commit, counts, log, job_name, run_time, rules, marks)
 
-    unlogged = backlog.commits(after=log.mark(audited))
-    overdue = [record(commit) for commit in unlogged if BATCH_DATE in commit.details]
-    verdicts = [record(backlog.merge(day, rows)) for day, rows in backlog.pending()]
-    is_daily_record = (F.col("job_name") == job_name) & F.col(BATCH_DATE).isNotNull()
-    records = audit.read_log(log).where(is_daily_record)
-    return backlog.finish("catch_up_changes", records, len(verdicts), all(overdue + verdicts))
+    with Backlog.open(table, feed, job_name, spec.changes) as backlog:
+        unlogged = backlog.commits(after=log.mark(audited))
+        overdue = [record(commit) for commit in unlogged if BATCH_DATE in commit.details]
+        verdicts = [record(backlog.merge(day, rows)) for day, rows in backlog.pending()]
+        is_daily_record = (F.col("job_name") == job_name) & F.col(BATCH_DATE).isNotNull()
+        records = audit.read_log(log).where(is_daily_record)
+        return backlog.finish("catch_up_changes", records, len(verdicts), all(overdue + verdicts))
 
 
 def load_above_watermark(
@@ -154,7 +167,6 @@ def load_above_watermark(
     shows how many late and undated rows this way of loading skips.
     """
     table = open_table(spark, target)
-    backlog = Backlog(table, feed, feed_name, spec)
     mark_name = f"{feed_name}.high_water_mark"
     if stored := table.mark(mark_name):
         mark = datetime.fromisoformat(stored)
@@ -162,21 +174,23 @@ def load_above_watermark(
         mark = table.read().agg(F.max(spec.order)).first()[0]
 
     start = table.commit_of().version
-    for day, delivered in backlog.pending():
-        rows, before = delivered.where(F.isnotnull(spec.order)), mark
-        if mark:
-            rows = rows.where(F.col(spec.order) > timestamp_literal(mark))
-        mark = max(filter(None, (mark, day.newest)), default=None)
-        details = {
-            "delivered_rows": day.row_count,
-            "delivered_valid_rows": day.valid_count,
-            "mark_before": before and before.isoformat(),
-            "mark_after": mark and mark.isoformat(),
-        }
-        backlog.merge(day, rows, details, {mark_name: details["mark_after"]})
-
-    report = literal_rows(spark, [_watermark_line(c) for c in backlog.commits()], _WATERMARK_REPORT)
-    return backlog.finish("load_above_watermark", report, table.commit_of().version - start)
+    with Backlog.open(table, feed, feed_name, spec) as backlog:
+        for day, delivered in backlog.pending():
+            rows, before = delivered.where(F.isnotnull(spec.order)), mark
+            if mark:
+                rows = rows.where(F.col(spec.order) > timestamp_literal(mark))
+            mark = max(filter(None, (mark, day.newest)), default=None)
+            details = {
+                "delivered_rows": day.row_count,
+                "delivered_valid_rows": day.valid_count,
+                "mark_before": before and before.isoformat(),
+                "mark_after": mark and mark.isoformat(),
+            }
+            backlog.merge(day, rows, details, {mark_name: details["mark_after"]})
+
+        lines = [_watermark_line(commit) for commit in backlog.commits()]
+        report = literal_rows(spark, lines, _WATERMARK_REPORT)
+        return backlog.finish("load_above_watermark", report, table.commit_of().version - start)
 
 
 def _watermark_line(commit: Commit) -> dict:

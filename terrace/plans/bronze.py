@@ -17,10 +17,11 @@ from terrace.spec import TableSpec
 
 def profile_source(spark: SparkSession, source: Source) -> Outcome:
     """Inspect deliveries without a declared schema: log a preview, return each file's columns."""
-    deliveries = read_deliveries(spark, source)
-    for row in deliveries.preview(SHOWN_ROWS).collect():
-        logger.info("file %d line %d: %s", row.file_id, row.line_no, ", ".join(row["values"]))
-    return finish("profile_source", deliveries.inferred_schemas())
+    with Scratch(spark) as scratch:
+        deliveries = read_deliveries(spark, source, scratch)
+        for row in deliveries.preview(SHOWN_ROWS).collect():
+            logger.info("file %d line %d: %s", row.file_id, row.line_no, ", ".join(row["values"]))
+        return finish("profile_source", Scratch(spark).store(deliveries.inferred_schemas()))
 
 
 def ingest_bronze(

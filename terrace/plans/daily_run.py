@@ -28,7 +28,7 @@ from terrace.plans.merges import merge_delivery
 from terrace.plans.outcome import Outcome, finish
 from terrace.plans.quality import check_quality
 from terrace.plans.warehouse import Warehouse
-from terrace.sources.inputs import Source, day_by_day, read_rows
+from terrace.sources.inputs import Source, day_by_day, open_batch
 from terrace.sources.table_merge import changes_between, merge_into
 from terrace.sources.versioned import VersionedTable
 from terrace.spec import BATCH_DATE, OPERATION
@@ -164,15 +164,15 @@ def run_daily_changes(
     if not all(VersionedTable(spark, location).latest() for location in (at.held, at.gold)):
         outputs = at.gold, at.held, at.quality_reports, log
         publish_gold_gated(spark, at.versioned_silver, *outputs, run_time).enforce()
-    rows = read_rows(spark, feed, {**CUSTOMERS.changes.columns, BATCH_DATE: "date"})
-    last_day = log.mark(_LAST_DAY) or ""
-    days = [day for day in delivery_days(rows) if str(day) > last_day]
-    with day_by_day(rows, days) as deliveries:
-        for day, delivered in zip(days, deliveries, strict=True):
-            tasks = _Day(spark, at, day, run_time)
-            tasks.load(delivered)
-            if not (passed := tasks.publish()):
-                break
+    with open_batch(spark, feed, {**CUSTOMERS.changes.columns, BATCH_DATE: "date"}) as (rows, lost):
+        last_day = log.mark(_LAST_DAY) or ""
+        days = [day for day in delivery_days(rows) if str(day) > last_day]
+        with day_by_day(rows, days) as deliveries:
+            for day, delivered in zip(days, deliveries, strict=True):
+                tasks = _Day(spark, at, day, run_time)
+                tasks.load(delivered)
+                if not (passed := tasks.publish()):
+                    break
     lines = (commit.details[_JOB] for commit in log.commits() if _JOB in commit.details)
     report = list({line[BATCH_DATE]: line for line in lines}.values())
-    return finish("run_daily_changes", literal_rows(spark, report, _REPORT), passed=passed)
+    return finish("run_daily_changes", literal_rows(spark, report, _REPORT), passed=passed, **lost)

@@ -22,7 +22,7 @@ from terrace.plans.outcome import Outcome, finish, logger
 from terrace.plans.quality import check_quality
 from terrace.plans.silver import load_silver, publish_silver
 from terrace.plans.warehouse import Warehouse
-from terrace.sources.inputs import Source, read_rows, read_table
+from terrace.sources.inputs import Inputs, Source, read_table
 from terrace.sources.versioned import Commit, VersionedTable
 
 _RUN_LOG_COLUMNS = {
@@ -160,13 +160,15 @@ def load_all_feeds(
     four inputs are held to the table's columns before the first is written.
     """
     at, spec = Warehouse(warehouse), CUSTOMERS
-    base_rows, increment_rows, upsert_rows = (
-        read_rows(spark, source, spec.columns) for source in (extract, increment, upserts)
-    )
-    change_rows = read_rows(spark, changes, spec.changes.columns)
     silver = VersionedTable(spark, at.versioned_silver)
-    loaded = upsert_by_union(valid_rows(base_rows, spec), valid_rows(increment_rows, spec), spec)
-    silver.write(loaded, keys=spec.keys)
-    merge_upserts(spark, silver, upsert_rows)
-    apply_changes(spark, silver, change_rows)
-    return publish_gold(spark, silver, at.gold, run_time.date())
+    with Inputs(spark) as inputs:
+        base_rows, increment_rows, upsert_rows = (
+            inputs.rows(source, spec.columns) for source in (extract, increment, upserts)
+        )
+        change_rows = inputs.rows(changes, spec.changes.columns)
+        valid = valid_rows(base_rows, spec), valid_rows(increment_rows, spec)
+        silver.write(upsert_by_union(*valid, spec), keys=spec.keys)
+        merge_upserts(spark, silver, upsert_rows)
+        apply_changes(spark, silver, change_rows)
+    gold = publish_gold(spark, silver, at.gold, run_time.date())
+    return finish("load_all_feeds", gold.rows, passed=gold.passed, **gold.counts, **inputs.lost)

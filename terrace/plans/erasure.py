@@ -12,13 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.errors import CheckFailed, TerraceError
+from terrace.errors import CheckFailed, SchemaMismatch, TerraceError
 from terrace.functions.literals import literal_rows
 from terrace.operators.identity import address_uses, real_address
 from terrace.operators.skew import lookup_small
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.filesystem import Folder, Scratch
-from terrace.sources.inputs import Source, read_rows
+from terrace.sources.inputs import Inputs, Source
 from terrace.sources.table_merge import IMAGES_FOLDER
 from terrace.sources.versioned import APPEND, Location, VersionedTable, open_table
 
@@ -97,15 +97,18 @@ def erase_customers(
     not at all, and a stopped run can be repeated. The old files remain until they are removed.
 
     Raises:
+        SchemaMismatch: If a subject's id cannot be read, as that customer would stay unnoticed.
         CheckFailed: If a new table, as read back, holds a subject or lacks other rows.
     """
     names = {store.rstrip("/").rpartition("/")[2]: store for store in stores}
     if len(names) < len(stores):
         raise TerraceError("the stores of one erasure must have different names")
-    sightings = (read_rows(spark, feed, _SIGHTING).select(*_SIGHTING) for feed in feeds)
-    people, root = read_rows(spark, subjects, {"customer_id": "bigint"}), Folder(spark, destination)
-    lines = []
-    with Scratch(spark) as scratch:
+    root, lines = Folder(spark, destination), []
+    with Inputs(spark) as inputs, Scratch(spark) as scratch:
+        people = inputs.rows(subjects, {"customer_id": "bigint"})
+        if unreadable := inputs.lost.total():
+            raise SchemaMismatch(f"{unreadable} of the subjects' ids are not whole numbers")
+        sightings = (inputs.rows(feed, _SIGHTING).select(*_SIGHTING) for feed in feeds)
         mark = _marker(people, reduce(DataFrame.union, sightings), scratch)
         for name, store in names.items():
             old, new = VersionedTable(spark, store), VersionedTable(spark, f"{destination}/{name}")
@@ -121,4 +124,5 @@ def erase_customers(
                 lines.append(dict(zip(_LOG_COLUMNS, line, strict=True)))
     log = open_table(spark, erasure_log)
     logged = log.append(literal_rows(spark, lines, _LOG_COLUMNS))
-    return finish("erase_customers", log.read_appended(logged), stores_to_remove=len(stores))
+    records = log.read_appended(logged)
+    return finish("erase_customers", records, stores_to_remove=len(stores), **inputs.lost)

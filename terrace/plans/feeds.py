@@ -11,7 +11,7 @@ from terrace.operators.profile import daily_sketches
 from terrace.operators.skew import lookup_small
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.filesystem import Scratch
-from terrace.sources.inputs import Source, read_records, read_rows
+from terrace.sources.inputs import Inputs, Source, open_batch
 from terrace.sources.table_merge import revise
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import BATCH_DATE, TableSpec
@@ -21,11 +21,13 @@ def publish_history(
     spark: SparkSession, base: Source, feed: Source, history: Location, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
     """Publish validity periods for every key, from a clean base table and all its changes."""
-    changes = read_records(spark, feed, spec.changes.columns)
-    periods = validity_periods(read_rows(spark, base, spec.columns), changes, spec)
     table = open_table(spark, history)
-    commit = table.write(periods, keys=[*spec.keys, "valid_from"])
-    return finish("publish_history", table.read(commit.version), periods=commit.row_count)
+    with Inputs(spark) as inputs:
+        changes = inputs.records(feed, spec.changes.columns)
+        periods = validity_periods(inputs.rows(base, spec.columns), changes, spec)
+        commit = table.write(periods, keys=[*spec.keys, "valid_from"])
+    stored = table.read(commit.version)
+    return finish("publish_history", stored, periods=commit.row_count, **inputs.lost)
 
 
 def update_history(
@@ -42,29 +44,32 @@ def update_history(
     anew from all their changes. No other key is looked at, and only differing periods are merged.
     """
     table = open_table(spark, history)
-    arrived = read_rows(spark, batch, spec.changes.columns).where(is_valid(spec.changes))
-    with Scratch(spark) as scratch:
+    with Inputs(spark) as inputs, Scratch(spark) as scratch:
+        changes, start = inputs.records(feed, spec.changes.columns), inputs.rows(base, spec.columns)
+        # The batch is part of the feed, so its lost values are counted by now.
+        lost = dict(inputs.lost)
+        arrived = inputs.rows(batch, spec.changes.columns).where(is_valid(spec.changes))
         keys, size = scratch.store_sized(arrived.select(*spec.keys).distinct())
 
         def touched(rows: DataFrame) -> DataFrame:
             return lookup_small(rows, keys, spec.keys, "left_semi", size=size)
 
-        changes = scratch.store(touched(read_records(spark, feed, spec.changes.columns)))
-        periods = validity_periods(touched(read_rows(spark, base, spec.columns)), changes, spec)
+        periods = validity_periods(touched(start), scratch.store(touched(changes)), spec)
         commit = revise(table, keys, lambda _: periods, keep_changes=True)
     effects = {name: commit.details[name] for name in ("inserted", "updated", "deleted")}
-    return finish("update_history", table.read(commit.version), **effects)
+    return finish("update_history", table.read(commit.version), **effects, **lost)
 
 
 def recover_rejected(
     spark: SparkSession, base: Source, feed: Source, batch: Location, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
     """Complete the changes that were rejected for a missing value, as a batch to apply again."""
-    changes = read_records(spark, feed, spec.changes.columns)
-    recovered = recovered_changes(read_rows(spark, base, spec.columns), changes, spec)
     table = open_table(spark, batch)
-    commit = table.write(recovered)
-    return finish("recover_rejected", table.read(commit.version), recovered=commit.row_count)
+    with Inputs(spark) as inputs:
+        changes = inputs.records(feed, spec.changes.columns)
+        commit = table.write(recovered_changes(inputs.rows(base, spec.columns), changes, spec))
+    stored = table.read(commit.version)
+    return finish("recover_rejected", stored, recovered=commit.row_count, **inputs.lost)
 
 
 def summarise_days(
@@ -74,13 +79,13 @@ def summarise_days(
 
     Summaries of other days stay, so the feed itself need not be kept.
     """
-    changes = read_rows(spark, feed, {**spec.changes.columns, BATCH_DATE: "date"})
-    days = daily_sketches(changes.where(is_valid(spec.changes)), BATCH_DATE, spec.keys)
     table = open_table(spark, summaries)
-    if base := table.latest():
-        both = days.withColumn("_fresh", F.lit(True)).unionByName(
-            table.read(base.version), allowMissingColumns=True
-        )
-        days = latest_per_key(both, [BATCH_DATE], ["_fresh"]).drop("_fresh")
-    commit = table.publish(table.stage(days, keys=[BATCH_DATE], base=base, buckets=0))
-    return finish("summarise_days", table.read(commit.version), days=commit.row_count)
+    with open_batch(spark, feed, {**spec.changes.columns, BATCH_DATE: "date"}) as (changes, lost):
+        days = daily_sketches(changes.where(is_valid(spec.changes)), BATCH_DATE, spec.keys)
+        if base := table.latest():
+            both = days.withColumn("_fresh", F.lit(True)).unionByName(
+                table.read(base.version), allowMissingColumns=True
+            )
+            days = latest_per_key(both, [BATCH_DATE], ["_fresh"]).drop("_fresh")
+        commit = table.publish(table.stage(days, keys=[BATCH_DATE], base=base, buckets=0))
+    return finish("summarise_days", table.read(commit.version), days=commit.row_count, **lost)

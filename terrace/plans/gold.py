@@ -167,7 +167,7 @@ def adjust_counts(
 
 
 def export_gold(spark: SparkSession, gold: Source, export: str) -> Outcome:
-    """Replace the CSV export of Gold, in customer order, and read it back with its positions."""
+    """Replace the CSV export of Gold, in customer order."""
     files = CsvExport(spark, export)
     commit = files.replace(read_table(spark, gold), CUSTOMERS.keys)
     logger.info("the current export is %s", files.current_folder())

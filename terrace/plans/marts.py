@@ -15,7 +15,7 @@ from terrace.operators.reconcile import orphan_counts
 from terrace.plans.audit import audit_load
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.filesystem import Scratch
-from terrace.sources.inputs import Source, read_rows, read_table
+from terrace.sources.inputs import Inputs, Source, open_batch, read_table
 from terrace.sources.versioned import Location, open_table
 
 _ORDER_COLUMNS = {"o_orderkey": "bigint", "o_custkey": "bigint"}
@@ -44,10 +44,11 @@ def publish_order_mart(
     Lines without a finite amount, and orders and lines that reach no customer, are quarantined.
     The audit passes if these, the repeated lines and the mart's stored counts add up to the source.
     """
-    people = read_rows(spark, customers, {"c_custkey": "bigint"})
-    sources = read_rows(spark, orders, _ORDER_COLUMNS), read_rows(spark, lines, _LINE_COLUMNS)
     table = open_table(spark, mart)
-    with Scratch(spark) as scratch:
+    with Inputs(spark) as inputs, Scratch(spark) as scratch:
+        people = inputs.rows(customers, {"c_custkey": "bigint"})
+        sources = inputs.rows(orders, _ORDER_COLUMNS), inputs.rows(lines, _LINE_COLUMNS)
+        offered = sum(source.count() for source in sources)
         owned = scratch.store(marts.owned_orders(sources[0], people))
         totals = scratch.store(marts.line_totals(sources[1], owned))
         stray_orders = owned.where("c_custkey IS NULL").select(
@@ -59,13 +60,13 @@ def publish_order_mart(
         built = marts.order_mart(people, read_table(spark, nations), owned, totals, as_of)
         rows = table.read(table.write(built, keys=["c_custkey"]).version)
     figures = {
-        "offered": sum(source.count() for source in sources),
+        "offered": offered,
         "withheld": set_aside.row_count + repeats,
         "published": rows.selectExpr("sum(order_count + line_count)").first()[0] or 0,
     }
     job, dq_status = "publish_order_mart", _key_verdict(rows, "c_custkey")
     audited = audit_load(spark, audit_log, job, run_time, dq_status=dq_status, **figures)
-    return finish(job, rows, passed=audited.passed, **figures)
+    return finish(job, rows, passed=audited.passed, **figures, **inputs.lost)
 
 
 def publish_star_schema(
@@ -79,19 +80,20 @@ def publish_star_schema(
     Raises:
         CheckFailed: If a dimension's keys repeat or a fact's do not resolve. Nothing is published.
     """
-    customers = living(read_rows(spark, silver, CUSTOMERS.columns))
     fact_table, place_table, day_table = (open_table(spark, at) for at in (facts, places, calendar))
     load = latest.version + 2 if (latest := fact_table.latest()) else 1
 
     known = place_table.read() if place_table.latest() else None
-    unseen = marts.new_places(customers, known)
-    added = place_table.stage(unseen.withColumn("first_load", F.lit(load)))
-    all_places = added.rows if known is None else known.unionByName(added.rows)
-    days = customers.select(F.col("signup_date").alias("date_key"))
-    if day_table.latest():
-        days = days.union(day_table.read().select("date_key"))
-    all_days = day_table.stage(marts.calendar(days))
-    staged = fact_table.stage(marts.customer_facts(customers, all_places), keys=CUSTOMERS.keys)
+    with open_batch(spark, silver, CUSTOMERS.columns) as (given, lost):
+        customers = living(given)
+        unseen = marts.new_places(customers, known)
+        added = place_table.stage(unseen.withColumn("first_load", F.lit(load)))
+        all_places = added.rows if known is None else known.unionByName(added.rows)
+        days = customers.select(F.col("signup_date").alias("date_key"))
+        if day_table.latest():
+            days = days.union(day_table.read().select("date_key"))
+        all_days = day_table.stage(marts.calendar(days))
+        staged = fact_table.stage(marts.customer_facts(customers, all_places), keys=CUSTOMERS.keys)
 
     for key, dimension in (("place_key", all_places), ("date_key", all_days.rows)):
         resolved = orphan_counts(staged.rows.select(key), dimension.select(key)).first()
@@ -101,4 +103,4 @@ def publish_star_schema(
     day_table.publish(all_days)
     commit = fact_table.publish(staged)
     sizes = {"facts": commit.row_count, "new_places": added.contents.row_count}
-    return finish("publish_star_schema", fact_table.read(commit.version), **sizes)
+    return finish("publish_star_schema", fact_table.read(commit.version), **sizes, **lost)

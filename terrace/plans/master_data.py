@@ -13,7 +13,7 @@ from terrace.operators.gold import CUSTOMER_COUNT
 from terrace.operators.places import LEVELS, repair_places
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.filesystem import Scratch
-from terrace.sources.inputs import Source, read_rows
+from terrace.sources.inputs import Inputs, Source, open_batch
 from terrace.sources.versioned import Location, open_table
 
 REVIEW_COLUMNS = {
@@ -38,10 +38,10 @@ def publish_golden_records(
     Accounts are linked by every address they ever had in ``feeds``, also through accounts that
     are not in Silver.
     """
-    customers = read_rows(spark, silver, CUSTOMERS.columns)
-    sightings = (read_rows(spark, feed, _SIGHTING).select(*_SIGHTING) for feed in feeds)
     table = open_table(spark, golden)
-    with Scratch(spark) as scratch:
+    with Inputs(spark) as inputs, Scratch(spark) as scratch:
+        customers = inputs.rows(silver, CUSTOMERS.columns)
+        sightings = (inputs.rows(feed, _SIGHTING).select(*_SIGHTING) for feed in feeds)
         uses = scratch.store(identity.address_uses(reduce(DataFrame.unionByName, sightings)))
         components = identity.address_components(uses, scratch)
         records = identity.survivors(identity.with_clusters(customers, components))
@@ -54,6 +54,7 @@ def publish_golden_records(
         table.read(commit.version),
         accounts=mapped.row_count,
         golden_records=commit.row_count,
+        **inputs.lost,
     )
 
 
@@ -66,9 +67,10 @@ def resolve_duplicates(
     ``matched_by``, and whether it ``is_undecided``: like another person's, in clues too common to
     tell. The commit records the rules; the outcome has the figures on the holdout.
     """
-    verdicts, table = read_rows(spark, reviews, REVIEW_COLUMNS), open_table(spark, clusters)
-    with Scratch(spark) as scratch:
-        customers = read_rows(spark, silver, CUSTOMERS.columns)
+    table = open_table(spark, clusters)
+    with Inputs(spark) as inputs, Scratch(spark) as scratch:
+        verdicts = inputs.rows(reviews, REVIEW_COLUMNS)
+        customers = inputs.rows(silver, CUSTOMERS.columns)
         accounts, population = scratch.store_counted(identity.comparable_accounts(customers))
         keys = scratch.store(resolution.match_keys(accounts, population, scratch))
         rules = resolution.learn_rules(keys, verdicts)
@@ -88,23 +90,22 @@ def resolve_duplicates(
             keys=CUSTOMERS.keys,
             details={"rules": {rule.name: [rule.confirmed, rule.refuted] for rule in rules}},
         )
-    rows = table.read(commit.version)
-    agreement = resolution.holdout_agreement(rows, verdicts)
+        rows = table.read(commit.version)
+        agreement = resolution.holdout_agreement(rows, verdicts)
     sizes = {"accounts": population, "undecided": rows.where("is_undecided").count()}
-    return finish("resolve_duplicates", rows, **sizes, rules=len(rules), **agreement)
+    return finish("resolve_duplicates", rows, **sizes, rules=len(rules), **agreement, **inputs.lost)
 
 
 def publish_repaired_places(
     spark: SparkSession, silver: Source, places: Location, place_counts: Location
 ) -> Outcome:
     """Publish every customer's repaired place next to the written one, and count by the former."""
-    homes = read_rows(spark, silver, CUSTOMERS.columns).select(*CUSTOMERS.keys, *LEVELS)
     table = open_table(spark, places)
-    with Scratch(spark) as scratch:
+    with open_batch(spark, silver, CUSTOMERS.columns) as (given, lost), Scratch(spark) as scratch:
+        homes = given.select(*CUSTOMERS.keys, *LEVELS)
         commit = table.write(repair_places(homes, scratch), keys=CUSTOMERS.keys)
     rows = table.read(commit.version)
     counts = rows.groupBy(*LEVELS).agg(F.count("*").alias(CUSTOMER_COUNT))
     counted = open_table(spark, place_counts).write(counts)
-    return finish(
-        "publish_repaired_places", rows, customers=commit.row_count, places=counted.row_count
-    )
+    sizes = {"customers": commit.row_count, "places": counted.row_count}
+    return finish("publish_repaired_places", rows, **sizes, **lost)

@@ -15,7 +15,7 @@ from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.deliveries import HEADER_FITS, LOST_VALUES
 from terrace.sources.filesystem import Scratch
-from terrace.sources.inputs import Source, as_records, open_batch, read_deliveries, read_rows
+from terrace.sources.inputs import Inputs, Source, as_records, open_batch, read_deliveries
 from terrace.sources.numbering import FILE_PATH
 from terrace.sources.schemas import require_exactly
 from terrace.sources.table_merge import changes_between, merge_into, revise
@@ -173,9 +173,11 @@ def quarantine_changes(
     spark: SparkSession, batch: Source, quarantine: Location, spec: TableSpec = CUSTOMERS
 ) -> Outcome:
     """Store the invalid rows of a change batch, whole, with the rule that each one breaks."""
-    table, feed = open_table(spark, quarantine), read_rows(spark, batch, spec.changes.columns)
-    commit = table.write(cleanse.rejected_rows(feed, spec.changes))
-    return finish("quarantine_changes", table.read(commit.version), invalid_rows=commit.row_count)
+    table = open_table(spark, quarantine)
+    with open_batch(spark, batch, spec.changes.columns) as (feed, lost):
+        commit = table.write(cleanse.rejected_rows(feed, spec.changes))
+    stored = table.read(commit.version)
+    return finish("quarantine_changes", stored, invalid_rows=commit.row_count, **lost)
 
 
 def derive_changes(
@@ -189,11 +191,13 @@ def derive_changes(
 
     Rows that differ only in their time, or in what standardising removes, give no change.
     """
-    old, new = (
-        cleanse.clean(read_rows(spark, extract, spec.columns), spec)
-        for extract in (old_extract, new_extract)
-    )
     table = open_table(spark, batch)
-    differences = merge.compare(old, new, spec.keys, disregard=[spec.order])
-    commit = table.write(merge.as_change_batch(merge.change_feed(differences)))
-    return finish("derive_changes", table.read(commit.version), changes=commit.row_count)
+    with Inputs(spark) as inputs:
+        old, new = (
+            cleanse.clean(inputs.rows(extract, spec.columns), spec)
+            for extract in (old_extract, new_extract)
+        )
+        differences = merge.compare(old, new, spec.keys, disregard=[spec.order])
+        commit = table.write(merge.as_change_batch(merge.change_feed(differences)))
+    stored = table.read(commit.version)
+    return finish("derive_changes", stored, changes=commit.row_count, **inputs.lost)

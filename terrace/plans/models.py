@@ -17,7 +17,7 @@ from terrace.operators.examples import Examples, deactivation_examples, match_ex
 from terrace.plans.master_data import REVIEW_COLUMNS
 from terrace.plans.outcome import Outcome, finish
 from terrace.sources.filesystem import Scratch
-from terrace.sources.inputs import Source, read_rows
+from terrace.sources.inputs import Inputs, Source
 from terrace.sources.versioned import Location, open_table
 
 _TRAINING_COLUMNS = {
@@ -29,7 +29,7 @@ _TRAINING_COLUMNS = {
 
 
 def _train_and_score(
-    job: str, examples: Examples, score_name: str, models: Location, scores: Location
+    job: str, examples: Examples, score_name: str, models: Location, scores: Location, **lost: int
 ) -> Outcome:
     spark = examples.rows.sparkSession
     registry, table = open_table(spark, models), open_table(spark, scores)
@@ -44,7 +44,7 @@ def _train_and_score(
         staged = table.stage(scored.drop(*examples.features))
     quality = learning.holdout_quality(staged.rows, examples.label, score_name)
     registry.append(literal_rows(spark, [origin | quality], _TRAINING_COLUMNS), details=origin)
-    return finish(job, table.read(table.publish(staged, details=origin).version), **quality)
+    return finish(job, table.read(table.publish(staged, details=origin).version), **quality, **lost)
 
 
 def load_model(spark: SparkSession, models: Location, version: int | None = None) -> PipelineModel:
@@ -57,10 +57,11 @@ def train_match_model(
     spark: SparkSession, silver: Source, reviews: Source, models: Location, scores: Location
 ) -> Outcome:
     """Learn from verdicts whether two accounts are one person, and score all reviews, open too."""
-    customers = read_rows(spark, silver, CUSTOMERS.columns)
-    with Scratch(spark) as scratch:
-        examples = match_examples(customers, read_rows(spark, reviews, REVIEW_COLUMNS), scratch)
-        return _train_and_score("train_match_model", examples, "match_score", models, scores)
+    job = "train_match_model"
+    with Inputs(spark) as inputs, Scratch(spark) as scratch:
+        customers = inputs.rows(silver, CUSTOMERS.columns)
+        examples = match_examples(customers, inputs.rows(reviews, REVIEW_COLUMNS), scratch)
+        return _train_and_score(job, examples, "match_score", models, scores, **inputs.lost)
 
 
 def train_deactivation_model(
@@ -72,6 +73,8 @@ def train_deactivation_model(
     as_of: date,
 ) -> Outcome:
     """Learn which active customers a later extract shows inactive, and score all active ones."""
-    later = clean(read_rows(spark, later_extract, CUSTOMERS.columns), CUSTOMERS)
-    examples = deactivation_examples(read_rows(spark, silver, CUSTOMERS.columns), later, as_of)
-    return _train_and_score("train_deactivation_model", examples, "risk_score", models, scores)
+    job = "train_deactivation_model"
+    with Inputs(spark) as inputs:
+        later = clean(inputs.rows(later_extract, CUSTOMERS.columns), CUSTOMERS)
+        examples = deactivation_examples(inputs.rows(silver, CUSTOMERS.columns), later, as_of)
+        return _train_and_score(job, examples, "risk_score", models, scores, **inputs.lost)

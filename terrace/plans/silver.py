@@ -9,7 +9,7 @@ from terrace.functions.literals import timestamp_literal
 from terrace.operators import cleanse, merge
 from terrace.operators.batches import net_batch
 from terrace.plans.outcome import Outcome, finish
-from terrace.sources.inputs import Source, open_batch, read_records
+from terrace.sources.inputs import Source, as_records, open_batch
 from terrace.sources.table_merge import merge_into, reload_table
 from terrace.sources.versioned import Location, open_table
 from terrace.spec import TableSpec
@@ -101,5 +101,7 @@ def quarantine_dropped(
 ) -> Outcome:
     """Store every Bronze record that loses a copy on the way to Silver, with the reason."""
     table = open_table(spark, quarantine)
-    commit = table.write(cleanse.dropped_records(read_records(spark, bronze, spec.columns), spec))
-    return finish("quarantine_dropped", table.read(commit.version), records=commit.row_count)
+    with open_batch(spark, bronze, spec.columns) as (delivered, lost):
+        commit = table.write(cleanse.dropped_records(as_records(delivered), spec))
+    stored = table.read(commit.version)
+    return finish("quarantine_dropped", stored, records=commit.row_count, **lost)

@@ -16,6 +16,7 @@ from terrace.queries.common import (
     new_warehouse,
     warehouse_with_silver,
 )
+from terrace.sources.csv_export import CsvExport
 from terrace.sources.table_merge import read_with_actions
 from terrace.sources.versioned import VersionedTable
 
@@ -61,7 +62,8 @@ def gold_counts_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold exported as ordered CSV files and read back, with each row's place in the export."""
     export = new_warehouse(spark).path("export")
-    return gold.export_gold(spark, _gold_rows(spark, data_dir), export).rows
+    gold.export_gold(spark, _gold_rows(spark, data_dir), export)
+    return CsvExport(spark, export).read_numbered()
 
 
 def gold_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:

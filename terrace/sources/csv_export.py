@@ -49,10 +49,14 @@ class CsvExport:
         return self._table.path_of(self._table.commit_of().contents.folders[0])
 
     def read(self) -> DataFrame:
-        """The current export with its types, and the ``export_position`` where each row was found.
+        """The current export with its types. Empty text and null both come back as null."""
+        return self._table.read()
 
-        CSV does not tell empty text from null; both come back as null.
+    def read_numbered(self) -> DataFrame:
+        """``read`` with the ``export_position`` where each row was found.
+
+        Numbering takes a copy of the rows, which stays until the application ends.
         """
-        rows = self._table.read()
+        rows = self.read()
         numbered = number_rows(with_origin(rows), Scratch(rows.sparkSession))
         return numbered.select(numbered["position"].alias("export_position"), *rows.columns)

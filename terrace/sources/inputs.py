@@ -1,6 +1,7 @@
 """The input of a job, wherever it lies: CSV files, Parquet, a versioned table or a DataFrame."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import date
@@ -43,15 +44,13 @@ def read_table(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source)
 
 
-def read_deliveries(
-    spark: SparkSession, source: Source, scratch: Scratch | None = None
-) -> Deliveries:
+def read_deliveries(spark: SparkSession, source: Source, scratch: Scratch) -> Deliveries:
     """Headed CSV files, given as the files themselves or as a table of their numbered lines.
 
-    Files are copied to number their lines: to ``scratch``, or else for the rest of the application.
+    Files are copied to ``scratch`` to number their lines.
     """
     if holds_csv(spark, source):
-        return Deliveries.of_files(source, scratch or Scratch(spark))
+        return Deliveries.of_files(source, scratch)
     return Deliveries(require_columns(read_table(spark, source), LINE_COLUMNS))
 
 
@@ -63,25 +62,18 @@ def _whole_batch(deliveries: Deliveries, columns: Mapping[str, str]) -> DataFram
     return deliveries.rows_with_losses(columns)
 
 
-def read_rows(spark: SparkSession, source: Source, columns: Mapping[str, str]) -> DataFrame:
-    """Rows that have ``columns``, matched by name, and whatever else landing gave them.
-
-    Raises:
-        SchemaMismatch: If a column is missing or of another type, or if a CSV file is empty or
-            has any other header. Loading only a part of a batch would lose changes unnoticed.
-    """
-    if not holds_csv(spark, source):
-        return require_columns(read_table(spark, source), columns)
-    return _whole_batch(read_deliveries(spark, source), columns).drop(LOST_VALUES)
-
-
 @contextmanager
 def open_batch(
     spark: SparkSession, source: Source, columns: Mapping[str, str]
 ) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """``read_rows`` for use within the block, which leaves no copy of CSV files behind.
+    """Rows that have ``columns``, matched by name, and whatever else landing gave them.
 
-    With them comes, as ``lost_<column>``, how many values of a CSV batch were not of their type.
+    They are for use within the block, which leaves no copy of CSV files behind. With them comes,
+    as ``lost_<column>``, how many values of a CSV batch were not of their type.
+
+    Raises:
+        SchemaMismatch: If a column is missing or of another type, or if a CSV file is empty or
+            has any other header. Loading only a part of a batch would lose changes unnoticed.
     """
     if not holds_csv(spark, source):
         yield require_columns(read_table(spark, source), columns), {}
@@ -100,8 +92,25 @@ def as_records(rows: DataFrame) -> DataFrame:
     return require_columns(rows, {RECORD_ID: "bigint"})
 
 
-def read_records(spark: SparkSession, source: Source, columns: Mapping[str, str]) -> DataFrame:
-    return as_records(read_rows(spark, source, columns))
+class Inputs(ExitStack):
+    """``open_batch`` for a job with several inputs, all usable until its ``with`` block ends.
+
+    Attributes:
+        lost: The counts of values that were not of their type, summed over the inputs.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+        self.lost: Counter[str] = Counter()
+
+    def rows(self, source: Source, columns: Mapping[str, str]) -> DataFrame:
+        rows, lost = self.enter_context(open_batch(self._spark, source, columns))
+        self.lost.update(lost)
+        return rows
+
+    def records(self, source: Source, columns: Mapping[str, str]) -> DataFrame:
+        return as_records(self.rows(source, columns))
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from terrace.operators.feed_health import delivery_days
 from terrace.operators.merge import MergeRules, ranks_higher
 from terrace.plans.gold import adjust_counts, count_groups
 from terrace.plans.merges import merge_delivery
-from terrace.sources.inputs import Source, day_by_day, read_rows
+from terrace.sources.inputs import Source, day_by_day, open_batch
 from terrace.sources.table_merge import merge_into
 from terrace.sources.versioned import VersionedTable
 from terrace.spec import BATCH_DATE, IS_DELETED, OPERATION, RECORD_ID, TableSpec
@@ -81,8 +81,9 @@ def stream_upserts(
     """
     table = VersionedTable(spark, target)
     if table.latest() is None:
-        seed = changes.stored_entries(read_rows(spark, initial, spec.columns), spec)
-        table.write(seed.drop(OPERATION), keys=spec.keys)
+        with open_batch(spark, initial, spec.columns) as (rows, lost):
+            seed = changes.stored_entries(rows, spec)
+            table.write(seed.drop(OPERATION), keys=spec.keys, details=lost)
     entries = valid_rows(inbox.landed_rows(spark, spec), spec).select(
         *spec.columns, F.lit(False).alias(changes.IS_STORED), RECORD_ID
     )
@@ -114,8 +115,8 @@ def stream_counts(
 
     table = VersionedTable(spark, standings)
     if table.latest() is None:
-        seed = changes.stored_entries(read_rows(spark, initial, spec.columns), spec)
-        table.write(standing(seed), keys=spec.keys)
+        with open_batch(spark, initial, spec.columns) as (rows, lost):
+            table.write(standing(changes.stored_entries(rows, spec)), keys=spec.keys, details=lost)
     if VersionedTable(spark, counts).latest() is None:
         count_groups(spark, table, counts, dimensions)
     feed = inbox.landed_rows(spark, spec.changes)

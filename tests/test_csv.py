@@ -17,7 +17,8 @@ from terrace.plans import bronze
 from terrace.plans.merges import merge_upserts, replay_changes
 from terrace.plans.tables import create_table
 from terrace.sources.csv_export import CsvExport
-from terrace.sources.inputs import read_deliveries, read_rows, read_table
+from terrace.sources.filesystem import Scratch
+from terrace.sources.inputs import Inputs, read_deliveries, read_table
 from tests.building import (
     HEADER,
     change,
@@ -159,8 +160,8 @@ def test_a_profile_logs_a_preview(spark, delivery, caplog):
 
 
 def test_a_batch_with_one_unfit_file_is_refused_whole(spark, delivery):
-    with pytest.raises(SchemaMismatch, match=r"3\.csv: missing columns \['state'\]"):
-        read_rows(spark, delivery, CUSTOMERS.columns)
+    with pytest.raises(SchemaMismatch, match=r"3\.csv: missing columns \['state'\]"), Inputs(spark) as inputs:
+        inputs.rows(delivery, CUSTOMERS.columns)
 
 
 def test_changes_from_files_arrive_in_the_order_of_files_and_lines(spark, at, tmp_path):
@@ -177,7 +178,7 @@ def test_lines_keep_their_numbers_across_many_splits(spark, tmp_path, as_if_larg
     for name, size in (("a", 3000), ("b", 1), ("c", 700)):
         (tmp_path / f"{name}.csv").write_text("".join(f"{n}\n" for n in range(1, size + 1)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_deliveries(spark, str(tmp_path)).lines.collect()
+        lines = read_deliveries(spark, str(tmp_path), Scratch(spark)).lines.collect()
     assert all(int(line.line_text) == line.line_no for line in lines)
     assert bag((line.file_id,) for line in lines) == {(1,): 3000, (2,): 1, (3,): 700}
 
@@ -192,7 +193,8 @@ def test_an_export_is_ordered_across_files_and_keeps_every_value(spark, at):
     export.replace(rows.limit(3), ["key"])
     export.replace(rows, ["key"])
 
-    assert bag(export.read()) == bag((place, *record) for place, record in enumerate(records, 1))
+    assert bag(export.read()) == bag(records)
+    assert bag(export.read_numbered()) == bag((at, *record) for at, record in enumerate(records, 1))
     seen_by_other_tools = []
     for path in sorted(Path(export.current_folder()).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:

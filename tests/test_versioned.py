@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from terrace.errors import CommitConflict, SchemaMismatch, TerraceError, VersionNotFound
 from terrace.plans import tables
 from terrace.sources.filesystem import Scratch, shared_location
-from terrace.sources.inputs import read_rows
+from terrace.sources.inputs import Inputs
 from terrace.sources.versioned import VersionedTable
 from tests.building import frame
 from tests.comparing import bag
@@ -120,9 +120,9 @@ def test_a_table_is_created_only_once(spark, table):
 
 def test_inferred_types_are_widened_on_reading(spark, at):
     frame(spark, [(1,)], id="int").write.parquet(at.bronze)
-    assert read_rows(spark, at.bronze, {"id": "bigint"}).dtypes == [("id", "bigint")]
+    assert Inputs(spark).rows(at.bronze, {"id": "bigint"}).dtypes == [("id", "bigint")]
     with pytest.raises(SchemaMismatch):
-        read_rows(spark, at.bronze, {"id": "date"})
+        Inputs(spark).rows(at.bronze, {"id": "date"})
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
