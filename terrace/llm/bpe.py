@@ -1,16 +1,19 @@
-"""Byte-level BPE: texts to token ids and back, with the vocabulary of a ``tokenizer.json`` file.
+"""Byte-level BPE: texts to token ids and back, with a vocabulary from a file.
 
 Ids and decoded texts are those of the tokenizers library when it adds no special tokens and skips
-none. Whole texts are encoded, without truncation or padding. The spelling of a special token in
-a text becomes that token, and a null or empty text has no tokens.
+none or, for a file of ranks, those of tiktoken. Whole texts are encoded, without truncation or
+padding. The spelling of a special token in a text becomes that token, and a null or empty text has
+no tokens.
 """
 
+import base64
 import heapq
 import json
 import os
 import re
 import struct
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
 from typing import Self
@@ -95,14 +98,24 @@ def _refuse_other_kinds(definition: Mapping) -> None:
         raise TerraceError("only plain byte-level BPE tokenizers are supported")
 
 
+@dataclass(frozen=True)
 class _Merger:
-    """Turns one word into ids. ``ranks`` orders the pairs of ids that merge into ``merged``."""
+    """Turns one word into ids. ``ranks`` orders the pairs of ids that merge into ``merged``.
 
-    def __init__(self, byte_ids: list[int], ranks: dict[tuple[int, int], int], merged: list[int]):
-        self.byte_ids, self.ranks, self.merged = byte_ids, ranks, merged
+    Attributes:
+        whole_words: Words that are one token, whether or not merges lead to it.
+    """
+
+    byte_ids: Sequence[int]
+    ranks: Mapping[tuple[int, int], int]
+    merged: Sequence[int]
+    whole_words: Mapping[bytes, int]
 
     def __call__(self, word: str) -> list[int]:
-        parts = [self.byte_ids[byte] for byte in word.encode()]
+        spelling = word.encode()
+        if spelling in self.whole_words:
+            return [self.whole_words[spelling]]
+        parts = [self.byte_ids[byte] for byte in spelling]
         is_short = len(parts) <= _SHORT_WORD_BYTES
         return self._merge_by_scanning(parts) if is_short else self._merge_by_heap(parts)
 
@@ -146,26 +159,15 @@ class _Merger:
 class Tokenizer:
     """A vocabulary and its merges. It is sent to every task; its size is that of its file."""
 
-    def __init__(self, definition: Mapping):
-        _refuse_other_kinds(definition)
-        ids, byte_of = definition["model"]["vocab"], _byte_of_character()
-        merges = [
-            merge.split(" ") if isinstance(merge, str) else merge
-            for merge in definition["model"]["merges"]
-        ]
-        self._merge = _Merger(
-            byte_ids=[ids[character] for character in sorted(byte_of, key=byte_of.get)],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-            merged=[ids[left + right] for left, right in merges],
-        )
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
+    def __init__(self, ids: Mapping[bytes, int], merge: _Merger, special: Mapping[str, int]):
+        self._merge, self._special = merge, special
+        longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         self._around_special = re.compile(f"({longest_first or '(?!)'})")
         self._word = _word_pattern()
         self._remembered: dict[str, bytes] = {}
 
-        spellings = {token: bytes(map(byte_of.get, text)) for text, token in ids.items()}
-        spellings |= {token: text.encode() for text, token in self._special.items()}
+        spellings = {token: spelling for spelling, token in ids.items()}
+        spellings |= {token: text.encode() for text, token in special.items()}
         self._unknown = max(spellings) + 1
         self._spellings = pa.array(
             [spellings.get(token, b"") for token in range(self._unknown + 1)], pa.large_binary()
@@ -173,10 +175,48 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str | None = None) -> Self:
-        """By default, ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+        """A ``tokenizer.json`` file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         with open(path, encoding="utf-8") as file:
-            return cls(json.load(file))
+            definition = json.load(file)
+        _refuse_other_kinds(definition)
+        ids, byte_of = definition["model"]["vocab"], _byte_of_character()
+        merges = [
+            merge.split(" ") if isinstance(merge, str) else merge
+            for merge in definition["model"]["merges"]
+        ]
+        merger = _Merger(
+            byte_ids=[ids[character] for character in sorted(byte_of, key=byte_of.get)],
+            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
+            merged=[ids[left + right] for left, right in merges],
+            whole_words={},
+        )
+        spelled = {bytes(map(byte_of.get, text)): token for text, token in ids.items()}
+        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        return cls(spelled, merger, special)
+
+    @classmethod
+    def from_rank_file(cls, path: str) -> Self:
+        """A ``.tiktoken`` file: on each line a token in base 64, and its id, which is its rank.
+
+        Any two parts merge whose bytes spell a token, and there are no special tokens. The file
+        does not say how words are cut; it must be meant for the usual byte-level cut, ``_WORD``.
+        """
+        with open(path, "rb") as file:
+            lines = filter(None, map(bytes.split, file))
+            ids = {base64.b64decode(spelling): int(rank) for spelling, rank in lines}
+        merger = _Merger(
+            byte_ids=[ids[bytes([byte])] for byte in range(256)],
+            ranks={
+                (ids[spelling[:cut]], ids[spelling[cut:]]): rank
+                for spelling, rank in ids.items()
+                for cut in range(1, len(spelling))
+                if spelling[:cut] in ids and spelling[cut:] in ids
+            },
+            merged=range(max(ids.values()) + 1),
+            whole_words=ids,
+        )
+        return cls(ids, merger, {})
 
     def _pack(self, stretch: str) -> bytes:
         ids = []

@@ -1,10 +1,13 @@
-"""Byte-level BPE against the tokenizers library."""
+"""Byte-level BPE against the tokenizers and tiktoken libraries."""
 
+import base64
 import os
 import struct
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +22,10 @@ LIBRARY = tokenizers.Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
 TOKENIZER = bpe.Tokenizer.from_file()
 
 TRICKY = ["'s", "'ll", "'", " ", "  ", "\n", "\xa0", "\u3000", "a", "é", "1", "<|endoftext|>", "<|"]
+TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), max_size=4)
+
+# How byte-level tokenizers cut words; files of ranks do not hold it.
+WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def expected_ids(text):
@@ -30,7 +37,7 @@ def encoded(texts):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), max_size=4))
+@given(TEXTS)
 def test_any_text_gets_the_ids_of_the_library(texts):
     assert encoded(texts) == list(map(expected_ids, texts))
 
@@ -67,6 +74,32 @@ def test_broken_sequences_decode_as_in_the_library(spark):
     assert bag(decoded) == bag([*enumerate(expected), (8, ""), (9, "a")])
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k", "byte_bpe_multi_50k"])
+def ranked(request):
+    path = Path(FOLDER, f"{request.param}.tiktoken")
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding("ranks", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
+    return bpe.Tokenizer.from_rank_file(str(path)), library.encode_ordinary
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(TEXTS)
+def test_a_file_of_ranks_gives_the_ids_of_tiktoken(ranked, texts):
+    tokenizer, expected = ranked
+    found = tokenizer.encode(pa.array(texts, pa.string()))
+    assert [ids.tolist() for ids in found] == list(map(expected, texts))
+
+
+def test_documents_are_encoded_and_decoded_by_a_file_of_ranks(spark, ranked):
+    tokenizer, expected = ranked
+    long_words = "a" * 1000, "=" * 1000, "".join(prose(1, 2000)), "漢字かな" * 200
+    rows = with_odd_rows(["Größe, размер, حجم<|endoftext|>", " ".join(prose(2, 5000)), *long_words])
+    ids = bpe.encode(documents(spark, rows), tokenizer)
+    assert bag(ids) == bag((key, expected(text or "")) for key, text in rows)
+    assert bag(bpe.decode(ids, tokenizer)) == bag((key, text or "") for key, text in rows)
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(TerraceError):
         bpe.Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json")
